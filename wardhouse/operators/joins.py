@@ -26,10 +26,8 @@ def lookup(
         if rows.schema[key].dataType.simpleString() != table.schema[key].dataType.simpleString():
             raise TypeError(f"{key} must have one type on both sides, or its hashes differ")
     route = F.hash(*keys)
-    joined = rows.withColumn(_ROUTE, route).join(
-        table.withColumn(_ROUTE, route), [*keys, _ROUTE], how
-    )
-    return joined.select(*rows.columns, *joined.drop(_ROUTE, *rows.columns).columns)
+    left, right = (side.withColumn(_ROUTE, route) for side in (rows, table))
+    return left.join(right, [*keys, _ROUTE], how).drop(_ROUTE)
 
 
 def having_key(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -1,45 +1,55 @@
 """Mark rows with the rules that they break, and split them into accepted and rejected."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.model.table import Table
 
 REASONS = "reasons"
 
-Faults = dict[str, Column]
+# The name of each fault, and the SQL condition under which a row has it.
+Faults = dict[str, str]
 
 
 def null_faults(columns: Iterable[str]) -> Faults:
     """A rule for each column that must have a value."""
-    return {f"null {name}": F.isnull(name) for name in columns}
+    return {f"null {name}": f"{name} IS NULL" for name in columns}
 
 
 def length_faults(table: Table) -> Faults:
     """A rule for each text with a declared length, counted in code points."""
-    limited = [field for field in table.fields if field.max_length]
-    return {f"overlong {f.name}": F.length(f.name) > f.max_length for f in limited}
+    return {
+        f"overlong {field.name}": f"length({field.name}) > {field.max_length}"
+        for field in table.fields
+        if field.max_length
+    }
 
 
 def range_faults(table: Table) -> Faults:
     """A rule for each number with a declared range."""
-    bounded = [field for field in table.fields if field.between]
-    return {f"out-of-range {f.name}": ~F.col(f.name).between(*f.between) for f in bounded}
+    return {
+        f"out-of-range {field.name}": "{} NOT BETWEEN {} AND {}".format(field.name, *field.between)
+        for field in table.fields
+        if field.between
+    }
 
 
-def screen(rows: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
+def screen(rows: DataFrame, faults: Faults) -> DataFrame:
     """Add ``reasons``: the names of the faults that hold, in order, or null for a sound row."""
-    names = F.concat_ws("|", *(F.when(holds, name) for name, holds in faults.items()))
-    return rows.withColumn(REASONS, F.when(names != "", F.split(names, r"\|")))
+    if not faults:
+        return rows.withColumn(REASONS, F.lit(None).cast("array<string>"))
+    any_fault = " OR ".join(f"({holds})" for holds in faults.values())
+    names = ", ".join(f"if({holds}, array('{name}'), array())" for name, holds in faults.items())
+    return rows.withColumn(REASONS, F.expr(f"if({any_fault}, concat({names}), null)"))
 
 
 def accepted(screened: DataFrame) -> DataFrame:
     """The sound rows."""
-    return screened.where(F.isnull(REASONS)).drop(REASONS)
+    return screened.where(f"{REASONS} IS NULL").drop(REASONS)
 
 
 def rejected(screened: DataFrame) -> DataFrame:
     """The faulty rows, with their reasons."""
-    return screened.where(F.isnotnull(REASONS))
+    return screened.where(f"{REASONS} IS NOT NULL")

@@ -55,7 +55,7 @@ class Bridge:
         code_keys = star[codes.name].select(*codes.natural_key, codes.surrogate_key)
         keyed = lookup(links, code_keys, codes.natural_key, "left")
         keyed = lookup(keyed, facts.select("encounter_id", FACT_KEY, MONTH), "encounter_id", "left")
-        unknown = {"encounter": F.isnull(FACT_KEY), "code": F.isnull(codes.surrogate_key)}
+        unknown = {"encounter": f"{FACT_KEY} IS NULL", "code": f"{codes.surrogate_key} IS NULL"}
         return screen(keyed, unknown | null_faults(self.required))
 
     def rows(self, screened: DataFrame) -> DataFrame:

@@ -31,13 +31,13 @@ def screen_patient_changes(changes: DataFrame) -> DataFrame:
 
 def screen_encounter_changes(changes: DataFrame) -> DataFrame:
     """An encounter change is usable if it says which encounter, when, and what kind of change."""
-    unknown = {"unknown change_type": ~F.col("change_type").isin(*CHANGE_TYPES)}
+    unknown = {"unknown change_type": f"change_type NOT IN {CHANGE_TYPES}"}
     return screen(changes, null_faults(ENCOUNTER_CHANGES.required_columns) | unknown)
 
 
 def changed_encounters(winners: DataFrame) -> DataFrame:
     """The encounters that winning changes leave behind. An overlong type counts as null."""
-    overlong = length_faults(ENCOUNTERS)["overlong encounter_type"]
+    overlong = F.expr(length_faults(ENCOUNTERS)["overlong encounter_type"])
     return (
         winners.where(F.col("change_type") != DELETE)
         .withColumn("encounter_type", F.when(~overlong, F.col("encounter_type")))

@@ -94,8 +94,13 @@ def insert_encounter_types(draft: Draft, source: Source) -> None:
 
 def insert_members(draft: Draft, source: Source, dimension: Dimension) -> None:
     """Add the members that aren't stored yet, and quarantine the incomplete source rows."""
-    draft.insert_absent(dimension.table, dimension.members(source))
-    quarantine.record(draft, dimension.origin, dimension.screen(source))
+    run_together(
+        draft.spark,
+        [
+            partial(draft.insert_absent, dimension.table, dimension.members(source)),
+            partial(quarantine.replace, draft, dimension.origin, dimension.screen(source)),
+        ],
+    )
 
 
 def insert_dimensions(draft: Draft, source: Source, dimensions: Sequence[Dimension]) -> None:
@@ -106,23 +111,25 @@ def insert_dimensions(draft: Draft, source: Source, dimensions: Sequence[Dimensi
 
 
 def upsert_members(
-    draft: Draft, table: Table, rows: DataFrame, version: Sequence[str] = ()
+    draft: Draft, table: Table, rows: DataFrame, version: Sequence[str] = (), few: bool = False
 ) -> None:
     """Insert new members and overwrite changed ones, which keep their surrogate keys.
 
     ``rows`` holds each natural key once. A row whose ``version`` columns are lower than the
-    stored ones is out of date and ignored.
+    stored ones is out of date and ignored. ``few`` says that the rows are a small increment, so
+    that the stored members are narrowed to them rather than shuffled.
     """
     if table.name not in draft:
         draft.append(table, rows)
         return
     keys = list(table.natural_key)
     attributes = [name for name in table.columns if name not in (*keys, table.surrogate_key)]
-    rows = materialize(rows.to(table.schema).drop(table.surrogate_key))
-    stored = having_key(draft[table.name], rows.select(*keys)).select(
-        *keys, table.surrogate_key, F.struct(*attributes).alias("stored")
-    )
-    joined = rows.join(stored, keys, "left")
+    stored = draft[table.name]
+    if few:
+        rows = materialize(rows)
+        stored = having_key(stored, rows.select(*keys))
+    stored = stored.select(*keys, table.surrogate_key, F.struct(*attributes).alias("stored"))
+    joined = rows.to(table.schema).drop(table.surrogate_key).join(stored, keys, "left")
     changed = joined.where(~F.struct(*attributes).eqNullSafe(F.col("stored")))
     if version:
         changed = changed.where(F.struct(*version) >= F.struct(*(f"stored.{v}" for v in version)))

@@ -70,12 +70,12 @@ def resolve_dimension_keys(
     keyed = lookup(keyed, staff, "provider_id", "left")
     keyed = with_key(keyed, DIM_PATIENT, "patient_id")
     faults = {
-        "date": F.isnull("encounter_date"),
-        "type": F.isnull("encounter_type"),
-        "patient": F.isnull("patient_key"),
-        "department": F.isnull("department_key"),
-        "provider": F.isnull("provider_key"),
-        "specialty": F.col("on_staff") & F.isnull("specialty_key"),
+        "date": "encounter_date IS NULL",
+        "type": "encounter_type IS NULL",
+        "patient": "patient_key IS NULL",
+        "department": "department_key IS NULL",
+        "provider": "provider_key IS NULL",
+        "specialty": "on_staff AND specialty_key IS NULL",
     }
     return screen(keyed, faults).drop("on_staff")
 

@@ -27,6 +27,11 @@ def table_for(origin: Table) -> Table:
     )
 
 
+def replace(draft: Draft, origin: Table, screened: DataFrame) -> None:
+    """Store the verdict on a whole source table."""
+    draft.replace(table_for(origin), rejected(screened))
+
+
 def record(
     draft: Draft, origin: Table, screened: DataFrame, examined: DataFrame | None = None
 ) -> None:

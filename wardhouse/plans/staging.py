@@ -42,13 +42,13 @@ def screen_table(rows: DataFrame, table: Table, staged: Snapshot) -> DataFrame:
     if table == PATIENTS:
         holders = rows.groupBy("mrn").agg(F.min("patient_id").alias("first_holder"))
         rows = lookup(rows, holders, "mrn", "left")
-        faults["repeated mrn"] = F.col("first_holder") < F.col("patient_id")
+        faults["repeated mrn"] = "first_holder < patient_id"
     for field in table.foreign_keys:
         found = f"{field.name}_found"
         parent_ids = staged[field.parent].select(SOURCE_TABLES[field.parent].primary_key)
         parents = parent_ids.toDF(field.name).withColumn(found, F.lit(True))
         rows = lookup(rows, parents, field.name, "left")
-        faults[f"dangling {field.name}"] = F.isnotnull(field.name) & F.isnull(found)
+        faults[f"dangling {field.name}"] = f"{field.name} IS NOT NULL AND {found} IS NULL"
     return screen(rows, faults).select(*table.columns, REASONS)
 
 

@@ -89,7 +89,8 @@ def link_duplicate_patients(spark: SparkSession, source: SourceLike) -> DataFram
     persons = patients.join(repeats, "patient_id", "left").select(
         "patient_id", F.coalesce("person_id", "patient_id").alias("person_id")
     )
-    return lookup(persons, sizes, "person_id", "left").fillna(1, ["registrations"])
+    sized = lookup(persons, sizes, "person_id", "left").fillna(1, ["registrations"])
+    return sized.select("patient_id", "person_id", "registrations")
 
 
 def _normalized(name: str) -> Column:

@@ -65,6 +65,7 @@ class Snapshot(Mapping[str, DataFrame]):
         self.version = version
         self.stored = dict(stored)
         self.properties = deepcopy(properties)
+        self._scans: dict[tuple[str, ...], DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._scan(name, self.stored[name].folders).drop(LOAD)
@@ -93,15 +94,19 @@ class Snapshot(Mapping[str, DataFrame]):
     def written_since(self, earlier: Snapshot) -> dict[str, DataFrame]:
         """For each table that was written to after ``earlier``, the rows of its new folders."""
         new = {name: set(self.folders(name)) - set(earlier.folders(name)) for name in self}
-        return {name: self._scan(name, sorted(new[name])).drop(LOAD) for name in new if new[name]}
+        return {name: self._scan(name, new[name]).drop(LOAD) for name in new if new[name]}
 
-    def _scan(self, name: str, folders: Sequence[str]) -> DataFrame:
+    def _scan(self, name: str, folders: Collection[str]) -> DataFrame:
         schema = StructType.fromJson(self.stored[name].schema).add(LOAD, TEXT)
         if not folders:
             return empty_frame(self.spark, schema)
         base = f"{self.warehouse.root}/{name}"
-        reader = self.spark.read.schema(schema).option("basePath", base)
-        return reader.parquet(*(f"{base}/{folder}" for folder in folders))
+        paths = tuple(f"{base}/{folder}" for folder in sorted(folders))
+        # Folders never change, so their files need listing only once.
+        if paths not in self._scans:
+            reader = self.spark.read.schema(schema).option("basePath", base)
+            self._scans[paths] = reader.parquet(*paths)
+        return self._scans[paths]
 
 
 class Draft(Snapshot):
