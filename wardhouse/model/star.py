@@ -155,7 +155,6 @@ FACT = Table(
     layout=Layout(
         partition_by=MONTH,
         sort_by=("encounter_date_key", "specialty_key", "patient_key", "encounter_id"),
-        disjoint_files=True,
         bloom_filters=("patient_key",),
     ),
 )

@@ -7,10 +7,10 @@ from collections.abc import Mapping, Sequence
 from decimal import Decimal
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardhouse.model.table import MONEY_SUM, TEXT, Table
+from wardhouse.model.table import TEXT, Table
 from wardhouse.operators.frames import literal_frame, union_all
 
 
@@ -22,10 +22,10 @@ class UniqueKey(NamedTuple):
 
 
 class Limit(NamedTuple):
-    """A measure of a column, such as its length, and the range in which it must lie."""
+    """A SQL measure of a column, such as its length, and the range in which it must lie."""
 
     column_name: str
-    measure: Column
+    measure: str
     lowest: int | Decimal
     highest: int | Decimal
 
@@ -101,40 +101,29 @@ def count_orphans(
 
 def count_nulls(table_name: str, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column: its nulls, and its texts that are empty or only spaces."""
-
-    def figures(name: str) -> Column:
-        blank = F.trim(name) == "" if rows.schema[name].dataType == TEXT else F.lit(False)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("rows_checked"),
-            F.count_if(F.isnull(name)).alias("violation_count"),
-            F.count_if(blank).alias("blank_count"),
-        )
-
-    return _one_row_each(table_name, rows, [figures(name) for name in columns])
+    texts = {field.name for field in rows.schema if field.dataType == TEXT}
+    figures = {
+        name: {
+            "rows_checked": "count(*)",
+            "violation_count": f"count(*) - count({name})",
+            "blank_count": f"count_if(trim({name}) = '')" if name in texts else "0L",
+        }
+        for name in columns
+    }
+    return figures_per_column(rows, figures).select(F.lit(table_name).alias("table_name"), "*")
 
 
 def count_beyond_limits(table_name: str, rows: DataFrame, limits: Sequence[Limit]) -> DataFrame:
     """One row per limit: the non-null values, those beyond it, and the largest magnitude."""
-
-    def figures(limit: Limit) -> Column:
-        beyond = ~limit.measure.between(limit.lowest, limit.highest)
-        return F.struct(
-            F.lit(limit.column_name).alias("column_name"),
-            F.count(limit.measure).alias("values_checked"),
-            F.count_if(beyond).alias("violation_count"),
-            F.greatest(
-                F.max(limit.measure).cast(MONEY_SUM), -F.min(limit.measure).cast(MONEY_SUM)
-            ).alias("largest"),
-        )
-
-    return _one_row_each(table_name, rows, [figures(limit) for limit in limits])
-
-
-def _one_row_each(table_name: str, rows: DataFrame, figures: list[Column]) -> DataFrame:
-    """Compute all figures in one pass over the table, then give each its own row."""
-    together = rows.agg(F.array(*figures).alias("figures"))
-    return together.select(F.lit(table_name).alias("table_name"), F.inline("figures"))
+    figures = {
+        column: {
+            "values_checked": f"count({measure})",
+            "violation_count": f"count_if({measure} < {lowest} OR {measure} > {highest})",
+            "largest": f"greatest(max({measure})::decimal(22, 2), -min({measure})::decimal(22, 2))",
+        }
+        for column, measure, lowest, highest in limits
+    }
+    return figures_per_column(rows, figures).select(F.lit(table_name).alias("table_name"), "*")
 
 
 def _labelled(spark: SparkSession, labels: list[dict[str, str]], counts: DataFrame) -> DataFrame:

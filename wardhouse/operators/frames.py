@@ -25,11 +25,22 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def figures_per_column(rows: DataFrame, figures: Mapping[str, Mapping[str, str]]) -> DataFrame:
+    """Compute named SQL aggregates for several columns in one pass; one row per ``column_name``."""
+    structs = [
+        f"struct('{column}' AS column_name, "
+        + ", ".join(f"{sql} AS {name}" for name, sql in aggregates.items())
+        + ")"
+        for column, aggregates in figures.items()
+    ]
+    return rows.selectExpr(f"array({', '.join(structs)}) AS figures").selectExpr("inline(figures)")
+
+
 def row_counts(spark: SparkSession, tables: Mapping[str, Mapping[str, DataFrame]]) -> DataFrame:
     """One row per ``table_name``, with a column for the row count of each frame given for it."""
     figures = list(dict.fromkeys(figure for frames in tables.values() for figure in frames))
     labelled = union_all(
-        rows.select(F.lit(name).alias("table_name"), F.lit(figure).alias("figure"))
+        rows.selectExpr(f"'{name}' AS table_name", f"'{figure}' AS figure")
         for name, frames in tables.items()
         for figure, rows in frames.items()
     )

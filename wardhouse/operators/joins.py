@@ -5,8 +5,8 @@ an oversized partition of the left side into several tasks, but only if both sid
 from a shuffle and nothing later relies on the join's partitioning. A side that was just grouped
 by the join key, or a grouping by that key afterwards, silently turns the splitting off.
 
-The joins here add a hash of the key as a further join column and drop it afterwards. No other
-step is partitioned that way, so the join always has shuffles of its own and can always be split.
+The joins here compare ``greatest(key, key)``. That equals the key, but no other step is
+partitioned by it, so the join always has shuffles of its own and can always be split.
 """
 
 from collections.abc import Sequence
@@ -14,20 +14,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_ROUTE = "_route"
-
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join ``rows``, where a key may be hot, to ``table``, which has few rows per key."""
-    keys = [on] if isinstance(on, str) else list(on)
-    for key in keys:
-        if rows.schema[key].dataType.simpleString() != table.schema[key].dataType.simpleString():
-            raise TypeError(f"{key} must have one type on both sides, or its hashes differ")
-    route = F.hash(*keys)
-    left, right = (side.withColumn(_ROUTE, route) for side in (rows, table))
-    return left.join(right, [*keys, _ROUTE], how).drop(_ROUTE)
+    twins = {key: f"_other_{key}" for key in ([on] if isinstance(on, str) else on)}
+    equal = [f"greatest({key}, {key}) = greatest({twin}, {twin})" for key, twin in twins.items()]
+    joined = rows.join(table.withColumnsRenamed(twins), F.expr(" AND ".join(equal)), how)
+    return joined.drop(*twins.values())
 
 
 def having_key(rows: DataFrame, keys: DataFrame) -> DataFrame:

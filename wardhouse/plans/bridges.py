@@ -35,7 +35,7 @@ from wardhouse.plans.pair_counts import (
 from wardhouse.plans.publishing import checked_draft, open_load
 from wardhouse.session import run_together
 from wardhouse.sources.reader import Source, SourceLike
-from wardhouse.sources.scratch import cached, materialize
+from wardhouse.sources.scratch import materialize
 from wardhouse.sources.warehouse import Draft, Snapshot
 
 
@@ -98,32 +98,32 @@ def insert_bridge_rows(
         links = materialize(quarantine.due(draft, source, bridge.origin, since))
         facts = materialize(having_key(facts, links.select("encounter_id").distinct()))
     stored = having_key(draft.read(bridge.table), facts.select(FACT_KEY))
-    with cached(bridge.screen(links, facts, draft)) as screened:
-        absent = lacking_key(bridge.rows(screened), stored.select(*bridge.table.natural_key))
-        appended, _ = run_together(
-            draft.spark,
-            [
-                partial(draft.append, bridge.table, absent),
-                partial(quarantine.record, draft, bridge.origin, screened),
-            ],
-        )
+    screened = bridge.screen(links, facts, draft)
+    absent = lacking_key(bridge.rows(screened), stored.select(*bridge.table.natural_key))
+    appended, _ = run_together(
+        draft.spark,
+        [
+            partial(draft.append, bridge.table, absent),
+            partial(quarantine.record, draft, bridge.origin, screened, links),
+        ],
+    )
     return appended
 
 
 def replace_bridge_rows(draft: Draft, source: Source, bridge: Bridge, facts: DataFrame) -> None:
     """Rebuild the rows of some stored facts. Combinations that stay keep their surrogate keys."""
     table, keys = bridge.table, facts.select(FACT_KEY)
-    links = source.for_encounters(facts)[bridge.origin.name]
+    links = materialize(source.for_encounters(facts)[bridge.origin.name])
     stored = having_key(draft.read(table), keys).select(*table.natural_key, table.surrogate_key)
-    with cached(bridge.screen(links, facts, draft)) as screened:
-        rows = bridge.rows(screened).join(stored, list(table.natural_key), "left")
-        run_together(
-            draft.spark,
-            [
-                partial(draft.merge, table, rows, keys),
-                partial(quarantine.record, draft, bridge.origin, screened),
-            ],
-        )
+    screened = bridge.screen(links, facts, draft)
+    rows = bridge.rows(screened).join(stored, list(table.natural_key), "left")
+    run_together(
+        draft.spark,
+        [
+            partial(draft.merge, table, rows, keys),
+            partial(quarantine.record, draft, bridge.origin, screened, links),
+        ],
+    )
 
 
 def extend_bridges(

@@ -1,6 +1,7 @@
 """The fact table: which encounters become facts, and how they are first stored."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -38,7 +39,7 @@ from wardhouse.plans.measures import MEASURES, with_billing, with_link_count
 from wardhouse.plans.publishing import checked_draft, open_load
 from wardhouse.session import run_together
 from wardhouse.sources.reader import Source, SourceLike
-from wardhouse.sources.scratch import cached, materialize
+from wardhouse.sources.scratch import materialize
 from wardhouse.sources.warehouse import Draft
 
 KEYED_DIMENSIONS = (DIM_PATIENT, DIM_PROVIDER, DIM_SPECIALTY, DIM_DEPARTMENT, DIM_ENCOUNTER_TYPE)
@@ -134,14 +135,14 @@ def insert_facts(draft: Draft, source: Source) -> None:
     if FACT.name in draft:
         encounters = materialize(unseen(encounters, draft[FACT.name].select("encounter_id")))
         source = source.for_encounters(encounters)
-    with cached(resolve_dimension_keys(encounters, source["providers"], draft)) as resolved:
-        run_together(
-            draft.spark,
-            [
-                partial(draft.append, FACT, fact_rows(resolved, source)),
-                partial(quarantine.record, draft, ENCOUNTERS, resolved),
-            ],
-        )
+    resolved = materialize(resolve_dimension_keys(encounters, source["providers"], draft))
+    run_together(
+        draft.spark,
+        [
+            partial(draft.append, FACT, fact_rows(resolved, source)),
+            partial(quarantine.record, draft, ENCOUNTERS, resolved, encounters),
+        ],
+    )
 
 
 def load_facts(draft: Draft, source: Source, as_of: date = AS_OF) -> None:
@@ -166,16 +167,15 @@ def write_clustered_fact(
 ) -> DataFrame:
     """Store the fact in freshly clustered files, and describe each month as stored.
 
-    The layout stands in for indexes: one folder per start month, files that cover disjoint
-    ranges of (day, specialty, patient), and a Bloom filter on the patient. Increments erode it,
-    so a fact that was already stored is written again as a whole.
+    The layout stands in for indexes. Every load writes one folder per start month, with files
+    sorted by (day, specialty, patient) and a Bloom filter on the patient. This job also makes
+    the files' ranges disjoint, so that a read by day or specialty skips most of them.
     """
     tables, warehouse = open_load(spark, source, warehouse_dir)
     with checked_draft(warehouse) as draft:
-        stored_before = FACT.name in draft
         load_facts(draft, tables, as_of)
-        if stored_before:
-            draft.rewrite(FACT, draft.folders(FACT.name))
+        clustered = replace(FACT, layout=replace(FACT.layout, disjoint_files=True))
+        draft.rewrite(clustered, draft.folders(FACT.name))
     return (
         draft[FACT.name]
         .withColumn("file", F.input_file_name())

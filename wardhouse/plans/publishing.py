@@ -1,7 +1,9 @@
 """The gate that every load passes before readers see it."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,25 +50,25 @@ def checked_draft(warehouse: Warehouse) -> Iterator[Draft]:
 
 
 def verify(star: Snapshot, rows: Mapping[str, DataFrame]) -> None:
-    """Raise :class:`IntegrityError` if any of ``rows``, by table name, breaks a rule."""
-    checks = [check.collect for check in violations(star, rows)]
-    broken = [row for found in run_together(star.spark, checks) for row in found]
-    if broken:
-        raise IntegrityError(
-            "; ".join(f"{row.table_name}: {row.rule} ({row.violation_count} rows)" for row in broken)
-        )
-
+    """Check ``rows``, by table name, for required columns, ranges, keys and foreign keys.
 
-def violations(star: Snapshot, rows: Mapping[str, DataFrame]) -> list[DataFrame]:
-    """Broken required columns, ranges, keys and foreign keys, as (table, rule, count) frames."""
+    Raises :class:`IntegrityError` with one count per broken rule.
+    """
     tables = [STAR_TABLES[name] for name in rows if name in STAR_TABLES]
-    if not tables:
-        return []
-    found = [_broken_row_rules(tables, rows), _repeated_keys(tables, rows)]
     children = {table.name: rows[table.name] for table in tables if table.foreign_keys}
+    checks = []
+    if tables:
+        checks += [partial(_broken_row_rules, tables, rows), partial(_repeated_keys, tables, rows)]
     if children:
-        found.append(_dangling_keys(star, children))
-    return [check.where(F.col("violation_count") > 0) for check in found]
+        checks.append(partial(_dangling_keys, star, children))
+
+    def broken(check: Callable[[], DataFrame]) -> list[str]:
+        rules = check().where("violation_count > 0").collect()
+        return [f"{table}: {rule} ({count} rows)" for table, rule, count in rules]
+
+    found = run_together(star.spark, [partial(broken, check) for check in checks])
+    if any(found):
+        raise IntegrityError("; ".join(chain(*found)))
 
 
 def _broken_row_rules(tables: list[Table], rows: Mapping[str, DataFrame]) -> DataFrame:

@@ -32,15 +32,9 @@ def replace(draft: Draft, origin: Table, screened: DataFrame) -> None:
     draft.replace(table_for(origin), rejected(screened))
 
 
-def record(
-    draft: Draft, origin: Table, screened: DataFrame, examined: DataFrame | None = None
-) -> None:
-    """Store the verdict on screened rows in place of any earlier one, releasing the sound rows.
-
-    ``examined`` lists the ids looked at, where some of them may no longer have a row.
-    """
-    ids = (screened if examined is None else examined).select(*origin.natural_key)
-    draft.merge(table_for(origin), rejected(screened), replacing=ids)
+def record(draft: Draft, origin: Table, screened: DataFrame, examined: DataFrame) -> None:
+    """Renew the verdict on the ids in ``examined``: only the screened rejects stay quarantined."""
+    draft.merge(table_for(origin), rejected(screened), examined.select(*origin.natural_key))
 
 
 def add(draft: Draft, origin: Table, screened: DataFrame) -> None:

@@ -12,12 +12,11 @@ from wardhouse.model.source import BASE_TABLES, GENERATIONS, PATIENTS, SOURCE_TA
 from wardhouse.model.table import Table
 from wardhouse.operators.frames import row_counts, union_all
 from wardhouse.operators.joins import lookup
-from wardhouse.operators.screening import REASONS, accepted, length_faults, rejected, screen
+from wardhouse.operators.screening import REASONS, accepted, length_faults, screen
 from wardhouse.plans import quarantine
 from wardhouse.plans.publishing import IntegrityError, open_load
 from wardhouse.session import run_together
 from wardhouse.sources.reader import Source, SourceLike
-from wardhouse.sources.scratch import cached
 from wardhouse.sources.warehouse import Draft, Snapshot
 
 
@@ -54,9 +53,14 @@ def screen_table(rows: DataFrame, table: Table, staged: Snapshot) -> DataFrame:
 
 def stage_table(draft: Draft, source: Source, table: Table) -> None:
     """Replace a staged table and its quarantine."""
-    with cached(screen_table(source[table.name], table, draft)) as screened:
-        draft.replace(table, accepted(screened))
-        draft.replace(quarantine.table_for(table), rejected(screened))
+    screened = screen_table(source[table.name], table, draft)
+    run_together(
+        draft.spark,
+        [
+            partial(draft.replace, table, accepted(screened)),
+            partial(quarantine.replace, draft, table, screened),
+        ],
+    )
 
 
 def stage_source_tables(

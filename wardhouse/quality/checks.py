@@ -106,8 +106,13 @@ def check_event_chronology(spark: SparkSession, source: SourceLike) -> DataFrame
 
 
 def _declared_limits(table: Table) -> list[Limit]:
-    lengths = [Limit(f.name, F.length(f.name), 0, f.max_length) for f in table.fields if f.max_length]
-    return lengths + [Limit(f.name, F.col(f.name), *f.between) for f in table.fields if f.between]
+    limits = []
+    for field in table.fields:
+        if field.max_length:
+            limits.append(Limit(field.name, f"length({field.name})", 0, field.max_length))
+        if field.between:
+            limits.append(Limit(field.name, field.name, *field.between))
+    return limits
 
 
 def _out_of_order(rows: DataFrame, row_id: str, **rules: tuple[str, str]) -> DataFrame:

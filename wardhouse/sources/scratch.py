@@ -64,12 +64,3 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         for folder in made:
             file_system, location = locate(spark, folder)
             file_system.delete(location, True)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for the block. Lost parts are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
