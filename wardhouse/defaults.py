@@ -2,11 +2,18 @@
 
 from datetime import date
 
-# The last day of the reporting period. Ages are stated as of this day.
-AS_OF = date(2026, 2, 28)
-
 # A return within this many days of a discharge is a readmission.
 READMISSION_DAYS = 30
 
 # The length of the "most common pairs" reports.
 TOP_PAIRS = 20
+
+# The reporting calendar. No job reads the clock, so that any run can be repeated.
+# The current period's first and last day; ages are stated as of the last.
+PERIOD_START, AS_OF = date(2025, 12, 1), date(2026, 2, 28)
+
+# Where a backlog of patient changes is cut into batches.
+CHANGE_BATCH_BORDERS = (date(2025, 7, 1),)
+
+# Models and forecasts learn from what came before these days, and predict from them on.
+SCORE_FROM, FORECAST_FROM = date(2025, 9, 1), date(2026, 2, 1)

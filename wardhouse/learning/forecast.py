@@ -10,6 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardhouse.defaults import FORECAST_FROM
 from wardhouse.learning.evaluation import error_figures, evaluation_table
 from wardhouse.learning.features import with_specialty
 from wardhouse.model.table import Table
@@ -30,7 +31,7 @@ def forecast_daily_encounters(
     spark: SparkSession,
     source: SourceLike,
     warehouse_dir: str | None = None,
-    first_day: date = date(2026, 2, 1),
+    first_day: date = FORECAST_FROM,
     days: int = 28,
 ) -> DataFrame:
     """Forecast ``days`` days from what started before ``first_day``, beside what then happened."""

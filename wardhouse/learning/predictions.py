@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardhouse.defaults import AS_OF, READMISSION_DAYS
+from wardhouse.defaults import AS_OF, READMISSION_DAYS, SCORE_FROM
 from wardhouse.functions.clinical import (
     DENIED,
     PAID,
@@ -32,8 +32,6 @@ from wardhouse.sources.reader import Source, SourceLike
 from wardhouse.sources.scratch import materialize
 from wardhouse.sources.warehouse import Draft, Warehouse
 
-SCORE_FROM = date(2025, 9, 1)
-
 
 def stays_with_case_mix(source: Source, as_of: date) -> DataFrame:
     """Discharged stays with how sick their patient was, and whether they were ``readmitted``.

@@ -40,7 +40,7 @@ from wardhouse.plans.publishing import checked_draft, open_load
 from wardhouse.session import run_together
 from wardhouse.sources.reader import Source, SourceLike
 from wardhouse.sources.scratch import materialize
-from wardhouse.sources.warehouse import Draft
+from wardhouse.sources.warehouse import Draft, Snapshot
 
 KEYED_DIMENSIONS = (DIM_PATIENT, DIM_PROVIDER, DIM_SPECIALTY, DIM_DEPARTMENT, DIM_ENCOUNTER_TYPE)
 DATE_KEYS = ("encounter_date_key", "discharge_date_key")
@@ -108,17 +108,17 @@ def fact_rows(resolved: DataFrame, source: Source) -> DataFrame:
     return facts.select(*(name for name in FACT.columns if name != FACT_KEY))
 
 
-def with_source_ids(rows: DataFrame, star: Mapping[str, DataFrame], *parents: Table) -> DataFrame:
+def with_source_ids(rows: DataFrame, star: Snapshot, *parents: Table) -> DataFrame:
     """Add the source ids that the surrogate keys of ``parents`` lead to."""
     for parent in parents:
-        ids = star[parent.name].select(parent.surrogate_key, *parent.natural_key)
+        ids = star.read(parent).select(parent.surrogate_key, *parent.natural_key)
         rows = lookup(rows, ids, parent.surrogate_key)
     return rows
 
 
-def traced_facts(star: Mapping[str, DataFrame]) -> DataFrame:
+def traced_facts(star: Snapshot) -> DataFrame:
     """The stored facts with source ids in place of their dimension keys."""
-    traced = with_source_ids(star[FACT.name], star, *KEYED_DIMENSIONS)
+    traced = with_source_ids(star.read(FACT), star, *KEYED_DIMENSIONS)
     return traced.select(FACT_KEY, "encounter_id", *DATE_KEYS, *SOURCE_IDS, *MEASURES)
 
 

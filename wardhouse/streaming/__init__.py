@@ -1,5 +1,7 @@
 """Structured Streaming jobs that keep warehouse tables current as rows land.
 
 None uses a watermark: rows arrive months late and must still count. Each ``start_*`` function
-takes streaming DataFrames and a warehouse, and returns the running query.
+takes streaming DataFrames and a warehouse, and returns the running query. The ``stream_*`` job
+beside it reads Parquet files from ``<landing_dir>/<table>`` and returns the table that it keeps;
+without ``every``, it ends once it has caught up and resumes from there when it is run again.
 """

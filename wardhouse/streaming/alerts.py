@@ -7,7 +7,7 @@ neighbouring periods of its own patients.
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,7 +21,7 @@ from wardhouse.operators.joins import lacking_key, unseen
 from wardhouse.session import run_together
 from wardhouse.sources.scratch import materialize
 from wardhouse.sources.warehouse import Draft, Warehouse
-from wardhouse.streaming.runner import publish_batches, related_history
+from wardhouse.streaming.runner import publish_batches, read_landing, related_history
 
 SEEN_MOMENTS = Table(
     "seen_patient_moments",
@@ -46,6 +46,16 @@ ALERTS = Table(
 )
 
 
+def stream_readmission_alerts(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str, every: str | None = None
+) -> DataFrame:
+    """Raise alerts for the readmissions among landing encounters; return all alerts."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    encounters = read_landing(spark, landing_dir, "encounters")
+    start_readmission_alerts(encounters, warehouse, every).awaitTermination()
+    return warehouse.current().read(ALERTS)
+
+
 def start_readmission_alerts(
     encounters: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:

@@ -4,7 +4,7 @@ Late claims fall all over the table, so rewriting it would cost its whole size w
 A batch instead appends the new totals of the encounters it touched, which supersede the old.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,7 +17,7 @@ from wardhouse.plans import quarantine
 from wardhouse.plans.maintenance import crowded_folders
 from wardhouse.plans.measures import billing_totals
 from wardhouse.sources.warehouse import Draft, Snapshot, Warehouse
-from wardhouse.streaming.runner import publish_batches
+from wardhouse.streaming.runner import publish_batches, read_landing
 
 BILLING_TOTALS = Table(
     "encounter_billing_totals",
@@ -32,6 +32,16 @@ BILLING_TOTALS = Table(
 )
 
 
+def stream_late_billing_totals(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str, every: str | None = None
+) -> DataFrame:
+    """Add landing claims to their encounters' totals; return the totals."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    claims = read_landing(spark, landing_dir, "billing")
+    start_billing_totals(claims, warehouse, every).awaitTermination()
+    return current_billing_totals(warehouse.current())
+
+
 def start_billing_totals(
     claims: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:

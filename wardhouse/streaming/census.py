@@ -1,6 +1,6 @@
 """A live count of the open inpatient stays in each department."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,9 +13,9 @@ from wardhouse.operators.screening import accepted, rejected
 from wardhouse.plans import quarantine
 from wardhouse.plans.change_logs import CHANGE_ORDER, changed_encounters, screen_encounter_changes
 from wardhouse.plans.publishing import checked_draft
-from wardhouse.sources.reader import Source
+from wardhouse.sources.reader import Source, SourceLike, open_source
 from wardhouse.sources.warehouse import Draft, Warehouse
-from wardhouse.streaming.runner import publish_batches
+from wardhouse.streaming.runner import publish_batches, read_landing
 
 OPEN_STAYS = Table(
     "open_stays",
@@ -34,6 +34,20 @@ OPEN_STAY_COUNTS = Table(
 )
 
 
+def stream_open_inpatient_stays(
+    spark: SparkSession,
+    landing_dir: str,
+    warehouse_dir: str,
+    source: SourceLike,
+    every: str | None = None,
+) -> DataFrame:
+    """Follow landing encounter changes; return the open inpatient stays per department."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    changes = read_landing(spark, landing_dir, "encounter_changes")
+    start_open_stay_counts(changes, open_source(spark, source), warehouse, every).awaitTermination()
+    return warehouse.current().read(OPEN_STAY_COUNTS)
+
+
 def start_open_stay_counts(
     changes: DataFrame, source: Source, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:

@@ -3,26 +3,61 @@
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wardhouse.defaults import AS_OF
 from wardhouse.model.source import CHILD_TABLES, ENCOUNTERS
+from wardhouse.model.star import FACT_KEY
 from wardhouse.plans.calendar import extend_calendar
 from wardhouse.plans.dimensions import (
+    PATIENT_ATTRIBUTES,
     Dimension,
     fact_dimensions,
     insert_encounter_types,
     insert_members,
     patient_dimension,
 )
-from wardhouse.plans.facts import insert_facts
+from wardhouse.plans.facts import insert_facts, traced_facts
 from wardhouse.plans.patients import upsert_patients
 from wardhouse.plans.publishing import checked_draft
 from wardhouse.session import run_together
-from wardhouse.sources.reader import Source
+from wardhouse.sources.reader import Source, SourceLike, open_source
 from wardhouse.sources.warehouse import Draft, Warehouse
-from wardhouse.streaming.runner import publish_batches
+from wardhouse.streaming.runner import publish_batches, read_landing
+
+
+def stream_load_encounters(
+    spark: SparkSession,
+    landing_dir: str,
+    warehouse_dir: str,
+    source: SourceLike,
+    every: str | None = None,
+    as_of: date = AS_OF,
+) -> DataFrame:
+    """Append landing encounters to the fact, each exactly once; return the facts."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    encounters = read_landing(spark, landing_dir, "encounters")
+    tables = open_source(spark, source)
+    start_encounter_load(encounters, tables, warehouse, every, as_of).awaitTermination()
+    return traced_facts(warehouse.current()).drop(FACT_KEY)
+
+
+def stream_upsert_patients(
+    spark: SparkSession,
+    landing_dir: str,
+    warehouse_dir: str,
+    source: SourceLike,
+    every: str | None = None,
+    as_of: date = AS_OF,
+) -> DataFrame:
+    """Apply landing patient changes to the dimension; return each patient's attributes."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    changes = read_landing(spark, landing_dir, "patient_changes")
+    tables = open_source(spark, source)
+    start_patient_upserts(changes, tables, warehouse, every, as_of).awaitTermination()
+    patients = warehouse.current()["dim_patient"]
+    return patients.select("patient_id", *PATIENT_ATTRIBUTES, "last_change_id")
 
 
 def start_encounter_load(

@@ -1,6 +1,6 @@
 """The monthly encounter report, corrected whenever an encounter lands for any month."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,9 +10,9 @@ from wardhouse.model.table import BIGINT, DATE, Field, Table
 from wardhouse.operators.frames import union_all
 from wardhouse.reports.common import with_specialty_name
 from wardhouse.reports.source import MONTHLY_GROUP
-from wardhouse.sources.reader import Source
+from wardhouse.sources.reader import Source, SourceLike, open_source
 from wardhouse.sources.warehouse import Draft, Warehouse
-from wardhouse.streaming.runner import publish_batches
+from wardhouse.streaming.runner import publish_batches, read_landing
 
 MONTHLY_ENCOUNTERS = Table(
     "monthly_encounters",
@@ -27,6 +27,21 @@ MONTHLY_ENCOUNTERS = Table(
 )
 
 
+def stream_monthly_encounters(
+    spark: SparkSession,
+    landing_dir: str,
+    warehouse_dir: str,
+    source: SourceLike,
+    every: str | None = None,
+) -> DataFrame:
+    """Count landing encounters into the monthly report; return the report."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    encounters = read_landing(spark, landing_dir, "encounters")
+    tables = open_source(spark, source)
+    start_monthly_encounters(encounters, tables, warehouse, every).awaitTermination()
+    return warehouse.current().read(MONTHLY_ENCOUNTERS)
+
+
 def start_monthly_encounters(
     encounters: DataFrame, source: Source, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:

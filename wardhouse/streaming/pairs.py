@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,7 +15,7 @@ from wardhouse.reports.codes import COUNT, tagged_links
 from wardhouse.session import run_together
 from wardhouse.sources.scratch import materialize
 from wardhouse.sources.warehouse import Draft, Warehouse
-from wardhouse.streaming.runner import publish_batches, related_history
+from wardhouse.streaming.runner import publish_batches, read_landing, related_history
 
 SEEN_LINKS = Table(
     "seen_code_links",
@@ -40,6 +40,17 @@ LINKED_PAIRS = Table(
 )
 
 
+def stream_pair_counts(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str, every: str | None = None
+) -> DataFrame:
+    """Count the pairs that landing links complete; return every pair's count."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    diagnoses = read_landing(spark, landing_dir, "encounter_diagnoses")
+    procedures = read_landing(spark, landing_dir, "encounter_procedures")
+    start_pair_counts(diagnoses, procedures, warehouse, every).awaitTermination()
+    return warehouse.current().read(LINKED_PAIRS)
+
+
 def start_pair_counts(
     diagnoses: DataFrame, procedures: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:

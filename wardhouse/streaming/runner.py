@@ -18,9 +18,9 @@ from wardhouse.sources.warehouse import Draft, Snapshot, Warehouse
 def read_landing(
     spark: SparkSession, folder: str, table_name: str, files_per_batch: int = 1_000
 ) -> DataFrame:
-    """The Parquet files that land in ``folder``, as a stream with a source table's schema."""
+    """The Parquet files that land in ``<folder>/<table_name>``, with the table's schema."""
     reader = spark.readStream.schema(SOURCE_TABLES[table_name].schema)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{folder}/{table_name}")
 
 
 def publish_batches(
