@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.model.table import TEXT, Table
-from wardhouse.operators.frames import literal_frame, union_all
+from wardhouse.operators.frames import figures_per_column, literal_frame, union_all
 
 
 class UniqueKey(NamedTuple):

@@ -67,7 +67,7 @@ def check_value_limits(spark: SparkSession, source: SourceLike) -> DataFrame:
         .groupBy("encounter_id")
         .agg(*(F.sum(name).alias(name) for name in amounts))
     )
-    total_limits = [Limit(name, F.col(name), -LARGEST_TOTAL, LARGEST_TOTAL) for name in amounts]
+    total_limits = [Limit(name, name, -LARGEST_TOTAL, LARGEST_TOTAL) for name in amounts]
     declared = [
         count_beyond_limits(name, tables[name], limits)
         for name, table in SOURCE_TABLES.items()

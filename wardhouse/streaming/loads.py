@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wardhouse.defaults import AS_OF
 from wardhouse.model.source import CHILD_TABLES, ENCOUNTERS
 from wardhouse.model.star import FACT_KEY
+from wardhouse.operators.keys import first_per_key
 from wardhouse.plans.calendar import extend_calendar
 from wardhouse.plans.dimensions import (
     PATIENT_ATTRIBUTES,
@@ -77,7 +78,8 @@ def start_encounter_load(
         landed = source.replacing(ENCOUNTERS, batch).without(*CHILD_TABLES)
         steps = (insert_encounter_types, extend_calendar)
         run_together(draft.spark, [partial(step, draft, landed) for step in steps])
-        insert_facts(draft, landed)
+        first_copies = first_per_key(batch, ["encounter_id"], ["arrived_at"])
+        insert_facts(draft, landed.replacing(ENCOUNTERS, first_copies))
 
     return publish_batches(encounters, warehouse, "encounter_load", append, every=every)
 
