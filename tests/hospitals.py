@@ -131,7 +131,7 @@ def awkward_hospital(seed: int = 7) -> Hospital:
         return pick(moment().date())
 
     def money() -> Decimal | None:
-        return pick(*map(Decimal, ("100.00", "100.01", "-100.00", "0.00", "0.07", "-0.05", "9999999")))
+        return pick(*map(Decimal, _AMOUNTS))
 
     def person() -> tuple:
         birth = pick(*map(date.fromisoformat, _BIRTHS))
@@ -152,9 +152,7 @@ def awkward_hospital(seed: int = 7) -> Hospital:
     diagnoses, procedures, encounters = ids(9), ids(7), ids(400)
     kinds = ("update", "insert", "delete", "UPDATE")
     tables = {
-        "specialties": [
-            (i, name, "S") for i, name in zip(specialties, ("Heart", "Heart", "heart ", "É", "", None))
-        ],
+        "specialties": [(i, name, "S") for i, name in zip(specialties, _SPECIALTIES)],
         "departments": [
             (i, "Ward", -1, capacity) for i, capacity in zip(departments, (3, 0, -1, 1, 2, None))
         ],
@@ -190,4 +188,6 @@ def awkward_hospital(seed: int = 7) -> Hospital:
 _NAMES = ("Ana", " ana ", "Ánä", "", "𠮷" * 100, "N" * 101, "Bo", "Cy", "Di")
 _BIRTHS = ("1980-06-15", "2008-02-29", "2008-02-28", "1961-01-08", "1901-01-01", "2028-02-29")
 _CODES = ("A01.1", "A01.1", " a01.2", None, "Ｂ02", "𠮷02", "", "C03", "D" * 11)
+_SPECIALTIES = ("Heart", "Heart", "heart ", "É", "", None)
+_AMOUNTS = ("100.00", "100.01", "-100.00", "0.00", "0.07", "-0.05", "9999999")
 _STATUSES = ("Paid", "Denied", "Pending", " DENIED ", "Appealed", "")

@@ -7,6 +7,7 @@ import duckdb
 from tests.comparing import in_order
 from wardhouse import Snapshot, Warehouse
 from wardhouse.model.star import STAR_TABLES
+from wardhouse.model.table import Table
 
 
 def stored_rows(star: Snapshot, name: str) -> list[dict]:
@@ -28,6 +29,11 @@ def column_by(star: Snapshot, name: str, key: str, column: str) -> dict:
     return by_key
 
 
+def surrogate_keys(star: Snapshot, table: Table) -> dict:
+    """A table's surrogate keys by source id."""
+    return column_by(star, table.name, table.natural_key[0], table.surrogate_key)
+
+
 def contents(star: Snapshot, *names: str) -> dict[str, list[tuple]]:
     """Star tables with source ids for surrogate keys, so that two warehouses can be compared."""
     source_ids = {

@@ -6,7 +6,8 @@ import pytest
 
 from tests.comparing import rows_of
 from tests.hospitals import at, on, row, small_hospital, write_source
-from tests.stored import column_by, contents, copy_into, stored_rows
+from tests.stored import column_by, contents, copy_into, stored_rows, surrogate_keys
+from wardhouse.model.star import DIM_PATIENT, FACT
 from wardhouse.plans.backfill import backfill_encounter_months
 from wardhouse.plans.corrections import cascade_delete_encounters, merge_encounter_changes
 from wardhouse.plans.dimensions import load_dim_patient
@@ -54,12 +55,12 @@ def test_merged_changes_equal_a_reload_and_stay_in_force(
 
     touched = rows_of(result.where("action <> 'kept'"), "encounter_id", "action")
     assert touched == [(3, "updated"), (9, "inserted")]
-    hospital["encounters"] = [e for e in hospital["encounters"] if e["encounter_id"] not in (1, 3, 4, 9)]
+    changed = (1, 3, 4, 9)
+    hospital["encounters"] = [e for e in hospital["encounters"] if e["encounter_id"] not in changed]
     hospital["encounters"] += [row("encounters", 3, *moved), row("encounters", 9, *completed)]
     expected = contents(load_star(write_source(tmp_path / "applied", hospital)), *FACT_TABLES)
     assert contents(merged, *FACT_TABLES) == expected
-    keys = [column_by(s, "fact_encounters", "encounter_id", "fact_encounter_key") for s in (before, merged)]
-    assert keys[0][3] == keys[1][3]
+    assert surrogate_keys(merged, FACT)[3] == surrogate_keys(before, FACT)[3]
     assert set(column_by(merged, "rejected_encounters", "encounter_id", "reasons")) == {4, 8}
     assert column_by(merged, "rejected_encounter_changes", "change_id", "reasons") == {
         6: ["unknown change_type"]
@@ -108,12 +109,15 @@ def renamed(tmp_path):
     return write_source(tmp_path, hospital)
 
 
-@pytest.mark.parametrize(("job", "name", "age"), [(insert_absent_patients, "Ana", 17), (upsert_dim_patient, "Newest", 26)])
+@pytest.mark.parametrize(
+    ("job", "name", "age"),
+    [(insert_absent_patients, "Ana", 17), (upsert_dim_patient, "Newest", 26)],
+)
 def test_only_an_upsert_overwrites_and_keys_stay(spark, warehouse, before, renamed, job, name, age):
     options = {"batch_borders": [on("06-01")]} if job is upsert_dim_patient else {}
     patients = {p.patient_id: p for p in job(spark, renamed, warehouse.root, **options).collect()}
     after = warehouse.current()
-    old_keys = column_by(before, "dim_patient", "patient_id", "patient_key")
+    old_keys = surrogate_keys(before, DIM_PATIENT)
     assert all(patients[i].patient_key == patients[i].previous_key == old_keys[i] for i in old_keys)
     assert patients[6].previous_key is None and patients[6].patient_key > max(old_keys.values())
     assert patients[1].first_name == name
@@ -134,8 +138,7 @@ def test_a_leap_day_birthday_comes_on_the_first_of_march(spark, warehouse, befor
         (4, 49, "35-49", 50, "50-64", True),
         (5, 64, "50-64", 65, "65+", True),
     ]
-    keys = [column_by(s, "dim_patient", "patient_id", "patient_key") for s in (before, warehouse.current())]
-    assert keys[0] == keys[1]
+    assert surrogate_keys(warehouse.current(), DIM_PATIENT) == surrogate_keys(before, DIM_PATIENT)
 
 
 def test_overlong_text_is_reported_once_and_loaded_whole(spark, warehouse, tmp_path):
@@ -143,6 +146,6 @@ def test_overlong_text_is_reported_once_and_loaded_whole(spark, warehouse, tmp_p
     hospital["patients"][0]["mrn"] = "M" * 21
     source = write_source(tmp_path, hospital)
     for _ in range(2):
-        assert load_dim_patient(spark, source, warehouse.root).where("length(mrn) = 21").count() == 1
+        assert ("M" * 21,) in rows_of(load_dim_patient(spark, source, warehouse.root), "mrn")
         findings = stored_rows(warehouse.current(), "overlong_text")
         assert [tuple(found.values()) for found in findings] == [("patients", 1, "mrn", 21, 20)]

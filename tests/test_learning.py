@@ -60,7 +60,8 @@ def test_readmission_outcomes_are_withheld_until_their_period_is_over(spark, awk
 
 
 def test_case_mix_ignores_later_encounters(spark, awkward_source):
-    source, is_early = open_source(spark, awkward_source), F.col("encounter_date") < date(2025, 3, 1)
+    source = open_source(spark, awkward_source)
+    is_early = F.to_date("encounter_date") < date(2025, 3, 1)
     shortened = source.replacing(ENCOUNTERS, source["encounters"].where(is_early))
     whole, early = (stays_with_case_mix(s, AS_OF).drop("readmitted") for s in (source, shortened))
     assert rows_of(whole.where(is_early)) == rows_of(early) != []
@@ -102,7 +103,7 @@ def test_segments_explain_most_of_the_variance(spark, warehouse, data_dir, scale
     assert set(patients.segment) == set(range(6))
     assert ((points - centres) ** 2).to_numpy().sum() <= 0.32 * (points**2).to_numpy().sum()
     stored = stored_rows(warehouse.current(), "patient_segments")
-    assert {s["segment"]: s["patients"] for s in stored} == patients.segment.value_counts().to_dict()
+    assert {s["segment"]: s["patients"] for s in stored} == dict(patients.segment.value_counts())
 
 
 def test_the_forecast_beats_the_daily_mean_without_seeing_its_days(spark, warehouse, data_dir):
@@ -120,10 +121,10 @@ def test_the_forecast_beats_the_daily_mean_without_seeing_its_days(spark, wareho
 def test_a_steady_weekly_pattern_is_continued(spark):
     first_day = date(2025, 1, 1)
     past = [first_day - timedelta(days=back) for back in range(1, 71)]
-    history = spark.createDataFrame(
-        [(1, day, 10 + day.weekday()) for day in past], "specialty_id long, day date, encounters long"
-    )
-    predicted = dict(rows_of(predict_days(history, first_day, 10), "forecast_date", "predicted_encounters"))
+    counts = [(1, day, 10 + day.weekday()) for day in past]
+    history = spark.createDataFrame(counts, "specialty_id long, day date, encounters long")
+    forecast = predict_days(history, first_day, 10)
+    predicted = dict(rows_of(forecast, "forecast_date", "predicted_encounters"))
     coming = [first_day + timedelta(days=ahead) for ahead in range(10)]
     assert predicted == pytest.approx({day: 10 + day.weekday() for day in coming})
 
@@ -131,7 +132,8 @@ def test_a_steady_weekly_pattern_is_continued(spark):
 def test_risk_adjustment_tells_sick_patients_from_poor_care(spark, tmp_path):
     # Made-up cohort: provider 0 sees only old patients; provider 1 has far too many returns.
     draw, start = random.Random(1), datetime(2025, 1, 1)
-    hospital = {"providers": [row("providers", i) for i in range(21)], "patients": [], "encounters": []}
+    providers = [row("providers", provider) for provider in range(21)]
+    hospital = {"providers": providers, "patients": [], "encounters": []}
     for patient in range(4_005):
         provider = patient // 200
         is_old = provider == 0 or draw.random() < 0.3
@@ -139,8 +141,9 @@ def test_risk_adjustment_tells_sick_patients_from_poor_care(spark, tmp_path):
         birth = date(1940 if is_old else 2000, 1, 1)
         hospital["patients"].append(row("patients", patient, date_of_birth=birth))
         visits = [("Inpatient", start, start), ("ER", start + timedelta(days=5))]
-        for number, visit in enumerate(visits[: 1 + (draw.random() < risk)]):
-            hospital["encounters"].append(row("encounters", 2 * patient + number, patient, provider, *visit))
+        for visit in visits[: 1 + (draw.random() < risk)]:
+            number = len(hospital["encounters"])
+            hospital["encounters"].append(row("encounters", number, patient, provider, *visit))
 
     result = risk_adjusted_provider_readmission(spark, write_source(tmp_path, hospital))
     old, poor, *others, tiny = result.orderBy("provider_id").collect()

@@ -81,7 +81,8 @@ def test_tied_scores_share_a_rank(spark, draw):
     rows = [(i, skewed_key(draw), draw.choice([0, 0, 0, draw.randrange(20)])) for i in range(300)]
     frame = spark.createDataFrame(rows, "id int, k int, score int")
     assert rows_of(ordered.with_rank(frame, ["k"], "score", "id")) == [
-        (i, key, score, 1 + sum(k == key and s > score for _, k, s in rows)) for i, key, score in rows
+        (i, key, score, 1 + sum(k == key and s > score for _, k, s in rows))
+        for i, key, score in rows
     ]
 
 
@@ -137,10 +138,14 @@ def test_pairs_of_a_basket_larger_than_a_tile(spark, draw):
 
     left, right = links(), links()
     groups = baskets(
-        spark.createDataFrame(left, "g int, a int"), spark.createDataFrame(right, "g int, b int"), "g"
+        spark.createDataFrame(left, "g int, a int"),
+        spark.createDataFrame(right, "g int, b int"),
+        "g",
     )
     expected = Counter(
-        (a, b) for (g, a), (h, b) in product(set(left), set(right)) if g == h and None not in (g, a, b)
+        (a, b)
+        for (g, a), (h, b) in product(set(left), set(right))
+        if g == h and None not in (g, a, b)
     )
     assert {(a, b): n for a, b, n in count_pairs(groups, "g", "n").collect()} == expected
 
@@ -156,7 +161,8 @@ def test_itemsets_stop_at_the_size_limit(spark, draw):
 
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark, draw):
     chain = draw.sample(range(100, 220), 120)
-    edges = [*pairwise(chain), *((50, leaf) for leaf in range(20, 50)), (1, 2), (2, 3), (3, 1), (7, 7)]
+    star = [(50, leaf) for leaf in range(20, 50)]
+    edges = [*pairwise(chain), *star, (1, 2), (2, 3), (3, 1), (7, 7)]
     result = graphs.connected_components(spark.createDataFrame(edges, "a long, b long"))
     assert rows_of(result) == [
         (2, 1),

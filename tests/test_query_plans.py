@@ -37,7 +37,8 @@ def test_a_hot_key_is_split_even_between_groupings_on_it(hot_rows, configure):
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
     lowest = hot_rows.groupBy("key").agg(F.min("id").alias("lowest"))
     joined = lookup(hot_rows, lowest, "key", "left")
-    assert "skew=true" in final_plan(joined.groupBy("key").agg(F.max(F.col("id") - F.col("lowest"))))
+    spans = joined.groupBy("key").agg(F.max(F.col("id") - F.col("lowest")))
+    assert "skew=true" in final_plan(spans)
 
 
 @pytest.mark.usefixtures("nothing_is_small")
@@ -51,7 +52,7 @@ def test_a_hot_group_is_spread_over_pieces(spark, hot_rows):
 @pytest.mark.parametrize(
     "report", ["monthly_encounters", "top_pairs", "readmission_rate", "monthly_revenue"]
 )
-def test_core_reports_force_no_broadcast_loop_or_single_task(spark, small_source, load_star, report):
+def test_core_reports_force_no_broadcast_or_single_task(spark, small_source, load_star, report):
     for frame in (
         getattr(source, f"source_{report}")(spark, small_source),
         getattr(star, f"star_{report}")(spark, load_star(small_source)),

@@ -19,7 +19,7 @@ from wardhouse.sources.synthetic import generate_source, numbered, synthetic_sou
 
 
 def test_narrow_numbers_are_widened_and_extra_columns_dropped(spark):
-    rows = spark.sql("SELECT 'C' AS specialty_code, 1 AS SPECIALTY_ID, 'c' AS specialty_name, 2 AS x")
+    rows = spark.sql("SELECT 'C' AS specialty_code, 1 AS SPECIALTY_ID, 'c' AS specialty_name, 2")
     rows.createOrReplaceGlobalTempView("specialties")
     assert open_database(spark, "global_temp")["specialties"].dtypes == [
         ("specialty_id", "bigint"),
@@ -70,13 +70,15 @@ def test_staging_fails_on_a_null_or_repeated_id(spark, warehouse, tmp_path, bad_
 
 def test_generated_tables_keep_their_domains(spark, tmp_path):
     folder = str(tmp_path / "generated")
-    assert {count for _, count in generate_source(spark, folder, rows=10_000).collect()} == {0, 10_000}
+    counts = generate_source(spark, folder, rows=10_000)
+    assert {count for _, count in counts.collect()} == {0, 10_000}
     for check in (check_foreign_keys, check_required_columns):
         assert check(spark, folder).where("violation_count > 0").isEmpty()
     kinds = query(
         folder,
-        "SELECT count(*), min(discharge_date - encounter_date), max(discharge_date - encounter_date) "
-        "FROM encounters GROUP BY encounter_type ORDER BY encounter_type",
+        "SELECT count(*), min(stay), max(stay) "
+        "FROM (SELECT encounter_type, discharge_date - encounter_date AS stay FROM encounters) "
+        "GROUP BY encounter_type ORDER BY encounter_type",
     )
     for (count, shortest, longest), (share, hours) in zip(kinds, [(25, 12), (50, 240), (25, 6)]):
         assert count == pytest.approx(share * 100, abs=200)
@@ -84,7 +86,8 @@ def test_generated_tables_keep_their_domains(spark, tmp_path):
         assert longest <= timedelta(hours=hours)
     ((low, high, first, last),) = query(
         folder,
-        "SELECT min(claim_amount), max(claim_amount), min(claim_date), max(claim_date) FROM billing",
+        "SELECT min(claim_amount), max(claim_amount), min(claim_date), max(claim_date) "
+        "FROM billing",
     )
     assert 50 <= low < high <= 10_050
     assert date(2023, 1, 1) <= first < last <= date(2024, 12, 31)

@@ -85,7 +85,8 @@ def predict_days(history: DataFrame, first_day: date, days: int) -> DataFrame:
         F.sum("encounters").alias("on_weekday")
     )
     usual = F.sum("on_weekday").over(Window.partitionBy("weekday")) / F.col("group.encounters")
-    pattern = (F.col("on_weekday") + _PATTERN_PRIOR * usual) / (F.col("encounters") + _PATTERN_PRIOR)
+    evidence = F.col("encounters") + _PATTERN_PRIOR
+    pattern = (F.col("on_weekday") + _PATTERN_PRIOR * usual) / evidence
     weekly = F.col("group.weekly_volume") * F.try_divide("recent", "group.recent")
     offset = F.pmod(F.col("weekday") - first_day.weekday(), F.lit(7))
     week_starts = [first_day + timedelta(days=ahead) for ahead in range(0, days, 7)]

@@ -64,8 +64,8 @@ class LinearModel:
 
     def _inputs(self) -> list[Column]:
         """The hasher skips nulls, so each number comes with a mark for its absence."""
-        return [
-            *(value.cast("double").alias(f"x_{name}") for name, value in self.numbers.items()),
-            *(F.when(F.isnull(value), "").alias(f"no_{name}") for name, value in self.numbers.items()),
-            *(F.col(name).cast("string").alias(f"is_{name}") for name in self.categories),
-        ]
+        inputs = [F.col(name).cast("string").alias(f"is_{name}") for name in self.categories]
+        for name, value in self.numbers.items():
+            inputs.append(value.cast("double").alias(f"x_{name}"))
+            inputs.append(F.when(F.isnull(value), "missing").alias(f"no_{name}"))
+        return inputs

@@ -159,7 +159,8 @@ def predict_length_of_stay(
     training = stays.where(is_closed & (F.col("discharge_date") < midnight(score_from)))
     draft = warehouse.draft()
     training_rows = model.fit(draft, training, F.log1p("actual_days"))
-    scored = model.score(draft, stays.where(F.col("encounter_date") >= midnight(score_from))).select(
+    scoring = stays.where(F.col("encounter_date") >= midnight(score_from))
+    scored = model.score(draft, scoring).select(
         "encounter_id",
         "actual_days",
         F.greatest(F.expm1(ESTIMATE), F.lit(0.0)).alias("predicted_days"),

@@ -39,6 +39,10 @@ def unseen(rows: DataFrame, seen: DataFrame) -> DataFrame:
     """:func:`lacking_key` for a small increment against a long history of keys.
 
     An anti join cannot broadcast its left side and would shuffle the whole history. So the
-    history is first cut down to the increment's keys. ``rows`` is read twice.
+    history, which has one column, is first cut down to the increment's keys; their range lets
+    the scan skip whole files. ``rows`` is read three times.
     """
-    return lacking_key(rows, having_key(seen, rows.select(*seen.columns)))
+    (key,) = seen.columns
+    lowest, highest = rows.agg(F.min(key), F.max(key)).first()
+    in_range = seen.where(F.col(key).between(lowest, highest))
+    return lacking_key(rows, having_key(in_range, rows.select(key)))

@@ -1,6 +1,6 @@
 """How many groups hold both an item of one kind and an item of another."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -40,7 +40,7 @@ def count_pairs(groups: DataFrame, on: str, count: str) -> DataFrame:
         tiles = tiles.withColumn(f"_{item}_start", F.explode(starts))
         tiles = tiles.withColumn(item, F.slice(item, f"_{item}_start", TILE_SIDE))
     # A stated number of partitions is not coalesced: tiles are few bytes but much work.
-    partitions = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = _shuffle_partitions(groups.sparkSession)
     combinations = tiles.repartition(partitions, on, *(f"_{item}_start" for item in items))
     for item in items:
         combinations = combinations.withColumn(item, F.explode(item))
@@ -52,3 +52,8 @@ def add_counts(parts: list[DataFrame], count: str) -> DataFrame:
     keys = [name for name in parts[0].columns if name != count]
     total = union_all(parts).groupBy(*keys).agg(F.sum(count).alias(count))
     return total.where(F.col(count) != 0)
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))

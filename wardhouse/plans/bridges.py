@@ -144,7 +144,7 @@ def load_bridges(
 ) -> None:
     """Insert whatever the bridges lack, after the facts and codes that they refer to."""
     code_loads = [partial(insert_members, draft, source, bridge.codes) for bridge in bridges]
-    run_together(draft.spark, [partial(load_facts, draft, source, as_of), *code_loads])
+    run_together(draft.spark, [partial(load_facts, draft, source, as_of, since), *code_loads])
     extend_bridges(draft, source, bridges, since)
 
 

@@ -11,24 +11,31 @@ from wardhouse.functions.dates import calendar_attributes
 from wardhouse.model.star import DIM_DATE
 from wardhouse.operators.frames import union_all
 from wardhouse.plans.publishing import checked_draft, open_load
-from wardhouse.sources.reader import Source, SourceLike
+from wardhouse.sources.reader import Source, SourceLike, open_source
 from wardhouse.sources.warehouse import Draft
 
+# The columns whose days the calendar must cover, by table.
+EVENT_COLUMNS = {
+    "encounters": ("encounter_date", "discharge_date"),
+    "billing": ("claim_date",),
+    "encounter_procedures": ("procedure_date",),
+}
+
 
 def event_days(source: Source) -> DataFrame:
-    """The ``calendar_date`` of every start, discharge, claim and procedure."""
-    start_and_end = F.explode(F.array(F.to_date("encounter_date"), F.to_date("discharge_date")))
-    days = (
-        source["encounters"].select(start_and_end),
-        source["billing"].select("claim_date"),
-        source["encounter_procedures"].select("procedure_date"),
-    )
-    return union_all(column.toDF("calendar_date") for column in days)
+    """The ``calendar_date`` of every start, discharge, claim and procedure, by ``column_name``."""
+
+    def days(table: str, columns: tuple[str, ...]) -> DataFrame:
+        values = ", ".join(f"'{name}', date({name})" for name in columns)
+        stacked = f"stack({len(columns)}, {values}) AS (column_name, calendar_date)"
+        return source[table].selectExpr(stacked)
+
+    return union_all(days(*item) for item in EVENT_COLUMNS.items())
 
 
-def date_bounds(days: DataFrame) -> DataFrame:
-    """One row with the ``first_day`` and ``last_day`` among ``calendar_date`` values."""
-    return days.agg(
+def date_bounds(days: DataFrame, *by: str) -> DataFrame:
+    """The ``first_day`` and ``last_day`` among ``calendar_date`` values, overall or per group."""
+    return days.groupBy(*by).agg(
         F.min("calendar_date").alias("first_day"), F.max("calendar_date").alias("last_day")
     )
 
@@ -41,10 +48,18 @@ def calendar_rows(bounds: DataFrame) -> DataFrame:
 
 def extend_calendar(draft: Draft, source: Source) -> None:
     """Add the days that the source's events need, leaving no gap to the stored ones."""
-    days = event_days(source).unionByName(draft.read(DIM_DATE).select("calendar_date"))
+    days = union_all([event_days(source), draft.read(DIM_DATE).select("calendar_date")])
     draft.insert_absent(DIM_DATE, calendar_rows(date_bounds(days)))
 
 
+def event_date_bounds(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """The first and last day in each event column, to show which of them sets the calendar's ends.
+
+    One claim dated far ahead moves the end, and with it the star's readmission cohort.
+    """
+    return date_bounds(event_days(open_source(spark, source)).dropna(), "column_name")
+
+
 def load_dim_date(
     spark: SparkSession, source: SourceLike, warehouse_dir: str | None = None
 ) -> DataFrame:

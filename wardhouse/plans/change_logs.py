@@ -13,7 +13,8 @@ from wardhouse.sources.warehouse import Snapshot
 # Of one key's changes the last in this order wins, whenever it arrived.
 CHANGE_ORDER = ("changed_at", "change_id")
 
-INSERT, UPDATE, DELETE = CHANGE_TYPES = ("insert", "update", "delete")
+DELETE = "delete"
+CHANGE_TYPES = ("insert", "update", DELETE)
 
 CHANGES_IN_FORCE = Table(
     "encounter_changes_in_force",

@@ -1,6 +1,7 @@
 """Wide and pre-aggregated tables for reporting tools that cannot join a star themselves."""
 
 from datetime import date
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,27 +77,18 @@ def encounter_cube(
         .groupBy(*slicers, "age_group", "patient_id")
         .agg(*totals)
     )
-    per_age_group = (
-        _also_as_all(per_patient, *slicers)
-        .groupBy(*slicers, "age_group")
-        .agg(F.count_distinct("patient_id").alias("unique_patients"), *totals)
-    )
+    columns = [*slicers, "age_group"]
+    slices = [[*subset, "age_group"] for size in range(4) for subset in combinations(slicers, size)]
     cube = (
-        _also_as_all(per_age_group, "age_group")
-        .groupBy(*slicers, "age_group")
+        per_patient.groupingSets(slices, *columns)
+        .agg(F.count_distinct("patient_id").alias("unique_patients"), *totals)
+        .groupingSets([columns, slicers], *columns)
         .agg(F.sum("unique_patients").alias("unique_patients"), *totals)
-        .select(*slicers, "age_group", "total_encounters", "unique_patients", "total_allowed_amount")
+        .select(*columns, "total_encounters", "unique_patients", "total_allowed_amount")
     )
     return warehouse.publish_table(ENCOUNTER_CUBE, cube)
 
 
-def _also_as_all(rows: DataFrame, *columns: str) -> DataFrame:
-    """Repeat each row with every subset of ``columns`` set to null."""
-    for name in columns:
-        rows = rows.withColumn(name, F.explode(F.array(name, F.lit(None))))
-    return rows
-
-
 def _diagnosis_lists(source: Source) -> DataFrame:
     ranked = (
         source["encounter_diagnoses"]

@@ -24,7 +24,7 @@ from wardhouse.model.star import (
     MONTH,
 )
 from wardhouse.model.table import Table
-from wardhouse.operators.joins import lookup, unseen
+from wardhouse.operators.joins import having_key, lookup, unseen
 from wardhouse.operators.screening import accepted, screen
 from wardhouse.plans import quarantine
 from wardhouse.plans.calendar import extend_calendar
@@ -145,9 +145,18 @@ def insert_facts(draft: Draft, source: Source) -> None:
     )
 
 
-def load_facts(draft: Draft, source: Source, as_of: date = AS_OF) -> None:
-    """Insert whatever the fact and its dimensions lack; stored rows stay as they are."""
+def load_facts(
+    draft: Draft, source: Source, as_of: date = AS_OF, since: date | None = None
+) -> None:
+    """Insert whatever the fact and its dimensions lack; stored rows stay as they are.
+
+    With ``since``, only later arrivals and quarantined encounters are looked at.
+    """
     source = with_changes_in_force(source, draft)
+    if since and FACT.name in draft:
+        due = materialize(quarantine.due(draft, source, ENCOUNTERS, since).select("encounter_id"))
+        # A quarantined copy may lack a discharge that the source has by now.
+        source = source.replacing(ENCOUNTERS, materialize(having_key(source["encounters"], due)))
     insert_fact_dimensions(draft, source, as_of)
     insert_facts(draft, source)
 

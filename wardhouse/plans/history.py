@@ -23,7 +23,6 @@ from wardhouse.plans import quarantine
 from wardhouse.plans.change_logs import screen_patient_changes
 from wardhouse.plans.dimensions import PATIENT_ATTRIBUTES
 from wardhouse.plans.publishing import checked_draft, open_load
-from wardhouse.session import run_together
 from wardhouse.sources.reader import SourceLike, open_source
 
 PATIENT_HISTORY = Table(
@@ -77,15 +76,10 @@ def patient_version_history(
     """Store every version of each patient with its period of validity, and return them."""
     tables, warehouse = open_load(spark, source, warehouse_dir)
     screened = screen_patient_changes(tables["patient_changes"])
-    changes = effective_changes(screened)
     with checked_draft(warehouse) as draft:
-        run_together(
-            spark,
-            [
-                lambda: draft.replace(PATIENT_HISTORY, patient_versions(tables["patients"], changes)),
-                lambda: quarantine.add(draft, PATIENT_CHANGES, screened),
-            ],
-        )
+        versions = patient_versions(tables["patients"], effective_changes(screened))
+        draft.replace(PATIENT_HISTORY, versions)
+        quarantine.add(draft, PATIENT_CHANGES, screened)
     return draft[PATIENT_HISTORY.name]
 
 

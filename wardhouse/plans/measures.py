@@ -1,4 +1,4 @@
-"""Figures per encounter. Each child table is reduced before any join, so none multiplies another."""
+"""Figures per encounter. Child tables are reduced before any join, so none multiplies another."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

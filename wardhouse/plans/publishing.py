@@ -1,5 +1,6 @@
 """The gate that every load passes before readers see it."""
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
@@ -8,10 +9,11 @@ from itertools import chain
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardhouse.model.star import STAR_TABLES
+from wardhouse.model.star import DIM_PATIENT, FACT, STAR_TABLES
 from wardhouse.model.table import Table
 from wardhouse.operators.constraints import UniqueKey, count_orphans, count_repeats
 from wardhouse.operators.frames import union_all
+from wardhouse.operators.joins import having_key
 from wardhouse.operators.screening import REASONS, null_faults, range_faults, screen
 from wardhouse.session import run_together
 from wardhouse.sources.reader import Source, SourceLike, open_source
@@ -45,11 +47,11 @@ def checked_draft(warehouse: Warehouse) -> Iterator[Draft]:
     before = draft.freeze()
     with scratch_scope(warehouse.spark):
         yield draft
-    verify(draft, draft.written_since(before))
+    verify(draft, draft.written_since(before), is_increment=FACT.name in before)
     draft.publish()
 
 
-def verify(star: Snapshot, rows: Mapping[str, DataFrame]) -> None:
+def verify(star: Snapshot, rows: Mapping[str, DataFrame], is_increment: bool = False) -> None:
     """Check ``rows``, by table name, for required columns, ranges, keys and foreign keys.
 
     Raises :class:`IntegrityError` with one count per broken rule.
@@ -60,7 +62,7 @@ def verify(star: Snapshot, rows: Mapping[str, DataFrame]) -> None:
     if tables:
         checks += [partial(_broken_row_rules, tables, rows), partial(_repeated_keys, tables, rows)]
     if children:
-        checks.append(partial(_dangling_keys, star, children))
+        checks.append(partial(_dangling_keys, star, children, is_increment))
 
     def broken(check: Callable[[], DataFrame]) -> list[str]:
         rules = check().where("violation_count > 0").collect()
@@ -89,9 +91,20 @@ def _repeated_keys(tables: list[Table], rows: Mapping[str, DataFrame]) -> DataFr
     return count_repeats(rows, keys).select("table_name", rule, "violation_count")
 
 
-def _dangling_keys(star: Snapshot, children: Mapping[str, DataFrame]) -> DataFrame:
-    referred = {field.parent for name in children for field in STAR_TABLES[name].foreign_keys}
-    parents = {name: star.read(STAR_TABLES[name]) for name in referred}
+def _dangling_keys(
+    star: Snapshot, children: Mapping[str, DataFrame], is_increment: bool
+) -> DataFrame:
+    named = defaultdict(list)
+    for name, rows in children.items():
+        for field in STAR_TABLES[name].foreign_keys:
+            named[STAR_TABLES[field.parent]].append(rows.select(field.name))
+    parents = {}
+    for parent, keys in named.items():
+        parents[parent.name] = star.read(parent)
+        # The large tables are cut down to what an increment names, rather than shuffled whole.
+        if is_increment and parent in (FACT, DIM_PATIENT):
+            wanted = union_all(key.toDF(parent.primary_key) for key in keys).distinct()
+            parents[parent.name] = having_key(parents[parent.name], wanted)
     rule = F.concat(F.lit("dangling "), "column_name").alias("rule")
     orphans = count_orphans(children, parents, STAR_TABLES)
     return orphans.select("table_name", rule, "violation_count")

@@ -3,12 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardhouse.defaults import READMISSION_DAYS
 from wardhouse.functions.clinical import is_discharged_stay
 from wardhouse.operators.frames import union_all
 from wardhouse.operators.graphs import connected_components
+from wardhouse.operators.intervals import follows_within
 from wardhouse.operators.joins import having_key, lookup
-from wardhouse.operators.ordered import max_before, min_before, sum_before, with_running
+from wardhouse.operators.ordered import asof_join, max_before, min_before, sum_before, with_running
+from wardhouse.reports.common import with_readmitted
 from wardhouse.sources.reader import SourceLike, open_source
+from wardhouse.sources.scratch import materialize
 
 
 def duplicate_claims(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -51,8 +55,9 @@ def overlapping_inpatient_stays(spark: SparkSession, source: SourceLike) -> Data
     # The inverted id makes the lowest id win among equal discharges.
     reach = F.struct("discharge_date", F.bitwise_not("encounter_id").alias("inverted_id"))
     covered_until = F.col("cover.discharge_date")
+    order = ["encounter_date", "encounter_id"]
     return (
-        with_running(stays, ["patient_id"], ["encounter_date", "encounter_id"], cover=max_before(reach))
+        with_running(stays, ["patient_id"], order, cover=max_before(reach))
         .where(F.col("encounter_date") < covered_until)
         .select(
             "encounter_id",
@@ -81,7 +86,8 @@ def link_duplicate_patients(spark: SparkSession, source: SourceLike) -> DataFram
         groups = known.groupBy(*identity).agg(
             F.min("patient_id").alias("lowest"), F.count("*").alias("size")
         )
-        return lookup(known, groups.where(F.col("size") > 1), identity).select("patient_id", "lowest")
+        shared = groups.where(F.col("size") > 1)
+        return lookup(known, shared, identity).select("patient_id", "lowest")
 
     matches = union_all([links("mrn"), links("first_name", "last_name", "date_of_birth")])
     repeats = connected_components(matches).toDF("patient_id", "person_id")
@@ -92,5 +98,27 @@ def link_duplicate_patients(spark: SparkSession, source: SourceLike) -> DataFram
     return lookup(persons, sizes, "person_id", "left").fillna(1, ["registrations"])
 
 
+def hidden_readmissions(
+    spark: SparkSession, source: SourceLike, days: int = READMISSION_DAYS
+) -> DataFrame:
+    """List the stays whose patient came back under another registration only.
+
+    The readmission reports go by ``patient_id`` and so miss these.
+    """
+    tables = open_source(spark, source)
+    repeats = link_duplicate_patients(spark, tables).where(F.col("registrations") > 1)
+    encounters = materialize(lookup(tables["encounters"], repeats, "patient_id"))
+    stays = with_readmitted(encounters.where(is_discharged_stay()), encounters, days)
+    returns = encounters.groupBy("person_id", F.col("encounter_date").alias("return_date")).agg(
+        F.min("encounter_id").alias("return_encounter_id")
+    )
+    unnoticed = stays.where(~F.col("readmitted"))
+    return (
+        asof_join(unnoticed, returns, "person_id", "discharge_date", "return_date", forward=True)
+        .where(follows_within("discharge_date", "return_date", days))
+        .select("encounter_id", "patient_id", "person_id", "return_encounter_id", "return_date")
+    )
+
+
 def _normalized(name: str) -> Column:
     return F.lower(F.nullif(F.trim(name), F.lit("")))

@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardhouse.defaults import READMISSION_DAYS
+from wardhouse.defaults import READMISSION_DAYS, TOP_PAIRS
 from wardhouse.functions.clinical import is_inpatient
 from wardhouse.functions.dates import month_label, month_start
 from wardhouse.functions.numbers import money_sum
 from wardhouse.operators.intervals import with_follow_up
-from wardhouse.operators.joins import lookup
-from wardhouse.operators.screening import REASONS
+from wardhouse.operators.joins import having_key, lookup
+from wardhouse.operators.pairs import baskets, count_pairs
+from wardhouse.operators.screening import REASONS, accepted
+from wardhouse.plans.bridges import DIAGNOSES, PROCEDURES, Bridge
 from wardhouse.plans.calendar import date_bounds, event_days
 from wardhouse.plans.facts import screen_encounters
 from wardhouse.reports.common import with_readmitted
-from wardhouse.reports.source import MONTHLY_GROUP
+from wardhouse.reports.source import MONTHLY_GROUP, source_top_pairs
 from wardhouse.sources.reader import Source, SourceLike, open_source
 from wardhouse.sources.scratch import materialize
 
@@ -116,6 +118,50 @@ def reconcile_readmission_flags(
     )
 
 
+def reconcile_top_pairs(spark: SparkSession, source: SourceLike, top: int = TOP_PAIRS) -> DataFrame:
+    """Explain, for each of the source's top pairs, why the star shows a lower count.
+
+    ``dropped_encounters`` have the pair only through links that reach no bridge. The rest are
+    spread over ``id_pairs`` rows of the star, the largest of which has ``star_count``.
+    """
+    tables = open_source(spark, source)
+    codes = ["icd10_code", "cpt_code"]
+    leaders = materialize(source_top_pairs(spark, tables, top))
+
+    def leading(bridge: Bridge, code: str) -> DataFrame:
+        (code_id,) = bridge.codes.table.natural_key
+        members = having_key(bridge.codes.members(tables), leaders.select(code))
+        links = tables[bridge.origin.name].dropna(subset=[code_id, *bridge.required])
+        item = F.struct(code_id, code).alias(bridge.codes.table.name)
+        return lookup(links, members, code_id).select("encounter_id", item)
+
+    facts = accepted(screen_encounters(tables)).select("encounter_id")
+    sides = leading(DIAGNOSES, "icd10_code"), leading(PROCEDURES, "cpt_code")
+    by_id = materialize(having_key(baskets(*sides, "encounter_id"), facts))
+    by_code = by_id.select(
+        "encounter_id",
+        F.array_distinct("dim_diagnosis.icd10_code").alias("icd10_code"),
+        F.array_distinct("dim_procedure.cpt_code").alias("cpt_code"),
+    )
+    star_rows = (
+        count_pairs(by_id, "encounter_id", "facts")
+        .groupBy("dim_diagnosis.icd10_code", "dim_procedure.cpt_code")
+        .agg(F.count("*").alias("id_pairs"), F.max("facts").alias("star_count"))
+    )
+    return (
+        leaders.join(count_pairs(by_code, "encounter_id", "bridged"), codes, "left")
+        .join(star_rows, codes, "left")
+        .fillna(0)
+        .select(
+            *codes,
+            F.col("encounter_count").alias("source_count"),
+            (F.col("encounter_count") - F.col("bridged")).alias("dropped_encounters"),
+            "id_pairs",
+            "star_count",
+        )
+    )
+
+
 def _reported_encounters(source: Source) -> DataFrame:
     """The encounters that the source's reports count, and whether each ``is_fact`` too."""
     named = lookup(screen_encounters(source), source["specialties"], "specialty_id")

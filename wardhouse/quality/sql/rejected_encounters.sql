@@ -9,8 +9,10 @@ SELECT
         if(p.provider_id IS NOT NULL AND s.specialty_id IS NULL, 'specialty', NULL)
     ] IF reason IS NOT NULL] AS reasons,
     (SELECT count(*) FROM billing AS b WHERE b.encounter_id = e.encounter_id) AS claim_count,
-    (SELECT ifnull(sum(b.allowed_amount), 0) FROM billing AS b WHERE b.encounter_id = e.encounter_id)
-        ::DECIMAL(22, 2) AS allowed_amount
+    (
+        SELECT ifnull(sum(b.allowed_amount), 0) FROM billing AS b
+        WHERE b.encounter_id = e.encounter_id
+    )::DECIMAL(22, 2) AS allowed_amount
 FROM encounters AS e
 LEFT JOIN ($complete_patients) AS patient ON patient.patient_id = e.patient_id
 LEFT JOIN (FROM departments WHERE COLUMNS(*) IS NOT NULL) AS d ON d.department_id = e.department_id

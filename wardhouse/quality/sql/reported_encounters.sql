@@ -1 +1,2 @@
-SELECT *, encounter_id IN (SELECT encounter_id FROM ($facts)) AS is_fact FROM ($specialty_encounters)
+SELECT *, encounter_id IN (SELECT encounter_id FROM ($facts)) AS is_fact
+FROM ($specialty_encounters)

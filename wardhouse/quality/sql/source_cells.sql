@@ -15,7 +15,8 @@ UNION ALL SELECT 'encounters', * FROM (SELECT COLUMNS(*)::VARCHAR FROM encounter
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
 UNION ALL SELECT 'encounter_diagnoses', * FROM (SELECT COLUMNS(*)::VARCHAR FROM encounter_diagnoses)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
-UNION ALL SELECT 'encounter_procedures', * FROM (SELECT COLUMNS(*)::VARCHAR FROM encounter_procedures)
+UNION ALL
+SELECT 'encounter_procedures', * FROM (SELECT COLUMNS(*)::VARCHAR FROM encounter_procedures)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
 UNION ALL SELECT 'billing', * FROM (SELECT COLUMNS(*)::VARCHAR FROM billing)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))

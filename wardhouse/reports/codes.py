@@ -25,12 +25,16 @@ def top_pairs_per_specialty(
     """Each specialty's most common combinations of a diagnosis code and a procedure code."""
     tables = open_source(spark, source)
     diagnoses, procedures = code_links(tables)
+    diagnoses = diagnoses.join(tables["diagnosis_codes"], "diagnosis_id")
+    procedures = procedures.join(tables["procedure_codes"], "procedure_id")
     encounters = baskets(
-        diagnoses.join(tables["diagnosis_codes"], "diagnosis_id").select("encounter_id", "icd10_code"),
-        procedures.join(tables["procedure_codes"], "procedure_id").select("encounter_id", "cpt_code"),
+        diagnoses.select("encounter_id", "icd10_code"),
+        procedures.select("encounter_id", "cpt_code"),
         "encounter_id",
     )
-    named = with_specialty_name(tables["encounters"], tables).select("encounter_id", "specialty_name")
+    named = with_specialty_name(tables["encounters"], tables).select(
+        "encounter_id", "specialty_name"
+    )
     # Spark keeps only each task's best rows before the shuffle of a ranking that is cut off.
     ranking = Window.partitionBy("specialty_name").orderBy(F.desc(COUNT), "icd10_code", "cpt_code")
     return (

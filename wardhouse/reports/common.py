@@ -11,8 +11,9 @@ from wardhouse.sources.reader import Source
 
 def with_specialty_name(encounters: DataFrame, source: Source) -> DataFrame:
     """The rows whose provider and provider's specialty exist, with its ``specialty_name``."""
-    staff = lookup(source["providers"], source["specialties"], "specialty_id")
-    return lookup(encounters, staff.select("provider_id", "specialty_name"), "provider_id")
+    providers = source["providers"].select("provider_id", "specialty_id")
+    names = source["specialties"].select("specialty_id", "specialty_name")
+    return lookup(lookup(encounters, providers, "provider_id"), names, "specialty_id")
 
 
 def claims_by_specialty(source: Source) -> DataFrame:
@@ -31,7 +32,7 @@ def with_readmitted(
     """
     starts = encounters.select("patient_id", F.col("encounter_date").alias("return_date"))
     followed = with_follow_up(stays, starts, "patient_id", "discharge_date", "return_date", days)
-    return followed.select(*stays.columns, F.isnotnull("return_date").alias("readmitted"))
+    return followed.withColumn("readmitted", F.isnotnull("return_date")).drop("return_date")
 
 
 def code_links(source: Source) -> tuple[DataFrame, DataFrame]:

@@ -232,7 +232,8 @@ def approx_unique_patients(
             F.hll_sketch_agg("patient_id", _SKETCH_BITS).alias("patients"),
         )
     )
-    return roll_up_sketches(Warehouse(spark, warehouse_dir).publish_table(PATIENT_SKETCHES, monthly))
+    stored = Warehouse(spark, warehouse_dir).publish_table(PATIENT_SKETCHES, monthly)
+    return roll_up_sketches(stored)
 
 
 def roll_up_sketches(sketches: DataFrame) -> DataFrame:
@@ -240,7 +241,8 @@ def roll_up_sketches(sketches: DataFrame) -> DataFrame:
     return (
         sketches.withColumn("grain", F.explode(F.lit(["month", "quarter", "year"])))
         .withColumn("specialty_name", F.explode(F.array("specialty_name", F.lit(None))))
-        .groupBy("grain", F.expr("trunc(month_start, grain)").alias("period_start"), "specialty_name")
+        .withColumn("period_start", F.expr("trunc(month_start, grain)"))
+        .groupBy("grain", "period_start", "specialty_name")
         .agg(
             F.sum("encounters").alias("total_encounters"),
             F.hll_sketch_estimate(F.hll_union_agg("patients")).alias("approx_patients"),

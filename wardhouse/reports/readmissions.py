@@ -77,15 +77,15 @@ def readmission_by_age_group(
         ["patient_id"],
         ["moment", "is_discharge", "encounter_id"],
         next_visit=first_after(F.when(~F.col("is_discharge"), F.col("moment"))),
-        next_admission=first_after(F.when(F.col("is_admission"), F.col("moment"))),
+        next_stay=first_after(F.when(F.col("is_admission"), F.col("moment"))),
     ).where("is_discharge")
-    patients = tables["patients"].where(F.isnotnull("date_of_birth")).withColumns(age_columns(as_of))
+    patients = tables["patients"].dropna(subset="date_of_birth").withColumns(age_columns(as_of))
     per_window = [
         F.struct(
             F.lit(days).alias("window_days"),
             F.count("*").alias("stays"),
             F.count_if(follows_within("moment", "next_visit", days)).alias("returned"),
-            F.count_if(follows_within("moment", "next_admission", days)).alias("returned_inpatient"),
+            F.count_if(follows_within("moment", "next_stay", days)).alias("returned_inpatient"),
         )
         for days in windows
     ]
@@ -117,7 +117,9 @@ def readmission_chains(
     successor = F.when(
         follows_within("discharge_date", "next_start", days), F.col("next_encounter_id")
     )
-    followed = asof_join(stays, admissions, "patient_id", "discharge_date", "next_start", forward=True)
+    followed = asof_join(
+        stays, admissions, "patient_id", "discharge_date", "next_start", forward=True
+    )
     linked = materialize(followed.withColumn("next_encounter_id", successor).drop("next_start"))
     ends = chain_ends(linked.select("encounter_id", "next_encounter_id").dropna())
     chained = linked.join(

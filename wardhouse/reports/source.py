@@ -89,8 +89,11 @@ def source_monthly_revenue(spark: SparkSession, source: SourceLike) -> DataFrame
     """Allowed amounts of any status per claim month and specialty; null if all are null."""
     return (
         claims_by_specialty(open_source(spark, source))
-        .groupBy(month_start("claim_date").alias("month"), F.col("specialty_name").alias("speciality"))
+        .withColumns({"month": month_start("claim_date"), "speciality": F.col("specialty_name")})
+        .groupBy("month", "speciality")
         .agg(F.sum("allowed_amount").alias("total_allowed_amount"))
         .withColumn("month", month_label("month"))
-        .orderBy(F.asc_nulls_last("month"), F.desc_nulls_first("total_allowed_amount"), "speciality")
+        .orderBy(
+            F.asc_nulls_last("month"), F.desc_nulls_first("total_allowed_amount"), "speciality"
+        )
     )

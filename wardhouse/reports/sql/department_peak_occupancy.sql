@@ -1,5 +1,6 @@
 WITH steps AS (
-    SELECT department_id, unnest([encounter_date, discharge_date]) AS moment, unnest([1, -1]) AS step
+    SELECT department_id, unnest([encounter_date, discharge_date]) AS moment,
+        unnest([1, -1]) AS step
     FROM encounters
     WHERE discharge_date > encounter_date
 ), levels AS (

@@ -1,7 +1,9 @@
 WITH pairs AS ($linked_pairs), diagnoses AS (
-    SELECT diagnosis_id, count(DISTINCT encounter_id) AS diagnosis_encounters FROM pairs GROUP BY ALL
+    SELECT diagnosis_id, count(DISTINCT encounter_id) AS diagnosis_encounters
+    FROM pairs GROUP BY ALL
 ), procedures AS (
-    SELECT procedure_id, count(DISTINCT encounter_id) AS procedure_encounters FROM pairs GROUP BY ALL
+    SELECT procedure_id, count(DISTINCT encounter_id) AS procedure_encounters
+    FROM pairs GROUP BY ALL
 )
 SELECT
     diagnosis_id, procedure_id, encounter_count, diagnosis_encounters, procedure_encounters,

@@ -1,4 +1,5 @@
-SELECT specialty_name, hits AS readmissions, total AS inpatient_discharges, $rate AS readmission_rate
+SELECT specialty_name, hits AS readmissions, total AS inpatient_discharges,
+    $rate AS readmission_rate
 FROM (
     SELECT specialty_name, count(*) AS total, count(next_encounter_id) AS hits
     FROM ($star_readmission_flags) JOIN specialties USING (specialty_id)

@@ -75,7 +75,9 @@ def star_readmission_rate(
         with_follow_up(cohort, starts, "patient_key", "discharge_day", "return_day", days)
         .join(star["dim_specialty"], "specialty_key")
         .groupBy("specialty_name")
-        .agg(F.count("return_day").alias("readmissions"), F.count("*").alias("inpatient_discharges"))
+        .agg(
+            F.count("return_day").alias("readmissions"), F.count("*").alias("inpatient_discharges")
+        )
         .withColumn("readmission_rate", rate("readmissions", "inpatient_discharges"))
         .orderBy(F.desc("readmission_rate"), "specialty_name")
     )

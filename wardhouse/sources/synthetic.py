@@ -36,8 +36,8 @@ class _Draws:
     table: str
 
     def uniform(self, label: str, low: float, high: float | Column) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64(F.lit(f"{self.seed}/{self.table}/{label}"), "id"), 11)
-        return low + bits / 2.0**53 * (high - low)
+        hashed = F.xxhash64(F.lit(f"{self.seed}/{self.table}/{label}"), "id")
+        return low + F.shiftrightunsigned(hashed, 11) / 2.0**53 * (high - low)
 
     def whole(self, label: str, low: int, high: int) -> Column:
         """A uniform draw taken to the nearest integer, so both ends are half as likely."""

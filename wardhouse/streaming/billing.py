@@ -5,7 +5,6 @@ A batch instead appends the new totals of the encounters it touched, which super
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardhouse.model.source import BILLING, ENCOUNTERS

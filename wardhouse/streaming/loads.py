@@ -24,6 +24,7 @@ from wardhouse.plans.patients import upsert_patients
 from wardhouse.plans.publishing import checked_draft
 from wardhouse.session import run_together
 from wardhouse.sources.reader import Source, SourceLike, open_source
+from wardhouse.sources.scratch import materialize
 from wardhouse.sources.warehouse import Draft, Warehouse
 from wardhouse.streaming.runner import publish_batches, read_landing
 
@@ -78,7 +79,7 @@ def start_encounter_load(
         landed = source.replacing(ENCOUNTERS, batch).without(*CHILD_TABLES)
         steps = (insert_encounter_types, extend_calendar)
         run_together(draft.spark, [partial(step, draft, landed) for step in steps])
-        first_copies = first_per_key(batch, ["encounter_id"], ["arrived_at"])
+        first_copies = materialize(first_per_key(batch, ["encounter_id"], ["arrived_at"]))
         insert_facts(draft, landed.replacing(ENCOUNTERS, first_copies))
 
     return publish_batches(encounters, warehouse, "encounter_load", append, every=every)
