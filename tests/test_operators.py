@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import in_order, rows_of
 from wardhouse.operators import graphs, ordered
+from wardhouse.operators.constraints import UniqueKey, count_repeated_ids, count_repeats
 from wardhouse.operators.intervals import with_follow_up
 from wardhouse.operators.itemsets import frequent_itemsets
 from wardhouse.operators.joins import having_key, lacking_key, lookup, unseen
@@ -49,6 +50,15 @@ def test_one_row_per_key_takes_nulls_as_lowest(spark):
     assert rows_of(last_per_key(rows, ["k"], ["rank"])) == [("c", 1, 9), ("d", 2, 1)]
 
 
+def test_bit_masks_count_repeated_ids_exactly(spark, draw):
+    ids = [draw.choice([None, 2**63 - 1, -(2**63), *range(-200, 200)]) for _ in range(2_000)]
+    tables = {"t": spark.createDataFrame([(id_,) for id_ in ids], "id long")}
+    present = [id_ for id_ in ids if id_ is not None]
+    for count in (count_repeats, count_repeated_ids):
+        result = count(tables, [UniqueKey("t", ("id",))])
+        assert rows_of(result, "violation_count") == [(len(present) - len(set(present)),)]
+
+
 @pytest.mark.parametrize("keys", [["k"], []])
 def test_running_aggregates_carry_across_pieces(spark, draw, keys):
     rows = [

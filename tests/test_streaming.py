@@ -96,7 +96,8 @@ def test_open_stays_follow_the_latest_change(replay, warehouse, awkward_source):
 
 
 def test_the_monthly_report_counts_patients_across_batches(replay, awkward_source):
-    report = replay(monthly.stream_monthly_encounters, "encounters", source=awkward_source)
+    job = partial(monthly.stream_monthly_encounters, source=awkward_source)
+    report = replay(job, "encounters", redeliver=30)
     assert_matches(report, awkward_source, definition("source_monthly_encounters"))
 
 

@@ -67,6 +67,12 @@ def test_keys_are_distinct_stable_and_never_reused(warehouse, beds):
     assert dict(rows_of(draft["beds"], "bed_id", "bed_key")) == first | added
 
 
+def test_stored_keys_do_not_depend_on_what_executors_hold(warehouse, beds):
+    written = warehouse.draft().append(BEDS, beds(0, 59))
+    assert "monotonically" not in written._jdf.queryExecution().analyzed().toString()
+    assert all(warehouse.root in file for file in written.inputFiles())
+
+
 def test_a_merge_rewrites_only_the_folders_it_touches(warehouse, beds):
     draft = warehouse.draft()
     draft.append(BEDS, beds(9, 29))

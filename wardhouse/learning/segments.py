@@ -1,5 +1,8 @@
 """Cohorts of patients who use care alike."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +11,7 @@ from pyspark.sql import functions as F
 from wardhouse.model.table import Table
 from wardhouse.plans.publishing import open_load
 from wardhouse.reports.patients import use_per_patient
+from wardhouse.session import run_together
 from wardhouse.sources.reader import SourceLike
 from wardhouse.sources.scratch import materialize
 
@@ -24,11 +28,12 @@ def segment_patients(
     source: SourceLike,
     warehouse_dir: str | None = None,
     segments: int = 6,
-    seed: int = 1,
+    seeds: Sequence[int] = (1, 2, 3),
 ) -> DataFrame:
     """Label each patient with a k-means segment of their visits and cost; store the segments.
 
     All four measures are heavy-tailed, so distances are taken between standardized logarithms.
+    K-means can settle in a poor optimum, so the best of one fit per seed is kept.
     """
     tables, warehouse = open_load(spark, source, warehouse_dir)
     use = materialize(
@@ -41,8 +46,12 @@ def segment_patients(
     if use.isEmpty():
         labelled = points.withColumn("segment", F.lit(0))
     else:
-        clustering = KMeans(k=segments, seed=seed, initSteps=3, tol=1e-2, predictionCol="segment")
-        labelled = clustering.fit(points).transform(points)
+        fits = [
+            partial(KMeans(k=segments, seed=seed, tol=1e-2, predictionCol="segment").fit, points)
+            for seed in seeds
+        ]
+        best = min(run_together(spark, fits), key=lambda model: model.summary.trainingCost)
+        labelled = best.transform(points)
     summary = labelled.groupBy("segment").agg(
         F.count("*").alias("patients"),
         *(F.avg(axis).alias(axis) for axis in axes),

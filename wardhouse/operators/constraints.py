@@ -56,6 +56,27 @@ def count_repeats(tables: Mapping[str, DataFrame], keys: Sequence[UniqueKey]) ->
     return _labelled(stacked.sparkSession, labels, counts)
 
 
+def count_repeated_ids(tables: Mapping[str, DataFrame], keys: Sequence[UniqueKey]) -> DataFrame:
+    """Only the ``violation_count`` of :func:`count_repeats`, for keys of one integer column.
+
+    Each block of 64 neighbouring values is reduced to a bit mask and a row count before the
+    shuffle, so keys that were handed out in runs cost a 64th of the rows.
+    """
+    stacked = union_all(
+        tables[name].selectExpr(f"{number} AS number", f"bigint({column}) AS id")
+        for number, (name, (column,)) in enumerate(keys)
+    )
+    counts = (
+        stacked.dropna()
+        .groupBy("number", F.shiftright("id", 6))
+        .agg(F.expr("count(*) - bit_count(bit_or(shiftleft(1L, int(id & 63)))) AS surplus"))
+        .groupBy("number")
+        .agg(F.sum("surplus").alias("violation_count"))
+    )
+    labels = [{"table_name": name, "rule": column} for name, (column,) in keys]
+    return _labelled(stacked.sparkSession, labels, counts)
+
+
 def count_orphans(
     children: Mapping[str, DataFrame],
     parents: Mapping[str, DataFrame],

@@ -10,7 +10,7 @@ from wardhouse.defaults import AS_OF
 from wardhouse.functions.dates import midnight
 from wardhouse.functions.numbers import money_sum
 from wardhouse.model.star import FACT, FACT_KEY, MONTH
-from wardhouse.plans.bridges import BRIDGES, replace_bridge_rows
+from wardhouse.plans.bridges import replace_bridge_rows, stored_bridges
 from wardhouse.plans.change_logs import with_changes_in_force
 from wardhouse.plans.corrections import sync_facts
 from wardhouse.plans.dimensions import insert_members
@@ -27,7 +27,7 @@ def rebuild_months(
 ) -> None:
     """Replace the facts and bridge rows of the months that begin on those days and between."""
     source = with_changes_in_force(source, draft)
-    bridges = [bridge for bridge in BRIDGES if bridge.table.name in draft]
+    bridges = stored_bridges(draft)
     code_loads = [partial(insert_members, draft, source, bridge.codes) for bridge in bridges]
     run_together(draft.spark, [partial(insert_fact_dimensions, draft, source, as_of), *code_loads])
 

@@ -84,6 +84,11 @@ PROCEDURES = Bridge(BRIDGE_PROCEDURES, ENCOUNTER_PROCEDURES, PROCEDURE, _earlies
 BRIDGES = (DIAGNOSES, PROCEDURES)
 
 
+def stored_bridges(star: Snapshot) -> list[Bridge]:
+    """The bridges that have been loaded, and so must follow any change to the fact."""
+    return [bridge for bridge in BRIDGES if bridge.table.name in star]
+
+
 def insert_bridge_rows(
     draft: Draft, source: Source, bridge: Bridge, since: date | None = None
 ) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.model.star import DIM_PATIENT, FACT, STAR_TABLES
-from wardhouse.model.table import Table
-from wardhouse.operators.constraints import UniqueKey, count_orphans, count_repeats
+from wardhouse.model.table import TEXT, Table
+from wardhouse.operators.constraints import UniqueKey, count_orphans, count_repeated_ids
 from wardhouse.operators.frames import union_all
 from wardhouse.operators.joins import having_key
 from wardhouse.operators.screening import REASONS, null_faults, range_faults, screen
@@ -58,9 +58,10 @@ def verify(star: Snapshot, rows: Mapping[str, DataFrame], is_increment: bool = F
     """
     tables = [STAR_TABLES[name] for name in rows if name in STAR_TABLES]
     children = {table.name: rows[table.name] for table in tables if table.foreign_keys}
-    checks = []
-    if tables:
-        checks += [partial(_broken_row_rules, tables, rows), partial(_repeated_keys, tables, rows)]
+    keys = [key for table in tables for key in _id_keys(table)]
+    checks = [partial(_broken_row_rules, tables, rows)] if tables else []
+    if keys:
+        checks.append(partial(_repeated_keys, keys, rows))
     if children:
         checks.append(partial(_dangling_keys, star, children, is_increment))
 
@@ -84,11 +85,15 @@ def _broken_row_rules(tables: list[Table], rows: Mapping[str, DataFrame]) -> Dat
     return rules.agg(F.count("*").alias("violation_count"))
 
 
-def _repeated_keys(tables: list[Table], rows: Mapping[str, DataFrame]) -> DataFrame:
-    keys = [UniqueKey(table.name, table.natural_key) for table in tables]
-    keys += [UniqueKey(t.name, (t.surrogate_key,)) for t in tables if t.surrogate_key]
-    rule = F.concat(F.lit("repeated "), "rule").alias("rule")
-    return count_repeats(rows, keys).select("table_name", rule, "violation_count")
+def _id_keys(table: Table) -> list[UniqueKey]:
+    """Surrogate keys and source ids. Other natural keys come out of a grouping on themselves."""
+    ids = [f.name for f in table.fields if (f.name,) == table.natural_key and f.dtype != TEXT]
+    return [UniqueKey(table.name, (name,)) for name in (table.surrogate_key, *ids) if name]
+
+
+def _repeated_keys(keys: list[UniqueKey], rows: Mapping[str, DataFrame]) -> DataFrame:
+    repeated = count_repeated_ids(rows, keys)
+    return repeated.withColumn("rule", F.concat(F.lit("repeated "), "rule"))
 
 
 def _dangling_keys(

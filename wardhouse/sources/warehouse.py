@@ -263,20 +263,23 @@ class Warehouse:
         current = self.current()
         oldest = max(current.version - keep_versions + 1, 0)
         kept = [self.at(version) for version in range(oldest, current.version + 1)]
-        unused = []
-        for name, table in current.stored.items():
-            base = f"{self.root}/{name}"
-            in_progress = f"{LOAD}={current.version + 1:08d}"
-            found = [load for load in files.list_names(self.spark, base) if load < in_progress]
-            if table.folder_column:
-                found = [
-                    f"{load}/{partition}"
-                    for load in found
-                    for partition in files.list_names(self.spark, f"{base}/{load}")
-                ]
-            used = {folder for snapshot in kept for folder in snapshot.folders(name)}
-            unused += [f"{base}/{folder}" for folder in found if folder not in used]
-        return unused
+        used = {
+            f"{self.root}/{name}/{folder}"
+            for snapshot in kept
+            for name in snapshot
+            for folder in snapshot.folders(name)
+        }
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+        loads = [
+            f"{self.root}/{name}/{load}"
+            for name in files.list_names(self.spark, self.root)
+            for load in files.list_names(self.spark, f"{self.root}/{name}")
+            if f"{LOAD}=" < load < f"{LOAD}={current.version + 1:08d}"
+        ]
+        found = [load for load in loads if load not in partly_used]
+        for load in partly_used.intersection(loads):
+            found += [f"{load}/{partition}" for partition in files.list_names(self.spark, load)]
+        return sorted(set(found) - used)
 
     def version_file(self, version: int) -> str:
         return f"{self.root}/_versions/{version:08d}.json"

@@ -1,18 +1,30 @@
-"""The monthly encounter report, corrected whenever an encounter lands for any month."""
+"""The monthly encounter report, corrected whenever an encounter lands for any month.
+
+Streams have no exact distinct count, and their ``dropDuplicates`` sends every copy of a key to one
+task. So the counted encounters are stored by month, and a batch adds the patients that its own
+months have not seen.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from wardhouse.functions.dates import month_start
+from wardhouse.functions.dates import date_key, month_start
+from wardhouse.functions.numbers import or_zero
 from wardhouse.model.source import ENCOUNTERS, SPECIALTIES
-from wardhouse.model.table import BIGINT, DATE, Field, Table
+from wardhouse.model.table import BIGINT, DATE, INT, Field, Layout, Table
 from wardhouse.operators.frames import union_all
+from wardhouse.operators.joins import lacking_key, unseen
 from wardhouse.reports.common import with_specialty_name
 from wardhouse.reports.source import MONTHLY_GROUP
+from wardhouse.session import run_together
 from wardhouse.sources.reader import Source, SourceLike, open_source
+from wardhouse.sources.scratch import materialize
 from wardhouse.sources.warehouse import Draft, Warehouse
-from wardhouse.streaming.runner import publish_batches, read_landing
+from wardhouse.streaming.runner import publish_batches, read_landing, related_history
 
 MONTHLY_ENCOUNTERS = Table(
     "monthly_encounters",
@@ -26,6 +38,19 @@ MONTHLY_ENCOUNTERS = Table(
     ),
 )
 
+_GROUP_TYPE = StructType([MONTHLY_ENCOUNTERS.schema[name] for name in MONTHLY_GROUP])
+
+COUNTED_ENCOUNTERS = Table(
+    "counted_encounters",
+    "The encounters that the monthly report has counted.",
+    (
+        *ENCOUNTERS.pick("encounter_id", "patient_id"),
+        Field("report_row", _GROUP_TYPE, "Its group, as a struct so that nulls match in joins."),
+        Field("month_key", INT, "Date key of the month's first day; 0 without a start."),
+    ),
+    layout=Layout(partition_by="month_key", sort_by=("encounter_id",)),
+)
+
 
 def stream_monthly_encounters(
     spark: SparkSession,
@@ -45,28 +70,53 @@ def stream_monthly_encounters(
 def start_monthly_encounters(
     encounters: DataFrame, source: Source, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the report current. It has a row per group, not per encounter, and is stored whole.
+    """Keep the report current, for the encounters whose provider and specialty exist."""
+
+    def count(draft: Draft, batch: DataFrame) -> None:
+        count_encounters(draft, with_specialty_name(batch, source))
 
-    Streams have no exact distinct count, so a patient counts at their first sighting in a group.
-    """
-    visits = (
-        with_specialty_name(encounters, source)
-        .withColumn("month_start", month_start("encounter_date"))
-        .select(*MONTHLY_GROUP, "patient_id", "encounter_id")
+    return publish_batches(
+        encounters,
+        warehouse,
+        "monthly_encounters",
+        count,
+        every=every,
+        growing=[COUNTED_ENCOUNTERS],
+    )
+
+
+def count_encounters(draft: Draft, encounters: DataFrame) -> None:
+    """Add a batch to the report. An encounter that was counted before adds nothing."""
+    visits = materialize(
+        encounters.withColumn("month_start", month_start("encounter_date"))
+        .withColumn("report_row", F.struct(*MONTHLY_GROUP))
+        .withColumn("month_key", or_zero(date_key("month_start")))
+        .select(*COUNTED_ENCOUNTERS.columns)
+        .distinct()
+    )
+    fresh = unseen(visits, draft.read(COUNTED_ENCOUNTERS).select("encounter_id"))
+    sightings = visits.drop("encounter_id").dropna().distinct()
+    known = related_history(draft, COUNTED_ENCOUNTERS, sightings).select(*sightings.columns)
+    additions = union_all(
+        [
+            fresh.selectExpr("report_row.*", "1 AS total_encounters"),
+            lacking_key(sightings, known.distinct()).selectExpr(
+                "report_row.*", "1 AS unique_patients"
+            ),
+        ]
     )
-    sightings = visits.drop("encounter_id").where(F.isnotnull("patient_id")).dropDuplicates()
     report = (
-        union_all([sightings, visits.drop("patient_id")])
+        union_all([draft.read(MONTHLY_ENCOUNTERS), additions])
         .groupBy(*MONTHLY_GROUP)
         .agg(
-            F.count("encounter_id").alias("total_encounters"),
-            F.count("patient_id").alias("unique_patients"),
+            F.sum("total_encounters").alias("total_encounters"),
+            or_zero(F.sum("unique_patients")).alias("unique_patients"),
         )
     )
-
-    def store(draft: Draft, rows: DataFrame) -> None:
-        draft.replace(MONTHLY_ENCOUNTERS, rows)
-
-    return publish_batches(
-        report, warehouse, "monthly_encounters", store, every=every, output_mode="complete"
+    run_together(
+        draft.spark,
+        [
+            partial(draft.replace, MONTHLY_ENCOUNTERS, report),
+            partial(draft.append, COUNTED_ENCOUNTERS, fresh),
+        ],
     )

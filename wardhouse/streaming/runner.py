@@ -19,8 +19,13 @@ def read_landing(
     spark: SparkSession, folder: str, table_name: str, files_per_batch: int = 1_000
 ) -> DataFrame:
     """The Parquet files that land in ``<folder>/<table_name>``, with the table's schema."""
-    reader = spark.readStream.schema(SOURCE_TABLES[table_name].schema)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{folder}/{table_name}")
+    return (
+        spark.readStream.schema(SOURCE_TABLES[table_name].schema)
+        .option("maxFilesPerTrigger", files_per_batch)
+        # By default Spark skips a file that is a week older than the newest it has seen.
+        .option("maxFileAge", "36500d")
+        .parquet(f"{folder}/{table_name}")
+    )
 
 
 def publish_batches(
