@@ -15,7 +15,13 @@ from wardhouse.operators.intervals import with_follow_up
 from wardhouse.operators.itemsets import frequent_itemsets
 from wardhouse.operators.joins import having_key, lacking_key, lookup, unseen
 from wardhouse.operators.keys import first_per_key, last_per_key
-from wardhouse.operators.pairs import TILE_SIDE, baskets, count_pairs
+from wardhouse.operators.pairs import (
+    TILE_SIDE,
+    add_counts,
+    baskets,
+    count_pair_changes,
+    count_pairs,
+)
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -160,6 +166,17 @@ def test_pairs_of_a_basket_larger_than_a_tile(spark, draw):
     assert {(a, b): n for a, b, n in count_pairs(groups, "g", "n").collect()} == expected
 
 
+def test_pair_changes_turn_old_counts_into_new_ones(spark, draw):
+    def links(item):
+        rows = [(skewed_key(draw), draw.randrange(12)) for _ in range(150)]
+        return spark.createDataFrame(rows, f"g int, {item} int")
+
+    before, after = (links("a"), links("b")), (links("a"), links("b"))
+    old, new = (count_pairs(baskets(*state, "g"), "g", "n") for state in (before, after))
+    changes = count_pair_changes(before, after, "g", "n")
+    assert rows_of(add_counts([old, changes], "n")) == rows_of(new) != rows_of(old)
+
+
 def test_itemsets_stop_at_the_size_limit(spark, draw):
     rows = [sorted(draw.sample(range(12), draw.randrange(7))) for _ in range(150)]
     rows += [list(range(8, 30))] * 5

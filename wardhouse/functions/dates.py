@@ -39,9 +39,9 @@ def months_apart(start: Column | str, end: Column | str) -> Column:
     return (F.year(end) - F.year(start)) * 12 + F.month(end) - F.month(start)
 
 
-def period_number(moment: Column | str, days: int) -> Column:
+def period_number(moment: str, days: int) -> Column:
     """Numbers consecutive periods of ``days`` days."""
-    return F.floor(F.unix_date(F.to_date(moment)) / days).cast("int")
+    return F.expr(f"int(floor(unix_date(date({moment})) / {days:d}))")
 
 
 def calendar_attributes(day: str) -> dict[str, Column]:

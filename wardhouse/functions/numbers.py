@@ -18,10 +18,9 @@ def money_sum(amount: Column | str) -> Column:
 
 def rate(part: str, whole: str) -> Column:
     """One count over another, to four decimals with halves going up; null if ``whole`` is 0."""
-    exact = F.try_divide(F.col(part).cast("decimal(19,0)"), F.col(whole).cast("decimal(19,0)"))
-    return F.round(exact, 4).cast("decimal(5,4)")
+    return F.expr(f"try_divide({part}::decimal(19, 0), {whole}::decimal(19, 0))::decimal(5, 4)")
 
 
 def share(part: str, whole: str) -> Column:
     """One number over another as a double; null if ``whole`` is 0."""
-    return F.try_divide(F.col(part).cast("double"), F.col(whole).cast("double"))
+    return F.expr(f"try_divide(double({part}), double({whole}))")

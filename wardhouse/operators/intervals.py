@@ -26,29 +26,26 @@ def with_follow_up(
     with ``rows`` but the key.
     """
     event_columns = [name for name in events.columns if name != on]
-    own_period = period_number(event_time, days)
-    periods = F.posexplode(F.array(own_period, own_period - 1)).alias("_ahead", _PERIOD)
-    in_period, in_next = (F.when(F.col("_ahead") == n, F.col(event_time)) for n in (0, 1))
+    in_period, in_next = (f"if(_ahead = {ahead}, {event_time}, null)" for ahead in (0, 1))
     candidates = (
-        events.dropna(subset=[on, event_time])
-        .select("*", periods)
+        events.where(f"{on} IS NOT NULL AND {event_time} IS NOT NULL")
+        .withColumn("_own", period_number(event_time, days))
+        .selectExpr("*", f"posexplode(array(_own, _own - 1)) AS (_ahead, {_PERIOD})")
         .groupBy(on, _PERIOD)
         .agg(
-            *(F.max_by(name, in_period).alias(f"_last_{name}") for name in event_columns),
-            *(F.min_by(name, in_next).alias(f"_next_{name}") for name in event_columns),
+            *(F.expr(f"max_by({name}, {in_period}) AS _last_{name}") for name in event_columns),
+            *(F.expr(f"min_by({name}, {in_next}) AS _next_{name}") for name in event_columns),
         )
     )
     joined = lookup(
         rows.withColumn(_PERIOD, period_number(row_time, days)), candidates, [on, _PERIOD], "left"
     )
-    last_fits = follows_within(row_time, f"_last_{event_time}", days)
-    next_fits = follows_within(row_time, f"_next_{event_time}", days)
-    return joined.select(
+    last_fits = _follows(row_time, f"_last_{event_time}", days)
+    next_fits = _follows(row_time, f"_next_{event_time}", days)
+    return joined.selectExpr(
         *rows.columns,
         *(
-            F.when(last_fits, F.col(f"_last_{name}"))
-            .when(next_fits, F.col(f"_next_{name}"))
-            .alias(name)
+            f"CASE WHEN {last_fits} THEN _last_{name} WHEN {next_fits} THEN _next_{name} END {name}"
             for name in event_columns
         ),
     )
@@ -56,5 +53,8 @@ def with_follow_up(
 
 def follows_within(earlier: str, later: str, days: int) -> Column:
     """Whether one time is strictly after another, by at most ``days`` times 24 hours."""
-    start, end = (F.col(name).cast("timestamp_ntz") for name in (earlier, later))
-    return (end > start) & (end <= start + F.make_dt_interval(F.lit(days)))
+    return F.expr(_follows(earlier, later, days))
+
+
+def _follows(earlier: str, later: str, days: int) -> str:
+    return f"{later} > {earlier} AND {later} <= {earlier} + INTERVAL {days:d} DAYS"

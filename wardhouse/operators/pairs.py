@@ -1,6 +1,8 @@
 """How many groups hold both an item of one kind and an item of another."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -22,7 +24,7 @@ def baskets(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
         union_all([left.dropna(), right.dropna()])
         .groupBy(on)
         .agg(*(F.collect_set(item).alias(item) for item in items))
-        .where(F.least(*(F.size(item) for item in items)) > 0)
+        .where(_has_both(items))
     )
 
 
@@ -47,6 +49,43 @@ def count_pairs(groups: DataFrame, on: str, count: str) -> DataFrame:
     return combinations.groupBy(*groups.drop(on).columns).agg(F.count("*").alias(count))
 
 
+def count_pair_changes(
+    before: Sequence[DataFrame], after: Sequence[DataFrame], on: str, count: str
+) -> DataFrame:
+    """Signed counts that turn the pair counts of ``before`` into those of ``after``.
+
+    Both are (left, right) inputs as for :func:`baskets`, and need only hold the groups that
+    changed. Only combinations with a gained or lost item are counted, so one more item in a large
+    group costs a row of its grid rather than the whole.
+    """
+    left, right = items = [name for side in after for name in side.columns if name != on]
+    states = union_all(
+        side.dropna().withColumn("_state", F.lit(state))
+        for state, sides in (("before", before), ("after", after))
+        for side in sides
+    )
+    sets = states.groupBy(on).agg(
+        *(
+            F.collect_set(F.when(F.col("_state") == state, F.col(item))).alias(f"{item}_{state}")
+            for item in items
+            for state in ("before", "after")
+        )
+    )
+
+    def only_in(this: str, other: str, sign: int) -> list[Column]:
+        lefts, rights = ((f"{item}_{this}", f"{item}_{other}") for item in items)
+        blocks = [
+            (F.array_except(*lefts), F.col(f"{right}_{this}")),
+            (F.array_intersect(*lefts), F.array_except(*rights)),
+        ]
+        signed = F.lit(sign).alias("_sign")
+        return [F.struct(ours.alias(left), theirs.alias(right), signed) for ours, theirs in blocks]
+
+    blocks = F.array(*only_in("after", "before", 1), *only_in("before", "after", -1))
+    changes = count_pairs(sets.select(on, F.inline(blocks)).where(_has_both(items)), on, count)
+    return changes.select(*items, (F.col(count) * F.col("_sign")).alias(count))
+
+
 def add_counts(parts: list[DataFrame], count: str) -> DataFrame:
     """Add up tables of counts, some of which may be negative. Counts that reach 0 disappear."""
     keys = [name for name in parts[0].columns if name != count]
@@ -54,6 +93,10 @@ def add_counts(parts: list[DataFrame], count: str) -> DataFrame:
     return total.where(F.col(count) != 0)
 
 
+def _has_both(items: Sequence[str]) -> Column:
+    return F.least(*map(F.size, items)) > 0
+
+
 def _shuffle_partitions(spark: SparkSession) -> int:
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -12,7 +12,7 @@ from wardhouse.model.star import (
     PAIR_COUNTS,
 )
 from wardhouse.operators.joins import having_key
-from wardhouse.operators.pairs import add_counts, baskets, count_pairs
+from wardhouse.operators.pairs import add_counts, baskets, count_pair_changes, count_pairs
 from wardhouse.plans.facts import with_source_ids
 from wardhouse.sources.scratch import materialize
 from wardhouse.sources.warehouse import Draft, Snapshot
@@ -20,12 +20,9 @@ from wardhouse.sources.warehouse import Draft, Snapshot
 COUNT = "encounter_count"
 
 
-def pair_counts(star: Snapshot, fact_keys: DataFrame | None = None) -> DataFrame:
-    """Count pairs from the bridges, over all facts or over those in ``fact_keys``."""
-    sides = [star.read(b).select(*b.natural_key) for b in (BRIDGE_DIAGNOSES, BRIDGE_PROCEDURES)]
-    if fact_keys is not None:
-        sides = [having_key(side, fact_keys) for side in sides]
-    return count_pairs(baskets(*sides, FACT_KEY), FACT_KEY, COUNT)
+def pair_counts(star: Snapshot) -> DataFrame:
+    """Count the facts per diagnosis key and procedure key from the bridges."""
+    return count_pairs(baskets(*_bridged_codes(star), FACT_KEY), FACT_KEY, COUNT)
 
 
 def rebuild_pair_counts(draft: Draft) -> None:
@@ -36,17 +33,18 @@ def rebuild_pair_counts(draft: Draft) -> None:
 def adjust_pair_counts(draft: Draft, before: Snapshot, facts: DataFrame) -> None:
     """Correct stored pair counts for ``facts`` whose bridge rows changed since ``before``.
 
-    Only those facts are counted, once as they were and once as they are. The table itself is
-    bounded by the two code lists, not by the number of encounters.
+    Only the pairs that those facts gained or lost are counted. The table is then written whole,
+    since the two code lists bound its size however many encounters there are.
     """
     if PAIR_COUNTS.name not in draft:
         return
     keys = materialize(facts.select(FACT_KEY).distinct())
     if keys.isEmpty():
         return
-    withdrawn = pair_counts(before, keys).withColumn(COUNT, -F.col(COUNT))
-    parts = [draft[PAIR_COUNTS.name], withdrawn, pair_counts(draft, keys)]
-    draft.replace(PAIR_COUNTS, add_counts(parts, COUNT))
+    were = [having_key(codes, keys) for codes in _bridged_codes(before)]
+    are = [having_key(codes, keys) for codes in _bridged_codes(draft)]
+    changes = count_pair_changes(were, are, FACT_KEY, COUNT)
+    draft.replace(PAIR_COUNTS, add_counts([draft[PAIR_COUNTS.name], changes], COUNT))
 
 
 def with_code_ids(pairs: DataFrame, star: Snapshot) -> DataFrame:
@@ -61,3 +59,8 @@ def moved_pairs(before: Snapshot, after: Snapshot) -> DataFrame:
     previous = before.read(PAIR_COUNTS).withColumnRenamed(COUNT, "previous_count")
     both = previous.join(after.read(PAIR_COUNTS), list(PAIR_COUNTS.natural_key), "full").fillna(0)
     return with_code_ids(both.where(F.col("previous_count") != F.col(COUNT)), after)
+
+
+def _bridged_codes(star: Snapshot) -> list[DataFrame]:
+    bridges = (BRIDGE_DIAGNOSES, BRIDGE_PROCEDURES)
+    return [star.read(bridge).select(*bridge.natural_key) for bridge in bridges]

@@ -45,20 +45,16 @@ def source_top_pairs(spark: SparkSession, source: SourceLike, top: int = TOP_PAI
     """
     tables = open_source(spark, source)
     diagnoses, procedures = code_links(tables)
-
-    def coded(links: DataFrame, code_list: str, code: str) -> DataFrame:
-        # The struct keeps a null code from being dropped as a missing item.
-        joined = links.join(tables[code_list], links.columns[1])
-        return joined.select("encounter_id", F.struct(code).alias(code_list))
-
     encounters = baskets(
-        coded(diagnoses, "diagnosis_codes", "icd10_code"),
-        coded(procedures, "procedure_codes", "cpt_code"),
+        _one_id_per_code(diagnoses, tables["diagnosis_codes"], "diagnosis_id", "icd10_code"),
+        _one_id_per_code(procedures, tables["procedure_codes"], "procedure_id", "cpt_code"),
         "encounter_id",
     )
     return (
         count_pairs(encounters, "encounter_id", "encounter_count")
-        .select("diagnosis_codes.*", "procedure_codes.*", "encounter_count")
+        .join(tables["diagnosis_codes"], "diagnosis_id")
+        .join(tables["procedure_codes"], "procedure_id")
+        .select("icd10_code", "cpt_code", "encounter_count")
         .orderBy(F.desc("encounter_count"), *map(F.asc_nulls_last, ("icd10_code", "cpt_code")))
         .limit(top)
     )
@@ -97,3 +93,9 @@ def source_monthly_revenue(spark: SparkSession, source: SourceLike) -> DataFrame
             F.asc_nulls_last("month"), F.desc_nulls_first("total_allowed_amount"), "speciality"
         )
     )
+
+
+def _one_id_per_code(links: DataFrame, codes: DataFrame, code_id: str, code: str) -> DataFrame:
+    """Let the lowest id of each code stand for it; numbers are much cheaper to count than text."""
+    lowest = codes.selectExpr(code_id, f"min({code_id}) OVER (PARTITION BY {code}) AS lowest")
+    return links.join(lowest, code_id).selectExpr("encounter_id", f"lowest AS {code_id}")

@@ -10,7 +10,7 @@ from wardhouse.model.source import DIAGNOSIS_CODES, ENCOUNTERS, PROCEDURE_CODES
 from wardhouse.model.table import BIGINT, BOOLEAN, INT, SHARD, Field, Layout, Table
 from wardhouse.operators.joins import lacking_key
 from wardhouse.operators.keys import shard_of
-from wardhouse.operators.pairs import add_counts, baskets, count_pairs
+from wardhouse.operators.pairs import add_counts, count_pair_changes
 from wardhouse.reports.codes import COUNT, tagged_links
 from wardhouse.session import run_together
 from wardhouse.sources.scratch import materialize
@@ -69,20 +69,18 @@ def count_links(draft: Draft, links: DataFrame) -> None:
     links = links.distinct().withColumn(SHARD, shard_of("encounter_id"))
     seen = related_history(draft, SEEN_LINKS, links.select("encounter_id", SHARD))
     fresh = materialize(lacking_key(links, seen))
-    gained = [_pairs(fresh, seen.unionByName(fresh)), _pairs(seen, fresh)]
-    counts = add_counts([draft.read(LINKED_PAIRS), *gained], COUNT)
+    before, after = _by_kind(seen), _by_kind(seen.unionByName(fresh))
+    gained = count_pair_changes(before, after, "encounter_id", COUNT)
+    counts = add_counts([draft.read(LINKED_PAIRS), gained], COUNT)
     run_together(
         draft.spark,
         [partial(draft.replace, LINKED_PAIRS, counts), partial(draft.append, SEEN_LINKS, fresh)],
     )
 
 
-def _pairs(with_diagnoses: DataFrame, with_procedures: DataFrame) -> DataFrame:
-    """Pair the diagnoses among one set of links with the procedures among another."""
+def _by_kind(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     is_diagnosis, code = F.col("is_diagnosis"), F.col("code_id")
-    encounters = baskets(
-        with_diagnoses.where(is_diagnosis).select("encounter_id", code.alias("diagnosis_id")),
-        with_procedures.where(~is_diagnosis).select("encounter_id", code.alias("procedure_id")),
-        "encounter_id",
+    return (
+        links.where(is_diagnosis).select("encounter_id", code.alias("diagnosis_id")),
+        links.where(~is_diagnosis).select("encounter_id", code.alias("procedure_id")),
     )
-    return count_pairs(encounters, "encounter_id", COUNT)
