@@ -67,6 +67,11 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_source):
     assert "ReadSchema: struct<patient_id:bigint,encounter_date:timestamp_ntz>" in plan
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_readmissions_reduce_the_encounters_once(spark, small_source):
+    assert "ReusedExchange" in final_plan(source.source_readmission_rate(spark, small_source))
+
+
 def test_reading_one_month_opens_no_other_files(load_star, small_source):
     february = load_star(small_source)["fact_encounters"].where("encounter_month = '2024-02-01'")
     assert re.search(r"PartitionFilters: \[[^\]]*2024-02-01", final_plan(february))

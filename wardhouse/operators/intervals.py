@@ -3,8 +3,8 @@
 Joining stays to all later encounters of their patient is quadratic for a busy patient. Instead,
 time is cut into periods as long as the span asked about. The span after a moment covers the
 rest of that moment's period and the start of the next. So if any event lies in it, then the
-last event of the first period or the first event of the second does. Both are plain
-aggregates, which Spark reduces before the shuffle, and each row joins a single row of them.
+first or last event of one of those two periods does. These are plain aggregates, which Spark
+reduces before the shuffle, and each row looks up just two rows of them.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -26,29 +26,31 @@ def with_follow_up(
     with ``rows`` but the key.
     """
     event_columns = [name for name in events.columns if name != on]
-    in_period, in_next = (f"if(_ahead = {ahead}, {event_time}, null)" for ahead in (0, 1))
-    candidates = (
+    picks = {
+        f"{end}_{name}": f"{end}_by({name}, {event_time})"
+        for end in ("min", "max")
+        for name in event_columns
+    }
+    period_ends = (
         events.where(f"{on} IS NOT NULL AND {event_time} IS NOT NULL")
-        .withColumn("_own", period_number(event_time, days))
-        .selectExpr("*", f"posexplode(array(_own, _own - 1)) AS (_ahead, {_PERIOD})")
-        .groupBy(on, _PERIOD)
-        .agg(
-            *(F.expr(f"max_by({name}, {in_period}) AS _last_{name}") for name in event_columns),
-            *(F.expr(f"min_by({name}, {in_next}) AS _next_{name}") for name in event_columns),
-        )
-    )
-    joined = lookup(
-        rows.withColumn(_PERIOD, period_number(row_time, days)), candidates, [on, _PERIOD], "left"
-    )
-    last_fits = _follows(row_time, f"_last_{event_time}", days)
-    next_fits = _follows(row_time, f"_next_{event_time}", days)
-    return joined.selectExpr(
-        *rows.columns,
-        *(
-            f"CASE WHEN {last_fits} THEN _last_{name} WHEN {next_fits} THEN _next_{name} END {name}"
-            for name in event_columns
-        ),
+        .groupBy(on, period_number(event_time, days))
+        .agg(*map(F.expr, picks.values()))
     )
+    joined = rows
+    for ahead, period in enumerate(("own", "next")):
+        ends = period_ends.toDF(on, _PERIOD, *(f"_{period}_{pick}" for pick in picks))
+        wanted = joined.withColumn(_PERIOD, period_number(row_time, days) + ahead)
+        joined = lookup(wanted, ends, [on, _PERIOD], "left")
+
+    def of_first_fitting(name: str) -> str:
+        cases = [
+            f"WHEN {_follows(row_time, f'{end}_{event_time}', days)} THEN {end}_{name}"
+            for end in ("_own_min", "_own_max", "_next_min", "_next_max")
+        ]
+        return f"CASE {' '.join(cases)} END AS {name}"
+
+    # Both lookups use the same columns, so Spark computes and shuffles the ends only once.
+    return joined.selectExpr(*rows.columns, *map(of_first_fitting, event_columns))
 
 
 def follows_within(earlier: str, later: str, days: int) -> Column:
