@@ -39,7 +39,8 @@ def rebuild_months(
     start = F.col("encounter_date")
     in_months = (start >= midnight(first_month)) & (start < midnight(month_after))
     wanted = source["encounters"].where(in_months).select("encounter_id")
-    sync_facts(draft, source, wanted.unionByName(stored_facts().select("encounter_id")))
+    held = stored_facts().select("encounter_id")
+    sync_facts(draft, source, wanted.unionByName(held), delete_absent=True)
 
     before, facts = draft.freeze(), stored_facts()
     run_together(

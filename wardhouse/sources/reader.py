@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from datetime import date
 from functools import cache
 from os import PathLike
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,14 +28,19 @@ class SchemaError(ValueError):
 
 
 class Source(Mapping[str, DataFrame]):
-    """The source tables by name. A table is opened when it is first asked for."""
+    """The source tables by name.
+
+    A table is opened once, when it is first asked for, so all steps of a job see the same files.
+    """
 
     def __init__(self, spark: SparkSession, read: Callable[[Table], DataFrame]) -> None:
         self.spark = spark
         self._read = cache(read)
+        self._opening = {name: Lock() for name in SOURCE_TABLES}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._read(SOURCE_TABLES[name])
+        with self._opening[name]:
+            return self._read(SOURCE_TABLES[name])
 
     def __iter__(self) -> Iterator[str]:
         return iter(SOURCE_TABLES)
