@@ -141,7 +141,11 @@ def asof_join(
 
 
 def _carried(placed: DataFrame, columns: dict[str, Running]) -> DataFrame:
-    """For the groups that may span pieces, the aggregates over their other pieces."""
+    """For the groups that may span pieces, the aggregates over their other pieces.
+
+    Those are the groups that open a piece, so the number of shuffle partitions bounds both them
+    and the result, whatever the size of the data. That makes both safe to broadcast.
+    """
     opening_groups = placed.where(F.col(_PLACE) == F.shiftleft(_PIECE, _ROW_BITS)).select(_GROUP)
     per_piece = (
         placed.join(F.broadcast(opening_groups), _GROUP, "left_semi")

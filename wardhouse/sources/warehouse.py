@@ -201,6 +201,7 @@ class Draft(Snapshot):
         return written
 
     def _folders_holding(self, name: str, keys: DataFrame) -> list[str]:
+        """Those of a table's folders that hold a match. Only their names are collected."""
         if not self.folders(name):
             return []
         levels = [level for level in (LOAD, self.stored[name].folder_column) if level]
