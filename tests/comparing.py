@@ -33,8 +33,8 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(v is not None, v) for v in row])
 
 
-def assert_matches(frame: DataFrame, folder: str | Path, sql: str, ordered: bool = False) -> None:
-    """Names, types and rows are equal; doubles may differ in their last digits."""
+def assert_matches(frame: DataFrame, folder: str | Path, sql: str, ordered: bool = False) -> int:
+    """Names, types and rows are equal; doubles may differ in their last digits. Counts the rows."""
     cursor = connect(folder).execute(sql)
     assert frame.dtypes == [(name, _spark_type(kind)) for name, kind, *_ in cursor.description]
     arrange = list if ordered else in_order
@@ -42,6 +42,7 @@ def assert_matches(frame: DataFrame, folder: str | Path, sql: str, ordered: bool
     differing = [pair for pair in zip(found, expected) if not all(map(_same, *pair))]
     assert not differing[:3]
     assert len(found) == len(expected)
+    return len(found)
 
 
 def _spark_type(duckdb_type: object) -> str:

@@ -56,7 +56,7 @@ def test_staging_cascades_a_rejection_and_can_be_rerun(spark, warehouse, tmp_pat
         3: ["dangling encounter_id"],
         4: ["dangling encounter_id"],
     }
-    assert check_foreign_keys(spark, staged).where("violation_count > 0").isEmpty()
+    assert check_foreign_keys(spark, warehouse.root).where("violation_count > 0").isEmpty()
 
 
 @pytest.mark.parametrize("bad_id", [None, 1])

@@ -1,6 +1,6 @@
 """Copy the source into tables that keep the constraints its database declares.
 
-The published result is itself a source: ``open_source(spark, Warehouse(spark, folder).current())``.
+The staging folder can then be given as the source of any job that needs no change log.
 """
 
 from functools import partial

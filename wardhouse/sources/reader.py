@@ -17,6 +17,7 @@ from wardhouse.model.source import CHILD_TABLES, ENCOUNTERS, SOURCE_TABLES
 from wardhouse.model.table import Table
 from wardhouse.operators.frames import empty_frame
 from wardhouse.operators.joins import having_key
+from wardhouse.sources.warehouse import Warehouse
 
 SourceLike = str | PathLike | Mapping[str, DataFrame]
 
@@ -84,9 +85,11 @@ class Source(Mapping[str, DataFrame]):
 
 
 def open_source(spark: SparkSession, source: SourceLike) -> Source:
-    """Open a folder that holds ``<table>.parquet``, or a mapping from table name to rows."""
+    """Open a folder of ``<table>.parquet``, a staging folder, or a mapping from name to rows."""
     if isinstance(source, Source):
         return source
+    if not isinstance(source, Mapping):
+        source = Warehouse(spark, source).current() or source
 
     def read(table: Table) -> DataFrame:
         if isinstance(source, Mapping):
