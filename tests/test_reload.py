@@ -1,5 +1,7 @@
 """The full reload: what it stores, what it refuses, and how it resumes."""
 
+from itertools import pairwise
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from wardhouse.model.star import DIM_DATE, FACT, STAR_TABLES
 from wardhouse.plans import reload
 from wardhouse.plans.bridges import load_pair_counts
 from wardhouse.plans.dimensions import load_lookup_dimensions
-from wardhouse.plans.facts import load_fact_encounters
+from wardhouse.plans.facts import load_fact_encounters, write_clustered_fact
 from wardhouse.plans.publishing import IntegrityError, checked_draft
 
 
@@ -102,6 +104,21 @@ def test_loading_again_adds_no_row_and_changes_no_key(spark, warehouse, small_st
     assert set(column_by(after, "rejected_encounters", "encounter_id", "reasons")) == {8, 9}
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_clustering_keeps_the_facts_and_makes_files_disjoint(
+    spark, warehouse, load_star, awkward_source
+):
+    before = copy_into(warehouse, load_star(awkward_source))
+    months = write_clustered_fact(spark, awkward_source, warehouse.root).collect()
+    facts = warehouse.current()[FACT.name]
+    assert rows_of(facts) == rows_of(before[FACT.name])
+    position = F.struct(*FACT.layout.sort_by)
+    per_file = facts.groupBy(F.input_file_name()).agg(F.min(position), F.max(position))
+    ranges = sorted(file[1:] for file in per_file.collect())
+    assert len(ranges) == sum(month.file_count for month in months) > len(months)
+    assert all(last < first for (_, last), (first, _) in pairwise(ranges))
+
+
 def test_a_draft_that_breaks_rules_is_not_published(warehouse, small_star):
     before = copy_into(warehouse, small_star)
     damage = {"patient_key": F.lit(999), "has_billing": F.lit(None), "fact_encounter_key": F.lit(1)}

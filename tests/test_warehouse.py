@@ -86,6 +86,13 @@ def test_a_merge_rewrites_only_the_folders_it_touches(warehouse, beds):
     ]
 
 
+def test_keys_that_name_their_partition_open_no_other(warehouse, beds):
+    warehouse.publish_table(BEDS, beds(0, 29))
+    found = warehouse.current().matching(BEDS, beds(12, 13))
+    assert rows_of(found, "bed_id") == [(12,), (13,)]
+    assert all("ward=1" in file for file in found.inputFiles())
+
+
 def test_a_default_fills_an_omitted_column_but_not_a_null(warehouse, beds):
     draft = warehouse.draft()
     draft.append(BEDS, beds(1, 1))

@@ -11,7 +11,7 @@ partitioned by it, so the join always has shuffles of its own and can always be
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -35,14 +35,21 @@ def lacking_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(rows, keys, keys.columns, "left_anti")
 
 
+def in_key_range(keys: DataFrame) -> Column:
+    """A filter from the lowest to the highest value in the one column of ``keys``.
+
+    Ids grow with time, so this lets a scan skip the files that are older than an increment.
+    """
+    (key,) = keys.columns
+    return F.col(key).between(*keys.agg(F.min(key), F.max(key)).first())
+
+
 def unseen(rows: DataFrame, seen: DataFrame) -> DataFrame:
     """:func:`lacking_key` for a small increment against a long history of keys.
 
     An anti join cannot broadcast its left side and would shuffle the whole history. So the
-    history, which has one column, is first cut down to the increment's keys; their range lets
-    the scan skip whole files. ``rows`` is read three times.
+    history, which has one column, is first cut down to the increment's keys. ``rows`` is read
+    three times.
     """
-    (key,) = seen.columns
-    lowest, highest = rows.agg(F.min(key), F.max(key)).first()
-    in_range = seen.where(F.col(key).between(lowest, highest))
-    return lacking_key(rows, having_key(in_range, rows.select(key)))
+    keys = rows.select(*seen.columns)
+    return lacking_key(rows, having_key(seen.where(in_key_range(keys)), keys))

@@ -102,7 +102,7 @@ def insert_bridge_rows(
     if bridge.table.name in draft:
         links = materialize(quarantine.due(draft, source, bridge.origin, since))
         facts = materialize(having_key(facts, links.select("encounter_id").distinct()))
-    stored = having_key(draft.read(bridge.table), facts.select(FACT_KEY))
+    stored = draft.matching(bridge.table, facts.select(FACT_KEY, MONTH))
     screened = bridge.screen(links, facts, draft)
     absent = lacking_key(bridge.rows(screened), stored.select(*bridge.table.natural_key))
     appended, _ = run_together(
@@ -117,9 +117,9 @@ def insert_bridge_rows(
 
 def replace_bridge_rows(draft: Draft, source: Source, bridge: Bridge, facts: DataFrame) -> None:
     """Rebuild the rows of some stored facts. Combinations that stay keep their surrogate keys."""
-    table, keys = bridge.table, facts.select(FACT_KEY)
+    table, keys = bridge.table, facts.select(FACT_KEY, MONTH)
     links = materialize(source.for_encounters(facts)[bridge.origin.name])
-    stored = having_key(draft.read(table), keys).select(*table.natural_key, table.surrogate_key)
+    stored = draft.matching(table, keys).select(*table.natural_key, table.surrogate_key)
     screened = bridge.screen(links, facts, draft)
     rows = bridge.rows(screened).join(stored, list(table.natural_key), "left")
     run_together(

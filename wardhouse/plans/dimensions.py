@@ -14,7 +14,6 @@ from wardhouse.model import source as origins
 from wardhouse.model import star
 from wardhouse.model.table import Table
 from wardhouse.operators.frames import union_all
-from wardhouse.operators.joins import having_key
 from wardhouse.operators.screening import accepted, null_faults, screen
 from wardhouse.plans import quarantine
 from wardhouse.plans.findings import report_overlong_text, report_shared_mrns
@@ -124,10 +123,9 @@ def upsert_members(
         return
     keys = list(table.natural_key)
     attributes = [name for name in table.columns if name not in (*keys, table.surrogate_key)]
-    stored = draft[table.name]
     if few:
         rows = materialize(rows)
-        stored = having_key(stored, rows.select(*keys))
+    stored = draft.matching(table, rows.select(*keys)) if few else draft[table.name]
     stored = stored.select(*keys, table.surrogate_key, F.struct(*attributes).alias("stored"))
     joined = rows.to(table.schema).drop(table.surrogate_key).join(stored, keys, "left")
     changed = joined.where(~F.struct(*attributes).eqNullSafe(F.col("stored")))

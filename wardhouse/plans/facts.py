@@ -131,11 +131,12 @@ def insert_fact_dimensions(draft: Draft, source: Source, as_of: date) -> None:
 
 def insert_facts(draft: Draft, source: Source) -> None:
     """Append the source's encounters that aren't stored, and quarantine those that can't be."""
-    encounters = source["encounters"]
-    if FACT.name in draft:
+    encounters, is_increment = source["encounters"], FACT.name in draft
+    if is_increment:
         encounters = materialize(unseen(encounters, draft[FACT.name].select("encounter_id")))
-        source = source.for_encounters(encounters)
     resolved = materialize(resolve_dimension_keys(encounters, source["providers"], draft))
+    if is_increment:
+        source = source.for_encounters(accepted(resolved))
     run_together(
         draft.spark,
         [

@@ -9,9 +9,9 @@ from wardhouse.model.star import (
     DIM_DIAGNOSIS,
     DIM_PROCEDURE,
     FACT_KEY,
+    MONTH,
     PAIR_COUNTS,
 )
-from wardhouse.operators.joins import having_key
 from wardhouse.operators.pairs import add_counts, baskets, count_pair_changes, count_pairs
 from wardhouse.plans.facts import with_source_ids
 from wardhouse.sources.scratch import materialize
@@ -19,10 +19,13 @@ from wardhouse.sources.warehouse import Draft, Snapshot
 
 COUNT = "encounter_count"
 
+_BRIDGES = (BRIDGE_DIAGNOSES, BRIDGE_PROCEDURES)
+
 
 def pair_counts(star: Snapshot) -> DataFrame:
     """Count the facts per diagnosis key and procedure key from the bridges."""
-    return count_pairs(baskets(*_bridged_codes(star), FACT_KEY), FACT_KEY, COUNT)
+    codes = [star.read(bridge).select(*bridge.natural_key) for bridge in _BRIDGES]
+    return count_pairs(baskets(*codes, FACT_KEY), FACT_KEY, COUNT)
 
 
 def rebuild_pair_counts(draft: Draft) -> None:
@@ -38,11 +41,13 @@ def adjust_pair_counts(draft: Draft, before: Snapshot, facts: DataFrame) -> None
     """
     if PAIR_COUNTS.name not in draft:
         return
-    keys = materialize(facts.select(FACT_KEY).distinct())
+    keys = materialize(facts.select(FACT_KEY, MONTH).distinct())
     if keys.isEmpty():
         return
-    were = [having_key(codes, keys) for codes in _bridged_codes(before)]
-    are = [having_key(codes, keys) for codes in _bridged_codes(draft)]
+    were, are = (
+        [star.matching(bridge, keys).select(*bridge.natural_key) for bridge in _BRIDGES]
+        for star in (before, draft)
+    )
     changes = count_pair_changes(were, are, FACT_KEY, COUNT)
     draft.replace(PAIR_COUNTS, add_counts([draft[PAIR_COUNTS.name], changes], COUNT))
 
@@ -59,8 +64,3 @@ def moved_pairs(before: Snapshot, after: Snapshot) -> DataFrame:
     previous = before.read(PAIR_COUNTS).withColumnRenamed(COUNT, "previous_count")
     both = previous.join(after.read(PAIR_COUNTS), list(PAIR_COUNTS.natural_key), "full").fillna(0)
     return with_code_ids(both.where(F.col("previous_count") != F.col(COUNT)), after)
-
-
-def _bridged_codes(star: Snapshot) -> list[DataFrame]:
-    bridges = (BRIDGE_DIAGNOSES, BRIDGE_PROCEDURES)
-    return [star.read(bridge).select(*bridge.natural_key) for bridge in bridges]

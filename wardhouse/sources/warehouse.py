@@ -21,7 +21,7 @@ from threading import Lock
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,7 +30,7 @@ from wardhouse.operators.frames import empty_frame, union_all
 from wardhouse.operators.joins import having_key, lacking_key
 from wardhouse.sources import files
 from wardhouse.sources.scratch import new_folder
-from wardhouse.sources.writer import apply_defaults, write_table
+from wardhouse.sources.writer import apply_defaults, with_shard, write_table
 
 LOAD = "load"
 
@@ -83,6 +83,15 @@ class Snapshot(Mapping[str, DataFrame]):
         """The rows of a declared table; none if it was never written."""
         return self[table.name] if table.name in self else empty_frame(self.spark, table.schema)
 
+    def matching(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The rows that match one of the distinct rows of ``keys`` in all of its columns.
+
+        If those columns say which partitions can hold a match, no others are opened.
+        """
+        if table.name not in self:
+            return self.read(table)
+        return self._matching(table, keys).drop(LOAD)
+
     def folders(self, name: str) -> list[str]:
         """The folders that make up a table, relative to its own."""
         return self.stored[name].folders if name in self else []
@@ -96,6 +105,15 @@ class Snapshot(Mapping[str, DataFrame]):
         new = {name: set(self.folders(name)) - set(earlier.folders(name)) for name in self}
         return {name: self._scan(name, new[name]).drop(LOAD) for name in new if new[name]}
 
+    def _matching(self, table: Table, keys: DataFrame) -> DataFrame:
+        folders, column = self.folders(table.name), table.layout.folder_column
+        placed = with_shard(keys, table.layout)
+        if column in placed.columns and len(folders) > 1:
+            named = placed.select(column).distinct().select(_folder_name(column)).collect()
+            partitions = {row[0] for row in named}
+            folders = [folder for folder in folders if folder.partition("/")[2] in partitions]
+        return having_key(self._scan(table.name, folders), keys)
+
     def _scan(self, name: str, folders: Collection[str]) -> DataFrame:
         schema = StructType.fromJson(self.stored[name].schema).add(LOAD, TEXT)
         if not folders:
@@ -138,10 +156,10 @@ class Draft(Snapshot):
     def merge(self, table: Table, rows: DataFrame, replacing: DataFrame) -> None:
         """Remove the stored rows that match a row of ``replacing`` in its columns; add ``rows``.
 
-        Only folders that hold a removed row are rewritten. ``replacing`` is read twice, so it
-        should be cheap to compute.
+        Only folders that hold a removed row are rewritten. ``replacing`` is read more than once,
+        so it should be cheap to compute.
         """
-        touched = self._folders_holding(table.name, replacing)
+        touched = self._folders_holding(table, replacing)
         if touched:
             survivors = lacking_key(self._scan(table.name, touched).drop(LOAD), replacing)
             rows = union_all([apply_defaults(rows, table), survivors])
@@ -200,14 +218,13 @@ class Draft(Snapshot):
         )
         return written
 
-    def _folders_holding(self, name: str, keys: DataFrame) -> list[str]:
+    def _folders_holding(self, table: Table, keys: DataFrame) -> list[str]:
         """Those of a table's folders that hold a match. Only their names are collected."""
-        if not self.folders(name):
+        if not self.folders(table.name):
             return []
-        levels = [level for level in (LOAD, self.stored[name].folder_column) if level]
-        folder = F.concat_ws("/", *(F.concat_ws("=", F.lit(level), level) for level in levels))
-        matches = having_key(self._scan(name, self.folders(name)), keys)
-        return [row[0] for row in matches.select(*levels).distinct().select(folder).collect()]
+        levels = [level for level in (LOAD, table.layout.folder_column) if level]
+        holders = self._matching(table, keys).select(*levels).distinct()
+        return [row[0] for row in holders.select(_folder_name(*levels)).collect()]
 
     def _as_json(self) -> str:
         tables = {name: asdict(table) for name, table in sorted(self.stored.copy().items())}
@@ -292,3 +309,8 @@ class Warehouse:
         content = json.loads(files.read_text(self.spark, path))
         tables = {name: StoredTable(**table) for name, table in content["tables"].items()}
         return tables, content["properties"]
+
+
+def _folder_name(*levels: str) -> Column:
+    """Where Spark puts a row with these partition columns, as ``name=value/name=value``."""
+    return F.concat_ws("/", *(F.concat_ws("=", F.lit(level), level) for level in levels))

@@ -33,14 +33,20 @@ def apply_defaults(rows: DataFrame, table: Table) -> DataFrame:
     return rows.withColumns({field.name: F.lit(field.default) for field in omitted})
 
 
+def with_shard(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Add the shard, if the layout has shards and the rows have the id that decides them."""
+    if layout.shard_by not in rows.columns:
+        return rows
+    return rows.withColumn(SHARD, shard_of(layout.shard_by))
+
+
 def cluster(rows: DataFrame, layout: Layout) -> DataFrame:
     """Arrange rows so that each folder gets few, sorted files.
 
     Neither kind of shuffle ties a folder to one task: a month with a third of all rows gets a
     third of the tasks.
     """
-    if layout.shard_by:
-        rows = rows.withColumn(SHARD, shard_of(layout.shard_by))
+    rows = with_shard(rows, layout)
     folder = [layout.folder_column] if layout.folder_column else []
     order = [*folder, *layout.sort_by]
     if layout.disjoint_files:

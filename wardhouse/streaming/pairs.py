@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardhouse.model.source import DIAGNOSIS_CODES, ENCOUNTERS, PROCEDURE_CODES
-from wardhouse.model.table import BIGINT, BOOLEAN, INT, SHARD, Field, Layout, Table
+from wardhouse.model.table import BIGINT, BOOLEAN, Field, Layout, Table
 from wardhouse.operators.joins import lacking_key
-from wardhouse.operators.keys import shard_of
 from wardhouse.operators.pairs import add_counts, count_pair_changes
 from wardhouse.reports.codes import COUNT, tagged_links
 from wardhouse.session import run_together
@@ -24,7 +23,6 @@ SEEN_LINKS = Table(
         *ENCOUNTERS.pick("encounter_id"),
         Field("code_id", BIGINT, "The diagnosis or the procedure."),
         Field("is_diagnosis", BOOLEAN, "Which of the two it is."),
-        Field(SHARD, INT, "Shard of the encounter."),
     ),
     layout=Layout(shard_by="encounter_id", sort_by=("encounter_id",)),
 )
@@ -66,9 +64,8 @@ def start_pair_counts(
 
 def count_links(draft: Draft, links: DataFrame) -> None:
     """Add the pairs that a batch of links completes. A link seen before adds nothing."""
-    links = links.distinct().withColumn(SHARD, shard_of("encounter_id"))
-    seen = related_history(draft, SEEN_LINKS, links.select("encounter_id", SHARD))
-    fresh = materialize(lacking_key(links, seen))
+    seen = related_history(draft, SEEN_LINKS, links.select("encounter_id"))
+    fresh = materialize(lacking_key(links.distinct(), seen))
     before, after = _by_kind(seen), _by_kind(seen.unionByName(fresh))
     gained = count_pair_changes(before, after, "encounter_id", COUNT)
     counts = add_counts([draft.read(LINKED_PAIRS), gained], COUNT)

@@ -3,12 +3,10 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardhouse.model.source import SOURCE_TABLES
 from wardhouse.model.table import Table
-from wardhouse.operators.joins import having_key
 from wardhouse.plans.maintenance import LOADED_TABLES, compact
 from wardhouse.plans.publishing import checked_draft
 from wardhouse.sources.scratch import materialize
@@ -63,11 +61,5 @@ def publish_batches(
 
 
 def related_history(star: Snapshot, table: Table, keys: DataFrame) -> DataFrame:
-    """The stored rows that match ``keys``, reading only the partitions that those name.
-
-    ``keys`` includes the table's folder column, which has few values.
-    """
-    column = table.layout.folder_column
-    keys = materialize(keys.distinct())
-    partitions = [row[column] for row in keys.select(column).distinct().collect()]
-    return materialize(having_key(star.read(table).where(F.col(column).isin(partitions)), keys))
+    """The stored rows that bear on a batch, read once from the partitions that ``keys`` name."""
+    return materialize(star.matching(table, materialize(keys.distinct())).select(*table.columns))
