@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from decimal import Decimal
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.model.table import TEXT, Table
@@ -53,7 +53,7 @@ def count_repeats(tables: Mapping[str, DataFrame], keys: Sequence[UniqueKey]) ->
         )
     )
     labels = [{"table_name": key.table_name, "rule": ",".join(key.columns)} for key in keys]
-    return _labelled(stacked.sparkSession, labels, counts)
+    return _labelled(labels, counts)
 
 
 def count_repeated_ids(tables: Mapping[str, DataFrame], keys: Sequence[UniqueKey]) -> DataFrame:
@@ -74,7 +74,7 @@ def count_repeated_ids(tables: Mapping[str, DataFrame], keys: Sequence[UniqueKey
         .agg(F.sum("surplus").alias("violation_count"))
     )
     labels = [{"table_name": name, "rule": column} for name, (column,) in keys]
-    return _labelled(stacked.sparkSession, labels, counts)
+    return _labelled(labels, counts)
 
 
 def count_orphans(
@@ -117,7 +117,7 @@ def count_orphans(
         {"table_name": name, "column_name": field.name, "parent_table": field.parent}
         for name, field in rules
     ]
-    return _labelled(stacked.sparkSession, labels, counts)
+    return _labelled(labels, counts)
 
 
 def count_nulls(table_name: str, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -147,9 +147,14 @@ def count_beyond_limits(table_name: str, rows: DataFrame, limits: Sequence[Limit
     return figures_per_column(rows, figures).select(F.lit(table_name).alias("table_name"), "*")
 
 
-def _labelled(spark: SparkSession, labels: list[dict[str, str]], counts: DataFrame) -> DataFrame:
+def _labelled(labels: list[dict[str, str]], counts: DataFrame) -> DataFrame:
     """Swap rule numbers for labels. A rule that saw no rows gets zeros."""
     numbered = [{"number": number, **label} for number, label in enumerate(labels)]
     schema = ", ".join(["number int", *(f"{name} string" for name in labels[0])])
-    rules = literal_frame(spark, numbered, schema)
-    return rules.join(counts, "number", "left").drop("number").fillna(0)
+    return (
+        union_all([literal_frame(counts.sparkSession, numbered, schema), counts])
+        .groupBy("number")
+        .agg(*(F.max(name).alias(name) for name in (*labels[0], *counts.drop("number").columns)))
+        .drop("number")
+        .fillna(0)
+    )

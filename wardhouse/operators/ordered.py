@@ -16,7 +16,7 @@ from wardhouse.functions.numbers import or_zero
 from wardhouse.operators.frames import union_all
 from wardhouse.sources.scratch import materialize
 
-_GROUP, _PIECE, _PLACE = "_group", "_piece", "_place"
+_ALL, _GROUP, _PIECE, _PLACE = "_all", "_group", "_piece", "_place"
 
 # ``monotonically_increasing_id`` holds the partition number above this many bits of row number.
 _ROW_BITS = 33
@@ -70,11 +70,14 @@ def with_running(
 ) -> DataFrame:
     """Add running aggregates within the groups of ``keys``; null is a key like any other.
 
-    ``order`` should tell a group's rows apart, since rows that tie stay in one piece.
+    ``order`` should tell a group's rows apart, since rows that tie stay in one piece. Without
+    keys, all rows form one group.
     """
+    if not keys:
+        return with_running(rows.withColumn(_ALL, F.lit(0)), [_ALL], order, **columns).drop(_ALL)
     ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     placed = materialize(ordered.withColumn(_PLACE, F.monotonically_increasing_id())).withColumns(
-        {_PIECE: F.shiftright(_PLACE, _ROW_BITS), _GROUP: F.struct(*keys) if keys else F.lit(0)}
+        {_PIECE: F.shiftright(_PLACE, _ROW_BITS), _GROUP: F.struct(*keys)}
     )
     joined = placed.join(F.broadcast(_carried(placed, columns)), [_PIECE, _GROUP], "left")
     return joined.select(
