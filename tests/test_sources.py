@@ -15,7 +15,7 @@ from wardhouse.plans.staging import stage_source_tables
 from wardhouse.quality.checks import check_foreign_keys, check_required_columns
 from wardhouse.sources.reader import SchemaError, open_database
 from wardhouse.sources.scratch import shared_folder
-from wardhouse.sources.synthetic import generate_source, numbered, synthetic_source
+from wardhouse.sources.synthetic import generate_source, numbered_texts, synthetic_source
 
 
 def test_narrow_numbers_are_widened_and_extra_columns_dropped(spark):
@@ -102,4 +102,5 @@ def test_generated_rows_depend_on_the_seed_alone(spark, configure):
 
 def test_generated_codes_are_padded_but_never_cut(spark):
     ids = spark.createDataFrame([(7,), (10_000,), (100_000,)], "id long")
-    assert rows_of(ids.select(numbered("D", 5))) == [("D00007",), ("D10000",), ("D100000",)]
+    codes = ids.withColumns(numbered_texts("diagnosis_codes"))
+    assert rows_of(codes, "icd10_code") == [("D00007",), ("D10000",), ("D100000",)]

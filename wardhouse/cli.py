@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -49,6 +50,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, output, shown = (options.pop(name) for name in ("job", "output", "show"))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("wardhouse").setLevel(logging.INFO)
     result = job(build_session(), **options)
     if output:
         result.write.parquet(output)

@@ -17,6 +17,16 @@ from wardhouse.model.table import Table
 from wardhouse.operators.frames import empty_frame, row_counts
 from wardhouse.sources.reader import Source, open_source
 
+# How each text is made from the row's id. Widths are minimums, so large ids never collide.
+TEXT_FORMATS = {
+    "patients": {"first_name": "First%d", "last_name": "Last%d", "mrn": "MRN%06d"},
+    "specialties": {"specialty_name": "Specialty %d", "specialty_code": "SP%d"},
+    "departments": {"department_name": "Department %d"},
+    "providers": {"first_name": "ProvFirst%d", "last_name": "ProvLast%d", "credential": "MD"},
+    "diagnosis_codes": {"icd10_code": "D%05d", "icd10_description": "Diagnosis %d"},
+    "procedure_codes": {"cpt_code": "P%05d", "cpt_description": "Procedure %d"},
+}
+
 # The spans from which births and events are drawn: first day and length in days.
 BIRTHS = (date(1950, 1, 1), 20_000)
 EVENTS = (date(2023, 1, 1), 730)
@@ -63,8 +73,10 @@ def synthetic_source(spark: SparkSession, rows: int = 10_000, seed: int = 0) ->
         columns = {
             table.primary_key: F.col("id"),
             **{field.name: draws.whole(field.name, 1, rows) for field in table.foreign_keys},
-            **_ATTRIBUTES[table.name](draws),
+            **numbered_texts(table.name),
         }
+        if table.name in _ATTRIBUTES:
+            columns |= _ATTRIBUTES[table.name](draws)
         return spark.range(1, rows + 1).withColumns(columns).to(table.schema)
 
     return Source(spark, generate)
@@ -80,47 +92,21 @@ def generate_source(
     return row_counts(spark, {name: {"row_count": table} for name, table in written.items()})
 
 
-def numbered(prefix: str, min_digits: int = 1) -> Column:
-    """A prefix and the row's ``id``, padded with zeros but never cut short."""
-    return F.format_string(f"{prefix}%0{min_digits}d", "id")
+def numbered_texts(table_name: str) -> dict[str, Column]:
+    """A table's texts for the row with the current ``id``."""
+    formats = TEXT_FORMATS.get(table_name, {})
+    return {column: F.format_string(pattern, "id") for column, pattern in formats.items()}
 
 
 def _patients(draws: _Draws) -> dict[str, Column]:
     return {
-        "first_name": numbered("First"),
-        "last_name": numbered("Last"),
         "date_of_birth": draws.day("birth", *BIRTHS),
         "gender": draws.choice("gender", ("M", "F")),
-        "mrn": numbered("MRN", 6),
     }
 
 
-def _specialties(_: _Draws) -> dict[str, Column]:
-    return {"specialty_name": numbered("Specialty "), "specialty_code": numbered("SP")}
-
-
 def _departments(_: _Draws) -> dict[str, Column]:
-    return {
-        "department_name": numbered("Department "),
-        "floor": F.col("id") % 10 + 1,
-        "capacity": F.col("id") % 100 + 10,
-    }
-
-
-def _providers(_: _Draws) -> dict[str, Column]:
-    return {
-        "first_name": numbered("ProvFirst"),
-        "last_name": numbered("ProvLast"),
-        "credential": F.lit("MD"),
-    }
-
-
-def _diagnosis_codes(_: _Draws) -> dict[str, Column]:
-    return {"icd10_code": numbered("D", 5), "icd10_description": numbered("Diagnosis ")}
-
-
-def _procedure_codes(_: _Draws) -> dict[str, Column]:
-    return {"cpt_code": numbered("P", 5), "cpt_description": numbered("Procedure ")}
+    return {"floor": F.col("id") % 10 + 1, "capacity": F.col("id") % 100 + 10}
 
 
 def _encounters(draws: _Draws) -> dict[str, Column]:
@@ -165,11 +151,7 @@ def _billing(draws: _Draws) -> dict[str, Column]:
 
 _ATTRIBUTES = {
     "patients": _patients,
-    "specialties": _specialties,
     "departments": _departments,
-    "providers": _providers,
-    "diagnosis_codes": _diagnosis_codes,
-    "procedure_codes": _procedure_codes,
     "encounters": _encounters,
     "encounter_diagnoses": _encounter_diagnoses,
     "encounter_procedures": _encounter_procedures,

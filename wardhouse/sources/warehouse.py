@@ -14,6 +14,7 @@ time. Nothing is ever deleted here; :meth:`Warehouse.unused_folders` says what c
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from copy import deepcopy
 from dataclasses import asdict, dataclass
@@ -34,6 +35,8 @@ from wardhouse.sources.writer import apply_defaults, with_shard, write_table
 
 LOAD = "load"
 
+_log = logging.getLogger(__name__)
+
 
 class ConcurrentLoadError(RuntimeError):
     """Another job published while this one was writing."""
@@ -68,6 +71,8 @@ class Snapshot(Mapping[str, DataFrame]):
         self._scans: dict[tuple[str, ...], DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self:
+            raise KeyError(f"{name} has not been loaded at {self.warehouse.root}")
         return self._scan(name, self.stored[name].folders).drop(LOAD)
 
     def __contains__(self, name: object) -> bool:
@@ -198,6 +203,7 @@ class Draft(Snapshot):
             files.create_text(self.spark, path, self._as_json())
         except FileExistsError as error:
             raise ConcurrentLoadError(f"{path} was published by another job") from error
+        _log.info("Published version %d of %s", self.version, self.warehouse.root)
         return self.freeze()
 
     def _write(self, table: Table, rows: DataFrame, keep: Collection[str]) -> DataFrame:
@@ -216,6 +222,7 @@ class Draft(Snapshot):
         self.stored[table.name] = StoredTable(
             table.comment, schema.jsonValue(), column, sorted([*keep, *new]), last_key
         )
+        _log.info("Wrote %s: %d new folders, %d kept", table.name, len(new), len(keep))
         return written
 
     def _folders_holding(self, table: Table, keys: DataFrame) -> list[str]:
