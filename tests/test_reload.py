@@ -134,6 +134,14 @@ def test_a_draft_that_breaks_rules_is_not_published(warehouse, small_star):
     assert warehouse.current().version == before.version
 
 
+def test_verifying_a_whole_warehouse_finds_a_lost_parent(spark, warehouse, small_star):
+    star = copy_into(warehouse, small_star)
+    assert reload.verify_warehouse(spark, warehouse.root).count() == len(STAR_TABLES)
+    warehouse.publish_table(FACT, star[FACT.name].where("encounter_id <> 1"))
+    with pytest.raises(IntegrityError, match="dangling fact_encounter_key"):
+        reload.verify_warehouse(spark, warehouse.root)
+
+
 def test_numbers_too_large_for_the_star_fail_the_load(spark, warehouse, tmp_path):
     hospital = small_hospital()
     hospital["billing"] += [row("billing", claim, 1, 9_000_000_000) for claim in (6, 7)]

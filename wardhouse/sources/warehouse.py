@@ -234,8 +234,10 @@ class Draft(Snapshot):
         return [row[0] for row in holders.select(_folder_name(*levels)).collect()]
 
     def _as_json(self) -> str:
+        # Properties are copied first, so they never speak of a write that the tables lack.
+        properties = deepcopy(self.properties)
         tables = {name: asdict(table) for name, table in sorted(self.stored.copy().items())}
-        return json.dumps({"properties": self.properties, "tables": tables})
+        return json.dumps({"properties": properties, "tables": tables})
 
 
 class Warehouse:
