@@ -1,6 +1,7 @@
 """Streams give the batch answer whatever the order, the batch borders and the restarts."""
 
 import random
+from datetime import timedelta
 from functools import partial
 
 import pytest
@@ -10,8 +11,11 @@ from tests.comparing import assert_matches, in_order, query, rows_of
 from tests.hospitals import at, awkward_hospital, row, write_rows
 from tests.stored import column_by, stored_rows
 from wardhouse.definitions import definition
+from wardhouse.plans.maintenance import MAX_FOLDERS
+from wardhouse.sources import scratch
 from wardhouse.sources.warehouse import Draft
 from wardhouse.streaming import alerts, billing, census, loads, monthly, pairs
+from wardhouse.streaming.runner import read_landing
 
 
 @pytest.fixture
@@ -118,6 +122,14 @@ def test_every_readmitted_stay_gets_one_alert(replay, awkward_source):
         assert 0 < (alert.return_date - alert.discharge_date).total_seconds() <= 720 * 3600
 
 
+def test_a_busy_patient_leaves_little_alert_state(spark, warehouse, tmp_path):
+    times = [at("01-01") + timedelta(minutes=number) for number in range(500)]
+    stays = [row("encounters", i, 1, 1, "Inpatient", time, time) for i, time in enumerate(times)]
+    write_rows(tmp_path / "encounters" / "all.parquet", "encounters", stays)
+    assert alerts.stream_readmission_alerts(spark, str(tmp_path), warehouse.root).count() == 499
+    assert len(stored_rows(warehouse.current(), alerts.SEEN_MOMENTS.name)) == 3
+
+
 @pytest.mark.parametrize("step", [1, -1])
 def test_an_alert_comes_with_the_batch_that_completes_it(spark, warehouse, tmp_path, step):
     stay = row("encounters", 1, 1, 1, "Inpatient", at("01-01"), at("03-03"))
@@ -127,3 +139,24 @@ def test_an_alert_comes_with_the_batch_that_completes_it(spark, warehouse, tmp_p
         write_rows(tmp_path / "encounters" / f"{number}.parquet", "encounters", [encounter])
         seen.append(rows_of(alerts.stream_readmission_alerts(spark, str(tmp_path), warehouse.root)))
     assert seen == [[], [(1, 1, at("03-03"), 2, at("04-02"))]]
+
+
+def test_a_running_stream_compacts_its_table_and_leaves_no_scratch(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    batches = MAX_FOLDERS + 2
+    for number in range(batches):
+        claim = row("billing", number, number % 2, 10, 1)
+        write_rows(tmp_path / "billing" / f"{number}.parquet", "billing", [claim])
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path / "shared"))
+    claims = read_landing(spark, str(tmp_path), "billing", files_per_batch=1)
+    running = billing.start_billing_totals(claims, warehouse, every="0 seconds")
+    try:
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    star = warehouse.current()
+    totals = rows_of(billing.current_billing_totals(star), "claim_count")
+    assert (star.version, totals) == (batches, [(batches // 2,)] * 2)
+    assert len(star.folders(billing.BILLING_TOTALS.name)) < MAX_FOLDERS
+    assert not list((tmp_path / "shared" / "wardhouse").iterdir())

@@ -1,8 +1,8 @@
 """One alert per inpatient stay, as soon as the stream has shown both the stay and a return.
 
 A stream-to-stream join would pair each of a busy patient's stays with each of their returns.
-Instead, starts and discharges are stored by period, and a batch is matched against only the
-neighbouring periods of its own patients.
+Instead, a batch is matched against the neighbouring periods of its own patients, and leaves
+behind only its stays without an alert and two starts per patient and period.
 """
 
 from functools import partial
@@ -25,7 +25,7 @@ from wardhouse.streaming.runner import publish_batches, read_landing, related_hi
 
 SEEN_MOMENTS = Table(
     "seen_patient_moments",
-    "The starts and inpatient discharges that the alert stream has seen.",
+    "The starts and inpatient discharges that a later batch may complete an alert with.",
     (
         *ENCOUNTERS.pick("encounter_id", "patient_id"),
         Field("moment", TIMESTAMP, "The start or the discharge."),
@@ -71,38 +71,50 @@ def start_readmission_alerts(
 
 
 def raise_alerts(draft: Draft, encounters: DataFrame) -> None:
-    """Remember a batch of encounters and append the alerts that it completes."""
-    moments = _moments(encounters)
+    """Append the alerts that a batch completes, and remember what later batches may need of it."""
+    moments = materialize(_deciding_starts(encounters).unionByName(_discharges(encounters)))
     nearby = F.explode(F.sequence(F.col("period") - 1, F.col("period") + 1)).alias("period")
     history = related_history(draft, SEEN_MOMENTS, moments.select("patient_id", nearby))
     fresh = lacking_key(moments, history.select("encounter_id", "is_discharge"))
-    known = history.unionByName(fresh).drop("period")
-    stays = known.where("is_discharge").withColumnRenamed("moment", "discharge_date")
-    returns = known.where(~F.col("is_discharge")).select(
-        "patient_id",
-        F.col("encounter_id").alias("return_encounter_id"),
-        F.col("moment").alias("return_date"),
-    )
-    readmitted = with_follow_up(
-        stays, returns, "patient_id", "discharge_date", "return_date", READMISSION_DAYS
-    ).dropna()
-    alerted = draft.read(ALERTS).select("encounter_id")
+    readmitted = materialize(_readmitted(history.unionByName(fresh)))
+    new_alerts = unseen(readmitted, draft.read(ALERTS).select("encounter_id"))
+    settled = readmitted.select("encounter_id", F.lit(True).alias("is_discharge"))
     run_together(
         draft.spark,
         [
-            lambda: draft.append(ALERTS, unseen(materialize(readmitted), alerted)),
-            partial(draft.append, SEEN_MOMENTS, fresh),
+            partial(draft.append, ALERTS, new_alerts),
+            partial(draft.append, SEEN_MOMENTS, lacking_key(fresh, settled)),
         ],
     )
 
 
-def _moments(encounters: DataFrame) -> DataFrame:
-    discharge = F.when(is_discharged_stay(), F.col("discharge_date"))
-    both = F.posexplode(F.array("encounter_date", discharge)).alias("is_discharge", "moment")
+def _readmitted(moments: DataFrame) -> DataFrame:
+    stays = moments.where("is_discharge").withColumnRenamed("moment", "discharge_date")
+    returns = moments.where("NOT is_discharge").selectExpr(
+        "patient_id", "encounter_id AS return_encounter_id", "moment AS return_date"
+    )
+    return with_follow_up(
+        stays, returns, "patient_id", "discharge_date", "return_date", READMISSION_DAYS
+    ).dropna()
+
+
+def _deciding_starts(encounters: DataFrame) -> DataFrame:
+    """Each patient's first and last start per period; no other can be a stay's only return."""
+    start = F.struct("moment", "encounter_id")
     return (
-        encounters.select("encounter_id", "patient_id", both)
-        .dropna()
-        .distinct()
-        .withColumn("is_discharge", F.col("is_discharge") == 1)
-        .withColumn("period", period_number("moment", READMISSION_DAYS))
+        _moments(encounters, "encounter_date")
+        .groupBy("patient_id", "period")
+        .agg(F.array_distinct(F.array(F.min(start), F.max(start))).alias("ends"))
+        .select("patient_id", "period", F.inline("ends"), F.lit(False).alias("is_discharge"))
     )
+
+
+def _discharges(encounters: DataFrame) -> DataFrame:
+    stays = encounters.where(is_discharged_stay())
+    return _moments(stays, "discharge_date").distinct().withColumn("is_discharge", F.lit(True))
+
+
+def _moments(encounters: DataFrame, time: str) -> DataFrame:
+    period = period_number(time, READMISSION_DAYS).alias("period")
+    moments = encounters.select("encounter_id", "patient_id", F.col(time).alias("moment"), period)
+    return moments.dropna()

@@ -71,7 +71,8 @@ def start_encounter_load(
 ) -> StreamingQuery:
     """Append each encounter to the fact as it lands, or to the quarantine.
 
-    Code counts and billing take their defaults until the nightly refresh fills them in.
+    Code counts and billing take their defaults until the nightly refresh fills them in. That
+    refresh also adds new patients and providers, and retries the encounters that waited for them.
     """
     _load_missing_dimensions(warehouse, source, fact_dimensions(as_of))
 

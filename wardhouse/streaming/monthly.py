@@ -24,7 +24,7 @@ from wardhouse.session import run_together
 from wardhouse.sources.reader import Source, SourceLike, open_source
 from wardhouse.sources.scratch import materialize
 from wardhouse.sources.warehouse import Draft, Warehouse
-from wardhouse.streaming.runner import publish_batches, read_landing, related_history
+from wardhouse.streaming.runner import publish_batches, read_landing
 
 MONTHLY_ENCOUNTERS = Table(
     "monthly_encounters",
@@ -96,13 +96,11 @@ def count_encounters(draft: Draft, encounters: DataFrame) -> None:
     )
     fresh = unseen(visits, draft.read(COUNTED_ENCOUNTERS).select("encounter_id"))
     sightings = visits.drop("encounter_id").dropna().distinct()
-    known = related_history(draft, COUNTED_ENCOUNTERS, sightings).select(*sightings.columns)
+    known = draft.matching(COUNTED_ENCOUNTERS, sightings).select(*sightings.columns).distinct()
     additions = union_all(
         [
             fresh.selectExpr("report_row.*", "1 AS total_encounters"),
-            lacking_key(sightings, known.distinct()).selectExpr(
-                "report_row.*", "1 AS unique_patients"
-            ),
+            lacking_key(sightings, known).selectExpr("report_row.*", "1 AS unique_patients"),
         ]
     )
     report = (
