@@ -34,7 +34,9 @@ def open_load(
     result doesn't depend on are skipped. A warehouse that is kept is always loaded from all.
     """
     tables = open_source(spark, source)
-    return tables if warehouse_dir else tables.without(*unneeded), Warehouse(spark, warehouse_dir)
+    if not warehouse_dir:
+        tables = tables.without(*unneeded)
+    return tables, Warehouse(spark, warehouse_dir)
 
 
 @contextmanager

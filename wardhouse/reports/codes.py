@@ -132,6 +132,7 @@ def frequent_code_sets(
     links = materialize(tagged_links(*code_links(open_source(spark, source))).distinct())
     coded_encounters = links.select("encounter_id").distinct().count()
     min_support = max(min_encounters, _at_least(min_share, coded_encounters))
+    # The item numbers are stored before they are used, so a retried task cannot change them.
     items = materialize(
         links.groupBy(*code)
         .count()
@@ -164,8 +165,8 @@ def frequent_code_sets(
 def tagged_links(diagnoses: DataFrame, procedures: DataFrame) -> DataFrame:
     """Both kinds of (encounter, code id) link in one table, told apart by ``is_diagnosis``."""
     return union_all(
-        links.toDF("encounter_id", "code_id").withColumn("is_diagnosis", F.lit(links is diagnoses))
-        for links in (diagnoses, procedures)
+        links.toDF("encounter_id", "code_id").withColumn("is_diagnosis", F.lit(is_diagnosis))
+        for links, is_diagnosis in ((diagnoses, True), (procedures, False))
     )
 
 
