@@ -1,11 +1,10 @@
 """Intermediate results that a job reads more than once.
 
 They are written below ``spark.checkpoint.dir``, the folder that the whole cluster shares, so
-that they outlive the executors that computed them.
+that they outlive the executors that computed them. None outlives the application.
 """
 
-import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -18,20 +17,20 @@ _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", defau
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    """The session's checkpoint folder, which the caller must have named."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wardhouse-"))
-    return context.getCheckpointDir()
+    return folder.rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/wardhouse/{purpose}-{uuid4().hex}"
+    """Make an empty folder in the shared one. It is removed when the application ends."""
+    folder = _unused_path(spark, purpose)
+    file_system, location = locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -40,27 +39,65 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     The files go when the enclosing :func:`scratch_scope` ends, or else with the application.
     ``spark`` is the session to read them in, if not their own.
     """
-    spark = spark or rows.sparkSession
-    folder = new_folder(spark, "step")
-    rows.write.parquet(folder)
-    made = _made_in_scope.get()
-    if made is None:
-        file_system, location = locate(spark, folder)
-        file_system.deleteOnExit(location)
-    else:
-        made.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write_and_read(rows, spark or rows.sparkSession, _made_in_scope.get())
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove what :func:`materialize` wrote inside the block, once the block ends."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove what :func:`materialize` wrote inside the block, once the block ends.
+
+    The block gets a function that materializes its result so that this outlasts it.
+    """
     made: list[str] = []
+    enclosing = _made_in_scope.get()
     token = _made_in_scope.set(made)
     try:
-        yield
+        yield lambda rows: _write_and_read(rows, spark, enclosing)
     finally:
         _made_in_scope.reset(token)
         for folder in made:
-            file_system, location = locate(spark, folder)
-            file_system.delete(location, True)
+            _remove(spark, folder)
+
+
+def iterate(
+    start: DataFrame, step: Callable[[DataFrame], DataFrame], until: Callable[[DataFrame], bool]
+) -> DataFrame:
+    """Apply ``step`` until its result satisfies ``until``, with two passes stored at a time."""
+    spark = start.sparkSession
+    passes: list[str] = []
+    try:
+        state = _write_and_read(start, spark, passes)
+        while not until(state):
+            with scratch_scope(spark):
+                state = _write_and_read(step(state), spark, passes)
+            _remove(spark, passes.pop(0))
+        return state
+    finally:
+        for folder in passes:
+            _remove_later(spark, folder, _made_in_scope.get())
+
+
+def _unused_path(spark: SparkSession, purpose: str) -> str:
+    return f"{shared_folder(spark)}/wardhouse/{purpose}-{uuid4().hex}"
+
+
+def _write_and_read(rows: DataFrame, spark: SparkSession, scope: list[str] | None) -> DataFrame:
+    folder = _unused_path(spark, "step")
+    try:
+        rows.write.parquet(folder)
+    finally:
+        _remove_later(spark, folder, scope)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def _remove_later(spark: SparkSession, folder: str, scope: list[str] | None) -> None:
+    if scope is None:
+        file_system, location = locate(spark, folder)
+        file_system.deleteOnExit(location)
+    else:
+        scope.append(folder)
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    file_system, location = locate(spark, folder)
+    file_system.delete(location, True)
