@@ -1,22 +1,22 @@
 """Hold a DataFrame to what a DuckDB statement returns over the same files."""
 
 import math
+import zlib
 from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from wardhouse.model.source import SOURCE_TABLES
-
 _SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
 
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
-    """A DuckDB session with the source tables in ``folder`` as views."""
+    """A DuckDB session with the tables in ``folder`` as views, and Spark's ``crc32``."""
     connection = duckdb.connect()
-    for name in SOURCE_TABLES:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+    connection.create_function("crc32", lambda text: zlib.crc32(text.encode()), [str], int)
+    for path in Path(folder).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
     return connection
 
 
