@@ -45,9 +45,9 @@ def prefix_examples(
     example holds the whole conversation). With ``keep_unanswered``, a conversation that does not
     end with a reply also gives an example of all its turns, with nothing trainable.
 
-    A null text or role is empty. Turns are ordered by ``turn``, nulls last, and on a tie by role and
-    text; repeated rows are repeated turns. Rows without a ``conv_id`` belong to no conversation and
-    are left out. Other columns are ignored.
+    A null text or role is empty. Turns are ordered by ``turn``, nulls last, and on a tie by role
+    and text; repeated rows are repeated turns. Rows without a ``conv_id`` belong to no conversation
+    and are left out. Other columns are ignored.
 
     A task holds one conversation at a time, which is no more than its longest example.
     """

@@ -59,7 +59,7 @@ _STRUCTURED = regex.compile(
           | (?P<secret> (?=[\w+/-]*\d) [\w+/-]{8,}+ ) )
   | (?<!\w) (?:
         (?: AKIA | gh[opsu]_ | [sp]k_(?:live|test)_ | sk- | xox[abp]- )
-            (?P<secret> (?=[\w-]*[\dA-Z]) [\w-]{16,}+ )
+            (?P<secret> (?=[\w-]{0,64}[\dA-Z]) [\w-]{16,}+ )
       | (?<![0-9]\.) (?P<ip_address> OCTET (?:\. OCTET){3} ) (?!\.[0-9])
       | (?P<iban> [A-Z]{2} [0-9]{2} (?:\ ?[A-Z0-9]{4}){2,7} (?:\ ?[A-Z0-9]{1,3})? )
       | (?: \+?1 [\ .-]? )?

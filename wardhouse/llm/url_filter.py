@@ -36,9 +36,9 @@ def judge_urls(
     host and all subdomains if the path starts with its own. The longest that fits decides, and of
     two equally long ones the one that blocks.
 
-    Without a rule, a page is blocked if ``blocklist``, a table of one string column, has its domain,
-    a parent domain, or its domain and whole path. Domains are listed in lower case, and match
-    whatever user, port or final dot the host has. ``listed_as`` is the most specific such entry.
+    Without a rule, a page is blocked if ``blocklist``, a table of one string column, has its
+    domain, a parent domain, or its domain and whole path. Domains are listed in lower case, and
+    match whatever user, port or final dot the host has. ``listed_as`` is the most specific entry.
 
     A null URL, or one without ``://``, has an empty host and path and is allowed. Null and repeated
     entries are ignored, and repeated pages each get their verdict. All other columns pass through.
