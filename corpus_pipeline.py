@@ -2,7 +2,7 @@
 
 ``python corpus_pipeline.py CORPUS_DIR OUTPUT_DIR`` runs all stages. The corpus folder holds
 ``documents``, ``labels`` and ``benchmark`` as ``<table>.parquet``. A stage takes the session, the
-documents that the one before it kept, and that folder. All but the last return the columns they got.
+documents that the one before it kept, and that folder. All but the last keep the columns they got.
 """
 
 import argparse
