@@ -1,7 +1,7 @@
 """Connected groups, chain ends and PageRank as repeated joins.
 
 Every pass is written to the shared folder, so plans stay short and a lost executor costs at
-most the pass in progress.
+most the pass in progress. Passes are removed once they are no longer read.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardhouse.functions.numbers import or_zero
 from wardhouse.operators.frames import union_all
 from wardhouse.operators.joins import lookup
-from wardhouse.sources.scratch import materialize
+from wardhouse.sources.scratch import iterate, materialize, scratch_scope
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,10 +23,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.select(
         F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low")
     )
-    links = materialize(links.where(F.col("high") > F.col("low")).distinct())
-    while not _all_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
-    return links.toDF("node", "component")
+    stars = iterate(
+        links.where(F.col("high") > F.col("low")).distinct(),
+        lambda current: _small_star(materialize(_large_star(current))),
+        until=_all_stars,
+    )
+    return stars.toDF("node", "component")
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
@@ -60,6 +62,11 @@ def chain_ends(successors: DataFrame) -> DataFrame:
     ``successors`` holds (node, next node) and has no cycle. Each pass doubles how far a node
     has looked ahead, and only nodes that may not have reached the end take part in the next.
     """
+    with scratch_scope(successors.sparkSession) as keep:
+        return keep(_jump_to_ends(successors))
+
+
+def _jump_to_ends(successors: DataFrame) -> DataFrame:
     moving = materialize(successors.toDF("node", "last").withColumn("steps", F.lit(1)))
     arrived: list[DataFrame] = []
     reach = 1
@@ -87,6 +94,13 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     node received along edges.
     """
     nodes, edges = nodes.toDF("node"), edges.toDF("node", "target", "weight")
+    with scratch_scope(nodes.sparkSession) as keep:
+        return keep(_spread_scores(nodes, edges, iterations, damping))
+
+
+def _spread_scores(
+    nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
+) -> DataFrame:
     node_count = max(nodes.count(), 1)
     outgoing = edges.groupBy("node").agg(F.sum("weight").alias("outgoing"))
     shares = materialize(

@@ -3,8 +3,8 @@
 Joining stays to all later encounters of their patient is quadratic for a busy patient. Instead,
 time is cut into periods as long as the span asked about. The span after a moment covers the
 rest of that moment's period and the start of the next. So if any event lies in it, then the
-first or last event of one of those two periods does. These are plain aggregates, which Spark
-reduces before the shuffle, and each row looks up just two rows of them.
+last event of that period or the first of the next does. These are plain aggregates, which Spark
+reduces before the shuffle, and each row looks up just one row of them.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,9 @@ from wardhouse.operators.joins import lookup
 
 _PERIOD = "_period"
 
+# The two events that decide: how many periods ahead of the row each lies, and which end it is.
+_ENDS = {0: "max", 1: "min"}
+
 
 def with_follow_up(
     rows: DataFrame, events: DataFrame, on: str, row_time: str, event_time: str, days: int
@@ -26,30 +29,28 @@ def with_follow_up(
     with ``rows`` but the key.
     """
     event_columns = [name for name in events.columns if name != on]
-    picks = {
-        f"{end}_{name}": f"{end}_by({name}, {event_time})"
-        for end in ("min", "max")
-        for name in event_columns
-    }
-    period_ends = (
-        events.where(f"{on} IS NOT NULL AND {event_time} IS NOT NULL")
-        .groupBy(on, period_number(event_time, days))
-        .agg(*map(F.expr, picks.values()))
-    )
-    joined = rows
-    for ahead, period in enumerate(("own", "next")):
-        ends = period_ends.toDF(on, _PERIOD, *(f"_{period}_{pick}" for pick in picks))
-        wanted = joined.withColumn(_PERIOD, period_number(row_time, days) + ahead)
-        joined = lookup(wanted, ends, [on, _PERIOD], "left")
+
+    def of_end(name: str, ahead: int) -> Column:
+        end, time = _ENDS[ahead], f"if(_ahead = {ahead}, {event_time}, null)"
+        picked = f"{end}({time})" if name == event_time else f"{end}_by({name}, {time})"
+        return F.expr(f"{picked} AS _{end}_{name}")
 
     def of_first_fitting(name: str) -> str:
         cases = [
-            f"WHEN {_follows(row_time, f'{end}_{event_time}', days)} THEN {end}_{name}"
-            for end in ("_own_min", "_own_max", "_next_min", "_next_max")
+            f"WHEN {_follows(row_time, f'_{end}_{event_time}', days)} THEN _{end}_{name}"
+            for end in _ENDS.values()
         ]
         return f"CASE {' '.join(cases)} END AS {name}"
 
-    # Both lookups use the same columns, so Spark computes and shuffles the ends only once.
+    ends = (
+        events.where(f"{on} IS NOT NULL AND {event_time} IS NOT NULL")
+        .withColumn(_PERIOD, period_number(event_time, days))
+        .selectExpr("*", "explode(array(0, 1)) AS _ahead")
+        .groupBy(on, F.expr(f"{_PERIOD} - _ahead AS {_PERIOD}"))
+        .agg(*(of_end(name, ahead) for name in event_columns for ahead in _ENDS))
+    )
+    placed = rows.withColumn(_PERIOD, period_number(row_time, days))
+    joined = lookup(placed, ends, [on, _PERIOD], "left")
     return joined.selectExpr(*rows.columns, *map(of_first_fitting, event_columns))
 
 

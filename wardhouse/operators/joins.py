@@ -10,10 +10,14 @@ partitioned by it, so the join always has shuffles of its own and can always be
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_LISTED_KEYS = 1_000
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -21,7 +25,9 @@ def lookup(
     """Join ``rows``, where a key may be hot, to ``table``, which has few rows per key."""
     twins = {key: f"_other_{key}" for key in ([on] if isinstance(on, str) else on)}
     equal = [f"greatest({key}, {key}) = greatest({twin}, {twin})" for key, twin in twins.items()]
-    joined = rows.join(table.withColumnsRenamed(twins), F.expr(" AND ".join(equal)), how)
+    # Spark derives these from a plain equality, and pushes them into the scans.
+    present = [f"{name} IS NOT NULL" for name in (*twins, *twins.values())]
+    joined = rows.join(table.withColumnsRenamed(twins), F.expr(" AND ".join(equal + present)), how)
     return joined.drop(*twins.values())
 
 
@@ -36,12 +42,23 @@ def lacking_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def in_key_range(keys: DataFrame) -> Column:
-    """A filter from the lowest to the highest value in the one column of ``keys``.
+    """A filter for the rows within the extremes of some column of ``keys``.
 
     Ids grow with time, so this lets a scan skip the files that are older than an increment.
     """
-    (key,) = keys.columns
-    return F.col(key).between(*keys.agg(F.min(key), F.max(key)).first())
+    ranges = keys.agg(*(F.array(F.min(key), F.max(key)) for key in keys.columns)).first()
+    return reduce(or_, (F.col(key).between(*ends) for key, ends in zip(keys.columns, ranges)))
+
+
+def among_keys(keys: DataFrame) -> Column:
+    """A filter that passes every value of the one column of ``keys``, and as few others as it can.
+
+    Up to :data:`MAX_LISTED_KEYS` are listed, which Bloom filters can test; more give their range.
+    """
+    values = [value for (value,) in keys.dropna().distinct().take(MAX_LISTED_KEYS + 1)]
+    if len(values) > MAX_LISTED_KEYS:
+        return in_key_range(keys)
+    return F.col(keys.columns[0]).isin(values)
 
 
 def unseen(rows: DataFrame, seen: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -31,22 +31,25 @@ def baskets(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
 def count_pairs(groups: DataFrame, on: str, count: str) -> DataFrame:
     """For each left and right item of :func:`baskets`, the number of groups that hold both.
 
-    A large basket is cut into tiles, and the tiles are spread over the cluster before they are
-    counted, so no group is expanded in one task. Combinations go straight into per-task
-    counters; only those are shuffled. Any further columns of ``groups`` subdivide the counts.
+    Combinations go straight into per-task counters, and only those are shuffled. A large basket
+    is cut into tiles so that no task expands it alone: the first is counted where it lies, and the
+    others ride along with the counters to be counted wherever they land. Any further columns of
+    ``groups`` subdivide the counts.
     """
     items = [field.name for field in groups.schema if isinstance(field.dataType, ArrayType)]
+    keys, starts = groups.drop(on).columns, [f"_{item}_start" for item in items]
     tiles = groups
+    for item, start in zip(items, starts):
+        tiles = tiles.selectExpr("*", f"explode(sequence(1, size({item}), {TILE_SIDE})) AS {start}")
+        tiles = tiles.withColumn(item, F.slice(item, start, TILE_SIDE))
+    further = F.when(F.greatest(*starts) > 1, F.struct(on, *items))
+    here = tiles.withColumn("_tile", further)
     for item in items:
-        starts = F.sequence(F.lit(1), F.size(item), F.lit(TILE_SIDE))
-        tiles = tiles.withColumn(f"_{item}_start", F.explode(starts))
-        tiles = tiles.withColumn(item, F.slice(item, f"_{item}_start", TILE_SIDE))
-    # A stated number of partitions is not coalesced: tiles are few bytes but much work.
-    partitions = _shuffle_partitions(groups.sparkSession)
-    combinations = tiles.repartition(partitions, on, *(f"_{item}_start" for item in items))
+        here = here.withColumn(item, F.explode_outer(F.when(F.isnull("_tile"), F.col(item))))
+    there = here.groupBy(*keys, "_tile").agg(F.count("*").alias(count))
     for item in items:
-        combinations = combinations.withColumn(item, F.explode(item))
-    return combinations.groupBy(*groups.drop(on).columns).agg(F.count("*").alias(count))
+        there = there.withColumn(item, F.explode(F.coalesce(f"_tile.{item}", F.array(item))))
+    return there.groupBy(*keys).agg(F.sum(count).alias(count))
 
 
 def count_pair_changes(
@@ -95,8 +98,3 @@ def add_counts(parts: list[DataFrame], count: str) -> DataFrame:
 
 def _has_both(items: Sequence[str]) -> Column:
     return F.least(*map(F.size, items)) > 0
-
-
-def _shuffle_partitions(spark: SparkSession) -> int:
-    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))

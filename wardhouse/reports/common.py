@@ -13,7 +13,7 @@ def with_specialty_name(encounters: DataFrame, source: Source) -> DataFrame:
     """The rows whose provider and provider's specialty exist, with its ``specialty_name``."""
     providers = source["providers"].select("provider_id", "specialty_id")
     names = source["specialties"].select("specialty_id", "specialty_name")
-    return lookup(lookup(encounters, providers, "provider_id"), names, "specialty_id")
+    return lookup(encounters, providers, "provider_id").join(names, "specialty_id")
 
 
 def claims_by_specialty(source: Source) -> DataFrame:

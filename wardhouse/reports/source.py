@@ -97,5 +97,8 @@ def source_monthly_revenue(spark: SparkSession, source: SourceLike) -> DataFrame
 
 def _one_id_per_code(links: DataFrame, codes: DataFrame, code_id: str, code: str) -> DataFrame:
     """Let the lowest id of each code stand for it; numbers are much cheaper to count than text."""
-    lowest = codes.selectExpr(code_id, f"min({code_id}) OVER (PARTITION BY {code}) AS lowest")
+    # The code lists don't grow, and in one partition the window needs no shuffle.
+    lowest = codes.coalesce(1).selectExpr(
+        code_id, f"min({code_id}) OVER (PARTITION BY {code}) AS lowest"
+    )
     return links.join(lowest, code_id).selectExpr("encounter_id", f"lowest AS {code_id}")
