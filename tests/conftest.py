@@ -7,21 +7,37 @@ from pyspark.sql import SparkSession
 
 from tests.hospitals import awkward_hospital, small_hospital, write_source
 from wardhouse import Snapshot, Warehouse, build_session
+from wardhouse.defaults import TODAY_VARIABLE
 from wardhouse.plans.reload import full_reload_warehouse
 
 pytest.register_assert_rewrite("tests.comparing")
 
 
+@pytest.fixture(scope="session", autouse=True)
+def pinned_day() -> Iterator[None]:
+    """Every test runs on the day on which the sample tables end."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(TODAY_VARIABLE, "2026-02-28")
+        yield
+
+
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     """A session in a time zone with daylight saving, on which no result may depend."""
     session = build_session(
-        "local[*]",
+        "local[4]",
         {
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            # Most of a test's time goes into compiling code and creating small files.
+            "spark.sql.codegen.wholeStage": "false",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+            "spark.shuffle.checksum.enabled": "false",
+            "spark.shuffle.sort.bypassMergeThreshold": "0",
         },
     )
     session.sparkContext.setLogLevel("OFF")

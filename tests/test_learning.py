@@ -11,7 +11,6 @@ from tests.comparing import assert_matches, query, rows_of
 from tests.hospitals import row, write_source
 from tests.stored import stored_rows
 from wardhouse import open_source
-from wardhouse.defaults import AS_OF, FORECAST_FROM, SCORE_FROM
 from wardhouse.definitions import definition
 from wardhouse.learning.forecast import forecast_daily_encounters, predict_days
 from wardhouse.learning.predictions import (
@@ -24,6 +23,8 @@ from wardhouse.learning.risk_adjustment import risk_adjusted_provider_readmissio
 from wardhouse.learning.segments import segment_patients
 from wardhouse.model.source import BILLING, ENCOUNTERS
 
+AS_OF, SCORE_FROM, FORECAST_FROM = date(2026, 2, 28), date(2025, 9, 1), date(2026, 2, 1)
+
 
 def area_under_curve(known, outcome):
     happened = known[outcome].astype(bool)
@@ -111,6 +112,15 @@ def test_the_forecast_beats_the_daily_mean_without_seeing_its_days(spark, wareho
     forecast = forecast_daily_encounters(spark, source, warehouse.root)
     (figures,) = stored_rows(warehouse.current(), "encounter_forecast_evaluation")
     assert figures["mean_absolute_error"] <= 0.8 * figures["baseline_error"]
+    sql = """
+        SELECT specialty_id, count(*) / (DATE '2026-02-01' - DATE '2024-01-01')
+        FROM encounters JOIN providers USING (provider_id)
+        WHERE encounter_date >= '2024-01-01' AND encounter_date < '2026-02-01' GROUP BY ALL
+    """
+    days = forecast.toPandas()
+    daily_mean = days.specialty_id.map(dict(query(data_dir / "sf0.1", sql)))
+    error = abs(days.actual_encounters - days.predicted_encounters).sum()
+    assert error <= 0.8 * abs(days.actual_encounters - daily_mean).sum()
     history = source["encounters"].where(F.to_date("encounter_date") < FORECAST_FROM)
     blind = forecast_daily_encounters(spark, source.replacing(ENCOUNTERS, history))
     assert {r[:2]: r[3] for r in blind.collect()} == pytest.approx(

@@ -6,15 +6,17 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardhouse import open_source
 from wardhouse.operators.joins import lookup
 from wardhouse.operators.ordered import sum_before, with_running
+from wardhouse.plans.facts import screen_encounters
 from wardhouse.reports import source, star
 from wardhouse.reports.codes import top_pairs_per_specialty
 
 
 def final_plan(frame: DataFrame) -> str:
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return frame._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
 
 
 @pytest.fixture
@@ -68,8 +70,31 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_source):
 
 
 @pytest.mark.usefixtures("nothing_is_small")
-def test_readmissions_reduce_the_encounters_once(spark, small_source):
-    assert "ReusedExchange" in final_plan(source.source_readmission_rate(spark, small_source))
+def test_readmissions_reduce_and_join_the_returns_once(spark, small_source, load_star):
+    for frame in (
+        source.source_readmission_rate(spark, small_source),
+        star.star_readmission_rate(spark, load_star(small_source)),
+    ):
+        plan = final_plan(frame)
+        assert len(re.findall("Join .*_period", plan)) == plan.count("partial_min") == 1
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_null_join_keys_are_dropped_at_the_scan(spark, small_source):
+    plan = final_plan(source.source_monthly_revenue(spark, small_source))
+    assert plan.count("PushedFilters: [IsNotNull") == plan.count("PushedFilters") == 4
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_baskets_are_shuffled_only_to_gather_them(spark, small_source):
+    plan = final_plan(source.source_top_pairs(spark, small_source))
+    assert len(re.findall(r"hashpartitioning\(encounter_id", plan)) == 1
+    assert not re.search(r"hashpartitioning\((icd10|cpt)_code", plan)
+
+
+def test_screening_reads_the_encounters_once(spark, small_source):
+    plan = final_plan(screen_encounters(open_source(spark, small_source)))
+    assert len(re.findall(r"FileScan parquet \[[^\]]*encounter_type", plan)) == 1
 
 
 def test_reading_one_month_opens_no_other_files(load_star, small_source):

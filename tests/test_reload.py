@@ -12,8 +12,9 @@ from wardhouse.definitions import definition
 from wardhouse.model.star import DIM_DATE, FACT, STAR_TABLES
 from wardhouse.plans import reload
 from wardhouse.plans.bridges import load_pair_counts
+from wardhouse.plans.clustering import write_clustered_fact
 from wardhouse.plans.dimensions import load_lookup_dimensions
-from wardhouse.plans.facts import load_fact_encounters, write_clustered_fact
+from wardhouse.plans.facts import load_fact_encounters
 from wardhouse.plans.publishing import IntegrityError, checked_draft
 
 
@@ -99,7 +100,7 @@ def test_loading_again_adds_no_row_and_changes_no_key(spark, warehouse, small_st
     before = copy_into(warehouse, small_star)
     load_pair_counts(spark, small_source, warehouse.root)
     after = warehouse.current()
-    for name in set(STAR_TABLES) - {"dim_provider"}:
+    for name in STAR_TABLES:
         assert stored_rows(after, name) == stored_rows(before, name)
     assert set(column_by(after, "rejected_encounters", "encounter_id", "reasons")) == {8, 9}
 

@@ -36,12 +36,13 @@ def test_a_missing_column_or_a_wrong_type_is_refused(spark, small_source):
         open_source(spark, {"billing": billing.withColumn("claim_amount", F.lit(1.0))})["billing"]
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = Mock()
-    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
-    cluster.sparkContext.master = "yarn"
+@pytest.mark.parametrize("master", ["yarn", "local[2]"])
+def test_a_session_must_name_its_shared_folder(master):
+    session = Mock()
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = master
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+        shared_folder(session)
 
 
 def test_staging_cascades_a_rejection_and_can_be_rerun(spark, warehouse, tmp_path):

@@ -3,6 +3,7 @@
 import random
 from datetime import timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,7 +11,9 @@ from pyspark.errors import StreamingQueryException
 from tests.comparing import assert_matches, in_order, query, rows_of
 from tests.hospitals import at, awkward_hospital, row, write_rows
 from tests.stored import column_by, stored_rows
+from wardhouse import open_source
 from wardhouse.definitions import definition
+from wardhouse.model.source import BILLING
 from wardhouse.plans.maintenance import MAX_FOLDERS
 from wardhouse.sources import scratch
 from wardhouse.sources.warehouse import Draft
@@ -85,6 +88,7 @@ def test_each_claim_counts_once(replay, warehouse, awkward_source, monkeypatch):
     assert rows_of(totals) == expected
     assert len(stored_rows(warehouse.current(), "rejected_billing")) == unplaced
     assert len(warehouse.current().folders(billing.BILLING_TOTALS.name)) <= 2
+    assert not list(Path(warehouse.root).glob("_streams/*/state"))
 
 
 def test_open_stays_follow_the_latest_change(replay, warehouse, awkward_source):
@@ -141,6 +145,35 @@ def test_an_alert_comes_with_the_batch_that_completes_it(spark, warehouse, tmp_p
     assert seen == [[], [(1, 1, at("03-03"), 2, at("04-02"))]]
 
 
+def test_one_file_without_a_column_stops_the_stream(spark, warehouse, small_source, tmp_path):
+    claims, landing = open_source(spark, small_source)["billing"], tmp_path / "with space"
+    for rows in (claims, claims.drop("allowed_amount")):
+        rows.write.mode("append").parquet(str(landing / "billing"))
+    with pytest.raises(StreamingQueryException, match="billing has no column allowed_amount"):
+        billing.stream_late_billing_totals(spark, str(landing), warehouse.root)
+    assert not warehouse.current()
+
+
+@pytest.mark.parametrize(
+    ("apply", "history"),
+    [(billing.total_claims, billing.SEEN_CLAIMS), (pairs.count_links, pairs.SEEN_LINKS)],
+)
+def test_a_small_batch_opens_only_its_part_of_a_long_history(spark, warehouse, apply, history):
+    def batch(numbers, copy):
+        ids = spark.range(*numbers).selectExpr("id * 1000000 AS encounter_id")
+        rows = ids.selectExpr("*", f"encounter_id + {copy} AS billing_id", "1L AS code_id")
+        schema = BILLING.schema if apply is billing.total_claims else history.schema
+        return rows.selectExpr("*", f"{copy} = 0 AS is_diagnosis").to(schema)
+
+    draft = warehouse.draft()
+    apply(draft, batch((0, 20), copy=0))
+    earlier, late = draft.folders(history.name), batch((19, 20), copy=1)
+    assert len(earlier) == 20
+    assert len(draft.matching(history, late.select("encounter_id")).inputFiles()) == 1
+    apply(draft, late)
+    assert len(set(draft.folders(history.name)) ^ set(earlier)) == 1
+
+
 def test_a_running_stream_compacts_its_table_and_leaves_no_scratch(
     spark, warehouse, tmp_path, monkeypatch
 ):

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
 from wardhouse.model.table import BIGINT, INT, SMALLINT, Field, Layout, Table
+from wardhouse.operators.keys import shard_of
 from wardhouse.plans.maintenance import compact, unused_folders
 from wardhouse.session import run_together
+from wardhouse.sources import scratch
 from wardhouse.sources.catalog import register_tables
-from wardhouse.sources.scratch import materialize, scratch_scope, shared_folder
+from wardhouse.sources.scratch import iterate, materialize, scratch_scope, shared_folder
 from wardhouse.sources.warehouse import ConcurrentLoadError
 
 BEDS = Table(
@@ -140,6 +142,42 @@ def test_the_catalog_shows_exactly_the_registered_version(spark, warehouse, beds
     assert warehouse.at(1)["beds"].count() == 30
 
 
+def test_scattered_updates_wait_beside_their_table_until_they_are_many(spark, warehouse, beds):
+    def widen(last: int) -> None:
+        rows = draft["beds"].where(F.col("bed_id") <= last)
+        draft.supersede(BEDS, rows.withColumn("width", F.lit(100 + last)))
+
+    def widths(rows):
+        return rows_of(rows.groupBy("width").count())
+
+    draft = warehouse.draft()
+    keys = rows_of(draft.append(BEDS, beds(0, 99)), "bed_id", "bed_key")
+    folders = draft.folders("beds")
+    widen(0)
+    widen(1)
+    register_tables(draft.publish(), "patched")
+    assert draft.folders("beds") == folders
+    assert widths(draft["beds"]) == widths(spark.table("patched.beds")) == [(90, 98), (101, 2)]
+    assert widths(draft.matching(BEDS, beds(1, 2))) == [(90, 1), (101, 1)]
+    widen(9)
+    assert list(draft) == ["beds"] and widths(draft["beds"]) == [(90, 90), (109, 10)]
+    assert rows_of(draft["beds"], "bed_id", "bed_key") == keys
+
+
+def test_shards_are_few_and_in_the_order_of_their_ids(spark):
+    ids = spark.range(5_000).select(F.expr("shiftright(xxhash64(id), int(id % 50)) AS id"))
+    shards = [shard for _, shard in rows_of(ids.select("id", shard_of("id")))]
+    assert shards == sorted(shards) and shards[-1] - shards[0] < 10_500
+
+
+def test_a_loop_keeps_only_its_last_pass(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    doubled = iterate(
+        spark.range(1, 2), lambda rows: rows.union(rows), until=lambda rows: rows.count() == 8
+    )
+    assert doubled.count() == 8 and len(list(tmp_path.glob("*/*"))) == 1
+
+
 def test_a_scope_removes_its_own_intermediates_only(spark):
     outer = materialize(spark.range(3))
     with scratch_scope(spark):

@@ -42,6 +42,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
+        command.add_argument("--checkpoint-dir", help="sets spark.checkpoint.dir")
         command.add_argument("--output", help="write the result to this new Parquet folder")
         command.add_argument("--show", type=int, default=20, help="otherwise, rows to print")
     return parser
@@ -52,7 +53,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, output, shown = (options.pop(name) for name in ("job", "output", "show"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("wardhouse").setLevel(logging.INFO)
-    result = job(build_session(), **options)
+    folder = options.pop("checkpoint_dir")
+    result = job(build_session(settings=folder and {"spark.checkpoint.dir": folder}), **options)
     if output:
         result.write.parquet(output)
     else:
@@ -69,13 +71,21 @@ def _is_job(function: Callable) -> bool:
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    types = (parameter.annotation, *get_args(parameter.annotation))
+    types = _types_in(parameter.annotation)
     required = parameter.default is parameter.empty
+    values = {
+        "type": next((_PARSERS[kind] for kind in types if kind in _PARSERS), str),
+        "nargs": "*" if Sequence in types else None,
+    }
     command.add_argument(
         f"--{parameter.name.replace('_', '-')}",
-        type=next((_PARSERS[kind] for kind in types if kind in _PARSERS), str),
-        nargs="+" if get_origin(parameter.annotation) is Sequence else None,
+        **({"action": argparse.BooleanOptionalAction} if bool in types else values),
         required=required,
         default=None if required else parameter.default,
         help=None if required else "default: %(default)s",
     )
+
+
+def _types_in(annotation: object) -> list[object]:
+    nested = (kind for argument in get_args(annotation) for kind in _types_in(argument))
+    return [get_origin(annotation) or annotation, *nested]

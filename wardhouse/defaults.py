@@ -1,5 +1,6 @@
 """Reporting conventions that jobs fall back on when the caller gives no value."""
 
+import os
 from datetime import date
 
 # A return within this many days of a discharge is a readmission.
@@ -8,12 +9,21 @@ READMISSION_DAYS = 30
 # The length of the "most common pairs" reports.
 TOP_PAIRS = 20
 
-# The reporting calendar. No job reads the clock, so that any run can be repeated.
-# The current period's first and last day; ages are stated as of the last.
-PERIOD_START, AS_OF = date(2025, 12, 1), date(2026, 2, 28)
+# Spans in calendar months, the current one included: the reporting period, what models score
+# rather than learn from, and the patient changes that are not yet a backlog.
+PERIOD_MONTHS, SCORED_MONTHS, RECENT_CHANGE_MONTHS = 3, 6, 8
 
-# Where a backlog of patient changes is cut into batches.
-CHANGE_BATCH_BORDERS = (date(2025, 7, 1),)
+TODAY_VARIABLE = "WARDHOUSE_TODAY"
 
-# Models and forecasts learn from what came before these days, and predict from them on.
-SCORE_FROM, FORECAST_FROM = date(2025, 9, 1), date(2026, 2, 1)
+
+def today() -> date:
+    """The clock's day, unless ``WARDHOUSE_TODAY`` names another so that a run can be repeated."""
+    pinned = os.environ.get(TODAY_VARIABLE)
+    return date.fromisoformat(pinned) if pinned else date.today()
+
+
+def start_of_last(months: int, through: date | None = None) -> date:
+    """The first day of so many calendar months, the last being that of ``through`` or today."""
+    last = through or today()
+    year, month = divmod(last.year * 12 + last.month - months, 12)
+    return date(year, month + 1, 1)

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wardhouse.defaults import today
 from wardhouse.functions.dates import date_key
 
 # The age groups, youngest first, each with the age at which it begins.
@@ -28,7 +29,7 @@ def age_group(years: Column) -> Column:
     return group
 
 
-def age_columns(day: Column | date) -> dict[str, Column]:
-    """``age_years`` and ``age_group`` on ``day``, for rows with a ``date_of_birth``."""
-    years = completed_years("date_of_birth", F.lit(day))
+def age_columns(day: Column | date | None = None) -> dict[str, Column]:
+    """``age_years`` and ``age_group`` on ``day`` or today, for rows with a ``date_of_birth``."""
+    years = completed_years("date_of_birth", F.lit(today() if day is None else day))
     return {"age_years": years, "age_group": age_group(years)}

@@ -10,7 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardhouse.defaults import FORECAST_FROM
+from wardhouse.defaults import start_of_last
 from wardhouse.learning.evaluation import error_figures, evaluation_table
 from wardhouse.learning.features import with_specialty
 from wardhouse.model.table import Table
@@ -31,11 +31,12 @@ def forecast_daily_encounters(
     spark: SparkSession,
     source: SourceLike,
     warehouse_dir: str | None = None,
-    first_day: date = FORECAST_FROM,
+    first_day: date | None = None,
     days: int = 28,
 ) -> DataFrame:
     """Forecast ``days`` days from what started before ``first_day``, beside what then happened."""
     tables, warehouse = open_load(spark, source, warehouse_dir)
+    first_day = first_day or start_of_last(months=1)
     with checked_draft(warehouse) as draft:
         daily = materialize(
             with_specialty(tables["encounters"], tables)

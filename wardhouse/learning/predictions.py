@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardhouse.defaults import AS_OF, READMISSION_DAYS, SCORE_FROM
+from wardhouse.defaults import READMISSION_DAYS, SCORED_MONTHS, start_of_last, today
 from wardhouse.functions.clinical import (
     DENIED,
     PAID,
@@ -33,7 +33,7 @@ from wardhouse.sources.scratch import materialize
 from wardhouse.sources.warehouse import Draft, Warehouse
 
 
-def stays_with_case_mix(source: Source, as_of: date) -> DataFrame:
+def stays_with_case_mix(source: Source, as_of: date | None) -> DataFrame:
     """Discharged stays with how sick their patient was, and whether they were ``readmitted``.
 
     The outcome is null for stays whose readmission period is not over by the end of ``as_of``.
@@ -41,7 +41,8 @@ def stays_with_case_mix(source: Source, as_of: date) -> DataFrame:
     stays = with_readmitted(source["encounters"].where(is_discharged_stay()), source["encounters"])
     for describe in (with_patient, with_diagnoses, with_earlier_visits):
         stays = describe(stays, source)
-    is_over = F.col("discharge_date") < midnight(as_of - timedelta(days=READMISSION_DAYS - 1))
+    first_open_day = (as_of or today()) - timedelta(days=READMISSION_DAYS - 1)
+    is_over = F.col("discharge_date") < midnight(first_open_day)
     return stays.withColumn("readmitted", F.when(is_over, F.col("readmitted")))
 
 
@@ -59,14 +60,15 @@ def predict_readmission(
     spark: SparkSession,
     source: SourceLike,
     warehouse_dir: str | None = None,
-    score_from: date = SCORE_FROM,
-    as_of: date = AS_OF,
+    score_from: date | None = None,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Give each stay discharged from ``score_from`` on its risk of a return within 30 days.
 
     Training ends early enough for all of its outcomes to be known before scoring begins.
     """
     tables, warehouse = open_load(spark, source, warehouse_dir)
+    score_from = score_from or start_of_last(SCORED_MONTHS, as_of)
     stays = with_specialty(stays_with_case_mix(tables, as_of), tables)
     stays = materialize(with_link_count(stays, tables["encounter_procedures"], "procedures"))
     model = LinearModel(
@@ -91,13 +93,14 @@ def predict_claim_denial(
     spark: SparkSession,
     source: SourceLike,
     warehouse_dir: str | None = None,
-    score_from: date = SCORE_FROM,
+    score_from: date | None = None,
 ) -> DataFrame:
     """Give each claim dated from ``score_from`` on its risk of denial, pending ones included.
 
     The allowed amount would give the decision away, so the model never sees it.
     """
     tables, warehouse = open_load(spark, source, warehouse_dir)
+    score_from = score_from or start_of_last(SCORED_MONTHS)
     encounters = with_diagnoses(with_specialty(tables["encounters"], tables), tables)
     denied = F.when(has_status(DENIED), True).when(has_status(PAID), False)
     claims = tables["billing"].select(
@@ -133,7 +136,7 @@ def predict_length_of_stay(
     spark: SparkSession,
     source: SourceLike,
     warehouse_dir: str | None = None,
-    score_from: date = SCORE_FROM,
+    score_from: date | None = None,
 ) -> DataFrame:
     """Give each inpatient stay that starts from ``score_from`` on its expected length in days.
 
@@ -141,6 +144,7 @@ def predict_length_of_stay(
     mean that a few very long ones pull up.
     """
     tables, warehouse = open_load(spark, source, warehouse_dir)
+    score_from = score_from or start_of_last(SCORED_MONTHS)
     stays = tables["encounters"].where(is_inpatient() & F.isnotnull("encounter_date"))
     for describe in (with_patient, with_specialty, with_diagnoses):
         stays = describe(stays, tables)

@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardhouse.defaults import AS_OF
 from wardhouse.functions.numbers import or_zero, share
 from wardhouse.learning.linear import ESTIMATE, LinearModel
 from wardhouse.learning.predictions import case_mix_numbers, stays_with_case_mix
@@ -26,7 +25,7 @@ def risk_adjusted_provider_readmission(
     spark: SparkSession,
     source: SourceLike,
     warehouse_dir: str | None = None,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     min_stays: int = 25,
 ) -> DataFrame:
     """Set each provider's readmissions against those expected of their case mix; flag outliers.

@@ -155,7 +155,7 @@ FACT = Table(
     layout=Layout(
         partition_by=MONTH,
         sort_by=("encounter_date_key", "specialty_key", "patient_key", "encounter_id"),
-        bloom_filters=("patient_key",),
+        bloom_filters=("patient_key", "encounter_id"),
     ),
 )
 
@@ -171,7 +171,9 @@ BRIDGE_DIAGNOSES = Table(
     ),
     natural_key=(FACT_KEY, "diagnosis_key"),
     surrogate_key="bridge_encounter_diagnosis_key",
-    layout=Layout(partition_by=MONTH, sort_by=(FACT_KEY, "diagnosis_key")),
+    layout=Layout(
+        partition_by=MONTH, sort_by=("diagnosis_key", FACT_KEY), bloom_filters=(FACT_KEY,)
+    ),
 )
 
 BRIDGE_PROCEDURES = Table(
@@ -186,7 +188,9 @@ BRIDGE_PROCEDURES = Table(
     ),
     natural_key=(FACT_KEY, "procedure_key"),
     surrogate_key="bridge_encounter_procedure_key",
-    layout=Layout(partition_by=MONTH, sort_by=(FACT_KEY, "procedure_key")),
+    layout=Layout(
+        partition_by=MONTH, sort_by=("procedure_key", FACT_KEY), bloom_filters=(FACT_KEY,)
+    ),
 )
 
 PAIR_COUNTS = Table(

@@ -14,7 +14,11 @@ SMALLINT = T.ShortType()
 TEXT = T.StringType()
 TIMESTAMP = T.TimestampNTZType()
 
-SHARD = "shard"
+# The folder levels below a table: the load that wrote the rows, and their range of ids.
+LOAD, SHARD = "load", "shard"
+
+# Ends the name of a table whose rows supersede those of another with the same first column.
+UPDATES = "_updates"
 
 
 @dataclass(frozen=True)
@@ -35,8 +39,8 @@ class Field:
 class Layout:
     """Where rows go on disk, which decides how much a read can skip.
 
-    A table is split into folders either by the values of ``partition_by`` or by blocks of
-    neighbouring ids in ``shard_by``. Rows are ordered by ``sort_by`` within each file, and
+    A table is split into folders either by the values of ``partition_by`` or by ranges of
+    the ids in ``shard_by``. Rows are ordered by ``sort_by`` within each file, and
     across files too if ``disjoint_files`` is set.
     """
 

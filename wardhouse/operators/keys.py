@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SHARDS = 256
-_BLOCK_BITS = 17
+# A shard spans at least 2 ** 17 ids, and each doubling of the ids adds at most 2 ** 7 shards.
+_BLOCK_BITS, _SHARD_BITS = 17, 7
 
 
 def assign_surrogate_keys(rows: DataFrame, key: str, last_key: int) -> DataFrame:
@@ -23,8 +23,16 @@ def assign_surrogate_keys(rows: DataFrame, key: str, last_key: int) -> DataFrame
 
 
 def shard_of(id_column: str) -> Column:
-    """One of a fixed number of shards. Neighbouring ids, which change together, share one."""
-    return F.pmod(F.hash(F.shiftright(id_column, _BLOCK_BITS)), F.lit(SHARDS))
+    """The range that an id lies in. New ids open new shards, and old shards stay closed.
+
+    Ranges widen with the ids, like the steps between floating-point numbers. So there are only
+    some thousands in all, however sparse the ids are.
+    """
+    block = F.shiftright(id_column, _BLOCK_BITS)
+    magnitude = F.greatest(block, F.bitwise_not(block))
+    doublings = F.greatest(F.floor(F.log2(magnitude + 0.5)) - _SHARD_BITS, F.lit(0))
+    shard = (doublings * 2**_SHARD_BITS + F.floor(magnitude / F.pow(2, doublings))).cast("int")
+    return F.when(block < 0, F.bitwise_not(shard)).otherwise(shard)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardhouse.defaults import AS_OF
+from wardhouse.defaults import today
 from wardhouse.functions.dates import midnight
 from wardhouse.functions.numbers import money_sum
 from wardhouse.model.star import FACT, FACT_KEY, MONTH
@@ -15,18 +15,21 @@ from wardhouse.plans.change_logs import with_changes_in_force
 from wardhouse.plans.corrections import sync_facts
 from wardhouse.plans.dimensions import insert_members
 from wardhouse.plans.facts import insert_fact_dimensions
+from wardhouse.plans.measures import add_measures
 from wardhouse.plans.pair_counts import adjust_pair_counts
-from wardhouse.plans.publishing import checked_draft, open_load
+from wardhouse.plans.publishing import open_load
+from wardhouse.plans.run_log import BACKFILL, logged_run
 from wardhouse.session import run_together
 from wardhouse.sources.reader import Source, SourceLike
 from wardhouse.sources.warehouse import Draft
 
 
 def rebuild_months(
-    draft: Draft, source: Source, first_month: date, last_month: date, as_of: date
+    draft: Draft, source: Source, first_month: date, last_month: date, as_of: date | None
 ) -> None:
     """Replace the facts and bridge rows of the months that begin on those days and between."""
     source = with_changes_in_force(source, draft)
+    add_measures(draft, source)
     bridges = stored_bridges(draft)
     code_loads = [partial(insert_members, draft, source, bridge.codes) for bridge in bridges]
     run_together(draft.spark, [partial(insert_fact_dimensions, draft, source, as_of), *code_loads])
@@ -56,7 +59,7 @@ def backfill_encounter_months(
     warehouse_dir: str,
     first_month: date,
     last_month: date,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Rebuild a range of start months from the source, and return every month's totals.
 
@@ -67,7 +70,7 @@ def backfill_encounter_months(
     if first_month > last_month:
         raise ValueError("first_month is after last_month")
     tables, warehouse = open_load(spark, source, warehouse_dir)
-    with checked_draft(warehouse) as draft:
+    with logged_run(warehouse, BACKFILL, today()) as draft:
         rebuild_months(draft, tables, first_month, last_month, as_of)
     return (
         draft[FACT.name]

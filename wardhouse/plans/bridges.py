@@ -1,4 +1,8 @@
-"""The two bridges, which hold each code once per fact, and the jobs that feed the pair counts."""
+"""The two bridges, which hold each code once per fact, and the jobs that feed the pair counts.
+
+These jobs load the facts that they need. ``measured`` names further child tables, such as
+``billing``, whose measures the fact is to hold.
+"""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -8,9 +12,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardhouse.defaults import AS_OF
 from wardhouse.functions.dates import date_key
-from wardhouse.model.source import BILLING, ENCOUNTER_DIAGNOSES, ENCOUNTER_PROCEDURES
+from wardhouse.model.source import ENCOUNTER_DIAGNOSES, ENCOUNTER_PROCEDURES
 from wardhouse.model.star import (
     BRIDGE_DIAGNOSES,
     BRIDGE_PROCEDURES,
@@ -26,6 +29,7 @@ from wardhouse.operators.screening import accepted, null_faults, screen
 from wardhouse.plans import quarantine
 from wardhouse.plans.dimensions import DIAGNOSIS, PROCEDURE, Dimension, insert_members
 from wardhouse.plans.facts import load_facts, with_source_ids
+from wardhouse.plans.measures import ALL_CHILDREN
 from wardhouse.plans.pair_counts import (
     adjust_pair_counts,
     moved_pairs,
@@ -49,11 +53,19 @@ class Bridge:
     detail: Callable[[], Column]
     required: tuple[str, ...] = ()
 
+    @property
+    def parents(self) -> tuple[Table, Table]:
+        return FACT, self.codes.table
+
+    def due_links(self, star: Snapshot, source: Source, since: date | None) -> DataFrame:
+        """The links that arrived from ``since`` on, and the rejects that gained a fact or code."""
+        return quarantine.due_rows(star, source, self.origin, since, self.parents)
+
     def screen(self, links: DataFrame, facts: DataFrame, star: Snapshot) -> DataFrame:
         """The links with their fact and code keys, or the reasons why they are unusable."""
         codes = self.codes.table
         code_keys = star[codes.name].select(*codes.natural_key, codes.surrogate_key)
-        keyed = lookup(links, code_keys, codes.natural_key, "left")
+        keyed = links.join(code_keys, list(codes.natural_key), "left")
         keyed = lookup(keyed, facts.select("encounter_id", FACT_KEY, MONTH), "encounter_id", "left")
         unknown = {"encounter": f"{FACT_KEY} IS NULL", "code": f"{codes.surrogate_key} IS NULL"}
         return screen(keyed, unknown | null_faults(self.required))
@@ -90,20 +102,26 @@ def stored_bridges(star: Snapshot) -> list[Bridge]:
 
 
 def insert_bridge_rows(
-    draft: Draft, source: Source, bridge: Bridge, since: date | None = None
+    draft: Draft,
+    source: Source,
+    bridge: Bridge,
+    since: date | None = None,
+    facts: DataFrame | None = None,
 ) -> DataFrame:
     """Append the combinations of fact and code that aren't stored, and return them.
 
-    With ``since``, only later arrivals and quarantined links are looked at. Stored rows never
-    change, so what the first load of a combination saw is what stays.
+    With ``since``, a stored bridge takes only :meth:`Bridge.due_links`. A caller that has found
+    their ``facts`` saves a search. Stored rows never change, so what the first load of a
+    combination saw is what stays.
     """
-    links = source[bridge.origin.name]
-    facts = draft[FACT.name].select("encounter_id", FACT_KEY, MONTH)
+    links, parents = source[bridge.origin.name], draft[FACT.name]
+    places = ("encounter_id", FACT_KEY, MONTH)
     if bridge.table.name in draft:
-        links = materialize(quarantine.due(draft, source, bridge.origin, since))
-        facts = materialize(having_key(facts, links.select("encounter_id").distinct()))
-    stored = draft.matching(bridge.table, facts.select(FACT_KEY, MONTH))
-    screened = bridge.screen(links, facts, draft)
+        links = materialize(bridge.due_links(draft, source, since))
+        named = having_key(parents.select(*places), links.select("encounter_id").distinct())
+        parents = materialize(named) if facts is None else facts
+    stored = draft.matching(bridge.table, parents.select(FACT_KEY, MONTH))
+    screened = materialize(bridge.screen(links, parents, draft))
     absent = lacking_key(bridge.rows(screened), stored.select(*bridge.table.natural_key))
     appended, _ = run_together(
         draft.spark,
@@ -112,74 +130,97 @@ def insert_bridge_rows(
             partial(quarantine.record, draft, bridge.origin, screened, links),
         ],
     )
+    quarantine.mark_tried(draft, bridge.origin, bridge.parents)
     return appended
 
 
 def replace_bridge_rows(draft: Draft, source: Source, bridge: Bridge, facts: DataFrame) -> None:
     """Rebuild the rows of some stored facts. Combinations that stay keep their surrogate keys."""
     table, keys = bridge.table, facts.select(FACT_KEY, MONTH)
-    links = materialize(source.for_encounters(facts)[bridge.origin.name])
+    links = source.for_encounters(facts)[bridge.origin.name]
     stored = draft.matching(table, keys).select(*table.natural_key, table.surrogate_key)
-    screened = bridge.screen(links, facts, draft)
+    screened = materialize(bridge.screen(links, facts, draft))
     rows = bridge.rows(screened).join(stored, list(table.natural_key), "left")
     run_together(
         draft.spark,
         [
             partial(draft.merge, table, rows, keys),
-            partial(quarantine.record, draft, bridge.origin, screened, links),
+            partial(quarantine.record, draft, bridge.origin, screened, screened),
         ],
     )
 
 
 def extend_bridges(
-    draft: Draft, source: Source, bridges: Sequence[Bridge] = BRIDGES, since: date | None = None
+    draft: Draft,
+    source: Source,
+    bridges: Sequence[Bridge] = BRIDGES,
+    since: date | None = None,
+    facts: DataFrame | None = None,
 ) -> None:
     """:func:`insert_bridge_rows` for several bridges, keeping stored pair counts in step."""
     before = draft.freeze()
-    steps = [partial(insert_bridge_rows, draft, source, bridge, since) for bridge in bridges]
+    steps = [partial(insert_bridge_rows, draft, source, bridge, since, facts) for bridge in bridges]
     adjust_pair_counts(draft, before, union_all(run_together(draft.spark, steps)))
 
 
 def load_bridges(
     draft: Draft,
     source: Source,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     bridges: Sequence[Bridge] = BRIDGES,
     since: date | None = None,
+    measured: Sequence[str] = ALL_CHILDREN,
 ) -> None:
-    """Insert whatever the bridges lack, after the facts and codes that they refer to."""
+    """Insert whatever the bridges lack, after the facts and codes that they refer to.
+
+    The fact counts the bridged links, and holds the measures of the ``measured`` tables too.
+    """
+    measured = sorted({*measured, *(bridge.origin.name for bridge in bridges)})
+    fact_load = partial(load_facts, draft, source, as_of, since, measured)
     code_loads = [partial(insert_members, draft, source, bridge.codes) for bridge in bridges]
-    run_together(draft.spark, [partial(load_facts, draft, source, as_of, since), *code_loads])
+    run_together(draft.spark, [fact_load, *code_loads])
     extend_bridges(draft, source, bridges, since)
 
 
 def load_bridge_diagnoses(
-    spark: SparkSession, source: SourceLike, warehouse_dir: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    source: SourceLike,
+    warehouse_dir: str | None = None,
+    as_of: date | None = None,
+    measured: Sequence[str] = (),
 ) -> DataFrame:
     """Load each diagnosis once per fact, with the sequence of its first usable link."""
-    tables, warehouse = open_load(spark, source, warehouse_dir, ENCOUNTER_PROCEDURES, BILLING)
+    tables, warehouse = open_load(spark, source, warehouse_dir)
     with checked_draft(warehouse) as draft:
-        load_bridges(draft, tables, as_of, [DIAGNOSES])
+        load_bridges(draft, tables, as_of, [DIAGNOSES], measured=measured)
     return DIAGNOSES.traced(draft)
 
 
 def load_bridge_procedures(
-    spark: SparkSession, source: SourceLike, warehouse_dir: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    source: SourceLike,
+    warehouse_dir: str | None = None,
+    as_of: date | None = None,
+    measured: Sequence[str] = (),
 ) -> DataFrame:
     """Load each procedure once per fact, with the earliest day on which it was done."""
-    tables, warehouse = open_load(spark, source, warehouse_dir, ENCOUNTER_DIAGNOSES, BILLING)
+    tables, warehouse = open_load(spark, source, warehouse_dir)
     with checked_draft(warehouse) as draft:
-        load_bridges(draft, tables, as_of, [PROCEDURES])
+        load_bridges(draft, tables, as_of, [PROCEDURES], measured=measured)
     return PROCEDURES.traced(draft)
 
 
 def load_pair_counts(
-    spark: SparkSession, source: SourceLike, warehouse_dir: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    source: SourceLike,
+    warehouse_dir: str | None = None,
+    as_of: date | None = None,
+    measured: Sequence[str] = (),
 ) -> DataFrame:
     """Rebuild the number of facts per diagnosis and procedure, and return every pair."""
-    tables, warehouse = open_load(spark, source, warehouse_dir, BILLING)
+    tables, warehouse = open_load(spark, source, warehouse_dir)
     with checked_draft(warehouse) as draft:
-        load_bridges(draft, tables, as_of)
+        load_bridges(draft, tables, as_of, measured=measured)
         rebuild_pair_counts(draft)
     return with_code_ids(draft[PAIR_COUNTS.name], draft)
 
@@ -189,13 +230,14 @@ def append_bridge_rows(
     source: SourceLike,
     warehouse_dir: str,
     since: date | None = None,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
+    measured: Sequence[str] = (),
 ) -> DataFrame:
     """Add the links that arrived from ``since`` on to both bridges; list all rows, marking them."""
     tables, warehouse = open_load(spark, source, warehouse_dir)
     before = warehouse.current()
     with checked_draft(warehouse) as draft:
-        load_bridges(draft, tables, as_of, since=since)
+        load_bridges(draft, tables, as_of, since=since, measured=measured)
 
     def listed(name: str, bridge: Bridge) -> DataFrame:
         is_new = F.col(bridge.table.surrogate_key) > before.last_key(bridge.table)
@@ -212,13 +254,14 @@ def refresh_pair_counts(
     source: SourceLike,
     warehouse_dir: str,
     since: date | None = None,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
+    measured: Sequence[str] = (),
 ) -> DataFrame:
     """Bring the pair counts up to date with new links, and return the pairs that moved."""
     tables, warehouse = open_load(spark, source, warehouse_dir)
     before = warehouse.current()
     with checked_draft(warehouse) as draft:
-        load_bridges(draft, tables, as_of, since=since)
+        load_bridges(draft, tables, as_of, since=since, measured=measured)
         if PAIR_COUNTS.name not in draft:
             rebuild_pair_counts(draft)
     return moved_pairs(before, draft)

@@ -4,12 +4,15 @@ It is never padded: the readmission cohort takes the calendar's last day as the
 known, so extra days would count stays whose 30 days aren't over.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.functions.dates import calendar_attributes
 from wardhouse.model.star import DIM_DATE
 from wardhouse.operators.frames import union_all
+from wardhouse.plans.measures import ALL_CHILDREN
 from wardhouse.plans.publishing import checked_draft, open_load
 from wardhouse.sources.reader import Source, SourceLike, open_source
 from wardhouse.sources.warehouse import Draft
@@ -22,15 +25,16 @@ EVENT_COLUMNS = {
 }
 
 
-def event_days(source: Source) -> DataFrame:
-    """The ``calendar_date`` of every start, discharge, claim and procedure, by ``column_name``."""
+def event_days(source: Source, children: Collection[str] = ALL_CHILDREN) -> DataFrame:
+    """The ``calendar_date`` of each event in encounters and ``children``, by ``column_name``."""
 
     def days(table: str, columns: tuple[str, ...]) -> DataFrame:
         values = ", ".join(f"'{name}', date({name})" for name in columns)
         stacked = f"stack({len(columns)}, {values}) AS (column_name, calendar_date)"
         return source[table].selectExpr(stacked)
 
-    return union_all(days(*item) for item in EVENT_COLUMNS.items())
+    dated = [name for name in EVENT_COLUMNS if name in ("encounters", *children)]
+    return union_all(days(name, EVENT_COLUMNS[name]) for name in dated)
 
 
 def date_bounds(days: DataFrame, *by: str) -> DataFrame:
@@ -46,9 +50,9 @@ def calendar_rows(bounds: DataFrame) -> DataFrame:
     return days.withColumns(calendar_attributes("calendar_date"))
 
 
-def extend_calendar(draft: Draft, source: Source) -> None:
+def extend_calendar(draft: Draft, source: Source, children: Collection[str] = ALL_CHILDREN) -> None:
     """Add the days that the source's events need, leaving no gap to the stored ones."""
-    days = union_all([event_days(source), draft.read(DIM_DATE).select("calendar_date")])
+    days = union_all([event_days(source, children), draft.read(DIM_DATE).select("calendar_date")])
     draft.insert_absent(DIM_DATE, calendar_rows(date_bounds(days)))
 
 

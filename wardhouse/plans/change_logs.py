@@ -1,11 +1,13 @@
-"""What makes a logged change usable, and what the encounter changes in force do to the source."""
+"""What makes a logged change usable, and what merged changes and deletions do to the source."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.model.source import ENCOUNTER_CHANGES, ENCOUNTERS, PATIENT_CHANGES
 from wardhouse.model.table import Layout, Table
+from wardhouse.operators.frames import union_all
 from wardhouse.operators.joins import lacking_key
+from wardhouse.operators.keys import last_per_key
 from wardhouse.operators.screening import length_faults, null_faults, screen
 from wardhouse.sources.reader import Source
 from wardhouse.sources.warehouse import Snapshot
@@ -24,6 +26,14 @@ CHANGES_IN_FORCE = Table(
     layout=Layout(shard_by="encounter_id", sort_by=("encounter_id",)),
 )
 
+DELETED_ENCOUNTERS = Table(
+    "deleted_encounters",
+    "The encounters that were purged, or are to be if they ever arrive.",
+    ENCOUNTERS.pick("encounter_id"),
+    natural_key=("encounter_id",),
+    layout=Layout(sort_by=("encounter_id",)),
+)
+
 
 def screen_patient_changes(changes: DataFrame) -> DataFrame:
     """A patient change is valid if no column is null and no text is overlong."""
@@ -36,6 +46,13 @@ def screen_encounter_changes(changes: DataFrame) -> DataFrame:
     return screen(changes, null_faults(ENCOUNTER_CHANGES.required_columns) | unknown)
 
 
+def overtaking_changes(usable: DataFrame, applied: DataFrame) -> DataFrame:
+    """Each encounter's latest usable change, unless one already ``applied`` is as late."""
+    contenders = union_all([usable, applied.withColumn("applied", F.lit(True))])
+    latest = last_per_key(contenders, ["encounter_id"], [*CHANGE_ORDER, "applied"])
+    return latest.where(F.isnull("applied")).select(*ENCOUNTER_CHANGES.columns)
+
+
 def changed_encounters(winners: DataFrame) -> DataFrame:
     """The encounters that winning changes leave behind. An overlong type counts as null."""
     overlong = F.expr(length_faults(ENCOUNTERS)["overlong encounter_type"])
@@ -46,10 +63,22 @@ def changed_encounters(winners: DataFrame) -> DataFrame:
     )
 
 
+def uncorrected(encounters: DataFrame, star: Snapshot) -> DataFrame:
+    """The encounters that have been neither changed by a merge nor deleted."""
+    return _absent_from(encounters, star, CHANGES_IN_FORCE, DELETED_ENCOUNTERS)
+
+
 def with_changes_in_force(source: Source, star: Snapshot) -> Source:
-    """The source as corrected by the merged changes, so that later loads don't undo them."""
-    if CHANGES_IN_FORCE.name not in star:
-        return source
-    winners = star[CHANGES_IN_FORCE.name]
-    untouched = lacking_key(source["encounters"], winners.select("encounter_id"))
-    return source.replacing(ENCOUNTERS, untouched.unionByName(changed_encounters(winners)))
+    """The source as corrected by merged changes and deletions, so that no load undoes them."""
+    encounters = uncorrected(source["encounters"], star)
+    if CHANGES_IN_FORCE.name in star:
+        changed = changed_encounters(star[CHANGES_IN_FORCE.name])
+        encounters = encounters.unionByName(_absent_from(changed, star, DELETED_ENCOUNTERS))
+    return source.replacing(ENCOUNTERS, encounters)
+
+
+def _absent_from(encounters: DataFrame, star: Snapshot, *tables: Table) -> DataFrame:
+    for table in tables:
+        if table.name in star:
+            encounters = lacking_key(encounters, star[table.name].select("encounter_id"))
+    return encounters

@@ -1,14 +1,13 @@
 """The dimensions that are copied from the source, with surrogate keys."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardhouse.defaults import AS_OF
 from wardhouse.functions.ages import age_columns
 from wardhouse.model import source as origins
 from wardhouse.model import star
@@ -57,27 +56,22 @@ DIAGNOSIS = Dimension(star.DIM_DIAGNOSIS, origins.DIAGNOSIS_CODES)
 PROCEDURE = Dimension(star.DIM_PROCEDURE, origins.PROCEDURE_CODES)
 PROVIDER = Dimension(star.DIM_PROVIDER, origins.PROVIDERS, _provider_name)
 
-# Loads of the whole warehouse also quarantine providers without a specialty: none of their
-# encounters can become a fact, and the provider's row is the one to fix.
-PROVIDER_WITH_SPECIALTY = replace(PROVIDER, also_required=("specialty_id",))
-
 PATIENT_ATTRIBUTES = ("mrn", "first_name", "last_name", "date_of_birth", "gender")
 
 
-def patient_dimension(as_of: date) -> Dimension:
-    """The patient dimension with ages on ``as_of``."""
+def patient_dimension(as_of: date | None = None) -> Dimension:
+    """The patient dimension with ages on ``as_of``, or today."""
     return Dimension(star.DIM_PATIENT, origins.PATIENTS, partial(age_columns, as_of))
 
 
-def fact_dimensions(as_of: date) -> list[Dimension]:
+def fact_dimensions(as_of: date | None = None) -> list[Dimension]:
     """The copied dimensions that a fact refers to."""
     return [patient_dimension(as_of), PROVIDER, SPECIALTY, DEPARTMENT]
 
 
-def all_dimensions(as_of: date) -> list[Dimension]:
+def all_dimensions(as_of: date | None = None) -> list[Dimension]:
     """The copied dimensions of a whole warehouse."""
-    patients = patient_dimension(as_of)
-    return [patients, PROVIDER_WITH_SPECIALTY, SPECIALTY, DEPARTMENT, DIAGNOSIS, PROCEDURE]
+    return [*fact_dimensions(as_of), DIAGNOSIS, PROCEDURE]
 
 
 def encounter_types(encounters: DataFrame) -> DataFrame:
@@ -110,34 +104,48 @@ def insert_dimensions(draft: Draft, source: Source, dimensions: Sequence[Dimensi
 
 
 def upsert_members(
-    draft: Draft, table: Table, rows: DataFrame, version: Sequence[str] = (), few: bool = False
-) -> None:
-    """Insert new members and overwrite changed ones, which keep their surrogate keys.
+    draft: Draft,
+    table: Table,
+    rows: DataFrame,
+    *,
+    version: Sequence[str] = (),
+    incidental: Sequence[str] = (),
+    few: bool = False,
+) -> bool:
+    """Insert new members and overwrite changed ones, which keep their keys. Says if any did.
 
     ``rows`` holds each natural key once. A row whose ``version`` columns are lower than the
-    stored ones is out of date and ignored. ``few`` says that the rows are a small increment, so
-    that the stored members are narrowed to them rather than shuffled.
+    stored ones is out of date and ignored, as is one that differs in ``incidental`` columns only.
+    ``few`` says that the rows are a small increment, so that the stored members are narrowed to
+    them rather than shuffled.
     """
     if table.name not in draft:
         draft.append(table, rows)
-        return
-    keys = list(table.natural_key)
-    attributes = [name for name in table.columns if name not in (*keys, table.surrogate_key)]
+        return True
+    keys, surrogate = list(table.natural_key), table.surrogate_key
+    compared = F.struct(*(c for c in table.columns if c not in (*keys, surrogate, *incidental)))
     if few:
         rows = materialize(rows)
     stored = draft.matching(table, rows.select(*keys)) if few else draft[table.name]
-    stored = stored.select(*keys, table.surrogate_key, F.struct(*attributes).alias("stored"))
-    joined = rows.to(table.schema).drop(table.surrogate_key).join(stored, keys, "left")
-    changed = joined.where(~F.struct(*attributes).eqNullSafe(F.col("stored")))
+    stored = stored.select(*keys, surrogate, compared.alias("stored"))
+    joined = rows.to(table.schema).drop(surrogate).join(stored, keys, "left")
+    changed = joined.where(~compared.eqNullSafe(F.col("stored")))
     if version:
         changed = changed.where(F.struct(*version) >= F.struct(*(f"stored.{v}" for v in version)))
     changed = materialize(changed.drop("stored"))
-    if not changed.isEmpty():
-        draft.merge(table, changed, replacing=changed.select(*keys))
+    total, updated = changed.agg(F.count("*"), F.count(surrogate)).first()
+    if updated:
+        draft.supersede(table, changed.where(F.isnotnull(surrogate)))
+    if total > updated:
+        draft.append(table, changed.where(F.isnull(surrogate)))
+    return total > 0
 
 
 def load_dim_patient(
-    spark: SparkSession, source: SourceLike, warehouse_dir: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    source: SourceLike,
+    warehouse_dir: str | None = None,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Load the patients that have no null column, with their ages, and return the dimension."""
     tables, warehouse = open_load(spark, source, warehouse_dir)

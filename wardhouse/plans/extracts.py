@@ -6,7 +6,6 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardhouse.defaults import AS_OF
 from wardhouse.functions.dates import month_start
 from wardhouse.functions.numbers import money_sum
 from wardhouse.model.star import MONTH
@@ -56,7 +55,10 @@ def export_encounter_details(
 
 
 def encounter_cube(
-    spark: SparkSession, source: SourceLike, warehouse_dir: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    source: SourceLike,
+    warehouse_dir: str | None = None,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Store the facts' figures for every subset of year, specialty, type and age group.
 

@@ -1,17 +1,14 @@
 """The fact table: which encounters become facts, and how they are first stored."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardhouse.defaults import AS_OF
 from wardhouse.functions.clinical import stay_days
 from wardhouse.functions.dates import date_key, month_start
-from wardhouse.functions.numbers import money_sum
 from wardhouse.model.source import ENCOUNTERS
 from wardhouse.model.star import (
     DIM_DEPARTMENT,
@@ -29,13 +26,16 @@ from wardhouse.operators.screening import accepted, screen
 from wardhouse.plans import quarantine
 from wardhouse.plans.calendar import extend_calendar
 from wardhouse.plans.change_logs import with_changes_in_force
-from wardhouse.plans.dimensions import (
-    encounter_types,
-    fact_dimensions,
-    insert_encounter_types,
-    insert_members,
+from wardhouse.plans.dimensions import fact_dimensions, insert_encounter_types, insert_members
+from wardhouse.plans.measures import (
+    ALL_CHILDREN,
+    MEASURES,
+    add_measures,
+    fact_table,
+    measured_in,
+    with_measures,
 )
-from wardhouse.plans.measures import MEASURES, with_billing, with_link_count
+from wardhouse.plans.persons import with_surviving_patients
 from wardhouse.plans.publishing import checked_draft, open_load
 from wardhouse.session import run_together
 from wardhouse.sources.reader import Source, SourceLike
@@ -56,17 +56,23 @@ def resolve_dimension_keys(
     """Give encounters their five dimension keys, or the ``reasons`` why they are no facts.
 
     The specialty is the provider's and the department the encounter's own. ``labels`` names
-    further dimension columns to bring along.
+    further dimension columns to bring along. Without a type dimension, a type is its own key.
     """
 
     def with_key(rows: DataFrame, dimension: Table, on: str) -> DataFrame:
         members = star[dimension.name].withColumnRenamed(dimension.natural_key[0], on)
         wanted = [name for name in labels if name in dimension.columns]
-        return lookup(rows, members.select(on, dimension.surrogate_key, *wanted), on, "left")
+        members = members.select(on, dimension.surrogate_key, *wanted)
+        if dimension == DIM_PATIENT:
+            members = with_surviving_patients(members, star)
+        return lookup(rows, members, on, "left")
 
     staff = with_key(providers.select("provider_id", "specialty_id"), DIM_PROVIDER, "provider_id")
     staff = with_key(staff, DIM_SPECIALTY, "specialty_id").withColumn("on_staff", F.lit(True))
-    keyed = with_key(encounters, DIM_ENCOUNTER_TYPE, "encounter_type")
+    if DIM_ENCOUNTER_TYPE.name in star:
+        keyed = with_key(encounters, DIM_ENCOUNTER_TYPE, "encounter_type")
+    else:
+        keyed = encounters.withColumn(DIM_ENCOUNTER_TYPE.surrogate_key, F.col("encounter_type"))
     keyed = with_key(keyed, DIM_DEPARTMENT, "department_id")
     keyed = lookup(keyed, staff, "provider_id", "left")
     keyed = with_key(keyed, DIM_PATIENT, "patient_id")
@@ -81,10 +87,9 @@ def resolve_dimension_keys(
     return screen(keyed, faults).drop("on_staff")
 
 
-def screen_encounters(source: Source, *labels: str, as_of: date = AS_OF) -> DataFrame:
+def screen_encounters(source: Source, *labels: str, as_of: date | None = None) -> DataFrame:
     """:func:`resolve_dimension_keys` without a warehouse: source ids stand in for the keys."""
     members = {d.table: d.members(source) for d in fact_dimensions(as_of)}
-    members[DIM_ENCOUNTER_TYPE] = encounter_types(source["encounters"])
     unstored = {
         table.name: rows.withColumn(table.surrogate_key, F.col(table.natural_key[0]))
         for table, rows in members.items()
@@ -92,7 +97,9 @@ def screen_encounters(source: Source, *labels: str, as_of: date = AS_OF) -> Data
     return resolve_dimension_keys(source["encounters"], source["providers"], unstored, labels)
 
 
-def fact_rows(resolved: DataFrame, source: Source) -> DataFrame:
+def fact_rows(
+    resolved: DataFrame, source: Source, measured: Sequence[str] = ALL_CHILDREN
+) -> DataFrame:
     """The facts among ``resolved`` encounters, with measures from the source's links and claims."""
     facts = accepted(resolved).withColumns(
         {
@@ -102,10 +109,8 @@ def fact_rows(resolved: DataFrame, source: Source) -> DataFrame:
             MONTH: month_start("encounter_date"),
         }
     )
-    facts = with_link_count(facts, source["encounter_diagnoses"], "diagnosis_count")
-    facts = with_link_count(facts, source["encounter_procedures"], "procedure_count")
-    facts = with_billing(facts, source["billing"])
-    return facts.select(*(name for name in FACT.columns if name != FACT_KEY))
+    columns = [name for name in fact_table(measured).columns if name != FACT_KEY]
+    return with_measures(facts, source, measured).select(*columns)
 
 
 def with_source_ids(rows: DataFrame, star: Snapshot, *parents: Table) -> DataFrame:
@@ -119,83 +124,67 @@ def with_source_ids(rows: DataFrame, star: Snapshot, *parents: Table) -> DataFra
 def traced_facts(star: Snapshot) -> DataFrame:
     """The stored facts with source ids in place of their dimension keys."""
     traced = with_source_ids(star.read(FACT), star, *KEYED_DIMENSIONS)
-    return traced.select(FACT_KEY, "encounter_id", *DATE_KEYS, *SOURCE_IDS, *MEASURES)
+    measures = [name for name in MEASURES if name in traced.columns]
+    return traced.select(FACT_KEY, "encounter_id", *DATE_KEYS, *SOURCE_IDS, *measures)
 
 
-def insert_fact_dimensions(draft: Draft, source: Source, as_of: date) -> None:
-    """Add the members, types and days that the source's encounters may refer to."""
+def insert_fact_dimensions(
+    draft: Draft, source: Source, as_of: date | None, measured: Sequence[str] = ALL_CHILDREN
+) -> None:
+    """Add the members, types and days that the encounters and ``measured`` tables may refer to."""
     steps = [partial(insert_members, dimension=d) for d in fact_dimensions(as_of)]
-    steps += [insert_encounter_types, extend_calendar]
+    steps += [insert_encounter_types, partial(extend_calendar, children=measured)]
     run_together(draft.spark, [partial(step, draft, source) for step in steps])
 
 
-def insert_facts(draft: Draft, source: Source) -> None:
-    """Append the source's encounters that aren't stored, and quarantine those that can't be."""
+def insert_facts(draft: Draft, source: Source, measured: Sequence[str] = ALL_CHILDREN) -> None:
+    """Append the source's encounters that aren't stored, and quarantine those that can't be.
+
+    ``measured`` holds for a first load. Later facts get the measures that the stored ones have.
+    """
     encounters, is_increment = source["encounters"], FACT.name in draft
     if is_increment:
         encounters = materialize(unseen(encounters, draft[FACT.name].select("encounter_id")))
     resolved = materialize(resolve_dimension_keys(encounters, source["providers"], draft))
     if is_increment:
-        source = source.for_encounters(accepted(resolved))
+        source, measured = source.for_encounters(accepted(resolved)), measured_in(draft)
     run_together(
         draft.spark,
         [
-            partial(draft.append, FACT, fact_rows(resolved, source)),
+            partial(draft.append, fact_table(measured), fact_rows(resolved, source, measured)),
             partial(quarantine.record, draft, ENCOUNTERS, resolved, encounters),
         ],
     )
 
 
 def load_facts(
-    draft: Draft, source: Source, as_of: date = AS_OF, since: date | None = None
+    draft: Draft,
+    source: Source,
+    as_of: date | None = None,
+    since: date | None = None,
+    measured: Sequence[str] = ALL_CHILDREN,
 ) -> None:
-    """Insert whatever the fact and its dimensions lack; stored rows stay as they are.
+    """Insert whatever the fact and its dimensions lack; stored values stay as they are.
 
     With ``since``, only later arrivals and quarantined encounters are looked at.
     """
     source = with_changes_in_force(source, draft)
+    add_measures(draft, source, measured)
     if since and FACT.name in draft:
-        due = materialize(quarantine.due(draft, source, ENCOUNTERS, since).select("encounter_id"))
-        # A quarantined copy may lack a discharge that the source has by now.
+        due = materialize(quarantine.due_ids(draft, source, ENCOUNTERS, since))
         source = source.replacing(ENCOUNTERS, materialize(having_key(source["encounters"], due)))
-    insert_fact_dimensions(draft, source, as_of)
-    insert_facts(draft, source)
+    insert_fact_dimensions(draft, source, as_of, [*measured, *measured_in(draft)])
+    insert_facts(draft, source, measured)
 
 
 def load_fact_encounters(
-    spark: SparkSession, source: SourceLike, warehouse_dir: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    source: SourceLike,
+    warehouse_dir: str | None = None,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Load one fact per complete encounter, and return the facts with their source ids."""
     tables, warehouse = open_load(spark, source, warehouse_dir)
     with checked_draft(warehouse) as draft:
         load_facts(draft, tables, as_of)
     return traced_facts(draft)
-
-
-def write_clustered_fact(
-    spark: SparkSession, source: SourceLike, warehouse_dir: str | None = None, as_of: date = AS_OF
-) -> DataFrame:
-    """Store the fact in freshly clustered files, and describe each month as stored.
-
-    The layout stands in for indexes. Every load writes one folder per start month, with files
-    sorted by (day, specialty, patient) and a Bloom filter on the patient. This job also makes
-    the files' ranges disjoint, so that a read by day or specialty skips most of them.
-    """
-    tables, warehouse = open_load(spark, source, warehouse_dir)
-    with checked_draft(warehouse) as draft:
-        load_facts(draft, tables, as_of)
-        clustered = replace(FACT, layout=replace(FACT.layout, disjoint_files=True))
-        draft.rewrite(clustered, draft.folders(FACT.name))
-    return (
-        draft[FACT.name]
-        .withColumn("file", F.input_file_name())
-        .groupBy(F.col(MONTH).alias("month_start"))
-        .agg(
-            F.count("*").alias("fact_rows"),
-            F.min("encounter_date_key").alias("first_date_key"),
-            F.max("encounter_date_key").alias("last_date_key"),
-            F.count_distinct("patient_key").alias("unique_patients"),
-            money_sum("total_allowed_amount").alias("total_allowed_amount"),
-            F.count_distinct("file").alias("file_count"),
-        )
-    )

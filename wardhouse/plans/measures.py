@@ -1,12 +1,32 @@
-"""Figures per encounter. Child tables are reduced before any join, so none multiplies another."""
+"""Figures per encounter. Child tables are reduced before any join, so none multiplies another.
+
+A load is told which child tables are *measured*. The fact has no columns for the others, so it
+never shows a zero that nobody counted.
+"""
+
+from collections.abc import Collection
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.numbers import money_sum
+from wardhouse.model.star import FACT
+from wardhouse.model.table import Table
+from wardhouse.sources.reader import Source
+from wardhouse.sources.warehouse import Draft, Snapshot
 
 BILLING_MEASURES = ("total_claim_amount", "total_allowed_amount", "has_billing")
 
+# The fact's columns that each child table supplies.
+MEASURES_FROM = {
+    "encounter_diagnoses": ("diagnosis_count",),
+    "encounter_procedures": ("procedure_count",),
+    "billing": BILLING_MEASURES,
+}
+
+ALL_CHILDREN = tuple(MEASURES_FROM)
+
 MEASURES = (
     "diagnosis_count",
     "procedure_count",
@@ -48,3 +68,39 @@ def with_billing(encounters: DataFrame, billing: DataFrame) -> DataFrame:
         .fillna(0, ["claim_count", "total_claim_amount", "total_allowed_amount"])
         .withColumn("has_billing", F.col("claim_count") > 0)
     )
+
+
+def with_measures(encounters: DataFrame, source: Source, measured: Collection[str]) -> DataFrame:
+    """Add the measures of the named child tables; the others are not opened."""
+    for name in measured:
+        if name == "billing":
+            encounters = with_billing(encounters, source[name]).drop("claim_count")
+        else:
+            encounters = with_link_count(encounters, source[name], *MEASURES_FROM[name])
+    return encounters
+
+
+def fact_table(measured: Collection[str]) -> Table:
+    """The fact with the measures of the named child tables only."""
+    left_out = [c for name in ALL_CHILDREN if name not in measured for c in MEASURES_FROM[name]]
+    return replace(FACT, fields=tuple(field for field in FACT.fields if field.name not in left_out))
+
+
+def measured_in(star: Snapshot) -> tuple[str, ...]:
+    """The child tables whose measures the stored fact holds; none before it is loaded."""
+    columns = star.columns(FACT.name)
+    return tuple(name for name, measures in MEASURES_FROM.items() if measures[0] in columns)
+
+
+def stored_fact(star: Snapshot) -> Table:
+    """The fact with the measures that it has in this warehouse."""
+    return fact_table(measured_in(star))
+
+
+def add_measures(draft: Draft, source: Source, measured: Collection[str] = ALL_CHILDREN) -> None:
+    """Give a stored fact the measures that it lacks. Its rows and keys stay."""
+    stored = measured_in(draft)
+    missing = [name for name in measured if name not in stored]
+    if missing and FACT.name in draft:
+        rows = with_measures(draft[FACT.name], source, missing)
+        draft.replace(fact_table([*stored, *missing]), rows)

@@ -1,101 +1,144 @@
 """The gate that every load passes before readers see it."""
 
+import json
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 from itertools import chain
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardhouse.model.star import DIM_PATIENT, FACT, STAR_TABLES
+from wardhouse.model.star import DIM_PATIENT, FACT, FACT_KEY, MONTH, STAR_TABLES
 from wardhouse.model.table import TEXT, Table
-from wardhouse.operators.constraints import UniqueKey, count_orphans, count_repeated_ids
-from wardhouse.operators.frames import union_all
-from wardhouse.operators.joins import having_key
+from wardhouse.operators.constraints import (
+    UniqueKey,
+    count_orphans,
+    count_repeated_ids,
+    count_repeats,
+)
+from wardhouse.operators.frames import literal_frame, union_all
+from wardhouse.operators.joins import having_key, in_key_range, lacking_key
 from wardhouse.operators.screening import REASONS, null_faults, range_faults, screen
+from wardhouse.plans.measures import stored_fact
+from wardhouse.plans.persons import MERGED_PATIENTS, survivor_keys
 from wardhouse.session import run_together
+from wardhouse.sources import files
 from wardhouse.sources.reader import Source, SourceLike, open_source
 from wardhouse.sources.scratch import scratch_scope
 from wardhouse.sources.warehouse import Draft, Snapshot, Warehouse
 
 
+class Violation(NamedTuple):
+    """A broken rule, and the number of rows that break it."""
+
+    table_name: str
+    rule: str
+    violation_count: int
+
+    def __str__(self) -> str:
+        return f"{self.table_name}: {self.rule} ({self.violation_count} rows)"
+
+
 class IntegrityError(RuntimeError):
     """A load broke a rule of the star schema and was not published."""
 
 
 def open_load(
-    spark: SparkSession, source: SourceLike, warehouse_dir: str | None, *unneeded: Table
+    spark: SparkSession, source: SourceLike, warehouse_dir: str | None
 ) -> tuple[Source, Warehouse]:
-    """The two ends of a load.
-
-    Without a ``warehouse_dir`` the warehouse serves this one job, so the source tables that its
-    result doesn't depend on are skipped. A warehouse that is kept is always loaded from all.
-    """
-    tables = open_source(spark, source)
-    if not warehouse_dir:
-        tables = tables.without(*unneeded)
-    return tables, Warehouse(spark, warehouse_dir)
+    """The two ends of a load. Without a folder, the warehouse ends with the application."""
+    return open_source(spark, source), Warehouse(spark, warehouse_dir)
 
 
 @contextmanager
 def checked_draft(warehouse: Warehouse) -> Iterator[Draft]:
-    """A draft that is verified and published if the block succeeds, and forgotten otherwise.
-
-    Only what the block wrote is verified, so the cost follows the size of the increment.
-    """
+    """A draft that is verified and published if the block succeeds, and forgotten otherwise."""
     draft = warehouse.draft()
     before = draft.freeze()
     with scratch_scope(warehouse.spark):
         yield draft
-    verify(draft, draft.written_since(before), is_increment=FACT.name in before)
+    verify(draft, before)
     draft.publish()
 
 
-def verify(star: Snapshot, rows: Mapping[str, DataFrame], is_increment: bool = False) -> None:
-    """Check ``rows``, by table name, for required columns, ranges, keys and foreign keys.
+def verify(star: Snapshot, sound: Snapshot | None = None) -> None:
+    """Check required columns, ranges, surrogate and natural keys, and foreign keys.
 
-    Raises :class:`IntegrityError` with one count per broken rule.
+    Given an earlier version that is known to be ``sound``, only the rows written since are checked:
+    against each other, and against the stored rows whose keys they could repeat. Broken rules are
+    recorded for :func:`broken_rules` and raise :class:`IntegrityError`.
     """
-    tables = [STAR_TABLES[name] for name in rows if name in STAR_TABLES]
-    children = {table.name: rows[table.name] for table in tables if table.foreign_keys}
-    keys = [key for table in tables for key in _id_keys(table)]
-    checks = [partial(_broken_row_rules, tables, rows)] if tables else []
-    if keys:
-        checks.append(partial(_repeated_keys, keys, rows))
+    sound = sound or star.warehouse.at(0)
+    rows = {name: new for name, new in star.written_since(sound).items() if name in STAR_TABLES}
+    children = {name: new for name, new in rows.items() if STAR_TABLES[name].foreign_keys}
+    checks = [partial(_broken_row_rules, star, rows), partial(_repeated_keys, star, sound, rows)]
     if children:
-        checks.append(partial(_dangling_keys, star, children, is_increment))
+        checks.append(partial(_dangling_keys, star, children, FACT.name in sound))
+
+    def broken(check: Callable[[], DataFrame]) -> list[Violation]:
+        rules = check().where("violation_count > 0").select(*Violation._fields)
+        return [Violation(*rule) for rule in rules.collect()]
+
+    jobs = [partial(broken, check) for check in checks] if rows else []
+    if violations := sorted(chain(*run_together(star.spark, jobs))):
+        record = [{"version": star.version, **rule._asdict()} for rule in violations]
+        files.append_text(star.spark, _rules_folder(star.warehouse), json.dumps(record))
+        raise IntegrityError("; ".join(map(str, violations)))
+
 
-    def broken(check: Callable[[], DataFrame]) -> list[str]:
-        rules = check().where("violation_count > 0").collect()
-        return [f"{table}: {rule} ({count} rows)" for table, rule, count in rules]
+def broken_rules(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """List the rules that the last failed check found broken, with their row counts."""
+    record = files.last_text(spark, _rules_folder(Warehouse(spark, warehouse_dir)))
+    schema = "version int, table_name string, rule string, violation_count bigint"
+    return literal_frame(spark, json.loads(record or "[]"), schema)
 
-    found = run_together(star.spark, [partial(broken, check) for check in checks])
-    if any(found):
-        raise IntegrityError("; ".join(chain(*found)))
 
+def _rules_folder(warehouse: Warehouse) -> str:
+    return f"{warehouse.root}/_broken_rules"
 
-def _broken_row_rules(tables: list[Table], rows: Mapping[str, DataFrame]) -> DataFrame:
+
+def _broken_row_rules(star: Snapshot, rows: Mapping[str, DataFrame]) -> DataFrame:
     def broken(table: Table) -> DataFrame:
         faults = null_faults(table.required_columns) | range_faults(table)
         return screen(rows[table.name], faults).select(
             F.lit(table.name).alias("table_name"), F.explode(REASONS).alias("rule")
         )
 
-    rules = union_all(map(broken, tables)).groupBy("table_name", "rule")
+    tables = STAR_TABLES | {FACT.name: stored_fact(star)}
+    rules = union_all(broken(tables[name]) for name in rows).groupBy("table_name", "rule")
     return rules.agg(F.count("*").alias("violation_count"))
 
 
-def _id_keys(table: Table) -> list[UniqueKey]:
-    """Surrogate keys and source ids. Other natural keys come out of a grouping on themselves."""
-    ids = [f.name for f in table.fields if (f.name,) == table.natural_key and f.dtype != TEXT]
-    return [UniqueKey(table.name, (name,)) for name in (table.surrogate_key, *ids) if name]
-
-
-def _repeated_keys(keys: list[UniqueKey], rows: Mapping[str, DataFrame]) -> DataFrame:
-    repeated = count_repeated_ids(rows, keys)
-    return repeated.withColumn("rule", F.concat(F.lit("repeated "), "rule"))
+def _repeated_keys(star: Snapshot, sound: Snapshot, rows: Mapping[str, DataFrame]) -> DataFrame:
+    """Keys of one integer column are counted in bit masks, and the others by a grouping."""
+    neighbours, rivals, ids, combinations = {}, {}, [], []
+    for name, new in rows.items():
+        table = STAR_TABLES[name]
+        first, *further = table.pick(*table.natural_key)
+        neighbours[name] = _neighbours(star, sound, table, new) if name in sound else new
+        if table.surrogate_key:
+            ids.append(UniqueKey(name, (table.surrogate_key,)))
+        if further or first.dtype == TEXT:
+            combinations.append(UniqueKey(name, table.natural_key))
+            named = new.select(first.name).distinct()
+            rivals[name] = having_key(neighbours[name], named) if name in sound else new
+        else:
+            ids.append(UniqueKey(name, table.natural_key))
+    counts = [count_repeated_ids(neighbours, ids)] if ids else []
+    if combinations:
+        counts.append(count_repeats(rivals, combinations))
+    return union_all(counts).withColumn("rule", F.concat(F.lit("repeated "), "rule"))
+
+
+def _neighbours(star: Snapshot, sound: Snapshot, table: Table, new: DataFrame) -> DataFrame:
+    """The new rows, with the stored ones that could have the same keys."""
+    if table == FACT:
+        # An encounter may be repeated in another month; every other key decides its partition.
+        return star[FACT.name].where(in_key_range(new.select("encounter_id", FACT_KEY)))
+    return star.partitions_written_since(sound, table.name)
 
 
 def _dangling_keys(
@@ -104,14 +147,18 @@ def _dangling_keys(
     named = defaultdict(list)
     for name, rows in children.items():
         for field in STAR_TABLES[name].foreign_keys:
-            named[STAR_TABLES[field.parent]].append(rows.select(field.name))
+            parent = STAR_TABLES[field.parent]
+            keys = rows.select(field.name, *([MONTH] if parent == FACT else []))
+            named[parent].append(keys.withColumnRenamed(field.name, parent.primary_key))
     parents = {}
     for parent, keys in named.items():
-        parents[parent.name] = star.read(parent)
         # The large tables are cut down to what an increment names, rather than shuffled whole.
         if is_increment and parent in (FACT, DIM_PATIENT):
-            wanted = union_all(key.toDF(parent.primary_key) for key in keys).distinct()
-            parents[parent.name] = having_key(parents[parent.name], wanted)
-    rule = F.concat(F.lit("dangling "), "column_name").alias("rule")
-    orphans = count_orphans(children, parents, STAR_TABLES)
-    return orphans.select("table_name", rule, "violation_count")
+            parents[parent.name] = star.matching(parent, union_all(keys).distinct())
+        else:
+            parents[parent.name] = star.read(parent)
+        if parent == DIM_PATIENT and MERGED_PATIENTS.name in star:
+            merged_away = survivor_keys(star).select("patient_key")
+            parents[parent.name] = lacking_key(parents[parent.name], merged_away)
+    rule = F.concat(F.lit("dangling "), "column_name")
+    return count_orphans(children, parents, STAR_TABLES).withColumn("rule", rule)

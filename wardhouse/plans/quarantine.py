@@ -1,51 +1,107 @@
 """Source rows that a load could not use, kept whole with their reasons.
 
 The quarantine is also the retry queue: a link that lands before its encounter waits here, and
-leaves once a later load can place it.
+leaves once a later load can place it. Most rejects never do. So rows are stored by month of
+arrival, and a month is rewritten only when the verdict on one of its rows changes.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from wardhouse.model.table import TEXT, Field, Table
+from wardhouse.functions.dates import date_key, month_start
+from wardhouse.functions.numbers import or_zero
+from wardhouse.model.table import INT, TEXT, Field, Layout, Table
+from wardhouse.operators.frames import union_all
+from wardhouse.operators.joins import having_key, lacking_key
 from wardhouse.operators.screening import REASONS, rejected
 from wardhouse.sources.reader import Source
 from wardhouse.sources.warehouse import Draft, Snapshot
 
+# The property that holds, by source table, each parent's last key when its rejects were last tried.
+TRIED_UP_TO = "rejects_tried_up_to"
+
 _REASONS_FIELD = Field(REASONS, ArrayType(TEXT), "Every rule that the row breaks.")
+_MONTH_FIELD = Field("arrival_month_key", INT, "Date key of the first day of the arrival month.")
 
 
 def table_for(origin: Table) -> Table:
     """The quarantine of a source table."""
+    is_stamped = "arrived_at" in origin.columns
     return Table(
         f"rejected_{origin.name}",
         f"Rows of {origin.name} that could not be loaded.",
-        (*origin.fields, _REASONS_FIELD),
+        (*origin.fields, _REASONS_FIELD, *([_MONTH_FIELD] if is_stamped else [])),
         natural_key=origin.natural_key,
+        layout=Layout(partition_by=_MONTH_FIELD.name if is_stamped else None),
     )
 
 
 def replace(draft: Draft, origin: Table, screened: DataFrame) -> None:
     """Store the verdict on a whole source table."""
-    draft.replace(table_for(origin), rejected(screened))
+    draft.replace(table_for(origin), _rejects(origin, screened))
+
+
+def renew(draft: Draft, origin: Table, screened: DataFrame) -> None:
+    """:func:`replace`, but writing nothing if the verdict is the stored one."""
+    table = table_for(origin)
+    draft.revise(table, draft.read(table), _rejects(origin, screened))
 
 
 def record(draft: Draft, origin: Table, screened: DataFrame, examined: DataFrame) -> None:
     """Renew the verdict on the ids in ``examined``: only the screened rejects stay quarantined."""
-    draft.merge(table_for(origin), rejected(screened), examined.select(*origin.natural_key))
+    table = table_for(origin)
+    stored = draft.matching(table, examined.select(*origin.natural_key))
+    draft.revise(table, stored, _rejects(origin, screened))
 
 
 def add(draft: Draft, origin: Table, screened: DataFrame) -> None:
     """Store rows whose fault lies in themselves and is final, each once however often it comes."""
-    draft.insert_absent(table_for(origin), rejected(screened).distinct())
+    draft.insert_absent(table_for(origin), _rejects(origin, screened).distinct())
+
+
+def due_ids(star: Snapshot, source: Source, origin: Table, since: date | None) -> DataFrame:
+    """The ids of the rows that arrived from ``since`` on, and of all rejects.
+
+    This suits a table whose rows the source may mend in place.
+    """
+    rows = source.arrived(since=since)[origin.name], star.read(table_for(origin))
+    return union_all(part.select(*origin.natural_key) for part in rows)
+
 
+def due_rows(
+    star: Snapshot, source: Source, origin: Table, since: date | None, parents: Sequence[Table]
+) -> DataFrame:
+    """The rows that arrived from ``since`` on, and the rejects that have gained a parent.
 
-def due(star: Snapshot, source: Source, origin: Table, since: date | None) -> DataFrame:
-    """What an increment must look at: rows that arrived from ``since`` on, and older rejects."""
+    Surrogate keys only rise, so the new parents are those above the last :func:`mark_tried`,
+    whichever job added them.
+    """
     arrivals = source.arrived(since=since)[origin.name]
-    if since is None:
+    if not star.folders(table_for(origin).name):
         return arrivals
-    waiting = source.replacing(origin, star.read(table_for(origin))).arrived(before=since)
-    return arrivals.unionByName(waiting[origin.name])
+    waiting = star.read(table_for(origin)).select(*origin.columns)
+    tried = star.properties.get(TRIED_UP_TO, {}).get(origin.name, {})
+
+    def children_of_new(parent: Table) -> DataFrame:
+        new = star.read(parent).where(F.col(parent.surrogate_key) > tried.get(parent.name, 0))
+        return having_key(waiting, new.select(*parent.natural_key))
+
+    released = union_all(map(children_of_new, parents)).distinct()
+    return arrivals.unionByName(lacking_key(released, arrivals.select(*origin.natural_key)))
+
+
+def mark_tried(draft: Draft, origin: Table, parents: Sequence[Table]) -> None:
+    """Note that the rejects have been tried against all the rows that ``parents`` have now."""
+    last_keys = {parent.name: draft.last_key(parent) for parent in parents}
+    draft.properties.setdefault(TRIED_UP_TO, {})[origin.name] = last_keys
+
+
+def _rejects(origin: Table, screened: DataFrame) -> DataFrame:
+    table, rows = table_for(origin), rejected(screened)
+    if table.layout.partition_by:
+        rows = rows.withColumn(_MONTH_FIELD.name, or_zero(date_key(month_start("arrived_at"))))
+    return rows.select(*table.columns)

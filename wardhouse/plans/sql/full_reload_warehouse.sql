@@ -2,7 +2,7 @@ WITH counts (table_name, row_count, source_rows, usable_rows) AS (
     SELECT 'dim_patient', count(*), (SELECT count(*) FROM patients), count(*)
     FROM ($complete_patients)
     UNION ALL SELECT 'dim_provider', count(*), (SELECT count(*) FROM providers), count(*)
-    FROM providers WHERE COLUMNS(* EXCLUDE (department_id)) IS NOT NULL
+    FROM providers WHERE COLUMNS(* EXCLUDE (specialty_id, department_id)) IS NOT NULL
     UNION ALL SELECT 'dim_specialty', count(*), (SELECT count(*) FROM specialties), count(*)
     FROM specialties WHERE COLUMNS(*) IS NOT NULL
     UNION ALL SELECT 'dim_department', count(*), (SELECT count(*) FROM departments), count(*)

@@ -17,6 +17,7 @@ from wardhouse.plans import quarantine
 from wardhouse.plans.publishing import IntegrityError, open_load
 from wardhouse.session import run_together
 from wardhouse.sources.reader import Source, SourceLike
+from wardhouse.sources.scratch import materialize, scratch_scope
 from wardhouse.sources.warehouse import Draft, Snapshot
 
 
@@ -53,7 +54,7 @@ def screen_table(rows: DataFrame, table: Table, staged: Snapshot) -> DataFrame:
 
 def stage_table(draft: Draft, source: Source, table: Table) -> None:
     """Replace a staged table and its quarantine."""
-    screened = screen_table(source[table.name], table, draft)
+    screened = materialize(screen_table(source[table.name], table, draft))
     run_together(
         draft.spark,
         [
@@ -71,7 +72,8 @@ def stage_source_tables(
     require_primary_keys(tables)
     draft = staging.draft()
     for generation in GENERATIONS:
-        run_together(spark, [partial(stage_table, draft, tables, table) for table in generation])
+        with scratch_scope(spark):
+            run_together(spark, [partial(stage_table, draft, tables, t) for t in generation])
     staged = draft.publish()
     counted = {
         table.name: {

@@ -1,15 +1,15 @@
 """Things entered more than once: claims, stays and people."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.defaults import READMISSION_DAYS
 from wardhouse.functions.clinical import is_discharged_stay
-from wardhouse.operators.frames import union_all
 from wardhouse.operators.graphs import connected_components
 from wardhouse.operators.intervals import follows_within
 from wardhouse.operators.joins import having_key, lookup
 from wardhouse.operators.ordered import asof_join, max_before, min_before, sum_before, with_running
+from wardhouse.plans.persons import matching_registrations
 from wardhouse.reports.common import with_readmitted
 from wardhouse.sources.reader import SourceLike, open_source
 from wardhouse.sources.scratch import materialize
@@ -73,24 +73,10 @@ def link_duplicate_patients(spark: SparkSession, source: SourceLike) -> DataFram
     """Group registrations into persons, each named by its lowest ``patient_id``.
 
     Two registrations match on the record number, or on both names and the birth date, ignoring
-    case and padding. Matches chain. Each registration is linked only to the lowest id among its
-    matches, so a filler value that a million rows share makes a million links, not their square.
+    case and padding. Matches chain.
     """
     patients = open_source(spark, source)["patients"]
-    normalized = patients.withColumns(
-        {name: _normalized(name) for name in ("mrn", "first_name", "last_name")}
-    )
-
-    def links(*identity: str) -> DataFrame:
-        known = normalized.select("patient_id", *identity).dropna()
-        groups = known.groupBy(*identity).agg(
-            F.min("patient_id").alias("lowest"), F.count("*").alias("size")
-        )
-        shared = groups.where(F.col("size") > 1)
-        return lookup(known, shared, identity).select("patient_id", "lowest")
-
-    matches = union_all([links("mrn"), links("first_name", "last_name", "date_of_birth")])
-    repeats = connected_components(matches).toDF("patient_id", "person_id")
+    repeats = connected_components(matching_registrations(patients)).toDF("patient_id", "person_id")
     sizes = repeats.groupBy("person_id").agg((F.count("*") + 1).alias("registrations"))
     persons = patients.join(repeats, "patient_id", "left").select(
         "patient_id", F.coalesce("person_id", "patient_id").alias("person_id")
@@ -118,7 +104,3 @@ def hidden_readmissions(
         .where(follows_within("discharge_date", "return_date", days))
         .select("encounter_id", "patient_id", "person_id", "return_encounter_id", "return_date")
     )
-
-
-def _normalized(name: str) -> Column:
-    return F.lower(F.nullif(F.trim(name), F.lit("")))

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardhouse.defaults import AS_OF, READMISSION_DAYS
+from wardhouse.defaults import READMISSION_DAYS
 from wardhouse.functions.ages import age_columns
 from wardhouse.functions.clinical import (
     diagnosis_category,
@@ -53,7 +53,7 @@ def readmission_by_primary_diagnosis(
 def readmission_by_age_group(
     spark: SparkSession,
     source: SourceLike,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     windows: Sequence[int] = (7, 30, 90),
 ) -> DataFrame:
     """Returns of any kind, and as an inpatient, per age group, gender and window in days."""

@@ -1,7 +1,7 @@
 """The four core questions, answered from the star.
 
-Each report reads the warehouse at ``warehouse_dir``. Given only a ``source``, it first loads the
-tables it needs into a mart of its own.
+Each report reads the warehouse at ``warehouse_dir``. If nothing is loaded there, it first loads
+the tables it needs from ``source``.
 """
 
 from collections.abc import Mapping
@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from wardhouse.defaults import READMISSION_DAYS, TOP_PAIRS
 from wardhouse.functions.clinical import INPATIENT
-from wardhouse.functions.dates import date_of_key
+from wardhouse.functions.dates import date_key, date_of_key
 from wardhouse.functions.numbers import rate
-from wardhouse.model.source import BILLING, ENCOUNTER_PROCEDURES
 from wardhouse.model.star import DIM_PATIENT, DIM_SPECIALTY
 from wardhouse.operators.intervals import with_follow_up
 from wardhouse.operators.ordered import asof_join
@@ -21,6 +20,9 @@ from wardhouse.plans.facts import with_source_ids
 from wardhouse.plans.marts import open_star
 from wardhouse.sources.reader import SourceLike
 
+# The child tables whose days, too, decide where the calendar ends.
+_DATED = ("billing", "encounter_procedures")
+
 _MONTH = ("year", "month_number", "month_name")
 
 
@@ -66,7 +68,7 @@ def star_readmission_rate(
     days: int = READMISSION_DAYS,
 ) -> DataFrame:
     """The share of each specialty's :func:`inpatient_cohort` that returns, by calendar days."""
-    star = open_star(spark, source, warehouse_dir, dated=(BILLING, ENCOUNTER_PROCEDURES))
+    star = open_star(spark, source, warehouse_dir, dated=_DATED)
     starts = star["fact_encounters"].select(
         "patient_key", date_of_key("encounter_date_key").alias("return_day")
     )
@@ -93,7 +95,7 @@ def star_readmission_flags(
 
     Of several facts on that day, the one with the lowest encounter id is shown.
     """
-    star = open_star(spark, source, warehouse_dir, dated=(BILLING, ENCOUNTER_PROCEDURES))
+    star = open_star(spark, source, warehouse_dir, dated=_DATED)
     visit_days = (
         star["fact_encounters"]
         .groupBy("patient_key", F.col("encounter_date_key").alias("next_date_key"))
@@ -120,7 +122,7 @@ def star_monthly_revenue(
     spark: SparkSession, source: SourceLike | None = None, warehouse_dir: str | None = None
 ) -> DataFrame:
     """The billed facts' allowed totals per encounter month and specialty."""
-    star = open_star(spark, source, warehouse_dir, measured=(BILLING,))
+    star = open_star(spark, source, warehouse_dir, measured=["billing"])
     return (
         _labelled_facts(star)
         .where("has_billing")
@@ -136,18 +138,24 @@ def inpatient_cohort(star: Mapping[str, DataFrame], days: int = READMISSION_DAYS
     Later discharges are left out even if already readmitted, since counting only the quick
     returns among them would bias the rate.
     """
-    calendar = star["dim_date"].select("date_key", "calendar_date")
-    cutoffs = calendar.select(
-        F.col("date_key").alias("cutoff_date_key"),
-        F.date_sub("calendar_date", days).alias("discharge_day"),
-    )
-    observed = calendar.toDF("discharge_date_key", "discharge_day").join(cutoffs, "discharge_day")
+    # The calendar has no gaps, so its last day says all.
+    calendar = star["dim_date"].coalesce(1)
+    last_discharge = calendar.agg(date_key(F.date_sub(F.max("calendar_date"), days)))
     inpatient = star["dim_encounter_type"].where(F.col("encounter_type_name") == INPATIENT)
+    cutoff = F.date_add("discharge_day", days)
     return (
         star["fact_encounters"]
         .join(inpatient, "encounter_type_key", "left_semi")
-        .join(observed, "discharge_date_key")
-        .select("encounter_id", "patient_key", "specialty_key", *observed.columns)
+        .withColumn("discharge_day", date_of_key("discharge_date_key"))
+        .where(F.col("discharge_date_key") <= last_discharge.scalar())
+        .select(
+            "encounter_id",
+            "patient_key",
+            "specialty_key",
+            "discharge_date_key",
+            "discharge_day",
+            date_key(cutoff).alias("cutoff_date_key"),
+        )
     )
 
 

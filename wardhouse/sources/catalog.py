@@ -1,34 +1,101 @@
-"""Show a published version in the Spark catalog, for people who query it in SQL."""
+"""Show a published version in the Spark catalog, for people who query it in SQL.
 
+Each table is a view over an external table that lists exactly that version's folders. A new
+version gets new external tables, in a database of their own, and then the views are pointed at
+them one by one. So a name never shows a table half changed.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import re
+from typing import TYPE_CHECKING
+
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from wardhouse.model.table import TEXT
-from wardhouse.sources.warehouse import LOAD, Snapshot
+from wardhouse.model.table import LOAD, SHARD, TEXT, UPDATES
+from wardhouse.sources import files
+
+if TYPE_CHECKING:
+    from wardhouse.sources.warehouse import Snapshot
+
+_EXTERNAL_NAME = re.compile(r"(\w+)__[0-9a-f]{16}")
 
 
 def register_tables(snapshot: Snapshot, database: str) -> None:
-    """Declare each table, with its comments, as an external table over its published folders.
+    """Make ``database`` show this version's tables, with their comments.
 
-    The catalog keeps showing this version until the tables are registered again.
+    Only the tables that differ from what it showed before are touched, and no file is.
     """
     spark, root = snapshot.spark, snapshot.warehouse.root
-    home = _literal(f"{root}/_catalog")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {home}")
-    for name, stored in snapshot.stored.items():
-        table = f"{_identifier(database)}.{_identifier(name)}"
-        if spark.catalog.tableExists(table):
-            if spark.catalog.getTable(table).tableType != "EXTERNAL":
-                raise ValueError(f"{table} is not an external table; replacing it could lose data")
-            spark.sql(f"DROP TABLE {table}")
-        schema = StructType.fromJson(stored.schema).add(LOAD, TEXT).toNullable()
-        levels = ", ".join(level for level in (LOAD, stored.folder_column) if level)
-        spark.sql(
-            f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet PARTITIONED BY ({levels}) "
-            f"LOCATION {_literal(f'{root}/{name}')} COMMENT {_literal(stored.comment)}"
-        )
-        if stored.folders:
-            spark.sql(f"ALTER TABLE {table} ADD {' '.join(map(_partition, stored.folders))}")
-        spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS NOSCAN")
+    views, externals = _identifier(database), _identifier(f"{database}_files")
+    for name in (views, externals):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_literal(f'{root}/_catalog')}")
+    shown = _table_names(spark, views)
+    declared = set(filter(_EXTERNAL_NAME.fullmatch, _table_names(spark, externals)))
+    wanted = {name: _external_name(snapshot, name) for name in snapshot}
+    differing = {_EXTERNAL_NAME.fullmatch(name)[1] for name in declared ^ set(wanted.values())}
+    names = {name.removesuffix(UPDATES) for name in wanted}
+    for name in sorted({name.removesuffix(UPDATES) for name in differing} | (names - shown)):
+        view = f"{views}.{_identifier(name)}"
+        if name not in wanted:
+            spark.sql(f"DROP VIEW IF EXISTS {view}")
+            continue
+        parts = {part: f"{externals}.{wanted[part]}" for part in {name, name + UPDATES} & {*wanted}}
+        for part, table in parts.items():
+            _declare(snapshot, part, table)
+        query, comment = _current_rows(snapshot, name, parts), snapshot.stored[name].comment
+        if name in shown:
+            spark.sql(f"ALTER VIEW {view} AS {query}")
+        else:
+            spark.sql(f"CREATE VIEW {view} COMMENT {_literal(comment)} AS {query}")
+    for name in declared - set(wanted.values()):
+        if spark.catalog.getTable(f"{externals}.{name}").tableType == "EXTERNAL":
+            spark.sql(f"DROP TABLE {externals}.{name}")
+    files.append_text(spark, f"{root}/_served/{database}", str(snapshot.version))
+
+
+def served_versions(spark: SparkSession, root: str) -> set[int]:
+    """The versions of a warehouse that some database was last made to show."""
+    folder = f"{root}/_served"
+    databases = files.list_names(spark, folder)
+    return {int(files.last_text(spark, f"{folder}/{name}") or 0) for name in databases}
+
+
+def _table_names(spark: SparkSession, database: str) -> set[str]:
+    return {table.tableName for table in spark.sql(f"SHOW TABLES IN {database}").collect()}
+
+
+def _external_name(snapshot: Snapshot, name: str) -> str:
+    columns = _schema(snapshot, name).simpleString()
+    identity = repr((snapshot.warehouse.root, columns, snapshot.folders(name)))
+    return f"{name}__{hashlib.sha256(identity.encode()).hexdigest()[:16]}"
+
+
+def _schema(snapshot: Snapshot, name: str) -> StructType:
+    return StructType.fromJson(snapshot.stored[name].schema)
+
+
+def _declare(snapshot: Snapshot, name: str, table: str) -> None:
+    spark, stored = snapshot.spark, snapshot.stored[name]
+    columns = _schema(snapshot, name).add(LOAD, TEXT).toDDL()
+    levels = ", ".join(level for level in (LOAD, stored.folder_column) if level)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet PARTITIONED BY ({levels}) "
+        f"LOCATION {_literal(f'{snapshot.warehouse.root}/{name}')}"
+    )
+    if stored.folders:
+        partitions = " ".join(map(_partition, stored.folders))
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
+    spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS NOSCAN")
+
+
+def _current_rows(snapshot: Snapshot, name: str, tables: dict[str, str]) -> str:
+    columns = [_identifier(column) for column in _schema(snapshot, name).names if column != SHARD]
+    select, updates = f"SELECT {', '.join(columns)} FROM", tables.get(name + UPDATES)
+    newer = f" ANTI JOIN {updates} USING ({columns[0]}) UNION ALL {select} {updates}"
+    return f"{select} {tables[name]}{newer if updates else ''}"
 
 
 def _partition(folder: str) -> str:

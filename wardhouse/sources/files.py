@@ -52,3 +52,14 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if file_system.exists(location) or not file_system.rename(hidden, location):
         raise FileExistsError(path)
+
+
+def append_text(spark: SparkSession, folder: str, text: str) -> None:
+    """Add a file to a folder of numbered JSON files."""
+    create_text(spark, f"{folder}/{len(list_names(spark, folder)):08d}.json", text)
+
+
+def last_text(spark: SparkSession, folder: str) -> str | None:
+    """What :func:`append_text` last added to a folder, if anything."""
+    names = list_names(spark, folder)
+    return read_text(spark, f"{folder}/{names[-1]}") if names else None

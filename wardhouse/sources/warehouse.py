@@ -15,9 +15,10 @@ from __future__ import annotations
 
 import json
 import logging
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from copy import deepcopy
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from threading import Lock
 from typing import Any
 from uuid import uuid4
@@ -26,14 +27,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardhouse.model.table import TEXT, Table
+from wardhouse.model.table import LOAD, TEXT, UPDATES, Layout, Table
 from wardhouse.operators.frames import empty_frame, union_all
-from wardhouse.operators.joins import having_key, lacking_key
+from wardhouse.operators.joins import having_key, in_key_range, lacking_key
 from wardhouse.sources import files
-from wardhouse.sources.scratch import new_folder
+from wardhouse.sources.catalog import register_tables, served_versions
+from wardhouse.sources.scratch import materialize, new_folder
 from wardhouse.sources.writer import apply_defaults, with_shard, write_table
 
-LOAD = "load"
+# The property that names the catalog database which shows every new version.
+DATABASE = "database"
+
+_DRAFT_ID = "draft_id"
+
+# Superseding rows are folded into their table once it has fewer than this many rows for each.
+ROWS_PER_UPDATE = 32
 
 _log = logging.getLogger(__name__)
 
@@ -73,13 +81,13 @@ class Snapshot(Mapping[str, DataFrame]):
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self:
             raise KeyError(f"{name} has not been loaded at {self.warehouse.root}")
-        return self._scan(name, self.stored[name].folders).drop(LOAD)
+        return self._updated(name, self._scan(name, self.stored[name].folders).drop(LOAD))
 
     def __contains__(self, name: object) -> bool:
         return name in self.stored
 
     def __iter__(self) -> Iterator[str]:
-        return iter(self.stored)
+        return iter(self.stored.copy())
 
     def __len__(self) -> int:
         return len(self.stored)
@@ -95,7 +103,11 @@ class Snapshot(Mapping[str, DataFrame]):
         """
         if table.name not in self:
             return self.read(table)
-        return self._matching(table, keys).drop(LOAD)
+        return having_key(self._updated(table.name, self._near(table, keys).drop(LOAD)), keys)
+
+    def columns(self, name: str) -> list[str]:
+        """The columns that a table is stored with; none if it was never written."""
+        return StructType.fromJson(self.stored[name].schema).names if name in self else []
 
     def folders(self, name: str) -> list[str]:
         """The folders that make up a table, relative to its own."""
@@ -107,17 +119,36 @@ class Snapshot(Mapping[str, DataFrame]):
 
     def written_since(self, earlier: Snapshot) -> dict[str, DataFrame]:
         """For each table that was written to after ``earlier``, the rows of its new folders."""
-        new = {name: set(self.folders(name)) - set(earlier.folders(name)) for name in self}
-        return {name: self._scan(name, new[name]).drop(LOAD) for name in new if new[name]}
-
-    def _matching(self, table: Table, keys: DataFrame) -> DataFrame:
-        folders, column = self.folders(table.name), table.layout.folder_column
-        placed = with_shard(keys, table.layout)
-        if column in placed.columns and len(folders) > 1:
-            named = placed.select(column).distinct().select(_folder_name(column)).collect()
+        parts = defaultdict(list)
+        for name in self:
+            if new := set(self.folders(name)) - set(earlier.folders(name)):
+                parts[name.removesuffix(UPDATES)].append(self._scan(name, new).drop(LOAD))
+        return {name: union_all(rows) for name, rows in parts.items()}
+
+    def partitions_written_since(self, earlier: Snapshot, name: str) -> DataFrame:
+        """All rows, old and new, of the partitions that have gained a folder after ``earlier``."""
+        touched = set(map(_partition_of, set(self.folders(name)) - set(earlier.folders(name))))
+        folders = [folder for folder in self.folders(name) if _partition_of(folder) in touched]
+        return self._updated(name, self._scan(name, folders).drop(LOAD))
+
+    def _near(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The stored rows in the partitions, and the range of sharded ids, that ``keys`` name."""
+        folders, layout = self.folders(table.name), table.layout
+        placed = with_shard(keys, layout)
+        if layout.folder_column in placed.columns and len(folders) > 1:
+            named = placed.select(_folder_name(layout.folder_column)).distinct().collect()
             partitions = {row[0] for row in named}
-            folders = [folder for folder in folders if folder.partition("/")[2] in partitions]
-        return having_key(self._scan(table.name, folders), keys)
+            folders = [folder for folder in folders if _partition_of(folder) in partitions]
+        rows = self._scan(table.name, folders)
+        if folders and layout.shard_by in keys.columns:
+            rows = rows.where(in_key_range(keys.select(layout.shard_by)))
+        return rows
+
+    def _updated(self, name: str, rows: DataFrame) -> DataFrame:
+        if name + UPDATES not in self:
+            return rows
+        updates = self[name + UPDATES]
+        return union_all([lacking_key(rows, updates.select(updates.columns[0])), updates])
 
     def _scan(self, name: str, folders: Collection[str]) -> DataFrame:
         schema = StructType.fromJson(self.stored[name].schema).add(LOAD, TEXT)
@@ -146,6 +177,7 @@ class Draft(Snapshot):
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
+        self.stored.pop(table.name + UPDATES, None)
         return self._write(table, rows, keep=[])
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -170,6 +202,37 @@ class Draft(Snapshot):
             rows = union_all([apply_defaults(rows, table), survivors])
         self._write(table, rows, keep=set(self.folders(table.name)) - set(touched))
 
+    def revise(self, table: Table, were: DataFrame, are: DataFrame) -> None:
+        """Put ``are`` in the place of the stored rows ``were``. Rows in both are left alone."""
+        if table.name not in self:
+            self.append(table, are)
+            return
+        sides = union_all(
+            rows.to(table.schema).withColumn("_is_new", F.lit(is_new))
+            for rows, is_new in ((were, False), (are, True))
+        )
+        differing = materialize(
+            sides.groupBy(*table.columns)
+            .agg(F.every("_is_new").alias("_added"), (~F.some("_is_new")).alias("_removed"))
+            .where("_added OR _removed")
+        )
+        if not differing.isEmpty():
+            place = [name for name in (*table.natural_key, table.layout.partition_by) if name]
+            added, removed = differing.where("_added"), differing.where("_removed")
+            self.merge(table, added.select(*table.columns), removed.select(*place))
+
+    def supersede(self, table: Table, rows: DataFrame) -> None:
+        """Update stored rows by surrogate key, for changes that fall all over a large table.
+
+        Rewriting their folders would rewrite it whole. So the new rows wait in a small table that
+        readers lay over the large one, until there are enough to be worth that.
+        """
+        updates = replace(table, name=table.name + UPDATES, surrogate_key=None, layout=Layout())
+        earlier = lacking_key(self.read(updates), rows.select(table.surrogate_key))
+        waiting = self.replace(updates, union_all([earlier, rows])).count()
+        if waiting * ROWS_PER_UPDATE > self._scan(table.name, self.folders(table.name)).count():
+            self.replace(table, self[table.name])
+
     def delete(self, table: Table, keys: DataFrame) -> None:
         """Remove the stored rows that match a row of ``keys`` in its columns."""
         self.merge(table, self.read(table).limit(0), keys)
@@ -188,13 +251,14 @@ class Draft(Snapshot):
         """Leave tables out of this version, so that their surrogate keys start again."""
         for name in names:
             self.stored.pop(name, None)
+            self.stored.pop(name + UPDATES, None)
 
     def save(self) -> None:
         """Record the progress so far for :meth:`Warehouse.saved_draft`."""
-        folder = self.warehouse.draft_folder(self.version)
+        folder = f"{self.warehouse.root}/_drafts/{self.version:08d}"
         with self._saving:
-            step = len(files.list_names(self.spark, folder))
-            files.create_text(self.spark, f"{folder}/{step:08d}.json", self._as_json())
+            self.properties.setdefault(_DRAFT_ID, uuid4().hex)
+            files.append_text(self.spark, folder, self._as_json())
 
     def publish(self) -> Snapshot:
         """Show everything written to the draft to readers, all at once."""
@@ -204,6 +268,8 @@ class Draft(Snapshot):
         except FileExistsError as error:
             raise ConcurrentLoadError(f"{path} was published by another job") from error
         _log.info("Published version %d of %s", self.version, self.warehouse.root)
+        if DATABASE in self.properties:
+            register_tables(self, self.properties[DATABASE])
         return self.freeze()
 
     def _write(self, table: Table, rows: DataFrame, keep: Collection[str]) -> DataFrame:
@@ -230,7 +296,7 @@ class Draft(Snapshot):
         if not self.folders(table.name):
             return []
         levels = [level for level in (LOAD, table.layout.folder_column) if level]
-        holders = self._matching(table, keys).select(*levels).distinct()
+        holders = having_key(self._near(table, keys), keys).select(*levels).distinct()
         return [row[0] for row in holders.select(_folder_name(*levels)).collect()]
 
     def _as_json(self) -> str:
@@ -259,19 +325,27 @@ class Warehouse:
         """A published version, readable for as long as its folders are kept."""
         if version == 0:
             return Snapshot(self, 0, {}, {})
-        return Snapshot(self, version, *self._parse(self.version_file(version)))
+        text = files.read_text(self.spark, self.version_file(version))
+        return Snapshot(self, version, *_parse(text))
 
     def draft(self) -> Draft:
         """Start the next version from the current one."""
         current = self.current()
+        current.properties.pop(_DRAFT_ID, None)
         return Draft(self, current.version + 1, current.stored, current.properties)
 
     def saved_draft(self) -> Draft | None:
-        """The draft that was last saved, unless anything has been published since."""
-        version = self.current().version + 1
-        folder = self.draft_folder(version)
-        steps = files.list_names(self.spark, folder)
-        return Draft(self, version, *self._parse(f"{folder}/{steps[-1]}")) if steps else None
+        """The draft that was last saved, unless it has been published.
+
+        If other versions have been published meanwhile, its own is taken.
+        """
+        versions = files.list_names(self.spark, f"{self.root}/_drafts")
+        saved = versions and files.last_text(self.spark, f"{self.root}/_drafts/{versions[-1]}")
+        if not saved:
+            return None
+        draft = Draft(self, int(versions[-1]), *_parse(saved))
+        published = self.at(min(draft.version, self.current().version))
+        return None if published.properties.get(_DRAFT_ID) == draft.properties[_DRAFT_ID] else draft
 
     def publish_table(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace one table, and return its rows as stored."""
@@ -283,13 +357,15 @@ class Warehouse:
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
         """Folders that only versions before the last ``keep_versions`` or failed loads wrote.
 
-        Folders of the version being written are never listed.
+        Folders of the version being written, of a saved draft, and of a version that the catalog
+        shows are never listed.
         """
         if keep_versions < 1:
             raise ValueError("the current version must be kept")
         current = self.current()
         oldest = max(current.version - keep_versions + 1, 0)
-        kept = [self.at(version) for version in range(oldest, current.version + 1)]
+        versions = {*range(oldest, current.version + 1), *served_versions(self.spark, self.root)}
+        kept = [*map(self.at, versions), self.saved_draft() or current]
         used = {
             f"{self.root}/{name}/{folder}"
             for snapshot in kept
@@ -311,13 +387,15 @@ class Warehouse:
     def version_file(self, version: int) -> str:
         return f"{self.root}/_versions/{version:08d}.json"
 
-    def draft_folder(self, version: int) -> str:
-        return f"{self.root}/_drafts/{version:08d}"
 
-    def _parse(self, path: str) -> tuple[dict[str, StoredTable], dict[str, Any]]:
-        content = json.loads(files.read_text(self.spark, path))
-        tables = {name: StoredTable(**table) for name, table in content["tables"].items()}
-        return tables, content["properties"]
+def _parse(text: str) -> tuple[dict[str, StoredTable], dict[str, Any]]:
+    content = json.loads(text)
+    tables = {name: StoredTable(**table) for name, table in content["tables"].items()}
+    return tables, content["properties"]
+
+
+def _partition_of(folder: str) -> str:
+    return folder.partition("/")[2]
 
 
 def _folder_name(*levels: str) -> Column:

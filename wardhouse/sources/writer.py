@@ -24,7 +24,7 @@ def write_table(rows: DataFrame, table: Table, folder: str, last_key: int = 0) -
     for column in layout.bloom_filters:
         writer = writer.option(f"parquet.bloom.filter.enabled#{column}", True)
     writer.parquet(folder, partitionBy=layout.folder_column)
-    return rows.schema
+    return rows.schema.toNullable()
 
 
 def apply_defaults(rows: DataFrame, table: Table) -> DataFrame:

@@ -2,21 +2,32 @@
 
 Late claims fall all over the table, so rewriting it would cost its whole size with every batch.
 A batch instead appends the new totals of the encounters it touched, which supersede the old.
+The claims seen so far are stored by range of encounter ids, so the stream itself holds no state.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wardhouse.model.source import BILLING, ENCOUNTERS
-from wardhouse.model.table import BIGINT, DATE, MONEY_SUM, Field, Table
-from wardhouse.operators.frames import union_all
-from wardhouse.operators.keys import last_per_key
-from wardhouse.operators.screening import accepted, null_faults, rejected, screen
+from wardhouse.model.table import BIGINT, DATE, MONEY_SUM, Field, Layout, Table
+from wardhouse.operators.joins import having_key, lacking_key
+from wardhouse.operators.keys import first_per_key, last_per_key
+from wardhouse.operators.screening import accepted, null_faults, screen
 from wardhouse.plans import quarantine
 from wardhouse.plans.maintenance import crowded_folders
 from wardhouse.plans.measures import billing_totals
+from wardhouse.session import run_together
 from wardhouse.sources.warehouse import Draft, Snapshot, Warehouse
-from wardhouse.streaming.runner import publish_batches, read_landing
+from wardhouse.streaming.runner import publish_batches, read_landing, related_history
+
+SEEN_CLAIMS = Table(
+    "seen_claims",
+    "The claims that the billing stream has totalled.",
+    BILLING.pick("billing_id", "encounter_id", "claim_amount", "allowed_amount", "claim_date"),
+    layout=Layout(shard_by="encounter_id", sort_by=("encounter_id",)),
+)
 
 BILLING_TOTALS = Table(
     "encounter_billing_totals",
@@ -45,11 +56,8 @@ def start_billing_totals(
     claims: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Total the claims per encounter, each ``billing_id`` once; quarantine those without one."""
-    screened = screen(claims, null_faults(["encounter_id"]))
-    totals = billing_totals(accepted(screened).dropDuplicates(["billing_id"]))
-    stream = union_all([totals, rejected(screened)])
     return publish_batches(
-        stream, warehouse, "billing_totals", _store, every=every, output_mode="update"
+        claims, warehouse, "billing_totals", total_claims, every=every, growing=[SEEN_CLAIMS]
     )
 
 
@@ -58,9 +66,21 @@ def current_billing_totals(star: Snapshot) -> DataFrame:
     return _without_superseded(star.read(BILLING_TOTALS))
 
 
-def _store(draft: Draft, batch: DataFrame) -> None:
-    draft.append(BILLING_TOTALS, accepted(batch))
-    quarantine.add(draft, BILLING, batch)
+def total_claims(draft: Draft, claims: DataFrame) -> None:
+    """Append new totals for the encounters of a batch. A claim seen before adds nothing."""
+    screened = screen(claims, null_faults(["encounter_id"]))
+    placed = accepted(screened).select(*SEEN_CLAIMS.columns)
+    seen = related_history(draft, SEEN_CLAIMS, placed.select("encounter_id"))
+    fresh = lacking_key(first_per_key(placed, ["billing_id"], []), seen.select("billing_id"))
+    fresh = draft.append(SEEN_CLAIMS, fresh).select(*SEEN_CLAIMS.columns)
+    touched = having_key(seen, fresh.select("encounter_id").distinct()).unionByName(fresh)
+    run_together(
+        draft.spark,
+        [
+            partial(draft.append, BILLING_TOTALS, billing_totals(touched)),
+            partial(quarantine.add, draft, BILLING, screened),
+        ],
+    )
     folders = crowded_folders(draft, BILLING_TOTALS.name)
     if folders:
         draft.rewrite(BILLING_TOTALS, folders, _without_superseded)

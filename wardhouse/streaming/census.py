@@ -1,21 +1,34 @@
 """A live count of the open inpatient stays in each department."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardhouse.functions.clinical import is_inpatient
 from wardhouse.model.source import ENCOUNTER_CHANGES, ENCOUNTERS
-from wardhouse.model.table import BIGINT, TIMESTAMP, Field, Table
-from wardhouse.operators.frames import union_all
-from wardhouse.operators.keys import last_per_key
-from wardhouse.operators.screening import accepted, rejected
+from wardhouse.model.table import BIGINT, TIMESTAMP, Field, Layout, Table
+from wardhouse.operators.screening import accepted
 from wardhouse.plans import quarantine
-from wardhouse.plans.change_logs import CHANGE_ORDER, changed_encounters, screen_encounter_changes
+from wardhouse.plans.change_logs import (
+    changed_encounters,
+    overtaking_changes,
+    screen_encounter_changes,
+)
 from wardhouse.plans.publishing import checked_draft
+from wardhouse.session import run_together
 from wardhouse.sources.reader import Source, SourceLike, open_source
+from wardhouse.sources.scratch import materialize
 from wardhouse.sources.warehouse import Draft, Warehouse
-from wardhouse.streaming.runner import publish_batches, read_landing
+from wardhouse.streaming.runner import publish_batches, read_landing, related_history
+
+WINNING_CHANGES = Table(
+    "open_stay_changes",
+    "The encounter changes that were the latest of their encounter when they landed.",
+    ENCOUNTER_CHANGES.fields,
+    layout=Layout(shard_by="encounter_id", sort_by=("encounter_id",)),
+)
 
 OPEN_STAYS = Table(
     "open_stays",
@@ -53,31 +66,33 @@ def start_open_stay_counts(
 ) -> StreamingQuery:
     """Start from the source's encounters and follow admissions, discharges, moves and deletes.
 
-    Spark's state holds each encounter's latest change, deletes included, so an older change that
-    arrives later never brings a stay back.
+    Each encounter's winning changes are stored, deletes included, so an older change that arrives
+    later never brings a stay back.
     """
     if OPEN_STAYS.name not in warehouse.current():
         with checked_draft(warehouse) as draft:
             draft.replace(OPEN_STAYS, _open(source["encounters"]))
             _recount(draft)
-    screened = screen_encounter_changes(changes)
-    winners = last_per_key(accepted(screened), ["encounter_id"], CHANGE_ORDER)
+    growing = [OPEN_STAYS, WINNING_CHANGES]
     return publish_batches(
-        union_all([winners, rejected(screened)]),
-        warehouse,
-        "open_stay_counts",
-        _apply,
-        every=every,
-        output_mode="update",
-        growing=[OPEN_STAYS],
+        changes, warehouse, "open_stay_counts", _apply, every=every, growing=growing
     )
 
 
 def _apply(draft: Draft, batch: DataFrame) -> None:
-    winners = accepted(batch)
-    draft.merge(OPEN_STAYS, _open(changed_encounters(winners)), winners.select("encounter_id"))
+    screened = screen_encounter_changes(batch)
+    earlier = related_history(draft, WINNING_CHANGES, accepted(screened).select("encounter_id"))
+    winners = materialize(overtaking_changes(accepted(screened), earlier))
+    stays = _open(changed_encounters(winners))
+    run_together(
+        draft.spark,
+        [
+            partial(draft.append, WINNING_CHANGES, winners),
+            partial(draft.merge, OPEN_STAYS, stays, winners.select("encounter_id")),
+            partial(quarantine.add, draft, ENCOUNTER_CHANGES, screened),
+        ],
+    )
     _recount(draft)
-    quarantine.add(draft, ENCOUNTER_CHANGES, batch)
 
 
 def _open(encounters: DataFrame) -> DataFrame:

@@ -6,11 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wardhouse.defaults import AS_OF
 from wardhouse.model.source import CHILD_TABLES, ENCOUNTERS
 from wardhouse.model.star import FACT_KEY
 from wardhouse.operators.keys import first_per_key
 from wardhouse.plans.calendar import extend_calendar
+from wardhouse.plans.change_logs import uncorrected
 from wardhouse.plans.dimensions import (
     PATIENT_ATTRIBUTES,
     Dimension,
@@ -35,7 +35,7 @@ def stream_load_encounters(
     warehouse_dir: str,
     source: SourceLike,
     every: str | None = None,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Append landing encounters to the fact, each exactly once; return the facts."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -51,7 +51,7 @@ def stream_upsert_patients(
     warehouse_dir: str,
     source: SourceLike,
     every: str | None = None,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Apply landing patient changes to the dimension; return each patient's attributes."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -67,12 +67,13 @@ def start_encounter_load(
     source: Source,
     warehouse: Warehouse,
     every: str | None = None,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
 ) -> StreamingQuery:
     """Append each encounter to the fact as it lands, or to the quarantine.
 
     Code counts and billing take their defaults until the nightly refresh fills them in. That
     refresh also adds new patients and providers, and retries the encounters that waited for them.
+    An encounter that has been deleted or corrected is not brought back.
     """
     _load_missing_dimensions(warehouse, source, fact_dimensions(as_of))
 
@@ -80,8 +81,8 @@ def start_encounter_load(
         landed = source.replacing(ENCOUNTERS, batch).without(*CHILD_TABLES)
         steps = (insert_encounter_types, extend_calendar)
         run_together(draft.spark, [partial(step, draft, landed) for step in steps])
-        first_copies = materialize(first_per_key(batch, ["encounter_id"], ["arrived_at"]))
-        insert_facts(draft, landed.replacing(ENCOUNTERS, first_copies))
+        first_copies = first_per_key(uncorrected(batch, draft), ["encounter_id"], ["arrived_at"])
+        insert_facts(draft, landed.replacing(ENCOUNTERS, materialize(first_copies)))
 
     return publish_batches(encounters, warehouse, "encounter_load", append, every=every)
 
@@ -91,7 +92,7 @@ def start_patient_upserts(
     source: Source,
     warehouse: Warehouse,
     every: str | None = None,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
 ) -> StreamingQuery:
     """Keep the patient dimension current from changes that come late, out of order and twice."""
     _load_missing_dimensions(warehouse, source, [patient_dimension(as_of)])

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardhouse.model.source import DIAGNOSIS_CODES, ENCOUNTERS, PROCEDURE_CODES
 from wardhouse.model.table import BIGINT, BOOLEAN, Field, Layout, Table
+from wardhouse.operators.frames import union_all
 from wardhouse.operators.joins import lacking_key
 from wardhouse.operators.pairs import add_counts, count_pair_changes
 from wardhouse.reports.codes import COUNT, tagged_links
@@ -53,12 +54,14 @@ def start_pair_counts(
     diagnoses: DataFrame, procedures: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep the pair counts current. Encounters and code rows needn't exist."""
-    links = tagged_links(
-        diagnoses.select("encounter_id", "diagnosis_id"),
-        procedures.select("encounter_id", "procedure_id"),
-    )
+
+    def count(draft: Draft, batch: DataFrame) -> None:
+        kinds = (batch.select("encounter_id", code) for code in ("diagnosis_id", "procedure_id"))
+        count_links(draft, tagged_links(*kinds).dropna())
+
+    links = union_all([diagnoses, procedures])
     return publish_batches(
-        links.dropna(), warehouse, "pair_counts", count_links, every=every, growing=[SEEN_LINKS]
+        links, warehouse, "pair_counts", count, every=every, growing=[SEEN_LINKS]
     )
 
 

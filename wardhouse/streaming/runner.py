@@ -1,28 +1,36 @@
 """Read a landing folder as a stream, and publish each batch as one warehouse version."""
 
 from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardhouse.model.source import SOURCE_TABLES
 from wardhouse.model.table import Table
 from wardhouse.plans.maintenance import LOADED_TABLES, compact
 from wardhouse.plans.publishing import checked_draft
+from wardhouse.sources.reader import with_declared_schema
 from wardhouse.sources.scratch import materialize
 from wardhouse.sources.warehouse import Draft, Snapshot, Warehouse
 
+# The column that tells each landed row's ``table_name`` and ``file``.
+_ORIGIN = "_origin"
+
 
 def read_landing(
     spark: SparkSession, folder: str, table_name: str, files_per_batch: int = 1_000
 ) -> DataFrame:
     """The Parquet files that land in ``<folder>/<table_name>``, with the table's schema."""
+    file = F.col("_metadata.file_path").alias("file")
     return (
         spark.readStream.schema(SOURCE_TABLES[table_name].schema)
         .option("maxFilesPerTrigger", files_per_batch)
         # By default Spark skips a file that is a week older than the newest it has seen.
         .option("maxFileAge", "36500d")
         .parquet(f"{folder}/{table_name}")
+        .withColumn(_ORIGIN, F.struct(F.lit(table_name).alias("table_name"), file))
     )
 
 
@@ -33,10 +41,11 @@ def publish_batches(
     apply: Callable[[Draft, DataFrame], None],
     *,
     every: str | None,
-    output_mode: str = "append",
     growing: Sequence[Table] = (),
 ) -> StreamingQuery:
-    """Run ``apply`` on each batch, and publish all that it wrote together.
+    """Run ``apply`` on each batch of landed rows, and publish all that it wrote together.
+
+    A file that lacks a declared column stops the query with :class:`SchemaError`.
 
     A stop between publishing and Spark's commit delivers a batch again, so ``apply`` must leave
     the tables unchanged by rows that they already reflect. With ``every``, such as "5 minutes",
@@ -46,20 +55,34 @@ def publish_batches(
 
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
         with checked_draft(warehouse) as draft:
-            # A stateful stream's own session has adaptive execution turned off.
-            apply(draft, materialize(batch, warehouse.spark))
+            rows = materialize(batch, warehouse.spark)
+            if _ORIGIN in rows.columns:
+                _check_files(rows)
+            apply(draft, rows.drop(_ORIGIN))
             compact(draft, (*LOADED_TABLES, *growing))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+        stream.writeStream.option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
         .trigger(**trigger)
         .foreachBatch(on_batch)
         .start()
     )
 
 
+def _check_files(rows: DataFrame) -> None:
+    """Spark reads a missing column as nulls, so a file with only nulls in one is opened again.
+
+    One row per file is collected, and a batch has a bounded number of files.
+    """
+    counts = [F.count(name).alias(name) for name in rows.columns if name != _ORIGIN]
+    for file in rows.groupBy(_ORIGIN).agg(*counts).collect():
+        table_name, path = file[_ORIGIN]
+        table = SOURCE_TABLES[table_name]
+        if not all(file[name] for name in table.columns):
+            with_declared_schema(rows.sparkSession.read.parquet(unquote(path)), table)
+
+
 def related_history(star: Snapshot, table: Table, keys: DataFrame) -> DataFrame:
     """The stored rows that bear on a batch, read once from the partitions that ``keys`` name."""
     return materialize(star.matching(table, materialize(keys.distinct())).select(*table.columns))
