@@ -119,6 +119,7 @@ def _cells(texts: DataFrame, sized: DataFrame, width: int, threshold: Fraction)
     postings = sized.agg(F.sum("n_shingles")).first()[0] or 0
     shared = materialize(shared_keys(texts, shingles_of, postings))
     places = shared.groupBy("key").agg(F.count("*").alias("texts"), F.min("node").alias("cell"))
+    # A row that comes twice can only send its text to more cells, which loses no link.
     commonest_first = Window.partitionBy("node").orderBy(F.desc("texts"), "cell")
     cells = materialize(
         lookup(shared, places, "key")

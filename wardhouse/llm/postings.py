@@ -23,17 +23,16 @@ KeysOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
 def shared_keys(texts: DataFrame, keys_of: KeysOf, postings: int) -> DataFrame:
-    """The distinct (``key``, ``node``) rows of every key that two or more nodes have.
+    """The (``key``, ``node``) rows of every key that two or more nodes have.
 
-    ``texts`` holds a ``text`` and its hash as ``node``, and may repeat them. ``postings`` is
-    roughly the number of keys in all rows.
+    ``texts`` holds a ``text`` and its hash as ``node``. It may repeat them; a row of such a text
+    can then come twice, but no more. ``postings`` is roughly the number of keys in all rows.
     """
     shards = shard_count(texts.sparkSession, postings, POSTINGS_PER_SHARD)
     packets = texts.select("node", "text").mapInArrow(
         partial(_send, keys_of, shards), "shard int, proven boolean, keys binary, nodes binary"
     )
-    shared = packets.repartitionById(shards, "shard").mapInArrow(_receive, "key long, node long")
-    return shared.distinct()
+    return packets.repartitionById(shards, "shard").mapInArrow(_receive, "key long, node long")
 
 
 def _blocks(
@@ -87,19 +86,18 @@ def _send(
 
 
 def _receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held = []
+    held: dict[bool, list[np.ndarray]] = {}
     for batch in batches:
-        proven = batch["proven"].to_numpy(zero_copy_only=False)
-        yield pa.record_batch(list(_unpack(batch.filter(proven))), names=["key", "node"])
-        held.append(_unpack(batch.filter(~proven)))
-    if held:
-        postings = np.concatenate(held, axis=1)
-        held.clear()
+        flags = batch["proven"].to_numpy(zero_copy_only=False)
+        for proven in (False, True):
+            held.setdefault(proven, []).append(_unpack(batch.filter(flags == proven)))
+    for proven in list(held):
+        postings = np.concatenate(held.pop(proven), axis=1)
         order = np.argsort(postings[0])
-        postings = postings[:, order[_repeated(postings[0, order])]]
+        postings = postings[:, order[_repeated(postings[0, order]) | proven]]
         postings = postings[:, np.lexsort(postings[::-1])]
         keys, nodes = postings[:, run_starts(postings[0]) | run_starts(postings[1])]
-        shared = _repeated(keys)
+        shared = _repeated(keys) | proven
         yield pa.record_batch({"key": keys[shared], "node": nodes[shared]})
 
 
