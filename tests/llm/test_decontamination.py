@@ -11,6 +11,7 @@ from wardhouse.llm.decontamination import (
     decontaminate,
     find_benchmark_items,
     least_distance,
+    with_long_lines,
 )
 from wardhouse.llm.jobs import benchmark_contamination
 
@@ -80,6 +81,13 @@ def test_edited_and_restyled_items_are_found(spark, automaton_chars):
     ]
 
 
+def test_a_long_line_gives_away_an_item_that_lost_the_others(spark):
+    items = benchmark(spark, [(1, f"{QUESTION}\n{prose('answer', 20)}\nTrue or false?")])
+    docs = documents(spark, [(1, f"{QUESTION}\nTrue or false?"), (2, "True or false?")])
+    assert rows_of(decontaminate(docs, items), "doc_id") == [(1,), (2,)]
+    assert rows_of(decontaminate(docs, with_long_lines(items)), "doc_id") == [(2,)]
+
+
 def test_odd_documents_and_items(spark, odd_docs):
     rows = [(None, LONG_TEXT[-200:]), (1, None), (2, ""), (3, "?!"), (4, prose("repeated", 20))]
     items = with_clashing_columns(benchmark(spark, rows))

@@ -21,6 +21,9 @@ from wardhouse.sources.scratch import iterate
 
 ERROR_RATE = 0.1
 
+# A line with this many letters and digits is enough to tell that an item was quoted.
+TELLING_CHARS = 40
+
 # One automaton holds at most about this much benchmark text, and takes some 50 bytes a character.
 AUTOMATON_CHARS = 1 << 22
 
@@ -75,6 +78,16 @@ def decontaminate(
     return found.where(F.size(column) == 0).drop(column)
 
 
+def with_long_lines(benchmark: DataFrame, min_chars: int = TELLING_CHARS) -> DataFrame:
+    """The items and, under the same ids, those of their lines that are too long for a coincidence.
+
+    Search for these where documents may have lost some lines of an item, as after deduplication.
+    """
+    lines = benchmark.select("item_id", F.explode(F.split("text", "\n")).alias("text"))
+    telling = F.regexp_count("text", F.lit(r"[\p{L}\p{N}]")) >= min_chars
+    return benchmark.select("item_id", "text").union(lines.where(telling))
+
+
 def least_distance(pattern: str, text: str) -> int:
     """The least edit distance between a non-empty ``pattern`` and any stretch of ``text``.
 
