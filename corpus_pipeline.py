@@ -10,7 +10,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardhouse.llm.decontamination import decontaminate
+from wardhouse.llm.decontamination import decontaminate, with_long_lines
 from wardhouse.llm.frames import free_name
 from wardhouse.llm.jaccard_join import drop_near_duplicates
 from wardhouse.llm.jobs import END_ID, PACKING_TOKENIZER, read_table
@@ -53,8 +53,11 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Null and empty texts hold none."""
-    return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold a benchmark item. Null and empty texts hold none.
+
+    Line deduplication may have taken part of a quoted item, so one long line of it is enough.
+    """
+    return decontaminate(docs, with_long_lines(read_table(spark, sf_dir, "benchmark")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
