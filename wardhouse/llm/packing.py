@@ -23,9 +23,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from wardhouse.llm.arrays import chunks
-from wardhouse.llm.frames import text_or_empty
+from wardhouse.llm.frames import broadcast, text_or_empty, working_space
 from wardhouse.llm.tokens import ID_TYPE, Encoder, tokenizer_file
-from wardhouse.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 2048
 
@@ -66,13 +65,13 @@ def pack_documents(
     schema = StructType(
         [StructField("doc_id", texts.schema[0].dataType), *StructType.fromDDL(_PACKED)]
     )
-    definition = docs.sparkSession.sparkContext.broadcast(
-        tokenizer_file(tokenizer).read_text(encoding="utf-8")
-    )
-    cut = partial(_cut_documents, definition, end_id, sequence_tokens)
+    # A worker unpacks a broadcast once, so the words that it learns serve its later tasks too.
+    encoder = broadcast(docs.sparkSession, Encoder(tokenizer_file(tokenizer).read_text("utf-8")))
+    cut = partial(_cut_documents, encoder, end_id, sequence_tokens)
     pack = partial(_pack, to_arrow_schema(schema), sequence_tokens, batch_size)
 
-    packed = materialize(texts.mapInArrow(lambda batches: pack(0, cut(batches)), schema))
+    with working_space(docs.sparkSession) as keep:
+        packed = keep(texts.mapInArrow(lambda batches: pack(0, cut(batches)), schema))
     loose = packed.where(F.col("gap") > 0).select("doc_id", "piece", "start", "ids", "sequence_id")
     mixing = F.xxhash64("sequence_id")
     repacked = (
@@ -109,13 +108,11 @@ def sum_of_squares(lengths: Sequence[int], capacity: int) -> list[list[int]]:
 
 
 def _cut_documents(
-    definition: Broadcast, end_id: int, capacity: int, batches: Iterator[pa.RecordBatch]
+    encoder: Broadcast, end_id: int, capacity: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[_Piece]:
-    encoder, width = None, ID_TYPE.itemsize
-    end = np.array(end_id, ID_TYPE).tobytes()
+    end, width = np.array(end_id, ID_TYPE).tobytes(), ID_TYPE.itemsize
     for chunk in chunks(batches, _TEXT_BYTES):
-        encoder = encoder or Encoder(definition.value)
-        for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encoder.encode(chunk["text"])):
+        for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encoder.value.encode(chunk["text"])):
             ids += end
             for piece, start in enumerate(range(0, len(ids) // width, capacity)):
                 yield doc_id, piece, start, ids[start * width : (start + capacity) * width]
