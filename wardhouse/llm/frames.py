@@ -17,7 +17,12 @@ from wardhouse.sources.scratch import scratch_scope
 # A stored table of decisions up to this size is broadcast, so that the texts stay where they are.
 BROADCAST_BYTES = 8 << 20
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WORKING_SETTINGS = {
+    # Once a step is stored, the shuffle files that led to it are never read again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the JVM and the Python worker hold each batch outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def text_or_empty(text: Column | str = "text") -> Column:
@@ -53,14 +58,16 @@ def broadcast(spark: SparkSession, value: object) -> Broadcast:
 
 @contextmanager
 def working_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A scratch scope in which each stored step also frees the shuffle files that led to it."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    """A scratch scope, during which the session has settings that save disk and memory."""
+    before = {key: spark.conf.get(key) for key in _WORKING_SETTINGS}
     try:
+        for key, value in _WORKING_SETTINGS.items():
+            spark.conf.set(key, value)
         with scratch_scope(spark) as keep:
             yield keep
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def free_name(rows: DataFrame, name: str) -> str:

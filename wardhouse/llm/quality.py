@@ -16,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.llm.frames import over_texts
+from wardhouse.llm.frames import over_texts, working_space
 from wardhouse.llm.text_statistics import STATISTICS, text_statistics
 from wardhouse.operators.joins import lookup
+from wardhouse.sources.scratch import materialize
 
 POOLING = 0.5
 SHRINKAGE = 0.1
@@ -103,15 +104,13 @@ def fit_quality_model(
         raise ValueError("pooling lies from 0 to 1, and shrinkage above 0 and up to 1")
     labels = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct()
     described = docs.select("doc_id", over_texts(_as_lists, "array<double>").alias("statistics"))
-    sums = (
-        lookup(described, labels, "doc_id")
-        .mapInArrow(_moments, "place long, total double")
-        .groupBy("place")
-        .sum("total")
-    )
     moments = np.zeros((2, _SIDE, _SIDE))
-    for place, total in sums.collect():
-        moments.flat[place] = total
+    with working_space(docs.sparkSession):
+        # Unless these are stored, one task runs two Python steps and starts a worker for each.
+        examples = materialize(lookup(described, labels, "doc_id"))
+        sums = examples.mapInArrow(_moments, "place long, total double")
+        for place, total in sums.groupBy("place").sum("total").collect():
+            moments.flat[place] = total
     return QualityModel.from_moments(moments, pooling, shrinkage)
 
 
