@@ -43,7 +43,7 @@ def test_facts_hold_their_measures(small_star):
         (10, 0, 0, 0, 0, 2, False),
     ]
     assert column_by(small_star, "rejected_encounters", "encounter_id", "reasons") == {
-        8: ["provider", "specialty"],
+        8: ["specialty"],
         9: ["department"],
     }
 

@@ -27,19 +27,18 @@ from wardhouse.sources.warehouse import Draft
 class Dimension:
     """How a source table becomes a dimension.
 
-    A row is loaded if none of the columns that the dimension copies is null, nor any of
-    ``also_required``. Text is copied exactly.
+    A row is loaded if none of the columns that the dimension copies is null. Text is copied
+    exactly.
     """
 
     table: Table
     origin: Table
     derived: Callable[[], dict[str, Column]] = dict
-    also_required: tuple[str, ...] = ()
 
     def screen(self, source: Source) -> DataFrame:
         """The source rows, with the reasons why they cannot be loaded."""
         copied = [name for name in self.origin.columns if name in self.table.columns]
-        return screen(source[self.origin.name], null_faults([*copied, *self.also_required]))
+        return screen(source[self.origin.name], null_faults(copied))
 
     def members(self, source: Source) -> DataFrame:
         """The dimension's rows, without surrogate keys."""
