@@ -59,8 +59,14 @@ def runs(ordered: np.ndarray) -> Iterator[slice]:
 
 
 def text_slices(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Stretches of whole texts that start within the same ``limit`` bytes."""
-    return runs(bounds_of(pc.binary_length(texts).to_numpy() + 1)[:-1] // limit)
+    """Stretches of whole texts that start within the same ``limit`` bytes.
+
+    After the last, freed memory goes back to the system. A worker outlives its task, and its
+    allocators would otherwise hold on to the most that any task has needed.
+    """
+    yield from runs(bounds_of(pc.binary_length(texts).to_numpy() + 1)[:-1] // limit)
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:

@@ -17,11 +17,16 @@ from wardhouse.sources.scratch import scratch_scope
 # A stored table of decisions up to this size is broadcast, so that the texts stay where they are.
 BROADCAST_BYTES = 8 << 20
 
-_WORKING_SETTINGS = {
-    # Once a step is stored, the shuffle files that led to it are never read again.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # Both the JVM and the Python worker hold each batch outside the heap.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+# Spark's batch sizes suit short rows. Both the JVM and a Python worker hold each Arrow batch
+# outside the heap.
+SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
+
+# Once a step is stored, the shuffle files that led to it are never read again.
+_WORKING_SETTINGS = SMALL_BATCHES | {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"
 }
 
 

@@ -29,10 +29,10 @@ from wardhouse.llm.tokens import ID_TYPE, Encoder, tokenizer_file
 SEQUENCE_TOKENS = 2048
 
 # A batch holds as many pieces as would have this many tokens if all were of full length.
-BATCH_TOKENS = 1 << 24
+BATCH_TOKENS = 1 << 23
 
-_TEXT_BYTES = 1 << 21
-_ROWS_PER_OUTPUT = 512
+_TEXT_BYTES = 1 << 20
+_ROWS_PER_OUTPUT = 256
 
 # doc_id, piece, start and ids.
 _Piece = tuple[object, int, int, bytes]

@@ -14,7 +14,7 @@ from wardhouse.llm.arrays import WHITESPACE, bounds_of, flat_bytes, numbered_par
 # Ids are stored as unsigned little-endian integers of 32 bits.
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 1 << 19
+_REMEMBERED_WORDS = 1 << 18
 _WORDS_PER_CALL = 128
 
 
