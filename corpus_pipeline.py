@@ -6,12 +6,14 @@ documents that the one before it kept, and that folder. All but the last keep th
 """
 
 import argparse
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.llm.decontamination import decontaminate, with_long_lines
-from wardhouse.llm.frames import free_name
+from wardhouse.llm.frames import SMALL_BATCHES, free_name
 from wardhouse.llm.jaccard_join import drop_near_duplicates
 from wardhouse.llm.jobs import END_ID, PACKING_TOKENIZER, read_table
 from wardhouse.llm.line_dedup import dedup_lines, is_blank
@@ -20,7 +22,22 @@ from wardhouse.llm.quality import fit_quality_model
 from wardhouse.session import build_session
 from wardhouse.sources.scratch import iterate
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """A stage's result is computed after it returns, so these settings stay with the session."""
+
+    @wraps(stage)
+    def configured(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        for key, value in SMALL_BATCHES.items():
+            spark.conf.set(key, value)
+        return stage(spark, docs, sf_dir)
+
+    return configured
+
+
+@_in_small_batches
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier, fitted to the labelled documents, rejects.
 
@@ -29,6 +46,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return fit_quality_model(docs, read_table(spark, sf_dir, "labels")).accepted(docs)
 
 
+@_in_small_batches
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group of similar lines, and drop the documents that this leaves blank.
 
@@ -44,6 +62,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return kept.drop(removed)
 
 
+@_in_small_batches
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group of documents that share 80% of their five-word shingles.
 
@@ -52,6 +71,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return drop_near_duplicates(docs)
 
 
+@_in_small_batches
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item. Null and empty texts hold none.
 
@@ -60,6 +80,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return decontaminate(docs, with_long_lines(read_table(spark, sf_dir, "benchmark")))
 
 
+@_in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row and place its pieces in sequences. A null text is just the end token."""
     return pack_documents(docs, PACKING_TOKENIZER, END_ID)
