@@ -203,7 +203,8 @@ def test_merged_patients_keep_their_facts_past_and_future(
     loaded = warehouse.current()
     merge_duplicate_patients(spark, source, warehouse.root)
     assert warehouse.current().stored[FACT.name] == loaded.stored[FACT.name]
-    assert column_by(warehouse.current(), "merged_patients", "patient_id", "survivor_id") == {4: 2}
+    merges = column_by(warehouse.current(), "merged_patients", "patient_id", "survivor_id")
+    assert merges == {0: 2, 4: 2}
     with pytest.raises(IntegrityError, match="patient_key"), checked_draft(warehouse) as draft:
         draft.replace(FACT, before[FACT.name])
 
