@@ -50,13 +50,25 @@ def test_the_cascade_is_exact_on_its_universe_and_small(spark):
     assert sum(level.words.nbytes for level in cascade.levels) < 2 * len(listed)
 
 
+def test_a_list_too_long_for_one_cascade_gives_the_same_verdicts(spark):
+    hosts = [f"site{number}.example" for number in range(400)]
+    entries = {*hosts[::4], *(f"{host}/a" for host in hosts[::5])}
+    urls = {f"http://{host}/a": (f"{host}/a", host) for host in hosts} | {None: ()}
+    pages = with_clashing_columns(strings(spark, urls))
+    judged = judge_urls(pages, strings(spark, entries), max_bytes=512)
+    assert dict(rows_of(judged, "url", "listed_as")) == {
+        url: next(filter(entries.__contains__, keys), None) for url, keys in urls.items()
+    }
+    assert judged.inputFiles() and judged.count() == len(urls)
+
+
 def test_no_pages_or_no_list(spark):
     assert judge_urls(strings(spark, []), strings(spark, BLOCKLIST), RULES).isEmpty()
     unlisted = judge_urls(strings(spark, JUDGED), strings(spark, []))
     assert set(rows_of(unlisted, "verdict")) == {(ALLOW,)}
 
 
-def test_an_oversized_list_and_a_malformed_rule_are_refused(spark):
+def test_a_bound_that_no_filter_meets_and_a_malformed_rule_are_refused(spark):
     pages, blocklist = strings(spark, JUDGED), strings(spark, BLOCKLIST)
     with pytest.raises(ValueError, match="more than 4 bytes"):
         judge_urls(pages, blocklist, max_bytes=4)

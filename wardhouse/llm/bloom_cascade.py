@@ -19,11 +19,14 @@ from pyspark.sql import functions as F
 
 from wardhouse.llm.arrays import as_lists, bounds_of, hash_strings, mix, totals
 from wardhouse.llm.frames import broadcast, over_texts, text_or_empty, working_space
-from wardhouse.sources.scratch import materialize
+from wardhouse.sources.scratch import iterate, materialize
 
-# Enough for some sixty million listed keys in a universe of a hundred billion.
+# No larger cascade is broadcast.
 MAX_BYTES = 1 << 28
 
+# All levels together need less than this, even if the universe is a billion times the list.
+_BYTES_PER_LISTED_KEY = 8
+
 # Each hash halves a level's mistakes. With fewer than this, there would be many levels to build.
 _LEAST_HASHES = 4
 
@@ -74,6 +77,29 @@ class BloomCascade:
         return F.arrow_udf(listed, "array<string>")(keys)
 
 
+def with_listed_keys(
+    rows: DataFrame, keys: Column, listed: DataFrame, column: str, max_bytes: int = MAX_BYTES
+) -> DataFrame:
+    """Add ``column``: those of each row's array of ``keys`` that are ``listed``, in their order.
+
+    A list that is too long for one cascade of ``max_bytes`` is dealt by hash into parts that are
+    not. Each part takes its own pass over the rows, so a task needs one cascade at a time.
+    """
+    listed, universe = _keys(listed), rows.select(F.explode(keys))
+    parts = max(math.ceil(listed.distinct().count() * _BYTES_PER_LISTED_KEY / max_bytes), 1)
+    part_of_key = F.pmod(F.xxhash64("key"), F.lit(parts))
+    waiting = [listed.where(part_of_key == part) for part in range(parts)]
+
+    def in_next_part() -> Column:
+        return build_cascade(waiting.pop(), universe, max_bytes).members(rows.sparkSession, keys)
+
+    def with_next_part(marked: DataFrame) -> DataFrame:
+        return marked.withColumn(column, F.array_intersect(keys, F.concat(column, in_next_part())))
+
+    marked = rows.withColumn(column, in_next_part())
+    return iterate(marked, with_next_part, until=lambda _: not waiting) if waiting else marked
+
+
 def build_cascade(
     listed: DataFrame, universe: DataFrame, max_bytes: int = MAX_BYTES
 ) -> BloomCascade:
@@ -81,7 +107,7 @@ def build_cascade(
 
     The universe is scanned twice and never shuffled. Only the keys that pass the first level are,
     to tell the listed from the mistaken. Each level's size is checked before it is built, and a
-    list that needs more than ``max_bytes`` raises ``ValueError``: apply it in parts.
+    list that needs more than ``max_bytes`` raises ``ValueError``.
     """
     levels: list[BloomFilter] = []
     with working_space(listed.sparkSession):

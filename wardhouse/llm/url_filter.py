@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.llm.bloom_cascade import MAX_BYTES, build_cascade
+from wardhouse.llm.bloom_cascade import MAX_BYTES, with_listed_keys
 from wardhouse.llm.frames import text_or_empty
 
 ALLOW, BLOCK = "allow", "block"
@@ -39,6 +39,7 @@ def judge_urls(
     Without a rule, a page is blocked if ``blocklist``, a table of one string column, has its
     domain, a parent domain, or its domain and whole path. Domains are listed in lower case, and
     match whatever user, port or final dot the host has. ``listed_as`` is the most specific entry.
+    The list may have any length: ``max_bytes`` only bounds how much of it one pass applies.
 
     A null URL, or one without ``://``, has an empty host and path and is allowed. Null and repeated
     entries are ignored, and repeated pages each get their verdict. All other columns pass through.
@@ -54,16 +55,13 @@ def judge_urls(
             "path": F.regexp_extract(url, _HOST_AND_PATH, 2),
         }
     )
-    cascade = build_cascade(blocklist, parsed.select(F.explode(_lookup_keys())), max_bytes)
+    marked = with_listed_keys(parsed, _lookup_keys(), blocklist, "listed_as", max_bytes)
     blocking = [rule for rule, verdict in rules.items() if verdict == BLOCK]
     blocked = F.when(F.isnull("rule"), F.isnotnull("listed_as")).otherwise(
         F.col("rule").isin(blocking)
     )
-    return parsed.withColumns(
-        {
-            "rule": _deciding_rule(rules),
-            "listed_as": F.get(cascade.members(pages.sparkSession, _lookup_keys()), 0),
-        }
+    return marked.withColumns(
+        {"rule": _deciding_rule(rules), "listed_as": F.get("listed_as", 0)}
     ).withColumn("verdict", F.when(blocked, BLOCK).otherwise(ALLOW))
 
 
