@@ -1,11 +1,10 @@
 """Find personal data and credentials in a text.
 
-Structured values are found by their form. A person is found by a title, or by a known given name
-before a capitalised word; those names are then also found where they stand alone in that text.
+Structured values are found by their form, and people by the cues of :mod:`wardhouse.llm.names`.
 """
 
-import re
 from collections.abc import Iterator
+from ipaddress import AddressValueError, IPv6Address
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -13,42 +12,10 @@ import pyarrow.compute as pc
 import regex
 
 from wardhouse.llm.arrays import bounds_of
-
-FEMALE_NAME, MALE_NAME, GIVEN_NAME, FAMILY_NAME = NAME_KINDS = (
-    "female_name",
-    "male_name",
-    "given_name",
-    "family_name",
-)
-
-# Common given names that are rarely ordinary words, in Latin, Cyrillic and Greek script.
-_FEMALE_NAMES = """
-    aisha alice ana anna barbara camille carmen claire elena elizabeth emily emma fatima hannah
-    isabel jane jennifer jessica julia laura linda lucía margaret maria marie mary maría monika
-    nathalie olivia patricia priya sabine sarah sofia sophie susan ursula
-    анна екатерина елена ирина мария наталья ольга светлана татьяна
-    αικατερίνη ελένη μαρία σοφία
-"""
-_MALE_NAMES = """
-    ahmed andreas antonio bob carlos charles daniel david françois george hans jacques james javier
-    john joseph josé juan klaus luis michael miguel mohammed nicolas paul peter pierre rahul richard
-    robert stefan thomas william wolfgang
-    александр алексей андрей владимир дмитрий иван михаил николай сергей
-    γεώργιος δημήτριος ιωάννης νικόλαος
-"""
-GIVEN_NAMES = dict.fromkeys(_FEMALE_NAMES.split(), FEMALE_NAME) | dict.fromkeys(
-    _MALE_NAMES.split(), MALE_NAME
-)
-
-# Forms of address, and the kind of given name that follows each.
-_TITLES = {
-    **dict.fromkeys(("Frau", "Madame", "Miss", "Mme", "Mrs", "Ms", "Señora", "Sra"), FEMALE_NAME),
-    **dict.fromkeys(("Herr", "Monsieur", "Mr", "Señor", "Sir"), MALE_NAME),
-    **dict.fromkeys(("Dr", "Prof"), GIVEN_NAME),
-}
+from wardhouse.llm.names import NAME_HINT, NAME_KINDS, Found, cued_names, repeated_names
 
 # Kinds whose mentions are one value however they are punctuated.
-GROUPED_KINDS = ("iban", "card", "ssn", "phone")
+GROUPED_KINDS = ("iban", "card", "ssn", "phone", "mac_address")
 
 # Each group is named for its kind, and leaves out what is to stay: a label, prefix or country code.
 _STRUCTURED = regex.compile(
@@ -61,6 +28,9 @@ _STRUCTURED = regex.compile(
         (?: AKIA | gh[opsu]_ | [sp]k_(?:live|test)_ | sk- | xox[abp]- )
             (?P<secret> (?=[\w-]{0,64}[\dA-Z]) [\w-]{16,}+ )
       | (?<![0-9]\.) (?P<ip_address> OCTET (?:\. OCTET){3} ) (?!\.[0-9])
+      | (?<!\b HEX{2} [:-]) (?P<mac_address> HEX{2} (?: (?: : HEX{2} ){5} | (?: - HEX{2} ){5} ) )
+            (?![:-] HEX)
+      | (?<!\b HEX{1,4} ::?) (?P<ipv6_address> HEX{4} (?: ::? HEX{1,4} ){2,7} ) (?![:.] HEX)
       | (?P<iban> [A-Z]{2} [0-9]{2} (?:\ ?[A-Z0-9]{4}){2,7} (?:\ ?[A-Z0-9]{1,3})? )
       | (?: \+?1 [\ .-]? )?
             (?P<phone> (?: \([0-9]{3}\) \ ? | [0-9]{3} [\ .-] ) [0-9]{3} [.-] [0-9]{4} )
@@ -70,21 +40,14 @@ _STRUCTURED = regex.compile(
             [0-9]{13,19} | [0-9]{4} (?:[\ -][0-9]{4}){3} | [0-9]{4} [\ -] [0-9]{6} [\ -] [0-9]{5} )
       | (?P<ssn> [0-9]{3} - [0-9]{2} - [0-9]{4} )
     ) (?!\w)
-    """.replace("OCTET", "(?: 25[0-5] | 2[0-4][0-9] | [01]?[0-9]?[0-9] )"),
+    """.replace("OCTET", "(?: 25[0-5] | 2[0-4][0-9] | [01]?[0-9]?[0-9] )").replace(
+        "HEX", "[0-9A-Fa-f]"
+    ),
     regex.VERBOSE,
 )
 
-_NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?\b"
-_TITLE = "|".join(_TITLES)
-_GIVEN = "|".join(name.capitalize() for name in GIVEN_NAMES)
-_PERSON = regex.compile(
-    rf"\b(?:(?P<title>{_TITLE})\.? (?:(?!(?:{_TITLE})\b)(?P<given>{_NAME}) )?|(?P<given>{_GIVEN}) )"
-    rf"(?:(?P<given>{_GIVEN}) |\p{{Lu}}\. )*(?!(?:{_TITLE})\b)(?P<family>{_NAME})"
-)
-_WORD = re.compile(r"\w+(?:-\w+|['’]\w{3,})?")
-
 # Every line with an entity matches this, which a fast automaton can test.
-_HINT = rf"""[0-9@]|[:=] *["']|AKIA|[_-]|(?:{_TITLE}|{_GIVEN})\.? """
+_HINT = rf"""[0-9@]|[:=] *["']|AKIA|[_-]|:[A-Fa-f]*:|{NAME_HINT}"""
 
 
 class Mention(NamedTuple):
@@ -108,7 +71,7 @@ def find_mentions(texts: pa.Array) -> list[list[Mention]]:
         shift = int(line_starts[number] - text_starts[text])
         mentions[text].extend(
             Mention(start + shift, end + shift, kind, _value(kind, line[start:end]))
-            for kind, (start, end) in (*_structured(line), *_people(line))
+            for kind, (start, end) in (*_structured(line), *cued_names(line))
         )
     return [
         _without_overlaps(found + _lone_names(text, found)) for text, found in zip(texts, mentions)
@@ -122,35 +85,42 @@ def iban_remainder(value: str) -> int:
 
 def _value(kind: str, spelling: str) -> str:
     if kind in GROUPED_KINDS:
-        return "".join(filter(str.isalnum, spelling))
+        return "".join(filter(str.isalnum, spelling)).upper()
+    if kind == "ipv6_address":
+        return IPv6Address(spelling).exploded
     return spelling if kind == "secret" else spelling.lower()
 
 
-def _structured(line: str) -> Iterator[tuple[str, tuple[int, int]]]:
+def _is_valid(kind: str, spelling: str) -> bool:
+    try:
+        value = _value(kind, spelling)
+    except AddressValueError:
+        return False
+    if kind == "ipv6_address":
+        # Addresses that start so are reserved, and name no machine of their own.
+        return not value.startswith("00")
+    return kind != "iban" or iban_remainder(value) == 1
+
+
+def _structured(line: str) -> Iterator[Found]:
     position = 0
     while match := _STRUCTURED.search(line, position):
         kind = match.lastgroup
-        if kind == "iban" and iban_remainder(_value(kind, match[kind])) != 1:
-            position = match.start() + 1
-        else:
+        if _is_valid(kind, match[kind]):
             position = match.end()
             yield kind, match.span(kind)
-
-
-def _people(line: str) -> Iterator[tuple[str, tuple[int, int]]]:
-    for match in _PERSON.finditer(line):
-        for name, span in zip(match.captures("given"), match.spans("given")):
-            yield GIVEN_NAMES.get(name.lower()) or _TITLES[match["title"]], span
-        yield FAMILY_NAME, match.span("family")
+        else:
+            position = match.start() + 1
 
 
 def _lone_names(text: pa.Scalar, found: list[Mention]) -> list[Mention]:
-    names = {mention.value: mention.kind for mention in found if mention.kind in NAME_KINDS}
-    words = _WORD.finditer(text.as_py()) if names else ()
+    kinds = {mention.value: mention.kind for mention in found if mention.kind in NAME_KINDS}
+    if not kinds:
+        return []
+    whole = text.as_py()
     return [
-        Mention(*word.span(), names[value], value)
-        for word in words
-        if word[0][0].isupper() and (value := word[0].lower()) in names
+        Mention(start, end, kind, _value(kind, whole[start:end]))
+        for kind, (start, end) in repeated_names(whole, kinds)
     ]
 
 

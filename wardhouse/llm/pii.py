@@ -2,8 +2,8 @@
 
 An entity's stand-in follows from a secret key, so all its mentions in the corpus get the same
 one without being looked up. Stand-ins are checked against each other and against every real
-value found. The few entities whose first one collides try again, and only those exceptions are
-joined back to the documents.
+value found. The few entities whose first one collides try again. Only those exceptions, and names
+whose gender shows elsewhere in the corpus, are joined back to the documents.
 """
 
 from collections.abc import Iterator
@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from wardhouse.llm.arrays import text_slices
 from wardhouse.llm.entities import Mention, find_mentions
 from wardhouse.llm.frames import free_name, join_stored, over_texts, text_or_empty, working_space
+from wardhouse.llm.names import FEMALE_NAME, GIVEN_NAME, MALE_NAME
 from wardhouse.llm.surrogates import invent, respell
 from wardhouse.operators.frames import union_all
 from wardhouse.operators.joins import lookup
@@ -32,11 +33,14 @@ _REWRITTEN = pa.struct({"text": pa.string(), "entities": _SPANS})
 def replace_personal_data(docs: DataFrame, key: bytes | None = None) -> DataFrame:
     """Rewrite ``text`` with stand-ins, whose ``kind``, ``start`` and ``end`` go in ``entities``.
 
-    Names, e-mail and IPv4 addresses, telephone, card, account and social security numbers, and
+    Names, e-mail, IP and MAC addresses, telephone, card, account and social security numbers, and
     secrets are replaced. All mentions of an entity get one stand-in, spelled in the way of each.
     No two entities share one, and none equals a real value of the corpus. Positions count code
     points of the new text from 0, and the end is not included.
 
+    A given name that shows no gender, as after "Dr.", takes the one that most texts give it, and
+    the female one on a tie.
+
     Keep ``key`` secret, since it lets its holder test guesses. Without one, the key is a digest of
     all values found: the result is repeatable, but changes with the corpus and is only as hard
     to guess as those values are together. If a number format runs out of free values, the job
@@ -48,13 +52,16 @@ def replace_personal_data(docs: DataFrame, key: bytes | None = None) -> DataFram
     """
     with working_space(docs.sparkSession) as keep:
         found = over_texts(_distinct_values, from_arrow_type(_VALUES))
-        mentions = materialize(docs.select(F.xxhash64("text").alias("text_hash"), F.inline(found)))
+        mentions = _with_shown_genders(
+            materialize(docs.select(F.xxhash64("text").alias("text_hash"), F.inline(found)))
+        )
         entities = materialize(mentions.select("kind", "value").distinct())
         key = key or _digest(entities)
         exceptions = keep(
-            lookup(mentions, _later_attempts(entities, key), ["kind", "value"])
+            lookup(mentions, _later_attempts(entities, key), ["kind", "value"], "left")
+            .where("attempt IS NOT NULL OR kind <> found_as")
             .groupBy("text_hash")
-            .agg(F.collect_set(F.struct("kind", "value", "attempt")).alias("attempts"))
+            .agg(F.collect_set(F.struct("found_as", "value", "kind", "attempt")))
         )
     work = free_name(docs, "work")
     rewrite = F.arrow_udf(_rewriter(key), from_arrow_type(_REWRITTEN))
@@ -73,6 +80,19 @@ def _distinct_values(texts: pa.Array) -> pa.Array:
     return pa.array(values, _VALUES)
 
 
+def _with_shown_genders(mentions: DataFrame) -> DataFrame:
+    """Keep each ``kind`` as ``found_as``, and settle that of given names without a gender."""
+    genders = (
+        mentions.where(F.col("kind").isin(FEMALE_NAME, MALE_NAME))
+        .groupBy("value")
+        .agg(F.mode("kind", deterministic=True).alias("shown"))
+    )
+    shown = F.when(F.col("kind") == GIVEN_NAME, F.col("shown"))
+    return lookup(mentions, genders, "value", "left").withColumns(
+        {"found_as": F.col("kind"), "kind": F.coalesce(shown, "kind")}
+    )
+
+
 def _digest(entities: DataFrame) -> bytes:
     """240 bits that depend on every value and not on their order."""
     digest = F.sha2(F.concat_ws("\n", "kind", "value"), 256)
@@ -132,11 +152,14 @@ def _rewritten(
     if not mentions:
         return None, []
     original = text.as_py()
-    attempts = {(row["kind"], row["value"]): row["attempt"] for row in exceptions or ()}
+    redrawn = {
+        (row["found_as"], row["value"]): (row["kind"], row["attempt"] or 0)
+        for row in exceptions or ()
+    }
     parts, spans, copied, shift = [], [], 0, 0
-    for start, end, kind, value in mentions:
-        stand_in = invent(key, kind, value, attempts.get((kind, value), 0))
-        spelled = respell(stand_in, kind, original[start:end])
+    for start, end, found_as, value in mentions:
+        kind, attempt = redrawn.get((found_as, value), (found_as, 0))
+        spelled = respell(invent(key, kind, value, attempt), kind, original[start:end])
         parts += original[copied:start], spelled
         spans.append((kind, start + shift, start + shift + len(spelled)))
         copied, shift = end, shift + len(spelled) - (end - start)

@@ -6,19 +6,14 @@ one is found even when all values of the exact form are taken.
 """
 
 import hmac
+import re
 import string
 import unicodedata
 from collections.abc import Sequence
 from itertools import count
 
-from wardhouse.llm.entities import (
-    FAMILY_NAME,
-    FEMALE_NAME,
-    GROUPED_KINDS,
-    MALE_NAME,
-    NAME_KINDS,
-    iban_remainder,
-)
+from wardhouse.llm.entities import GROUPED_KINDS, iban_remainder
+from wardhouse.llm.names import FAMILY_NAME, FEMALE_NAME, MALE_NAME, NAME_KINDS
 
 _ATTEMPTS_PER_FORM = 3
 
@@ -42,6 +37,12 @@ _FAMILY_ENDINGS = (
     *("ski", "ов", "ев", "ин", "ский", "ος", "ης", "ας"),
 )
 
+# For scripts with a character per syllable: those of women's, men's and family names.
+_NAME_CHARACTERS = {
+    "CJK": ("芳娜敏静娟霞秀玲婷雪琳美", "强磊勇杰涛明超平峰浩健太", "宋唐曹彭曾田董袁潘杜程魏"),
+    "HANGUL": ("미숙희은혜경아윤린연나예", "준호철훈석태혁우동규재범", "오한신권황안송류홍문배백"),
+}
+
 
 class _Draws:
     """Choices that only the holder of the key can repeat."""
@@ -72,14 +73,19 @@ def invent(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         return _same_shape(draws, value + "0" * slack, letters=6 if hexadecimal else 26)
     if kind == "ip_address":
         return ".".join(str(draws.choice(_octets(part, slack))) for part in value.split("."))
+    if kind == "ipv6_address":
+        return ":".join(f"{draws.choice(_hextets(part)):04x}" for part in value.split(":"))
     return _NUMBERS[kind](draws, value)
 
 
 def respell(stand_in: str, kind: str, spelling: str) -> str:
     """The stand-in, punctuated and capitalised as one mention of the original is."""
     if kind in GROUPED_KINDS:
-        chars = iter(stand_in)
+        chars = iter(stand_in.lower() if spelling.islower() else stand_in)
         return "".join(next(chars) if char.isalnum() else char for char in spelling)
+    if kind == "ipv6_address":
+        groups = iter(re.findall(r"[^:0]\w*", stand_in.upper() if spelling.isupper() else stand_in))
+        return re.sub(r"[^:0]\w*", lambda _: next(groups), spelling)
     if kind in NAME_KINDS:
         return stand_in.upper() if spelling.isupper() else stand_in.title()
     capitals = {place for place, char in enumerate(spelling) if char.isupper()}
@@ -122,6 +128,10 @@ def _name(draws: _Draws, kind: str, value: str, slack: int) -> str:
     script = _script(value[0])
     if "-" in value:
         return "-".join(_name(draws, kind, part, slack) for part in value.split("-"))
+    if script in _NAME_CHARACTERS:
+        female, male, family = _NAME_CHARACTERS[script]
+        chars = {FEMALE_NAME: female, MALE_NAME: male, FAMILY_NAME: family}.get(kind, female + male)
+        return "".join(draws.choice(chars) for _ in range(len(value) + slack))
     if script not in _SOUNDS:
         return _same_shape(draws, value + value[-1] * slack)
     if kind == FAMILY_NAME:
@@ -139,6 +149,17 @@ def _octets(part: str, slack: int) -> range:
     return range(256) if slack else (range(1, 10), range(10, 100), range(100, 255))[len(part) - 1]
 
 
+def _hextets(part: str) -> range:
+    """The values that are written with as many digits. Zero stays, since it may be left out."""
+    digits = len(part.lstrip("0"))
+    return range(16**digits // 16, 16**digits)
+
+
+def _mac(draws: _Draws, value: str) -> str:
+    """Of the same maker, which the first half names."""
+    return value[:6] + "".join(draws.choice("0123456789ABCDEF") for _ in value[6:])
+
+
 def _card(draws: _Draws, value: str) -> str:
     """Of the same network, and passing the Luhn check just if the original does."""
     body = value[0] + _same_shape(draws, value[1:-1])
@@ -155,4 +176,4 @@ def _dialled(draws: _Draws, value: str) -> str:
     return draws.choice("2345678") + _same_shape(draws, value[1:])
 
 
-_NUMBERS = {"card": _card, "iban": _iban, "phone": _dialled, "ssn": _dialled}
+_NUMBERS = {"card": _card, "iban": _iban, "phone": _dialled, "ssn": _dialled, "mac_address": _mac}
