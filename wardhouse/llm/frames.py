@@ -1,7 +1,7 @@
 """DataFrame steps that the corpus operators share."""
 
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -62,19 +62,25 @@ def broadcast(spark: SparkSession, value: object) -> Broadcast:
 
 
 @contextmanager
-def working_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A scratch scope, during which the session has settings that save disk and memory."""
-    before = {key: spark.conf.get(key) for key in _WORKING_SETTINGS}
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give the session these settings until the block ends."""
+    before = {key: spark.conf.get(key) for key in settings}
     try:
-        for key, value in _WORKING_SETTINGS.items():
+        for key, value in settings.items():
             spark.conf.set(key, value)
-        with scratch_scope(spark) as keep:
-            yield keep
+        yield
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
 
 
+@contextmanager
+def working_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A scratch scope, during which the session has settings that save disk and memory."""
+    with session_settings(spark, _WORKING_SETTINGS), scratch_scope(spark) as keep:
+        yield keep
+
+
 def free_name(rows: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``rows`` has it."""
     taken = {column.lower() for column in rows.columns}
