@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.llm.decontamination import decontaminate, with_long_lines
-from wardhouse.llm.frames import SMALL_BATCHES, free_name
+from wardhouse.llm.frames import SMALL_BATCHES, free_name, session_settings
 from wardhouse.llm.jaccard_join import drop_near_duplicates
 from wardhouse.llm.jobs import END_ID, PACKING_TOKENIZER, read_table
 from wardhouse.llm.line_dedup import dedup_lines, is_blank
@@ -102,8 +102,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     def next_stage(docs: DataFrame) -> DataFrame:
         return waiting.pop(0)(spark, docs, sf_dir)
 
-    first = next_stage(read_table(spark, sf_dir, "documents"))
-    return iterate(first, next_stage, until=lambda _: not waiting)
+    with session_settings(spark, SMALL_BATCHES):
+        first = next_stage(read_table(spark, sf_dir, "documents"))
+        return iterate(first, next_stage, until=lambda _: not waiting)
 
 
 if __name__ == "__main__":
