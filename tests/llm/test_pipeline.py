@@ -61,13 +61,16 @@ def test_each_stage_removes_its_own_kind_even_without_broadcasts(
     assert rows_of(docs.where("doc_id = 19")) == [(19, CLEAN[19], len(CLEAN[19]))]
 
 
-def test_the_sequences_hold_exactly_the_cleaned_documents(spark, corpus):
+def test_the_sequences_hold_exactly_the_cleaned_documents(spark, corpus, configure):
+    for key in frames.SMALL_BATCHES:
+        configure(key, "5000")
     tokenizer = Tokenizer.from_file(str(tokenizer_file(PACKING_TOKENIZER)))
     packed = rows_of(corpus_pipeline.run(spark, corpus), "doc_id", "ids")
     assert [(doc_id, np.frombuffer(ids, "<u4").tolist()) for doc_id, ids in packed] == [
         (doc_id, [*tokenizer.encode(text).ids, 0])
         for doc_id, text in (CLEAN | {18: TEXTS[18]}).items()
     ]
+    assert set(map(spark.conf.get, frames.SMALL_BATCHES)) == {"5000"}
 
 
 @pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES])
