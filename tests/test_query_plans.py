@@ -79,6 +79,11 @@ def test_readmissions_reduce_and_join_the_returns_once(spark, small_source, load
         assert len(re.findall("Join .*_period", plan)) == plan.count("partial_min") == 1
 
 
+def test_the_returns_are_never_broadcast(spark, small_source):
+    plan = final_plan(source.source_readmission_rate(spark, small_source))
+    assert re.findall(r"(\w+Join) .*_period", plan) == ["SortMergeJoin"]
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 def test_null_join_keys_are_dropped_at_the_scan(spark, small_source):
     plan = final_plan(source.source_monthly_revenue(spark, small_source))

@@ -50,7 +50,8 @@ def with_follow_up(
         .agg(*(of_end(name, ahead) for name in event_columns for ahead in _ENDS))
     )
     placed = rows.withColumn(_PERIOD, period_number(row_time, days))
-    joined = lookup(placed, ends, [on, _PERIOD], "left")
+    # The ends can outnumber the events, yet Spark would judge their size by the events' files.
+    joined = lookup(placed, ends.hint("merge"), [on, _PERIOD], "left")
     return joined.selectExpr(*rows.columns, *map(of_first_fitting, event_columns))
 
 
