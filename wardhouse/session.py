@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # A megabyte of compressed keys, Spark's least for a task, is some hundred thousand rows.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Streams keep state for rows that come months late, which is too much for the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
