@@ -72,7 +72,7 @@ def test_odd_documents(odd_docs):
     assert found[2:7] == [(1, 0, 1, 1), (2, 0, 2, 1), (3, 0, 3, 1), (4, 1, 4, 2), (5, 1, 4, 2)]
     assert found[-3:] == [(8, 26, 8, 1), (8, 26, 8, 2), (8, 26, 8, 2)]
     kept = drop_near_duplicates(odd_docs)
-    assert rows_of(kept) == rows_of(odd_docs.where("doc_id IS DISTINCT FROM 5"))
+    assert rows_of(kept) == rows_of(odd_docs.where("doc_id IS DISTINCT FROM 5").distinct())
 
 
 def test_no_documents(no_docs):

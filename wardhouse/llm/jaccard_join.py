@@ -64,14 +64,23 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The document with the lowest id of each of :func:`jaccard_components`, with all its columns.
 
-    A null id counts as the lowest. Rows that repeat both id and text are one document, and stay
-    or go together. Documents without words all stay.
+    A null id counts as the lowest. Of rows that repeat both id and text, any one stays, so a
+    component always leaves a single row. Documents without words all stay.
     """
     with working_space(docs.sparkSession) as keep:
         grouped = _grouped(docs, shingle_words, exact_threshold(similarity), BLOCK_WEIGHT)
-        later = grouped.where(F.col("document") != F.col("first_document"))
-        dropped = keep(later.select("document").distinct())
-    return join_stored(docs, document_key(), dropped, "left_anti")
+        surplus = keep(
+            grouped.where(F.col("documents") > 1)
+            .groupBy("document", (F.col("document") == F.col("first_document")).alias("is_first"))
+            .count()
+            .where(~F.col("is_first") | (F.col("count") > 1))
+        )
+    single = join_stored(docs, document_key(), surplus.select("document"), "left_anti")
+    repeated = surplus.where("is_first").select("document")
+    if repeated.isEmpty():
+        return single
+    copies = join_stored(docs, document_key(), repeated, "left_semi")
+    return single.union(copies.dropDuplicates(["doc_id", "text"]))
 
 
 def _grouped(docs: DataFrame, width: int, threshold: Fraction, block_weight: int) -> DataFrame:
