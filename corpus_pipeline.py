@@ -66,7 +66,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group of documents that share 80% of their five-word shingles.
 
-    Documents without words all stay. Rows that repeat both id and text stay or go together.
+    Documents without words all stay. Of rows that repeat both id and text, one stays.
     """
     return drop_near_duplicates(docs)
 
