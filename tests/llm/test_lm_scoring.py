@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -12,7 +13,7 @@ from tests.comparing import assert_matches, rows_of
 from tests.llm.corpora import ODD_DOCUMENTS, documents, prose, words_of
 from wardhouse.definitions import definition
 from wardhouse.llm.jobs import SCORING_VOCABULARY, document_likelihoods
-from wardhouse.llm.lattice import Lattice, Vocabulary
+from wardhouse.llm.lattice import BAND_BYTES, Lattice, Vocabulary
 from wardhouse.llm.lm_scoring import score_documents
 
 PIECES = ("a", "b", " ", "é", " a", "ab", "ba", "aba", " abé")
@@ -34,10 +35,13 @@ def marginal(word: str) -> float:
     return sum(weight for _, weight in weighted_paths(word))
 
 
+@pytest.mark.parametrize("band_bytes", [1, 3, BAND_BYTES])
+@pytest.mark.parametrize("copies", [1, 20])
 @settings(deadline=None, max_examples=50, database=None)
-@given(st.lists(st.text("abéc", max_size=8), min_size=1, max_size=6))
-def test_the_recursions_sum_over_every_segmentation(words):
-    lattice = Lattice(SMALL, pa.array(words))
+@given(words=st.lists(st.text("abéc", max_size=8), min_size=1, max_size=6))
+def test_the_recursions_sum_over_every_segmentation(band_bytes, copies, words):
+    words = words * copies
+    lattice = Lattice(SMALL, pa.array(words), band_bytes)
     assert np.allclose(lattice.log_probabilities(), np.log([marginal(word) for word in words]))
     expected = Counter()
     for count, word in enumerate(words, 1):
@@ -49,6 +53,25 @@ def test_the_recursions_sum_over_every_segmentation(words):
     assert np.allclose(found, [expected[piece] for piece in SMALL.pieces])
 
 
+def test_a_text_without_spaces_is_swept_whole_with_few_edges_at_a_time():
+    # No piece spans the "c", so the paths through each repeat are independent of the others.
+    unit, repeats = "ababac", 20_000
+    paths = [(path, math.prod(map(PROBABILITY.get, path))) for path in segmentations(unit.encode())]
+    total = sum(weight for _, weight in paths)
+    words = pa.array(["ab", "c" + unit * repeats])
+    tracemalloc.start()
+    lattice = Lattice(SMALL, words, band_bytes=1_000)
+    uses = dict(zip(SMALL.pieces, lattice.expected_counts(np.array([0, 1]))))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 40 * len(unit) * repeats
+    assert lattice.log_probabilities() == pytest.approx(
+        [math.log(marginal("ab")), math.log(marginal("c")) + repeats * math.log(total)]
+    )
+    per_repeat = sum(path.count(b"aba") * weight for path, weight in paths) / total
+    assert uses[b"aba"] == pytest.approx(repeats * per_repeat)
+
+
 @pytest.mark.parametrize("common_words", [0, 2, 100])
 def test_a_document_scores_the_sum_of_its_tokens(spark, common_words):
     texts = ["ABA abé\nab aba", "ba c", None]

@@ -3,19 +3,26 @@
 A word's *lattice* has a node between every two bytes and an edge for each piece that spans two
 nodes. Every path through it is a segmentation, so the forward recursion sums them all in one
 sweep (Kudo, "Subword Regularization", 2018). Many words are swept together, a byte at a time.
+
+A text without spaces is one very long word. Edges are therefore found for one *band* of depths at
+a time, and only a number per node is kept for the whole word.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import pairwise
+from math import exp, log1p
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import sentencepiece
 
-from wardhouse.llm.arrays import flat_bytes, owners, runs
+from wardhouse.llm.arrays import bounds_of, flat_bytes, owners, runs
 from wardhouse.llm.tokens import tokenizer_file
 
 # A word is spelled with a space in front. The end of a text is a byte that UTF-8 never uses.
@@ -24,6 +31,13 @@ _WORD_START, _END = b" ", b"\xff"
 # Added to each piece's expected count, so that every string keeps some probability.
 _PSEUDO_COUNT = 0.5
 
+# The first band holds all of an ordinary word, and later ones this many more bytes of each.
+BAND_BYTES = 1 << 16
+_FIRST_BAND_BYTES = 64
+
+# With fewer edges at a depth, an array operation costs more than a plain loop.
+_EDGES_PER_STEP = 16
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -79,24 +93,38 @@ class Vocabulary:
         return pd.Index(np.fromiter(nodes, np.int64)), pieces
 
 
+class _Edges(NamedTuple):
+    """A band's edges, ordered by how many bytes into its word each starts."""
+
+    words: np.ndarray
+    depths: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    pieces: np.ndarray
+    scores: np.ndarray
+
+    def turned(self) -> _Edges:
+        """The same edges, for walking from the words' ends to their starts."""
+        turned = _Edges(*(values[::-1] for values in self))
+        return turned._replace(starts=turned.ends, ends=turned.starts)
+
+
 class Lattice:
     """All segmentations of one or more words. The empty word stands for the end of a text."""
 
-    def __init__(self, vocabulary: Vocabulary, words: pa.Array) -> None:
+    def __init__(
+        self, vocabulary: Vocabulary, words: pa.Array, band_bytes: int = BAND_BYTES
+    ) -> None:
         words = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        data, bounds = flat_bytes(pa.array([_WORD_START + w if w else _END for w in words]))
-        word_of = owners(bounds)
-        starts, ends, pieces = _find_pieces(vocabulary, data, bounds[word_of + 1])
-        depths = starts - bounds[word_of[starts]]
-        order = np.argsort(depths.astype(np.min_scalar_type(depths.max())), kind="stable")
+        self._data, bounds = flat_bytes(pa.array([_WORD_START + w if w else _END for w in words]))
+        self._vocabulary, self._bounds = vocabulary, bounds
         # A word has one node more than bytes, so later words' nodes are shifted.
-        shift = word_of[starts[order]]
-        self._starts, self._ends = starts[order] + shift, ends[order] + shift
         self._first_nodes = bounds[:-1] + np.arange(len(words))
         self._last_nodes = bounds[1:] + np.arange(len(words))
-        self._words, self._pieces, self._depths = shift, pieces[order], depths[order]
-        self._scores = vocabulary.scores[self._pieces]
-        self._piece_count = len(vocabulary.pieces)
+        deepest = int(np.diff(bounds).max())
+        cuts = range(min(_FIRST_BAND_BYTES, band_bytes), deepest, band_bytes)
+        self._spans = list(pairwise([0, *cuts, deepest]))
+        self._first_band = self._band(*self._spans[0])
 
     def log_probabilities(self) -> np.ndarray:
         """The natural log of each word's marginal probability."""
@@ -104,39 +132,72 @@ class Lattice:
 
     def expected_counts(self, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is expected to be used, if the words occur so many times."""
-        forward = self._forward()
-        backward = self._sweep(self._last_nodes, self._ends, self._starts, -1)
-        through = forward[self._starts] + self._scores + backward[self._ends]
-        shares = np.exp(through - forward[self._last_nodes][self._words])
-        return np.bincount(self._pieces, shares * word_counts[self._words], self._piece_count)
+        forward, backward = self._forward(), self._origins(self._last_nodes)
+        marginals = forward[self._last_nodes]
+        uses = np.zeros(len(self._vocabulary.pieces))
+        for edges in self._bands(-1):
+            _sweep(backward, edges.turned())
+            through = forward[edges.starts] + edges.scores + backward[edges.ends]
+            shares = np.exp(through - marginals[edges.words])
+            uses += np.bincount(edges.pieces, shares * word_counts[edges.words], len(uses))
+        return uses
 
     def _forward(self) -> np.ndarray:
-        return self._sweep(self._first_nodes, self._starts, self._ends, 1)
+        """For each node, the log of the summed weights of all paths from its word's start."""
+        reached = self._origins(self._first_nodes)
+        for edges in self._bands(1):
+            _sweep(reached, edges)
+        return reached
 
-    def _sweep(
-        self, origins: np.ndarray, tails: np.ndarray, heads: np.ndarray, direction: int
-    ) -> np.ndarray:
-        """For each node, the log of the summed weights of all paths from its word's origin."""
+    def _origins(self, nodes: np.ndarray) -> np.ndarray:
         reached = np.full(self._last_nodes[-1] + 1, -np.inf)
-        reached[origins] = 0
-        tails, heads, scores = tails[::direction], heads[::direction], self._scores[::direction]
-        for edges in runs(self._depths[::direction]):
-            np.logaddexp.at(reached, heads[edges], reached[tails[edges]] + scores[edges])
+        reached[nodes] = 0
         return reached
 
-
-def _find_pieces(vocabulary: Vocabulary, data: np.ndarray, word_ends: np.ndarray) -> np.ndarray:
-    """Rows of start, end and piece for every occurrence, by walking the trie from all bytes."""
+    def _bands(self, direction: int) -> Iterator[_Edges]:
+        for low, high in self._spans[::direction]:
+            yield self._band(low, high) if low else self._first_band
+
+    def _band(self, low: int, high: int) -> _Edges:
+        """The edges that start from ``low`` to below ``high`` bytes into their word."""
+        in_band = bounds_of(np.clip(np.diff(self._bounds), low, high) - low)
+        words = owners(in_band)
+        depths = np.arange(len(words)) - in_band[words]
+        places = self._bounds[words] + low + depths
+        edges = _find_pieces(self._vocabulary, self._data, places, self._bounds[words + 1])
+        order = np.argsort(depths[edges[0]].astype(np.min_scalar_type(depths.max())), kind="stable")
+        found, ends, pieces = edges.take(order, axis=1)
+        words, scores = words[found], self._vocabulary.scores[pieces]
+        return _Edges(words, depths[found], places[found] + words, ends + words, pieces, scores)
+
+
+def _sweep(reached: np.ndarray, edges: _Edges) -> None:
+    """Add, in log space, the paths that reach each edge's start to those that reach its end."""
+    starts, ends, scores = edges.starts, edges.ends, edges.scores
+    if len(scores) > _EDGES_PER_STEP * np.ptp(edges.depths):
+        for step in runs(edges.depths):
+            np.logaddexp.at(reached, ends[step], reached[starts[step]] + scores[step])
+        return
+    nodes = memoryview(reached)
+    for start, end, score in zip(starts.tolist(), ends.tolist(), scores.tolist()):
+        new, old = nodes[start] + score, nodes[end]
+        nodes[end] = new + log1p(exp(old - new)) if new > old else old + log1p(exp(new - old))
+
+
+def _find_pieces(
+    vocabulary: Vocabulary, data: np.ndarray, places: np.ndarray, word_ends: np.ndarray
+) -> np.ndarray:
+    """Walk the trie from all ``places``. Rows give each hit's number among them, end and piece."""
     steps, piece_at = vocabulary.trie
-    starts = ends = np.arange(len(data))
-    nodes = np.full(len(data), -1)
+    walks, ends = np.arange(len(places)), places
+    nodes = np.full(len(places), -1)
     edges = []
-    while len(starts):
+    while len(walks):
         nodes = steps.get_indexer(256 * nodes + data[ends])
         ends = ends + 1
         pieces = np.where(nodes >= 0, piece_at[nodes], -1)
         found = np.flatnonzero(pieces >= 0)
-        edges.append((starts[found], ends[found], pieces[found]))
-        going = np.flatnonzero((nodes >= 0) & (ends < word_ends[starts]))
-        starts, ends, nodes = starts[going], ends[going], nodes[going]
+        edges.append((walks[found], ends[found], pieces[found]))
+        going = np.flatnonzero((nodes >= 0) & (ends < word_ends[walks]))
+        walks, ends, nodes = walks[going], ends[going], nodes[going]
     return np.concatenate(edges, axis=1)

@@ -54,7 +54,8 @@ def score_documents(
 
     A null or empty text is just the end. A row where ``training`` is null is not learned from,
     and without any training token the vocabulary's own scores are used. Repeated rows count, and
-    are scored, each time. All other columns pass through.
+    are scored, each time. A text or word of any length is scored whole. All other columns pass
+    through.
     """
     spark = docs.sparkSession
     learned_from = F.lit(True) if training is None else F.coalesce(training, F.lit(False))
