@@ -1,5 +1,7 @@
 """The aggregate table of facts per diagnosis and procedure."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from wardhouse.model.star import (
 )
 from wardhouse.operators.pairs import add_counts, baskets, count_pair_changes, count_pairs
 from wardhouse.plans.facts import with_source_ids
+from wardhouse.session import run_together
 from wardhouse.sources.scratch import materialize
 from wardhouse.sources.warehouse import Draft, Snapshot
 
@@ -44,10 +47,11 @@ def adjust_pair_counts(draft: Draft, before: Snapshot, facts: DataFrame) -> None
     keys = materialize(facts.select(FACT_KEY, MONTH).distinct())
     if keys.isEmpty():
         return
-    were, are = (
-        [star.matching(bridge, keys).select(*bridge.natural_key) for bridge in _BRIDGES]
-        for star in (before, draft)
-    )
+
+    def codes(star: Snapshot) -> list[DataFrame]:
+        return [star.matching(bridge, keys).select(*bridge.natural_key) for bridge in _BRIDGES]
+
+    were, are = run_together(draft.spark, [partial(codes, star) for star in (before, draft)])
     changes = count_pair_changes(were, are, FACT_KEY, COUNT)
     draft.replace(PAIR_COUNTS, add_counts([draft[PAIR_COUNTS.name], changes], COUNT))
 
