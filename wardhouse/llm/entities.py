@@ -17,13 +17,18 @@ from wardhouse.llm.names import NAME_HINT, NAME_KINDS, Found, cued_names, repeat
 # Kinds whose mentions are one value however they are punctuated.
 GROUPED_KINDS = ("iban", "card", "ssn", "phone", "mac_address")
 
+_SHORTEST_IBAN = 15
+
 # Each group is named for its kind, and leaves out what is to stay: a label, prefix or country code.
 _STRUCTURED = regex.compile(
     r"""
     (?<![\w.%+-]) (?P<email> [\w.%+-]++ @ [\w-]++ (?:\.[\w-]++)+ )
   | (?i: token | secret | passw(?:or)?d | (?:api|access|secret|private)[_-]?key ) ["']? \ * [:=] \ *
         (?: ["'] (?P<secret> (?=[^\s"']*[^\W_]) [^\s"']{8,}+ )
-          | (?P<secret> (?=[\w+/-]*\d) [\w+/-]{8,}+ ) )
+          | (?P<secret> (?=[\w+/-]*\d) [\w+/-]{8,}+ (?:\.[\w+/-]++)*+ ) )
+  | (?<![\w.-]) (?:
+        Bearer \  (?P<secret> (?=[\w+/-]*[0-9]) [\w+/-]{16,}+ (?:\.[\w+/-]++)*+ )
+      | eyJ (?P<secret> [\w-]{8,}+ \. [\w-]++ \. [\w-]++ ) )
   | (?<!\w) (?:
         (?: AKIA | gh[opsu]_ | [sp]k_(?:live|test)_ | sk- | xox[abp]- )
             (?P<secret> (?=[\w-]{0,64}[\dA-Z]) [\w-]{16,}+ )
@@ -47,7 +52,7 @@ _STRUCTURED = regex.compile(
 )
 
 # Every line with an entity matches this, which a fast automaton can test.
-_HINT = rf"""[0-9@]|[:=] *["']|AKIA|[_-]|:[A-Fa-f]*:|{NAME_HINT}"""
+_HINT = rf"""[0-9@]|[:=] *["']|AKIA|eyJ|[_-]|:[A-Fa-f]*:|{NAME_HINT}"""
 
 
 class Mention(NamedTuple):
@@ -99,16 +104,20 @@ def _is_valid(kind: str, spelling: str) -> bool:
     if kind == "ipv6_address":
         # Addresses that start so are reserved, and name no machine of their own.
         return not value.startswith("00")
-    return kind != "iban" or iban_remainder(value) == 1
+    return kind != "iban" or (len(value) >= _SHORTEST_IBAN and iban_remainder(value) == 1)
 
 
 def _structured(line: str) -> Iterator[Found]:
     position = 0
     while match := _STRUCTURED.search(line, position):
         kind = match.lastgroup
-        if _is_valid(kind, match[kind]):
-            position = match.end()
-            yield kind, match.span(kind)
+        start, spelling = match.start(kind), match[kind]
+        # An account number's form also takes in capitals and digits that follow it, such as "BIC".
+        while kind == "iban" and " " in spelling and not _is_valid(kind, spelling):
+            spelling = spelling.rpartition(" ")[0]
+        if _is_valid(kind, spelling):
+            position = start + len(spelling)
+            yield kind, (start, position)
         else:
             position = match.start() + 1
 
