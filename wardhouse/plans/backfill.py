@@ -10,6 +10,7 @@ from wardhouse.defaults import today
 from wardhouse.functions.dates import midnight
 from wardhouse.functions.numbers import money_sum
 from wardhouse.model.star import FACT, FACT_KEY, MONTH
+from wardhouse.operators.frames import union_all
 from wardhouse.plans.bridges import replace_bridge_rows, stored_bridges
 from wardhouse.plans.change_logs import with_changes_in_force
 from wardhouse.plans.corrections import sync_facts
@@ -46,11 +47,12 @@ def rebuild_months(
     sync_facts(draft, source, wanted.unionByName(held), delete_absent=True)
 
     before, facts = draft.freeze(), stored_facts()
-    run_together(
+    changed = run_together(
         draft.spark,
         [partial(replace_bridge_rows, draft, source, bridge, facts) for bridge in bridges],
     )
-    adjust_pair_counts(draft, before, facts)
+    if changed:
+        adjust_pair_counts(draft, before, union_all(changed))
 
 
 def backfill_encounter_months(
