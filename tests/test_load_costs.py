@@ -1,10 +1,60 @@
 """What loads shuffle and write, which only matters on large data."""
 
+from collections.abc import Callable
+from uuid import uuid4
+
+import pytest
+
 from tests.hospitals import on, row, small_hospital, write_source
 from tests.stored import contents, copy_into, stored_rows
-from wardhouse.model.star import BRIDGE_DIAGNOSES, BRIDGE_PROCEDURES, PAIR_COUNTS
+from wardhouse import open_source
+from wardhouse.model.star import BRIDGE_DIAGNOSES, BRIDGE_PROCEDURES, FACT, FACT_KEY, PAIR_COUNTS
+from wardhouse.plans import bridges
 from wardhouse.plans.backfill import backfill_encounter_months
 
+MANY = 4_000
+
+
+@pytest.fixture
+def shuffled_rows(spark, configure) -> Callable[[Callable[[], object]], int]:
+    """Run some work, broadcasting only what is known to be tiny, and count its shuffled rows."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "4k")
+    configure("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+
+    def count(work: Callable[[], object]) -> int:
+        context.setLocalProperty("spark.jobGroup.id", group := uuid4().hex)
+        try:
+            work()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        stages = {stage for job in jobs for stage in job.stageIds}
+        store = context._jsc.sc().statusStore()
+        known = filter(tracker.getStageInfo, stages)
+        return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in known)
+
+    return count
+
+
+@pytest.fixture
+def draft(warehouse, load_star, small_source):
+    """The next version of the small star, in which the first fact has many further copies."""
+    copy_into(warehouse, load_star(small_source))
+    draft = warehouse.draft()
+    first = draft[FACT.name].where("encounter_id = 1").drop("encounter_id", FACT_KEY)
+    draft.append(FACT, draft.spark.range(100, 100 + MANY).toDF("encounter_id").crossJoin(first))
+    return draft
+
+
+@pytest.fixture
+def many_links(spark, tmp_path):
+    """A link for each copied fact, and two equal ones without an encounter."""
+    links = [row("encounter_diagnoses", id_, id_, 1, 1) for id_ in range(100, 100 + MANY)]
+    links += [row("encounter_diagnoses", 99, None, 1, 1)] * 2
+    return open_source(spark, write_source(tmp_path / "links", {"encounter_diagnoses": links}))
+
 
 def test_a_backfill_writes_only_the_bridge_that_differs(
     spark, warehouse, load_star, small_source, tmp_path
@@ -33,3 +83,11 @@ def test_a_backfill_writes_only_the_bridge_that_differs(
         for star in (before, after)
     )
     assert len(old & new) == 2
+
+
+def test_links_are_shuffled_only_to_their_fact_and_their_folder(draft, many_links, shuffled_rows):
+    draft.drop([BRIDGE_DIAGNOSES.name, "rejected_encounter_diagnoses"])
+    moved = shuffled_rows(lambda: bridges.insert_bridge_rows(draft, many_links, bridges.DIAGNOSES))
+    assert MANY < moved < 3.5 * MANY, "the links twice and the facts once"
+    assert len(stored_rows(draft, BRIDGE_DIAGNOSES.name)) == MANY
+    assert len(stored_rows(draft, "rejected_encounter_diagnoses")) == 2
