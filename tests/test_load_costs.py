@@ -5,11 +5,11 @@ from uuid import uuid4
 
 import pytest
 
-from tests.hospitals import on, row, small_hospital, write_source
+from tests.hospitals import at, on, row, small_hospital, write_source
 from tests.stored import contents, copy_into, stored_rows
 from wardhouse import open_source
 from wardhouse.model.star import BRIDGE_DIAGNOSES, BRIDGE_PROCEDURES, FACT, FACT_KEY, PAIR_COUNTS
-from wardhouse.plans import bridges
+from wardhouse.plans import bridges, facts
 from wardhouse.plans.backfill import backfill_encounter_months
 
 MANY = 4_000
@@ -91,3 +91,12 @@ def test_links_are_shuffled_only_to_their_fact_and_their_folder(draft, many_link
     assert MANY < moved < 3.5 * MANY, "the links twice and the facts once"
     assert len(stored_rows(draft, BRIDGE_DIAGNOSES.name)) == MANY
     assert len(stored_rows(draft, "rejected_encounter_diagnoses")) == 2
+
+
+def test_encounters_are_not_shuffled_to_meet_a_few_providers(spark, draft, shuffled_rows, tmp_path):
+    visits = [row("encounters", id_, 1, 1, "ER", at("01-02"), None, 1) for id_ in range(MANY)]
+    hospital = small_hospital() | {"encounters": visits}
+    source = open_source(spark, write_source(tmp_path / "source", hospital))
+    resolved = facts.resolve_dimension_keys(source["encounters"], source["providers"], draft)
+    assert shuffled_rows(resolved.collect) < MANY
+    assert resolved.where("reasons IS NULL").count() == MANY
