@@ -11,6 +11,7 @@ from wardhouse import open_source
 from wardhouse.model.star import BRIDGE_DIAGNOSES, BRIDGE_PROCEDURES, FACT, FACT_KEY, PAIR_COUNTS
 from wardhouse.plans import bridges, facts
 from wardhouse.plans.backfill import backfill_encounter_months
+from wardhouse.plans.publishing import IntegrityError, verify
 
 MANY = 4_000
 
@@ -100,3 +101,11 @@ def test_encounters_are_not_shuffled_to_meet_a_few_providers(spark, draft, shuff
     resolved = facts.resolve_dimension_keys(source["encounters"], source["providers"], draft)
     assert shuffled_rows(resolved.collect) < MANY
     assert resolved.where("reasons IS NULL").count() == MANY
+
+
+def test_sound_references_are_checked_in_blocks(draft, many_links, shuffled_rows):
+    bridges.insert_bridge_rows(draft, many_links, bridges.DIAGNOSES)
+    assert 0 < shuffled_rows(lambda: verify(draft)) < 1.5 * MANY, "only the bridge's own key"
+    draft.replace(FACT, draft[FACT.name].where("encounter_id <> 1000"))
+    with pytest.raises(IntegrityError, match=r"dangling fact_encounter_key \(1 rows\)"):
+        verify(draft)
