@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from uuid import uuid4
 
+import duckdb
 import pytest
 
 from tests.hospitals import at, on, row, small_hospital, write_source
@@ -109,3 +110,10 @@ def test_sound_references_are_checked_in_blocks(draft, many_links, shuffled_rows
     draft.replace(FACT, draft[FACT.name].where("encounter_id <> 1000"))
     with pytest.raises(IntegrityError, match=r"dangling fact_encounter_key \(1 rows\)"):
         verify(draft)
+
+
+def test_a_bridges_own_keys_take_under_a_byte_each(draft, many_links):
+    bridges.insert_bridge_rows(draft, many_links, bridges.DIAGNOSES)
+    files = f"{draft.warehouse.root}/{BRIDGE_DIAGNOSES.name}/*/*/*.parquet"
+    sql = "SELECT sum(total_compressed_size) FROM parquet_metadata(?) WHERE path_in_schema = ?"
+    assert duckdb.execute(sql, [files, BRIDGE_DIAGNOSES.surrogate_key]).fetchone()[0] < MANY
