@@ -10,6 +10,7 @@ from tests.hospitals import at, on, row, small_hospital, write_source
 from tests.stored import contents, copy_into, stored_rows
 from wardhouse import open_source
 from wardhouse.model.star import BRIDGE_DIAGNOSES, BRIDGE_PROCEDURES, FACT, FACT_KEY, PAIR_COUNTS
+from wardhouse.operators.constraints import UniqueKey, count_repeated_pairs
 from wardhouse.plans import bridges, facts
 from wardhouse.plans.backfill import backfill_encounter_months
 from wardhouse.plans.publishing import IntegrityError, verify
@@ -117,3 +118,13 @@ def test_a_bridges_own_keys_take_under_a_byte_each(draft, many_links):
     files = f"{draft.warehouse.root}/{BRIDGE_DIAGNOSES.name}/*/*/*.parquet"
     sql = "SELECT sum(total_compressed_size) FROM parquet_metadata(?) WHERE path_in_schema = ?"
     assert duckdb.execute(sql, [files, BRIDGE_DIAGNOSES.surrogate_key]).fetchone()[0] < MANY
+
+
+def test_repeated_pairs_are_counted_exactly_in_blocks(spark, shuffled_rows):
+    edges = [None, 0, -1, 2**15, 2**15 - 1, 2**16, 2**63 - 1, -(2**63)]
+    pairs = [(a, a % 3) for a in range(MANY)] + [(a, b) for a in edges for b in edges] * 2
+    tables = {"t": spark.createDataFrame(pairs, "a long, b long")}
+    counts = count_repeated_pairs(tables, [UniqueKey("t", ("a", "b"))])
+    assert 0 < shuffled_rows(counts.collect) < MANY / 10
+    whole = [pair for pair in pairs if None not in pair]
+    assert counts.first().violation_count == len(whole) - len(set(whole))
