@@ -8,7 +8,7 @@ import pytest
 
 from tests.hospitals import at, on, row, small_hospital, write_source
 from tests.stored import contents, copy_into, stored_rows
-from wardhouse import open_source
+from wardhouse import Snapshot, open_source
 from wardhouse.model.star import BRIDGE_DIAGNOSES, BRIDGE_PROCEDURES, FACT, FACT_KEY, PAIR_COUNTS
 from wardhouse.operators.constraints import UniqueKey, count_repeated_pairs
 from wardhouse.plans import bridges, facts
@@ -128,3 +128,19 @@ def test_repeated_pairs_are_counted_exactly_in_blocks(spark, shuffled_rows):
     assert 0 < shuffled_rows(counts.collect) < MANY / 10
     whole = [pair for pair in pairs if None not in pair]
     assert counts.first().violation_count == len(whole) - len(set(whole))
+
+
+def test_new_links_search_the_other_bridge_once(spark, draft, tmp_path, monkeypatch):
+    searched, matching = [], Snapshot.matching
+
+    def noting(star, table, keys):
+        searched.append(table)
+        return matching(star, table, keys)
+
+    monkeypatch.setattr(Snapshot, "matching", noting)
+    late = {"encounter_diagnoses": [row("encounter_diagnoses", 6, 3, 2, 3)]}
+    source = open_source(spark, write_source(tmp_path / "source", late))
+    bridges.extend_bridges(draft, source, [bridges.DIAGNOSES])
+    assert searched.count(BRIDGE_PROCEDURES) == 1
+    pairs = contents(draft, PAIR_COUNTS.name)[PAIR_COUNTS.name]
+    assert pairs == [(1, 1, 2), (1, 2, 1), (2, 1, 2), (2, 2, 1), (3, 1, 1), (3, 2, 1)]
