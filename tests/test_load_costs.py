@@ -14,6 +14,7 @@ from wardhouse.operators.constraints import UniqueKey, count_repeated_pairs
 from wardhouse.plans import bridges, facts
 from wardhouse.plans.backfill import backfill_encounter_months
 from wardhouse.plans.publishing import IntegrityError, verify
+from wardhouse.plans.staging import require_primary_keys
 
 MANY = 4_000
 
@@ -144,3 +145,13 @@ def test_new_links_search_the_other_bridge_once(spark, draft, tmp_path, monkeypa
     assert searched.count(BRIDGE_PROCEDURES) == 1
     pairs = contents(draft, PAIR_COUNTS.name)[PAIR_COUNTS.name]
     assert pairs == [(1, 1, 2), (1, 2, 1), (2, 1, 2), (2, 2, 1), (3, 1, 1), (3, 2, 1)]
+
+
+def test_primary_keys_are_checked_in_blocks(spark, shuffled_rows, tmp_path):
+    hospital = {"billing": [row("billing", id_) for id_ in range(MANY)]}
+    source = open_source(spark, write_source(tmp_path / "sound", hospital))
+    assert 0 < shuffled_rows(lambda: require_primary_keys(source)) < MANY / 10
+    hospital["billing"].append(row("billing", 63))
+    hospital["patients"] = [row("patients", None)]
+    with pytest.raises(IntegrityError, match="in billing, patients$"):
+        require_primary_keys(open_source(spark, write_source(tmp_path / "faulty", hospital)))

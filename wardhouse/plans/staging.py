@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.model.source import BASE_TABLES, GENERATIONS, PATIENTS, SOURCE_TABLES
 from wardhouse.model.table import Table
+from wardhouse.operators.constraints import UniqueKey, count_repeated_ids
 from wardhouse.operators.frames import row_counts, union_all
 from wardhouse.operators.joins import lookup
 from wardhouse.operators.screening import REASONS, accepted, length_faults, screen
@@ -22,13 +23,17 @@ from wardhouse.sources.warehouse import Draft, Snapshot
 
 
 def require_primary_keys(source: Source) -> None:
-    """Raise :class:`IntegrityError` if any table has a null or repeated id."""
-    ids = union_all(
-        source[table.name].select(F.lit(table.name), table.primary_key).toDF("table_name", "id")
-        for table in BASE_TABLES
-    )
-    faulty = ids.groupBy("table_name", "id").count().where(F.isnull("id") | (F.col("count") > 1))
-    names = sorted(row.table_name for row in faulty.select("table_name").distinct().collect())
+    """Raise :class:`IntegrityError` if any table has a null or repeated id.
+
+    Ids are counted in bit masks, so a task holds an entry per block of ids and not per row.
+    """
+    keys = [UniqueKey(table.name, (table.primary_key,)) for table in BASE_TABLES]
+    repeats = count_repeated_ids(source, keys).where("violation_count > 0").select("table_name")
+    nulls = [
+        source[name].where(F.isnull(column)).select(F.lit(name).alias("table_name"))
+        for name, (column,) in keys
+    ]
+    names = sorted(row.table_name for row in union_all([repeats, *nulls]).distinct().collect())
     if names:
         raise IntegrityError(f"null or repeated primary key in {', '.join(names)}")
 
