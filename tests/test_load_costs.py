@@ -15,6 +15,7 @@ from wardhouse.plans import bridges, facts
 from wardhouse.plans.backfill import backfill_encounter_months
 from wardhouse.plans.publishing import IntegrityError, verify
 from wardhouse.plans.staging import require_primary_keys
+from wardhouse.sources import warehouse as storage
 
 MANY = 4_000
 
@@ -155,3 +156,17 @@ def test_primary_keys_are_checked_in_blocks(spark, shuffled_rows, tmp_path):
     hospital["patients"] = [row("patients", None)]
     with pytest.raises(IntegrityError, match="in billing, patients$"):
         require_primary_keys(open_source(spark, write_source(tmp_path / "faulty", hospital)))
+
+
+def test_a_few_deletions_leave_the_other_rows_unshuffled(spark, draft, shuffled_rows, monkeypatch):
+    def delete(first: int) -> int:
+        doomed = spark.range(first, first + 3).toDF("encounter_id")
+        return shuffled_rows(lambda: draft.delete(FACT, doomed))
+
+    before = {r["encounter_id"]: r for r in stored_rows(draft, FACT.name)}
+    assert delete(100) < MANY / 10
+    monkeypatch.setattr(storage, "MAX_BROADCAST_KEYS", 2)
+    assert delete(103) > MANY / 2
+    assert sorted(stored_rows(draft, FACT.name), key=lambda r: r["encounter_id"]) == [
+        before[id_] for id_ in sorted(before) if id_ not in range(100, 106)
+    ]
