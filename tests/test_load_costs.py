@@ -10,8 +10,9 @@ from tests.hospitals import at, on, row, small_hospital, write_source
 from tests.stored import contents, copy_into, stored_rows
 from wardhouse import Snapshot, open_source
 from wardhouse.model.star import BRIDGE_DIAGNOSES, BRIDGE_PROCEDURES, FACT, FACT_KEY, PAIR_COUNTS
+from wardhouse.operators import joins
 from wardhouse.operators.constraints import UniqueKey, count_repeated_pairs
-from wardhouse.plans import bridges, facts
+from wardhouse.plans import bridges, corrections, dimensions, facts
 from wardhouse.plans.backfill import backfill_encounter_months
 from wardhouse.plans.publishing import IntegrityError, verify
 from wardhouse.plans.staging import require_primary_keys
@@ -21,13 +22,13 @@ MANY = 4_000
 
 
 @pytest.fixture
-def shuffled_rows(spark, configure) -> Callable[[Callable[[], object]], int]:
-    """Run some work, broadcasting only what is known to be tiny, and count its shuffled rows."""
+def stages_of(spark, configure) -> Callable[[Callable[[], object]], list]:
+    """Run some work, broadcasting only what is known to be tiny, and list its stages' figures."""
     configure("spark.sql.autoBroadcastJoinThreshold", "4k")
     configure("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
 
-    def count(work: Callable[[], object]) -> int:
+    def run(work: Callable[[], object]) -> list:
         context.setLocalProperty("spark.jobGroup.id", group := uuid4().hex)
         try:
             work()
@@ -38,9 +39,25 @@ def shuffled_rows(spark, configure) -> Callable[[Callable[[], object]], int]:
         stages = {stage for job in jobs for stage in job.stageIds}
         store = context._jsc.sc().statusStore()
         known = filter(tracker.getStageInfo, stages)
-        return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in known)
+        return [store.lastStageAttempt(stage) for stage in known]
 
-    return count
+    return run
+
+
+@pytest.fixture
+def shuffled_rows(stages_of) -> Callable[[Callable[[], object]], int]:
+    return lambda work: sum(stage.shuffleWriteRecords() for stage in stages_of(work))
+
+
+@pytest.fixture
+def shuffled_bytes(stages_of) -> Callable[[Callable[[], object]], int]:
+    return lambda work: sum(stage.shuffleWriteBytes() for stage in stages_of(work))
+
+
+@pytest.fixture
+def every_third(spark):
+    """Ids from all over the copied facts, too many to list or to broadcast."""
+    return spark.range(100, 100 + MANY, 3).toDF("encounter_id")
 
 
 @pytest.fixture
@@ -170,3 +187,47 @@ def test_a_few_deletions_leave_the_other_rows_unshuffled(spark, draft, shuffled_
     assert sorted(stored_rows(draft, FACT.name), key=lambda r: r["encounter_id"]) == [
         before[id_] for id_ in sorted(before) if id_ not in range(100, 106)
     ]
+
+
+def test_the_links_of_other_encounters_are_not_shuffled(many_links, every_third, shuffled_rows):
+    links = many_links.for_encounters(every_third)["encounter_diagnoses"]
+    assert 0 < shuffled_rows(links.collect) < MANY, "a third of the links, and their ids"
+    assert sorted(r.encounter_id for r in links.collect()) == list(range(100, 100 + MANY, 3))
+
+
+def test_finding_some_facts_leaves_the_others_unshuffled(draft, every_third, shuffled_rows):
+    moved = shuffled_rows(lambda: corrections.find_facts(draft, every_third))
+    assert 0 < moved < 1.2 * MANY, "a third of the facts, and their ids twice"
+    found = corrections.find_facts(draft, every_third).collect()
+    assert sorted(r.encounter_id for r in found) == list(range(100, 100 + MANY, 3))
+
+
+def test_a_sieve_loses_no_key_of_any_size_or_spacing(spark):
+    ids = [number << 33 for number in range(-MANY, MANY)]
+    wanted = [*ids[::4], -1, 63, 64, 64, 2**63 - 1, -(2**63)]
+    twin = 63 + joins.SIEVE_BITS
+    keys, rows = (
+        spark.createDataFrame([(id_,) for id_ in (*values, None)], "id long")
+        for values in (wanted, {*ids, *wanted, twin})
+    )
+    sifted = joins.sieve(keys)(rows)
+    assert sorted(id_ for (id_,) in sifted.collect()) == sorted({*wanted, twin})
+    assert sorted(id_ for (id_,) in joins.having_key(sifted, keys).collect()) == sorted(set(wanted))
+
+
+def test_stored_patients_are_shuffled_without_their_names(
+    spark, warehouse, shuffled_bytes, tmp_path
+):
+    # Random digits, made up for the test, stand in for names and record numbers.
+    patients = [
+        row("patients", id_, uuid4().hex, uuid4().hex, on("01-01"), "F", str(id_))
+        for id_ in range(MANY)
+    ]
+    first, later = (
+        open_source(spark, write_source(tmp_path / name, {"patients": rows}))
+        for name, rows in (("first", patients[2:]), ("later", patients))
+    )
+    draft, dimension = warehouse.draft(), dimensions.patient_dimension()
+    dimensions.insert_members(draft, first, dimension)
+    assert shuffled_bytes(lambda: dimensions.insert_members(draft, later, dimension)) < 32 * MANY
+    assert sorted(r["patient_id"] for r in stored_rows(draft, "dim_patient")) == list(range(MANY))
