@@ -231,3 +231,24 @@ def test_stored_patients_are_shuffled_without_their_names(
     dimensions.insert_members(draft, first, dimension)
     assert shuffled_bytes(lambda: dimensions.insert_members(draft, later, dimension)) < 32 * MANY
     assert sorted(r["patient_id"] for r in stored_rows(draft, "dim_patient")) == list(range(MANY))
+
+
+def test_encounters_are_not_shuffled_to_meet_thousands_of_providers_and_wards(
+    spark, draft, shuffled_rows, tmp_path, monkeypatch
+):
+    ids = range(100, 100 + MANY)
+    hospital = {
+        "providers": [row("providers", id_, "A", "B", "MD", 1, id_) for id_ in ids],
+        "departments": [row("departments", id_, "Ward", 1, 10) for id_ in ids],
+        "encounters": [row("encounters", id_, 1, id_, "ER", at("01-02"), None, id_) for id_ in ids],
+    }
+    source = open_source(spark, write_source(tmp_path / "source", hospital))
+    for dimension in (dimensions.PROVIDER, dimensions.DEPARTMENT):
+        dimensions.insert_members(draft, source, dimension)
+    broadcast = facts.resolve_dimension_keys(source["encounters"], source["providers"], draft)
+    assert shuffled_rows(broadcast.collect) < MANY
+    assert broadcast.where("reasons IS NULL").count() == MANY
+    monkeypatch.setattr(joins, "MAX_BROADCAST_MEMBERS", 2)
+    joined = facts.resolve_dimension_keys(source["encounters"], source["providers"], draft)
+    assert shuffled_rows(joined.collect) > 2 * MANY
+    assert sorted(joined.collect()) == sorted(broadcast.collect())
