@@ -16,6 +16,7 @@ from wardhouse.plans import bridges, corrections, dimensions, facts
 from wardhouse.plans.backfill import backfill_encounter_months
 from wardhouse.plans.publishing import IntegrityError, verify
 from wardhouse.plans.staging import require_primary_keys
+from wardhouse.reports.lookups import seek
 from wardhouse.sources import warehouse as storage
 
 MANY = 4_000
@@ -252,3 +253,9 @@ def test_encounters_are_not_shuffled_to_meet_thousands_of_providers_and_wards(
     joined = facts.resolve_dimension_keys(source["encounters"], source["providers"], draft)
     assert shuffled_rows(joined.collect) > 2 * MANY
     assert sorted(joined.collect()) == sorted(broadcast.collect())
+
+
+def test_a_lookup_of_many_ids_shuffles_only_what_it_finds(draft, every_third, shuffled_rows):
+    found = seek(draft, FACT, every_third)
+    assert 0 < shuffled_rows(found.collect) < MANY, "a third of the facts, and their ids"
+    assert sorted(r.encounter_id for r in found.collect()) == list(range(100, 100 + MANY, 3))

@@ -2,7 +2,8 @@
 
 Bridge files are sorted by code, so their statistics rule out most of them for a code. The months
 of the rows found name the fact's folders to open. A search by encounter id, and the way back from
-a fact to its codes, rely on Bloom filters.
+a fact to its codes, rely on Bloom filters. With more keys than those can test, rows are sifted as
+they are read, so that little besides the matches is shuffled.
 """
 
 from collections.abc import Sequence
@@ -44,9 +45,9 @@ def look_up_encounters(
         found["diagnosis"] = _facts_with_code(star, DIAGNOSES, _fits("icd10_code", diagnoses))
     if procedures:
         found["procedure"] = _facts_with_code(star, PROCEDURES, _fits("cpt_code", procedures))
-    facts = materialize(
-        union_all(rows.withColumn("lookup", F.lit(name)) for name, rows in found.items())
-    )
+    shown = (FACT_KEY, MONTH, "encounter_id", "patient_key", "encounter_date_key")
+    facts = union_all(rows.withColumn("lookup", F.lit(name)) for name, rows in found.items())
+    facts = materialize(facts.select("lookup", *shown, "total_allowed_amount"))
     patients = seek(star, DIM_PATIENT, facts.select("patient_key"))
     described = lookup(facts, patients.select("patient_key", "patient_id"), "patient_key")
     for bridge in BRIDGES:
@@ -63,7 +64,7 @@ def look_up_encounters(
 
 def seek(star: Snapshot, table: Table, keys: DataFrame) -> DataFrame:
     """The rows that match ``keys``, with a filter on its first column that reaches the files."""
-    return star.matching(table, keys).where(among_keys(keys.select(keys.columns[0])))
+    return star.sifted(table, keys).where(among_keys(keys.select(keys.columns[0])))
 
 
 def _fits(column: str, patterns: Sequence[str]) -> Column:
