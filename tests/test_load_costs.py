@@ -1,6 +1,7 @@
 """What loads shuffle and write, which only matters on large data."""
 
 from collections.abc import Callable
+from pathlib import Path
 from uuid import uuid4
 
 import duckdb
@@ -18,6 +19,7 @@ from wardhouse.plans.publishing import IntegrityError, verify
 from wardhouse.plans.staging import require_primary_keys
 from wardhouse.reports.lookups import seek
 from wardhouse.sources import warehouse as storage
+from wardhouse.sources.scratch import shared_folder
 
 MANY = 4_000
 
@@ -259,3 +261,27 @@ def test_a_lookup_of_many_ids_shuffles_only_what_it_finds(draft, every_third, sh
     found = seek(draft, FACT, every_third)
     assert 0 < shuffled_rows(found.collect) < MANY, "a third of the facts, and their ids"
     assert sorted(r.encounter_id for r in found.collect()) == list(range(100, 100 + MANY, 3))
+
+
+def test_links_that_are_set_aside_take_under_a_byte_per_fact_key(spark, draft, many_links):
+    shared = Path(shared_folder(spark))
+    earlier = set(shared.glob("*/step-*/*.parquet"))
+    draft.drop([BRIDGE_DIAGNOSES.name, "rejected_encounter_diagnoses"])
+    bridges.insert_bridge_rows(draft, many_links, bridges.DIAGNOSES)
+    files = [str(file) for file in set(shared.glob("*/step-*/*.parquet")) - earlier]
+    sql = "SELECT sum(total_compressed_size) FROM parquet_metadata(?) WHERE path_in_schema = ?"
+    assert duckdb.execute(sql, [files, FACT_KEY]).fetchone()[0] < MANY
+
+
+def test_links_are_not_shuffled_to_meet_a_long_code_list(spark, draft, shuffled_rows, tmp_path):
+    ids = range(100, 100 + MANY)
+    hospital = {
+        "diagnosis_codes": [row("diagnosis_codes", id_, f"X{id_}", "Other") for id_ in ids],
+        "encounter_diagnoses": [row("encounter_diagnoses", id_, id_, id_, 1) for id_ in ids],
+    }
+    source = open_source(spark, write_source(tmp_path / "source", hospital))
+    dimensions.insert_members(draft, source, dimensions.DIAGNOSIS)
+    draft.drop([BRIDGE_DIAGNOSES.name, "rejected_encounter_diagnoses"])
+    moved = shuffled_rows(lambda: bridges.insert_bridge_rows(draft, source, bridges.DIAGNOSES))
+    assert MANY < moved < 3.5 * MANY, "the links twice and the facts once"
+    assert len(stored_rows(draft, BRIDGE_DIAGNOSES.name)) == MANY
