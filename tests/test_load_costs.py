@@ -1,7 +1,10 @@
 """What loads shuffle and write, which only matters on large data."""
 
+from collections import Counter
 from collections.abc import Callable
+from itertools import product
 from pathlib import Path
+from random import Random
 from uuid import uuid4
 
 import duckdb
@@ -15,6 +18,7 @@ from wardhouse.operators import joins
 from wardhouse.operators.constraints import UniqueKey, count_repeated_pairs
 from wardhouse.plans import bridges, corrections, dimensions, facts
 from wardhouse.plans.backfill import backfill_encounter_months
+from wardhouse.plans.pair_counts import pair_counts
 from wardhouse.plans.publishing import IntegrityError, verify
 from wardhouse.plans.staging import require_primary_keys
 from wardhouse.reports.lookups import seek
@@ -285,3 +289,19 @@ def test_links_are_not_shuffled_to_meet_a_long_code_list(spark, draft, shuffled_
     moved = shuffled_rows(lambda: bridges.insert_bridge_rows(draft, source, bridges.DIAGNOSES))
     assert MANY < moved < 3.5 * MANY, "the links twice and the facts once"
     assert len(stored_rows(draft, BRIDGE_DIAGNOSES.name)) == MANY
+
+
+def test_counting_pairs_shuffles_a_few_bytes_per_bridge_row(spark, warehouse, shuffled_bytes):
+    draw, draft = Random(1), warehouse.draft()
+    codes = [[draw.sample(range(20), size) for size in (2, 1)] for _ in range(5 * MANY)]
+    for side, table in enumerate((BRIDGE_DIAGNOSES, BRIDGE_PROCEDURES)):
+        rows = [
+            (None, fact, code, 1, on("01-01"))
+            for fact, both in enumerate(codes)
+            for code in both[side]
+        ]
+        draft.append(table, spark.createDataFrame(rows, table.schema))
+    counts = pair_counts(draft)
+    assert 0 < shuffled_bytes(counts.collect) < 6 * 3 * len(codes)
+    expected = Counter(pair for both in codes for pair in product(*both))
+    assert {(a, b): n for a, b, n in counts.collect()} == expected
